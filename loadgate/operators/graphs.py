@@ -1,0 +1,288 @@
+"""Graph algorithms as rounds of joins and aggregations over distinct ``(parent, child)`` links.
+
+Every round ends in a snapshot in the shared folder. That cuts the lineage, survives the loss of
+executors, and tells the planner how far the data has shrunk. A round takes several steps, because
+writing costs more than stepping. No step gathers a node's neighbours, so hubs do no harm, and none
+limits the depth: the loops end when the data says so.
+"""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadgate.frames import stack
+from loadgate.operators.joins import look_up
+from loadgate.snapshots import Snapshot, snapshot
+
+STEPS_PER_ROUND = 4
+
+
+def follow_chains(links: DataFrame) -> DataFrame:
+    """For links with one child per parent, add the ``last`` node of the chain and the ``hops`` to it.
+
+    Both are null if the chain runs into a ring. Pointer jumping multiplies the distance covered in
+    every round, so the number of rounds is logarithmic in the longest chain.
+    """
+    unfinished = {"open": "count_if(NOT ended)"}
+    start = links.selectExpr("parent", "child", "child AS last", "1L AS hops", "false AS ended")
+    state = snapshot(start, **unfinished)
+    while still_open := state.metrics["open"]:
+        onward = state.rows.selectExpr(
+            "parent AS last", "last AS further", "hops AS more_hops", "ended AS further_ended"
+        )
+        walkers = state.rows.where("NOT ended")
+        for _ in range(STEPS_PER_ROUND):
+            walkers = look_up(walkers, onward, ["last"]).selectExpr(
+                "parent",
+                "child",
+                "coalesce(further, last) AS last",
+                "hops + coalesce(more_hops, 0) AS hops",
+                "coalesce(further_ended, true) AS ended",
+            )
+        state = _succeed(state, state.rows.where("ended").unionByName(walkers), **unfinished)
+        # Chain lengths leave no gaps, so if no walk ended in this round, none ever will.
+        if state.metrics["open"] == still_open:
+            break
+    return state.rows.selectExpr(
+        "parent", "child", "if(ended, last, NULL) AS last", "int(if(ended, hops, NULL)) AS hops"
+    )
+
+
+def connected_groups(links: DataFrame) -> DataFrame:
+    """``(node, group_id, group_size)`` for the nodes that are linked to another, in any direction.
+
+    ``group_id`` is the group's smallest node. Uses randomised contraction (Bögeholz, Brand and
+    Todor, 2020): every node merges into its neighbour with the smallest hash, which removes a
+    constant share of the nodes per round whatever the shape of the graph.
+    """
+    edges = snapshot(_undirected(links))
+    merges: list[Snapshot] = []
+    while edges.count or not merges:
+        merges.append(snapshot(_merge_targets(edges.rows, seed=len(merges))))
+        contracted = edges.rows
+        for end in ("parent", "child"):
+            contracted = _redirect(contracted, end, merges[-1].rows)
+        edges = _succeed(edges, _undirected(contracted))
+    edges.discard()
+
+    # Last round first, so that each join is only as large as its own round.
+    members = merges[-1].rows
+    for earlier in reversed(merges[:-1]):
+        members = _redirect(earlier.rows, "target", members)
+    return _named_groups(members.toDF("node", "label"))
+
+
+def rings(links: DataFrame) -> DataFrame:
+    """``(node, group_id, group_size)`` for the nodes that can reach themselves.
+
+    Nodes that reach each other form a group. Each pass finds, for every node, the first-ranked node
+    that it reaches and the first-ranked that reaches it. Where the two agree, the node is in that
+    node's group. Members of one group always have the same pair, so links between different pairs
+    lie on no ring, and what remains for the next pass falls apart quickly.
+    """
+    looped = snapshot(links.where("parent = child").selectExpr("parent AS node"))
+    edges = _trimmed(links.where("parent <> child"))
+    members = [looped.rows.selectExpr("node", "node AS label", "false AS shared")]
+    for seed in count():
+        if not edges.count:
+            break
+        ends = _first_ranked_ends(edges.rows, seed)
+        members.append(ends.where("ahead = behind").selectExpr("node", "ahead AS label", "true AS shared"))
+        undecided = ends.where("ahead <> behind")
+        within_pairs = look_up(
+            look_up(edges.rows, undecided.withColumnRenamed("node", "parent"), ["parent"], "inner"),
+            undecided.withColumnRenamed("node", "child"),
+            ["child", "ahead", "behind"],
+            "left_semi",
+        )
+        with edges:
+            edges = _trimmed(within_pairs.select("parent", "child"))
+    edges.discard()
+
+    labelled = stack(members).groupBy("node").agg(
+        F.expr("max_by(label, shared) AS label"), F.expr("NOT every(shared) AS looped")
+    )
+    return _named_groups(labelled).where("looped OR group_size > 1").drop("looped")
+
+
+def levels(links: DataFrame) -> DataFrame:
+    """``(node, level)``: the length of the longest way from a node down to one without children.
+
+    Nodes that lie on a ring or can reach one have no level and are left out. Rounds alternate in
+    the manner of tree contraction (Miller and Reif, 1985): finished children are folded into their
+    parents, and nodes that wait for a single child are bridged, so long chains take few rounds.
+    """
+    # A row says level(node) >= weight + level(child), or just >= weight once it waits no longer.
+    bounds = snapshot(
+        links.selectExpr(
+            "inline(array((parent AS node, child AS child, true AS waits, 1L AS weight),"
+            " (child AS node, child AS child, false AS waits, 0L AS weight)))"
+        ).distinct()
+    )
+    finished = []
+    while True:
+        solved = _nearly_solved(bounds.rows)
+        for _ in range(STEPS_PER_ROUND):
+            solved = _nearly_solved(_substitute(bounds.rows, solved))
+        known = snapshot(solved, finished="count_if(via IS NULL)")
+        finished.append(known.rows.where("via IS NULL").selectExpr("node", "int(base) AS level"))
+        if not known.metrics["finished"]:
+            break
+        unfinished = look_up(bounds.rows, finished[-1], ["node"], "left_anti")
+        # A bridge may lead to a node that has finished just now, so those are folded in last.
+        bridged = _substitute(unfinished, known.rows)
+        folded = _substitute(bridged, known.rows.where("via IS NULL"))
+        tightest = folded.groupBy("node", "child", "waits")
+        bounds = _succeed(bounds, tightest.agg(F.expr("max(weight) AS weight")))
+        if not bounds.count:
+            break
+    bounds.discard()
+    return stack(finished)
+
+
+def reachable_from_tops(links: DataFrame) -> DataFrame:
+    """``(top, node, depth)`` for every node below each parent that is nobody's child.
+
+    A breadth-first search from all tops at once; ``depth`` is the fewest links between the two.
+    """
+    children = links.selectExpr("child AS parent").distinct()
+    tops = look_up(links.select("parent").distinct(), children, ["parent"], "left_anti")
+    frontier = tops.selectExpr("parent AS top", "parent AS node")
+    downward = links.selectExpr("parent AS node", "child")
+    found: list[DataFrame] = []
+    for reached in count(0, STEPS_PER_ROUND):
+        steps = []
+        for depth in range(reached + 1, reached + STEPS_PER_ROUND + 1):
+            frontier = frontier.join(downward, "node").selectExpr("top", "child AS node").distinct()
+            steps.append(frontier.selectExpr("*", f"{depth} AS depth"))
+        new = stack(steps).groupBy("top", "node").agg(F.expr("min(depth) AS depth"))
+        if found:
+            new = new.join(stack(found), ["top", "node"], "left_anti")
+        saved = snapshot(new, frontier=f"count_if(depth = {depth})")
+        found.append(saved.rows)
+        if not saved.metrics["frontier"]:
+            return stack(found)
+        frontier = saved.rows.where(f"depth = {depth}").drop("depth")
+
+
+def _succeed(previous: Snapshot, rows: DataFrame, **metrics: str) -> Snapshot:
+    """Save the next round's state, which makes the previous one dispensable."""
+    with previous:
+        return snapshot(rows, **metrics)
+
+
+def _named_groups(members: DataFrame) -> DataFrame:
+    groups = members.groupBy("label").agg(
+        F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
+    )
+    return look_up(members, groups, ["label"], "inner").drop("label")
+
+
+def _rank(node: str, seed: int) -> str:
+    """A random but repeatable total order, which defeats ids that happen to be sorted along a path."""
+    return f"struct(xxhash64({node}, {seed}) AS rank, {node} AS id)"
+
+
+def _undirected(links: DataFrame) -> DataFrame:
+    ends = ("least(parent, child) AS parent", "greatest(parent, child) AS child")
+    return links.where("parent <> child").selectExpr(*ends).distinct()
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr(
+        "stack(2, parent, child, true, child, parent, false) AS (node, neighbour, forward)"
+    )
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    nearest = f"min(least({_rank('node', seed)}, {_rank('neighbour', seed)})).id AS target"
+    step = _both_ways(edges).groupBy("node").agg(F.expr(nearest))
+    return _redirect(_redirect(step, "target", step), "target", step)
+
+
+def _redirect(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
+    """Replace each value of ``column`` by its target, if it has one."""
+    found = look_up(rows, targets.toDF(column, "redirected"), [column])
+    return found.withColumn(column, F.coalesce("redirected", column)).drop("redirected")
+
+
+def _trimmed(edges: DataFrame) -> Snapshot:
+    """Drop the nodes that lack a way in or a way out, for as long as that pays."""
+    saved = snapshot(edges)
+    while saved.count:
+        before = saved.count
+        arcs = among_alive = _both_ways(saved.rows)
+        for _ in range(STEPS_PER_ROUND):
+            alive = among_alive.groupBy("node").agg(F.expr("min(forward) < max(forward) AS alive"))
+            alive = alive.where("alive").selectExpr("node AS neighbour")
+            among_alive = look_up(arcs, alive, ["neighbour"], "left_semi")
+        kept = look_up(among_alive.where("forward"), alive.toDF("node"), ["node"], "left_semi")
+        saved = _succeed(saved, kept.selectExpr("node AS parent", "neighbour AS child"))
+        if saved.count * 8 > before:
+            break
+    return saved
+
+
+def _first_ranked_ends(edges: DataFrame, seed: int) -> DataFrame:
+    """Per node, the first-ranked node ``ahead`` of it and ``behind`` it, itself included.
+
+    A node also asks the best node it knows so far, a shortcut that takes long rings in few rounds.
+    """
+    arcs = _both_ways(edges)
+    nodes = arcs.select("node").distinct()
+    best = nodes.selectExpr("node", "explode(array(true, false)) AS forward", f"{_rank('node', seed)} AS best")
+    state = snapshot(best, changed="count(*)")
+    while state.metrics["changed"]:
+        best = state.rows
+        asks = arcs.unionByName(
+            best.selectExpr("node", "forward", "explode(array(node, best.id)) AS neighbour")
+        )
+        for _ in range(STEPS_PER_ROUND):
+            answers = best.selectExpr("node AS neighbour", "forward", "best")
+            best = (
+                look_up(asks, answers, ["neighbour", "forward"], "inner")
+                .groupBy("node", "forward")
+                .agg(F.expr("min(best) AS best"), F.expr("min(if(node = neighbour, best, NULL)) AS own"))
+            )
+        state = _succeed(
+            state,
+            best.selectExpr("node", "forward", "best", "best <> own AS improved"),
+            changed="count_if(improved)",
+        )
+    return state.rows.groupBy("node").agg(
+        F.expr("min(if(forward, best.id, NULL)) AS ahead"),
+        F.expr("min(if(forward, NULL, best.id)) AS behind"),
+    )
+
+
+def _nearly_solved(bounds: DataFrame) -> DataFrame:
+    """Nodes that wait for one child at most: level = max(base, via_weight + level(via))."""
+    return (
+        bounds.groupBy("node")
+        .agg(
+            F.expr("max(if(waits, 0, weight)) AS base"),
+            F.expr("min(if(waits, child, NULL)) AS via"),
+            F.expr("max(if(waits, child, NULL)) AS last_via"),
+            F.expr("max(if(waits, weight, NULL)) AS via_weight"),
+        )
+        .where("via <=> last_via")
+        .drop("last_via")
+    )
+
+
+def _substitute(bounds: DataFrame, solved: DataFrame) -> DataFrame:
+    """Rewrite the bounds that wait for a nearly solved child in terms of what that child knows."""
+    # Around a ring the weights would grow without end, so they stop at the largest int.
+    rewritten = f"""
+        CASE WHEN NOT waits OR base IS NULL THEN array((child AS c, waits AS w, weight AS n))
+             ELSE array((node AS c, false AS w, weight + base AS n),
+                        (via AS c, true AS w, weight + via_weight AS n)) END"""
+    return (
+        look_up(bounds, solved.withColumnRenamed("node", "child"), ["child"])
+        .selectExpr("node", f"inline({rewritten})")
+        .where("c IS NOT NULL")
+        .selectExpr("node", "c AS child", "w AS waits", f"least(n, {2**31 - 1}) AS weight")
+    )
