@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_WORTH_A_TASK_BYTES = 128 << 10
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, safe for headers with dots, spaces or backticks."""
@@ -27,6 +30,31 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate, which for plain scans follows from the sizes of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small input among the cores ahead of costly work on each row.
+
+    Spark cannot split a Parquet row group, so a table that fits in one would be worked on by a
+    single task. Anything larger is left as it is and never shuffled for this.
+    """
+    size = estimated_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < _ROW_GROUP_BYTES else rows
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a costly value that is filtered on afterwards.
+
+    The optimizer would copy its expression into every condition that mentions it. It does not do so
+    with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def status_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few status rows as a local relation, which Spark reads without a Python worker."""
     layout = StructType.fromDDL(schema)

@@ -13,6 +13,11 @@ WHITE_SPACE = (
 
 # Statuses that the system of record spells in capitals; it spells all others in title case.
 CAPITAL_STATUSES = ("active", "legacy", "inactive", "stop", "mfg", "eng")
+_CAPITAL_STATUS = rf"\A(?i:{'|'.join(CAPITAL_STATUSES)})\z"
+# Nearly all statuses arrive like this, and testing for it is ten times cheaper than cleaning.
+_PLAINLY_CANONICAL_STATUS = (
+    rf"\A(?:(?={_CAPITAL_STATUS})[A-Z]+|(?!{_CAPITAL_STATUS})[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+)\z"
+)
 
 # Java patterns for the characters that ids, names and loader records must not hold.
 ANY_SPACE = r"(?U)\s"
@@ -22,6 +27,10 @@ CONTROL_CHARACTER = r"[\x00-\x1f\x7f-\x9f]"
 NEEDS_ASCII_ESCAPE = r"[^\x00-\x7f]|\\"
 
 
+def as_column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
 def blank_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.expr("''"))
 
@@ -52,9 +61,13 @@ def title_case(text: Column | str) -> Column:
 
 def clean_status(text: Column | str) -> Column:
     """The canonical form of a status: stripped, then in capitals or in title case."""
+    text = as_column(text)
     status = stripped(text)
-    capital = F.find_in_set(F.lower(status), F.lit(",".join(CAPITAL_STATUSES))) > 0
-    return F.when(capital, F.upper(status)).otherwise(title_case(status))
+    return (
+        F.when(text.rlike(_PLAINLY_CANONICAL_STATUS), text)
+        .when(status.rlike(_CAPITAL_STATUS), F.upper(status))
+        .otherwise(title_case(status))
+    )
 
 
 def essence(text: Column | str) -> Column:

@@ -17,23 +17,25 @@ _CAUTION = 3.0
 
 
 def learn_rules(examples: DataFrame) -> DataFrame:
-    """``(clue, label, reliability)`` from one ``(clue, label)`` row per example and clue.
+    """``(clue, label, reliability)`` from a ``(clue, label, weight)`` per example and clue.
 
     A clue points to its most frequent label. Its reliability is the lower Wilson bound of that
     label's share.
     """
     z, z2 = f"{_CAUTION}D", f"{_CAUTION**2}D"
-    spread = f"{z} * sqrt(hits * (1 - hits / seen) + {z2} / 4)"
+    margin = f"{z} * sqrt(hits * (1 - hits / seen) + {z2} / 4)"
+    # Whole numbers add up to the same in any order, so ties break alike in every run.
+    exact_sum = "sum(ceil(weight * 720720)) / 720720"
     return (
         examples.groupBy("clue", "label")
-        .count()
+        .agg(F.expr(f"{exact_sum} AS count"))
         .groupBy("clue")
         .agg(
             F.expr("min(struct(-count, label)).label AS label"),
             F.expr("max(count) AS hits"),
             F.expr("sum(count) AS seen"),
         )
-        .selectExpr("clue", "label", f"(hits + {z2} / 2 - {spread}) / (seen + {z2}) AS reliability")
+        .selectExpr("clue", "label", f"(hits + {z2} / 2 - {margin}) / (seen + {z2}) AS reliability")
     )
 
 

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.frames import stack
-from loadgate.operators.joins import look_up
+from loadgate.operators.joins import flag_members, look_up
 from loadgate.snapshots import Snapshot, snapshot
 
 STEPS_PER_ROUND = 4
+_ORDINARY_DEPTH = 24
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -109,33 +110,30 @@ def rings(links: DataFrame) -> DataFrame:
 
 
 def levels(links: DataFrame) -> DataFrame:
-    """``(node, level)``: the length of the longest way from a node down to one without children.
+    """``(node, level)`` for parents: the length of the longest way down to a node without children.
 
-    Nodes that lie on a ring or can reach one have no level and are left out. Rounds alternate in
-    the manner of tree contraction (Miller and Reif, 1985): finished children are folded into their
-    parents, and nodes that wait for a single child are bridged, so long chains take few rounds.
+    Nodes that lie on a ring or can reach one have no level and are left out. As in tree contraction
+    (Miller and Reif, 1985), finished children are folded into their parents and nodes that wait for
+    a single child are bridged, so long chains take few rounds.
     """
-    # A row says level(node) >= weight + level(child), or just >= weight once it waits no longer.
-    bounds = snapshot(
-        links.selectExpr(
-            "inline(array((parent AS node, child AS child, true AS waits, 1L AS weight),"
-            " (child AS node, child AS child, false AS waits, 0L AS weight)))"
-        ).distinct()
+    # A row says level(node) >= weight + level(child), or just >= weight if it does not wait.
+    start = flag_members(links, ["child"], links.select("parent"), "waits").selectExpr(
+        "parent AS node", "if(waits, child, parent) AS child", "waits", "1L AS weight"
     )
+    bounds = snapshot(start.distinct())
     finished = []
     while True:
         solved = _nearly_solved(bounds.rows)
         for _ in range(STEPS_PER_ROUND):
             solved = _nearly_solved(_substitute(bounds.rows, solved))
         known = snapshot(solved, finished="count_if(via IS NULL)")
-        finished.append(known.rows.where("via IS NULL").selectExpr("node", "int(base) AS level"))
+        done = known.rows.where("via IS NULL")
+        finished.append(done.selectExpr("node", "int(base) AS level"))
         if not known.metrics["finished"]:
             break
-        unfinished = look_up(bounds.rows, finished[-1], ["node"], "left_anti")
         # A bridge may lead to a node that has finished just now, so those are folded in last.
-        bridged = _substitute(unfinished, known.rows)
-        folded = _substitute(bridged, known.rows.where("via IS NULL"))
-        tightest = folded.groupBy("node", "child", "waits")
+        bridged = _substitute(look_up(bounds.rows, done, ["node"], "left_anti"), known.rows)
+        tightest = _substitute(bridged, done).groupBy("node", "child", "waits")
         bounds = _succeed(bounds, tightest.agg(F.expr("max(weight) AS weight")))
         if not bounds.count:
             break
@@ -146,26 +144,55 @@ def levels(links: DataFrame) -> DataFrame:
 def reachable_from_tops(links: DataFrame) -> DataFrame:
     """``(top, node, depth)`` for every node below each parent that is nobody's child.
 
-    A breadth-first search from all tops at once; ``depth`` is the fewest links between the two.
+    ``depth`` is the fewest links between the two. The search runs from all tops at once and visits
+    only parents; the far more numerous leaves are attached by a single join at the end.
     """
-    children = links.selectExpr("child AS parent").distinct()
-    tops = look_up(links.select("parent").distinct(), children, ["parent"], "left_anti")
-    frontier = tops.selectExpr("parent AS top", "parent AS node")
-    downward = links.selectExpr("parent AS node", "child")
-    found: list[DataFrame] = []
-    for reached in count(0, STEPS_PER_ROUND):
+    parents, children = links.select("parent").distinct(), links.select("child").distinct()
+    tops = look_up(parents, children.toDF("parent"), ["parent"], "left_anti")
+    frontier = snapshot(tops.selectExpr("parent AS top", "parent AS node", "0L AS depth")).rows
+    inner = look_up(links, parents.toDF("child"), ["child"], "left_semi")
+    arcs = [snapshot(inner.selectExpr("parent AS node", "child", "1L AS length"))]
+    found = [frontier]
+    while True:
         steps = []
-        for depth in range(reached + 1, reached + STEPS_PER_ROUND + 1):
-            frontier = frontier.join(downward, "node").selectExpr("top", "child AS node").distinct()
-            steps.append(frontier.selectExpr("*", f"{depth} AS depth"))
-        new = stack(steps).groupBy("top", "node").agg(F.expr("min(depth) AS depth"))
-        if found:
-            new = new.join(stack(found), ["top", "node"], "left_anti")
-        saved = snapshot(new, frontier=f"count_if(depth = {depth})")
-        found.append(saved.rows)
-        if not saved.metrics["frontier"]:
-            return stack(found)
-        frontier = saved.rows.where(f"depth = {depth}").drop("depth")
+        for step in range(1, STEPS_PER_ROUND + 1):
+            frontier = _step_down(frontier, stack(saved.rows for saved in arcs))
+            steps.append(frontier.selectExpr("*", f"{int(step == STEPS_PER_ROUND)} AS open"))
+        # Of equally short ways, one that is known or has been followed further comes first.
+        marks = stack([*steps, *(known.selectExpr("*", "-1 AS open") for known in found)])
+        shortest = marks.groupBy("top", "node").agg(F.expr("min(depth * 3 + open + 1) AS best"))
+        improved = shortest.where("best % 3 > 0").selectExpr(
+            "top", "node", "best DIV 3 AS depth", "best % 3 = 2 AS open"
+        )
+        saved = snapshot(improved, open="count_if(open)")
+        found.append(saved.rows.drop("open"))
+        if not saved.metrics["open"]:
+            break
+        frontier = saved.rows.where("open").drop("open")
+        if len(found) * STEPS_PER_ROUND > _ORDINARY_DEPTH and arcs[-1].count:
+            arcs.append(snapshot(_shortcuts(arcs[-1].rows, longest=arcs[0].count)))
+    for saved in arcs:
+        saved.discard()
+    below = _step_down(stack(found), links.selectExpr("parent AS node", "child", "1 AS length"))
+    return below.withColumn("depth", F.expr("int(depth)"))
+
+
+def _step_down(reached: DataFrame, arcs: DataFrame) -> DataFrame:
+    return (
+        reached.join(arcs, "node")
+        .groupBy("top", F.expr("child AS node"))
+        .agg(F.expr("min(depth + length) AS depth"))
+    )
+
+
+def _shortcuts(arcs: DataFrame, longest: int) -> DataFrame:
+    """At most one arc per node that spans four of the given ones, to cross deep structures fast."""
+    first = F.expr("min(struct(child, length)) AS arc")
+    chosen = longer = arcs.groupBy("node").agg(first).select("node", "arc.*")
+    for _ in range(3):
+        longer = look_up(longer, chosen.toDF("child", "further", "more"), ["child"], "inner")
+        longer = longer.selectExpr("node", "further AS child", "length + more AS length")
+    return longer.where(f"length <= {longest}")
 
 
 def _succeed(previous: Snapshot, rows: DataFrame, **metrics: str) -> Snapshot:

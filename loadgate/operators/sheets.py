@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.frames import sql_string
+from loadgate.frames import computed_once, spread, sql_string
 from loadgate.functions.dates import canonical_date, parsed_date
 from loadgate.functions.text import blank_to_null, clean_id, clean_status, header_name
 from loadgate.operators.cleaning import DEFAULT_RULES, NamingRules, column_name, holds_word
@@ -39,25 +39,16 @@ def sheet_headers(rows: DataFrame) -> DataFrame:
 
     ``problem`` is set for a sheet that repeats a name. Undecodable sources keep a row as well.
     """
-    repeated = "get(filter(names, (name, index) -> array_position(names, name) <= index), 0)"
-    return (
-        rows.where("row_no = 1 OR problem IS NOT NULL")
-        .withColumn("names", F.transform("cells", lambda cell: header_name(cell)))
-        .selectExpr(
-            *SHEET,
-            "sheet_name",
-            "names",
-            f"coalesce(problem, 'sheet ' || sheet_name || ' repeats ' || {repeated}) AS problem",
-        )
+    repeats = "'sheet ' || sheet_name || ' repeats ' || get(repeated_names, 0)"
+    return _header_rows(rows).selectExpr(
+        *SHEET, "sheet_name", "names", f"coalesce(problem, {repeats}) AS problem"
     )
 
 
 def describe_headers(rows: DataFrame, rules: NamingRules = DEFAULT_RULES) -> DataFrame:
     """Every header cell with its column name, its cleaning rule and whether the name collides."""
     return (
-        rows.where("row_no = 1")
-        .withColumn("names", F.transform("cells", lambda cell: header_name(cell)))
-        .withColumn("repeats", F.expr("filter(names, (n, index) -> array_position(names, n) <= index)"))
+        _header_rows(rows)
         .selectExpr("*", "posexplode(cells) AS (position, raw_header)")
         .selectExpr("*", "names[position] AS column_name")
         .withColumn("cleaning_rule", rules.cleaning_rule_of(F.col("column_name")))
@@ -67,7 +58,7 @@ def describe_headers(rows: DataFrame, rules: NamingRules = DEFAULT_RULES) -> Dat
             "raw_header",
             "column_name",
             "cleaning_rule",
-            "array_contains(repeats, column_name) IS TRUE AS collides",
+            "array_contains(repeated_names, column_name) IS TRUE AS collides",
         )
     )
 
@@ -101,7 +92,8 @@ def column_profile(rows: DataFrame, rules: NamingRules = DEFAULT_RULES) -> DataF
     value = _cleaned(F.expr("if(row_no > 1, get(cells, position), NULL)"), F.col("rule"))
     bad = "is_date AND date IS NULL"
     return (
-        rows.join(_layouts(rows, rules), SHEET)
+        spread(rows)
+        .join(_layouts(rows, rules), SHEET)
         .selectExpr("*", "inline(layout)")
         .withColumn("value", value)
         .withColumn("date", F.when(F.col("is_date"), parsed_date("value")))
@@ -148,19 +140,9 @@ def cleaned_records(
         value = F.when(column["converts"], canonical_date(value)).otherwise(value)
         return F.struct(column["name"].alias("name"), value.alias("value"))
 
-    return (
-        rows.where("row_no > 1")
-        .join(layouts, SHEET)
-        .withColumn("fields", F.transform("layout", field))
-        # The explode keeps the test for empty records from computing the fields a second time.
-        .selectExpr(
-            *SHEET,
-            "sheet_name",
-            "row_no",
-            "explode_outer(array(filter(fields, f -> f.value IS NOT NULL))) AS fields",
-        )
-        .where("size(fields) > 0")
-    )
+    fields = F.filter(F.transform("layout", field), lambda entry: F.isnotnull(entry["value"]))
+    records = computed_once(spread(rows.where("row_no > 1")).join(layouts, SHEET), "fields", fields)
+    return records.where("size(fields) > 0").select(*SHEET, "sheet_name", "row_no", "fields")
 
 
 def first_copies(records: DataFrame) -> DataFrame:
@@ -181,6 +163,13 @@ def first_copies(records: DataFrame) -> DataFrame:
     )
 
 
+def _header_rows(rows: DataFrame) -> DataFrame:
+    headers = rows.where("row_no = 1 OR problem IS NOT NULL")
+    named = computed_once(headers, "names", F.transform("cells", lambda cell: header_name(cell)))
+    repeated = "filter(names, (name, index) -> array_position(names, name) <= index)"
+    return named.withColumn("repeated_names", F.expr(repeated))
+
+
 def _layouts(rows: DataFrame, rules: NamingRules) -> DataFrame:
     """For each sheet of a source without a problem, where its columns are and how to treat them."""
 

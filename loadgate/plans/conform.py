@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadgate.frames import sql_string
+from loadgate.frames import computed_once, sql_string
 from loadgate.functions.text import stripped
 from loadgate.operators.sheets import SHEET
 from loadgate.session import concurrently
@@ -104,8 +104,7 @@ def _candidates(rows: DataFrame, types: LoadTypes) -> DataFrame:
     expectations = ", ".join(f"{sql_string(name)}, {_array(names)}" for name, names in types.items())
     names = F.transform("cells", lambda cell: F.translate(F.lower(stripped(cell)), " ", "_"))
     return (
-        rows.where("row_no = 1")
-        .select(*SHEET, names.alias("names"))
+        computed_once(rows.where("row_no = 1"), "names", names)
         .selectExpr("*", f"explode(map({expectations})) AS (load_type, expected)")
         .where("arrays_overlap(names, expected)")
         .selectExpr("*", "size(array_except(expected, names)) = 0 AS conforms")

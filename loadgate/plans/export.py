@@ -16,6 +16,8 @@ from loadgate.sinks.warehouse import WHOLE, Warehouse
 from loadgate.sinks.workbooks import write_sheet_rows
 from loadgate.snapshots import snapshot
 
+_TASK_ROWS = 250_000
+
 
 def export_cleaned(
     rows: DataFrame,
@@ -45,10 +47,12 @@ def export_cleaned(
         header_rows = [layouts.selectExpr("*", "0L AS piece"), layouts.join(later_pieces, "source")]
         stem = r"regexp_replace(url_encode(string(source)), '\\.xlsx$', '')"
         file_name = F.expr(f"{stem} || if(piece = 0, '', '~' || string(piece + 1)) || '.xlsx'")
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, records.count // _TASK_ROWS)
         sheets = (
             stack([*header_rows, data])
             .withColumn("file_name", file_name)
-            .repartition("file_name")
+            .repartition(tasks, "file_name")
             .sortWithinPartitions("file_name", "sheet_index", "row_no")
         )
         with Draft(exports.folder(name), "workbooks") as draft:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadgate.checks import item_load
 from loadgate.checks.row_checks import RowCheck
+from loadgate.frames import spread
 from loadgate.operators.cleaning import clean_table
 from loadgate.operators.joins import flag_members
 from loadgate.sinks.warehouse import WHOLE, Warehouse
@@ -26,7 +27,7 @@ def judge_items(stage: DataFrame, master: MasterData) -> DataFrame:
     }
     failed = F.concat_ws(",", *(F.when(blockers[number], str(number)) for number in sorted(blockers)))
     return (
-        clean_table(stage)
+        clean_table(spread(stage))
         .groupBy(*stage.columns)
         .agg(F.expr("count(*) AS copies"))
         .transform(flag_members, ["tc_id"], master.item_ids(), "in_master")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadgate.frames import spread, stack
 from loadgate.functions.text import clean_id, words
 from loadgate.operators.cleaning import blanks_to_null
 from loadgate.operators.decision_list import apply_rules, learn_rules
@@ -36,39 +37,38 @@ def propose_types(stage: DataFrame) -> Proposals:
     An item's ``known_type`` is the one that most of its rows have. ``deciding_clue`` names the word
     behind each prediction, so that a person can judge it.
     """
-    variants = (
-        blanks_to_null(stage)
-        .groupBy(clean_id("tc_id").alias("tc_id"), "engineering_type", *TEXT_COLUMNS)
-        .count()
-        .where("tc_id IS NOT NULL")
-    )
-    with snapshot(_clues(variants)) as clues:
+    with snapshot(_labelled_wordings(stage)) as wordings:
         is_example = f"known_type IS NOT NULL AND NOT {_HELD_OUT}"
-        rules = learn_rules(clues.rows.where(is_example).selectExpr("clue", "known_type AS label"))
-        predictions = apply_rules(clues.rows.where(f"NOT ({is_example})"), rules)
+        examples = _clues(spread(wordings.rows.where(is_example)))
+        rules = learn_rules(examples.selectExpr("clue", "known_type AS label", "weight"))
+        cases = _clues(wordings.rows.where(f"NOT ({is_example})")).drop("weight")
         saved = snapshot(
-            predictions.withColumnRenamed("prediction", "predicted_type"),
+            apply_rules(cases, rules).withColumnRenamed("prediction", "predicted_type"),
             accuracy="try_divide(count_if(predicted_type = known_type), count(known_type))",
         )
     logger.info("Accuracy on the held-out items: %s", saved.metrics["accuracy"])
     return Proposals(saved.rows, saved.metrics["accuracy"])
 
 
-def _clues(variants: DataFrame) -> DataFrame:
-    """The distinct ``(tc_id, known_type, clue)``. A clue is a word together with its column."""
-    known_types = (
-        variants.where("engineering_type IS NOT NULL")
-        .groupBy("tc_id", "engineering_type")
-        .agg(F.expr("sum(count) AS votes"))
+def _labelled_wordings(stage: DataFrame) -> DataFrame:
+    """Each item's distinct texts with its ``known_type``. Together they have a ``weight`` of 1."""
+    rows = blanks_to_null(stage).withColumn("tc_id", clean_id("tc_id")).where("tc_id IS NOT NULL")
+    wordings = rows.select("tc_id", *TEXT_COLUMNS).distinct()
+    votes = rows.where("engineering_type IS NOT NULL").groupBy("tc_id", "engineering_type").count()
+    most_voted = "min(nvl2(count, struct(-count, engineering_type), NULL)).engineering_type"
+    items = (
+        stack([votes, wordings.select("tc_id")])
         .groupBy("tc_id")
-        .agg(F.expr("min(struct(-votes, engineering_type)).engineering_type AS known_type"))
+        .agg(F.expr(f"{most_voted} AS known_type"), F.expr("1 / count_if(count IS NULL) AS weight"))
     )
-    # The clue that every item has stands for the most common type, the guess of last resort.
+    return look_up(wordings, items, ["tc_id"], "inner")
+
+
+def _clues(wordings: DataFrame) -> DataFrame:
+    """A row per wording and clue, which is a word together with its column."""
     tagged = (f"ifnull(transform({c}, word -> '{c}:' || word), array())" for c in TEXT_COLUMNS)
+    # The clue that every item has stands for the most common type, the guess of last resort.
     clues = f"concat(array('any item'), {', '.join(tagged)})"
-    return (
-        look_up(variants, known_types, ["tc_id"])
-        .withColumns({column: words(column) for column in TEXT_COLUMNS})
-        .selectExpr("tc_id", "known_type", f"explode({clues}) AS clue")
-        .distinct()
+    return wordings.withColumns({column: words(column) for column in TEXT_COLUMNS}).selectExpr(
+        "tc_id", "known_type", "weight", f"explode({clues}) AS clue"
     )

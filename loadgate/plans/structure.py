@@ -22,9 +22,11 @@ def load_order(boms: DataFrame) -> DataFrame:
     items = (
         links.selectExpr("stack(2, parent, 1, child, 0) AS (node, as_parent)")
         .groupBy("node")
-        .agg(F.sum("as_parent"))
+        .agg(F.expr("sum(as_parent) AS children"))
+    )
+    return items.join(graphs.levels(links), "node", "left").selectExpr(
+        "node AS tc_id", "children", "if(children = 0, 0, level) AS load_level"
     )
-    return items.join(graphs.levels(links), "node", "left").toDF("tc_id", "children", "load_level")
 
 
 def cycles(boms: DataFrame) -> DataFrame:
@@ -35,8 +37,7 @@ def cycles(boms: DataFrame) -> DataFrame:
 
 def explosion(boms: DataFrame, master: MasterData) -> DataFrame:
     """Everything that each top assembly needs at any depth, and whether the master has it."""
-    with _links(boms) as links:
-        needs = graphs.reachable_from_tops(links.rows).toDF("top_id", "component_id", "depth")
+    needs = graphs.reachable_from_tops(_links(boms).rows).toDF("top_id", "component_id", "depth")
     return flag_members(needs, ["component_id"], master.item_ids(), "in_master")
 
 

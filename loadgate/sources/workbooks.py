@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from loadgate import xlsx
+from loadgate.frames import estimated_bytes
 from loadgate.operators.joins import look_up
 from loadgate.operators.sheets import SHEET_ROW_SCHEMA
 
@@ -22,6 +23,7 @@ DEFAULT_SHEET = "clean"
 SheetSelector = str | int | Sequence[str] | Sequence[int]
 
 _BATCH_ROWS = 5_000
+_TASK_BYTES = 16 << 20
 
 
 def workbook_rows(files: DataFrame, sheets: SheetSelector = ALL_SHEETS) -> DataFrame:
@@ -33,7 +35,6 @@ def workbook_rows(files: DataFrame, sheets: SheetSelector = ALL_SHEETS) -> DataF
     """
     wanted = [sheets] if isinstance(sheets, str | int) else list(sheets)
     take_all = isinstance(sheets, str) and sheets.lower() == ALL_SHEETS
-    batch_rows = _BATCH_ROWS
     types = (pa.string(), pa.int32(), pa.string(), pa.int64(), pa.list_(pa.string()), pa.string())
 
     def rows_of(path: str, content: bytes) -> Iterator[tuple]:
@@ -64,12 +65,16 @@ def workbook_rows(files: DataFrame, sheets: SheetSelector = ALL_SHEETS) -> DataF
             for path, content in zip(*batch.columns)
             for row in rows_of(path.as_py(), content.as_py())
         )
-        while chunk := list(islice(rows, batch_rows)):
+        while chunk := list(islice(rows, _BATCH_ROWS)):
             arrays = [pa.array(values, kind) for values, kind in zip(zip(*chunk), types)]
             names = ["source", "sheet_index", "sheet_name", "row_no", "cells", "problem"]
             yield pa.record_batch(arrays, names=names)
 
-    return files.select("file_path", "file_bytes").mapInArrow(decode, SHEET_ROW_SCHEMA)
+    # Spark reckons megabytes for opening a file and so would start a Python task per few dozen.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(cores, estimated_bytes(files) // _TASK_BYTES), 2**31 - 1)
+    contents = files.select("file_path", "file_bytes").coalesce(tasks)
+    return contents.mapInArrow(decode, SHEET_ROW_SCHEMA)
 
 
 def problems(rows: DataFrame) -> DataFrame:
