@@ -13,7 +13,7 @@ from loadgate.operators.joins import look_up
 from loadgate.operators.sheets import sheet_headers
 from loadgate.plans.load import LoadOptions, SheetLoad
 from loadgate.sinks.warehouse import WHOLE, Warehouse
-from loadgate.sinks.workbooks import write_sheet_rows
+from loadgate.sinks.workbooks import write_named_workbooks
 from loadgate.snapshots import snapshot
 
 _TASK_ROWS = 250_000
@@ -56,7 +56,7 @@ def export_cleaned(
             .sortWithinPartitions("file_name", "sheet_index", "row_no")
         )
         with Draft(exports.folder(name), "workbooks") as draft:
-            write_sheet_rows(sheets, draft)
+            write_named_workbooks(sheets, draft)
     exports.commit(name, {WHOLE: draft.path})
     return exports.location(name)
 

@@ -46,4 +46,5 @@ def snapshot(rows: DataFrame, parent: Location | None = None, **metrics: str) ->
     observed, observation = counted(rows, **metrics)
     with Draft(parent or Location(spark, shared_folder(spark)) / "loadgate", "rows") as folder:
         observed.write.parquet(folder.path)
-    return Snapshot(spark.read.schema(rows.schema).parquet(folder.path), observation.get, folder)
+    stored = spark.read.schema(rows.schema).parquet(folder.as_pattern())
+    return Snapshot(stored, observation.get, folder)

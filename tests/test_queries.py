@@ -1,7 +1,10 @@
 """Every ready-made query against the SQL that states its result."""
 
+import math
+
 import pytest
 
+from loadgate.plans.estimates import ID_COLUMNS
 from loadgate.queries import (
     integrity,
     integrity_sql,
@@ -16,7 +19,9 @@ from loadgate.queries import (
     staging,
     staging_sql,
 )
-from tests.helpers import assert_matches_sql
+from loadgate.queries.duckdb_terms import STAGE, clean_id, union_all
+from tests.helpers import assert_matches_sql, assert_same_rows, bag, run_sql
+from tests.odd_rows import with_odd_rows
 
 STATED_IN_SQL = {
     item_checks.allowed_units: item_checks_sql.ALLOWED_UNITS,
@@ -100,14 +105,61 @@ FREELY_WORDED = {
     reports.report_audit_log: ["sql_definition"],
 }
 
-each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+
+@pytest.fixture(scope="module")
+def folder(data_dir, tmp_path_factory):
+    return with_odd_rows(data_dir, tmp_path_factory.mktemp("tables"))
 
 
-def check(spark, query, folder):
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(spark, folder, query):
     result = query(spark, folder).drop(*FREELY_WORDED.get(query, []))
+    assert not result.isEmpty()
     assert_matches_sql(result, STATED_IN_SQL[query], folder)
 
 
-@each_query
-def test_on_the_sample_tables(spark, data_dir, query):
-    check(spark, query, data_dir)
+def test_sample_rows_come_from_the_table(spark, folder):
+    sample = bag(item_checks.check_sample_rows(spark, folder))
+    assert sample.total() == 200
+    assert sample <= bag(run_sql(f"FROM {STAGE}", folder)[1])
+
+
+def test_batch_estimates_are_within_five_percent(spark, folder):
+    counts = "count(*), count(DISTINCT tc_id), count(DISTINCT alternateid)"
+    _, exact = run_sql(f"SELECT loadidentifier, {counts} FROM {STAGE} GROUP BY 1", folder)
+    estimates = {row[0]: row[1:] for row in staging.approx_batch_profile(spark, folder).collect()}
+    assert len(estimates) == len(exact)
+    for batch, rows, *distinct in exact:
+        assert estimates[batch][0] == rows
+        assert estimates[batch][1:] == pytest.approx(distinct, rel=0.05, abs=2)
+
+
+def test_frequent_ids_include_every_heavy_value_and_no_light_one(spark, folder):
+    found = {row[:2]: row[2:] for row in staging.approx_frequent_ids(spark, folder).collect()}
+    counts = (
+        f"""SELECT '{table}.{column}', {clean_id(column)} AS id, sum(count(*)) OVER (), count(*)
+            FROM {table} WHERE id IS NOT NULL GROUP BY id"""
+        for table, columns in ID_COLUMNS.items()
+        for column in columns
+    )
+    exact = {row[:2]: row[2:] for row in run_sql(union_all(*counts), folder)[1]}
+    assert {key for key, (filled, rows) in exact.items() if rows >= 0.005 * filled} <= set(found)
+    for key, (filled, estimate) in found.items():
+        assert filled == exact[key][0]
+        assert exact[key][1] >= 0.0025 * filled
+        assert abs(estimate - exact[key][1]) <= math.ceil(0.001 * filled)
+
+
+def test_proposed_types_are_right_for_most_held_out_items(spark, folder):
+    _, expected = run_sql(
+        f"""SELECT id, first(engineering_type ORDER BY votes DESC, engineering_type) AS known
+            FROM (SELECT {clean_id("tc_id")} AS id, engineering_type, count(engineering_type) AS votes
+                  FROM {STAGE} WHERE id IS NOT NULL GROUP BY ALL)
+            GROUP BY id HAVING known IS NULL OR md5(id) < '3'""",
+        folder,
+    )
+    proposals = integrity.predict_engineering_type(spark, folder).collect()
+    assert_same_rows([row[:2] for row in proposals], expected)
+    assert all(row.predicted_type for row in proposals)
+    hits = [row.predicted_type == row.known_type for row in proposals if row.known_type]
+    assert sum(hits) / len(hits) >= 0.8
