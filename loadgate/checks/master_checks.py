@@ -3,7 +3,7 @@
 Ids match when the master's spelling, upper-cased, equals the staged one as it stands, which is how
 the loader will see them. Repeated rows on either side multiply: each is a line that someone has to
 look at. Every check first assembles its master side and then joins the stage once, so the large,
-skewed table is shuffled at most once and adaptive execution can split its hot ids.
+skewed table is shuffled at most once, with its hot ids salted.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from loadgate.frames import sql_string
 from loadgate.functions.records import UNTOUCHED, loader_record
 from loadgate.functions.text import CONTROL_CHARACTER, really_differs
 from loadgate.operators.cleaning import text_columns
-from loadgate.operators.joins import look_up
+from loadgate.operators.joins import look_up, salted_join
 from loadgate.sources.master import MasterData
 
 BULK_LOADER_COLUMNS = (
@@ -59,13 +59,13 @@ class MasterCheck(Check):
 
 def existing_items(stage: DataFrame, master: MasterData) -> DataFrame:
     """Staged rows paired with the master rows of the same id."""
-    return stage.select("tc_id").join(master.items(), "tc_id")
+    return salted_join(stage.select("tc_id"), master.items(), ["tc_id"])
 
 
 def new_items(stage: DataFrame, master: MasterData) -> DataFrame:
     """The distinct staged rows whose id the master lacks, control characters made spaces."""
     rows = stage.select(*BULK_LOADER_COLUMNS).where("tc_id IS NOT NULL")
-    new = look_up(rows, master.item_ids().distinct(), ["tc_id"], "left_anti")
+    new = look_up(rows, master.item_ids().distinct(), ["tc_id"], "left_anti", hot_in=rows)
     printable = {name: F.regexp_replace(name, CONTROL_CHARACTER, " ") for name in text_columns(new)}
     return new.withColumns(printable).distinct()
 
@@ -98,7 +98,7 @@ def registered_alternate_ids(stage: DataFrame, master: MasterData) -> DataFrame:
         "local_site",
     )
     staged = stage.selectExpr("tc_id", "alternateid AS given_altid")
-    return staged.join(registered, "given_altid").select("tc_id", *registered.columns)
+    return salted_join(staged, registered, ["given_altid"]).select("tc_id", *registered.columns)
 
 
 def differing_alternate_ids(stage: DataFrame, master: MasterData) -> DataFrame:
@@ -107,7 +107,7 @@ def differing_alternate_ids(stage: DataFrame, master: MasterData) -> DataFrame:
         "upper(item_id) AS tc_id", "alt_id AS current_altid"
     )
     staged = stage.select("tc_id", "alternateid")
-    return staged.join(registered, "tc_id").where("alternateid <> current_altid")
+    return salted_join(staged, registered, ["tc_id"]).where("alternateid <> current_altid")
 
 
 def invalid_units(stage: DataFrame, master: MasterData) -> DataFrame:
@@ -162,7 +162,7 @@ def revision_changes(stage: DataFrame, master: MasterData) -> DataFrame:
     record = loader_record("master_tc_id", "rev_current", "rev_new")
     return (
         stage.selectExpr("tc_id", "revision AS rev_new")
-        .join(_stored_revisions(master), "tc_id")
+        .transform(salted_join, _stored_revisions(master), ["tc_id"])
         .where("rev_new <> rev_current")
         .select(record.alias("inp"), "tc_id", "rev_current", "rev_new")
     )
@@ -179,7 +179,8 @@ def ambiguous_revisions(stage: DataFrame, master: MasterData) -> DataFrame:
         .selectExpr("tc_id", "staged * stored AS cnt")
         .where("cnt > 1")
     )
-    return stage.select("tc_id").join(look_up(stored, pairs_per_item, ["tc_id"], "inner"), "tc_id")
+    ambiguous = look_up(stored, pairs_per_item, ["tc_id"], "inner")
+    return salted_join(stage.select("tc_id"), ambiguous, ["tc_id"])
 
 
 def status_changes(stage: DataFrame, master: MasterData) -> DataFrame:
@@ -192,7 +193,7 @@ def status_changes(stage: DataFrame, master: MasterData) -> DataFrame:
     stored = master.items().join(links.join(names, "status_puid", "left"), "puid", "left")
     return (
         stage.selectExpr("tc_id", "item_status AS status_new")
-        .join(stored, "tc_id")
+        .transform(salted_join, stored, ["tc_id"])
         .where("nullif(upper(trim(status_new)), '') IS DISTINCT FROM at_site")
         .withColumn("inp", loader_record("master_tc_id", "status_new"))
         .selectExpr("inp", "tc_id", "status AS status_current", "status_new")
@@ -240,7 +241,7 @@ def type_changes(stage: DataFrame, master: MasterData) -> DataFrame:
     )
     return (
         stage.selectExpr("tc_id", "engineering_type AS type_new")
-        .join(master.items().join(forms, "puid"), "tc_id")
+        .transform(salted_join, salted_join(forms, master.items(), ["puid"]), ["tc_id"])
         .where("type_new IS DISTINCT FROM type_current")
         .select("tc_id", "type_current", "type_new")
     )
@@ -252,7 +253,7 @@ def unit_changes(stage: DataFrame, master: MasterData) -> DataFrame:
     at_site = master.table("site_items").select("puid", "unit_puid").join(units, "unit_puid")
     return (
         stage.selectExpr("tc_id", "uom AS uom_new")
-        .join(master.items().join(at_site, "puid"), "tc_id")
+        .transform(salted_join, master.items().join(at_site, "puid"), ["tc_id"])
         .where("uom_new IS DISTINCT FROM uom_current")
         .select("tc_id", "uom_current", "uom_new")
     )
@@ -262,7 +263,7 @@ def _stored_revisions(master: MasterData) -> DataFrame:
     revisions = master.table("item_revisions").selectExpr(
         "item_puid AS puid", "revision_id AS rev_current"
     )
-    return master.items().join(revisions, "puid")
+    return salted_join(revisions, master.items(), ["puid"])
 
 
 def _text_changes(stage: DataFrame, master: MasterData, column: str) -> DataFrame:
@@ -271,6 +272,6 @@ def _text_changes(stage: DataFrame, master: MasterData, column: str) -> DataFram
     stored = master.items().withColumnRenamed(column, f"{column}_current").join(at_site, "puid")
     return (
         stage.selectExpr("tc_id", f"{column} AS {column}_new")
-        .join(stored, "tc_id")
+        .transform(salted_join, stored, ["tc_id"])
         .where(really_differs(F.col(f"{column}_new"), F.col("at_site")))
     )

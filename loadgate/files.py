@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from functools import cached_property
 from typing import Self
@@ -11,6 +12,8 @@ from urllib.parse import quote
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_MOVING = threading.Lock()
+
 
 class Location:
     """A file or folder, handled through the session's Hadoop configuration."""
@@ -79,10 +82,16 @@ class Location:
             draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
+        """Rename without overwriting.
+
+        HDFS guarantees that between processes; elsewhere the lock does so between threads.
+        """
+        with _MOVING:
+            if not target.exists() and self._fs.rename(self._handle, target._handle):
+                return
         if target.exists():
             raise FileExistsError(target.path)
-        if not self._fs.rename(self._handle, target._handle):
-            raise OSError(f"Cannot move {self.path} to {target.path}")
+        raise OSError(f"Cannot move {self.path} to {target.path}")
 
     @cached_property
     def _handle(self):

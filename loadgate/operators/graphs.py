@@ -117,7 +117,7 @@ def levels(links: DataFrame) -> DataFrame:
     a single child are bridged, so long chains take few rounds.
     """
     # A row says level(node) >= weight + level(child), or just >= weight if it does not wait.
-    start = flag_members(links, ["child"], links.select("parent"), "waits").selectExpr(
+    start = flag_members(links, ["child"], links.select("parent"), "waits", hot_in=links).selectExpr(
         "parent AS node", "if(waits, child, parent) AS child", "waits", "1L AS weight"
     )
     bounds = snapshot(start.distinct())
@@ -150,7 +150,7 @@ def reachable_from_tops(links: DataFrame) -> DataFrame:
     parents, children = links.select("parent").distinct(), links.select("child").distinct()
     tops = look_up(parents, children.toDF("parent"), ["parent"], "left_anti")
     frontier = snapshot(tops.selectExpr("parent AS top", "parent AS node", "0L AS depth")).rows
-    inner = look_up(links, parents.toDF("child"), ["child"], "left_semi")
+    inner = look_up(links, parents.toDF("child"), ["child"], "left_semi", hot_in=links)
     arcs = [snapshot(inner.selectExpr("parent AS node", "child", "1L AS length"))]
     found = [frontier]
     while True:

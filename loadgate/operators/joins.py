@@ -1,4 +1,9 @@
-"""Joins and sorts that stay balanced when one key holds a large share of the rows."""
+"""Joins and sorts that stay balanced when one key holds a large share of the rows.
+
+Two things guard a join. Adaptive execution splits a partition that is large in bytes. That misses
+narrow rows of one key, which compress to almost nothing, so joins of raw rows also look for hot keys
+beforehand and salt them. No join is hinted: Spark broadcasts a side when its measured size allows.
+"""
 
 from __future__ import annotations
 
@@ -8,25 +13,52 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.frames import quoted, stack
+from loadgate.frames import estimated_bytes, quoted, stack
+
+_SALT = "_salt"
+_MAX_SLICES = 1024
+# A key is hot from this share of the rows on, so there are 200 such keys at most.
+_HOT_SHARE = 0.005
+_SAMPLED_BYTES = 4 << 20
+
 
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join in which the rows of a hot key of ``rows`` are spread over many tasks.
+
+    Finding those keys takes a pass over the key columns, so ``rows`` should be cheap to compute.
+    """
+    rows, other, keys = _salted(rows, other, keys, hot_in=rows)
+    return rows.join(other, keys).drop(_SALT)
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot_in: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` with a ``table`` that has been reduced to one row per key. Null keys match.
 
-    Adaptive execution splits a hot key only if both sides of a join come straight out of a
-    shuffle. A table that was just grouped by its keys would keep that partitioning and so pin all
-    rows of the hot key to one task. Null-safe equality gives it a shuffle of its own. Nothing is
-    hinted: Spark broadcasts the table when its measured size allows.
+    Adaptive execution splits a partition only if both sides come straight out of a shuffle. A table
+    that was just grouped by its keys would keep that partitioning and so pin a hot key to one task;
+    null-safe equality gives it a shuffle of its own. Keys that are hot in ``hot_in``, the raw rows
+    that ``rows`` stem from, are salted as well.
     """
+    if hot_in is not None:
+        rows, table, keys = _salted(rows, table, keys, hot_in)
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
     condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
     matched = rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how)
-    return matched.drop(*aliases.values())
+    return matched.drop(_SALT, *aliases.values())
 
 
 def flag_members(
-    rows: DataFrame, keys: Sequence[str], members: DataFrame, flag: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    members: DataFrame,
+    flag: str,
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
     """Add the boolean ``flag``: whether a row's ``keys`` are a row of ``members``.
 
@@ -34,7 +66,7 @@ def flag_members(
     is never a member.
     """
     known = members.toDF(*keys).dropna().distinct().selectExpr("*", f"true AS {flag}")
-    return look_up(rows, known, keys).withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
+    return look_up(rows, known, keys, hot_in=hot_in).withColumn(flag, F.isnotnull(flag))
 
 
 def with_group_size(
@@ -46,7 +78,7 @@ def with_group_size(
     """
     keyed = rows.withColumns(dict(keys))
     sizes = keyed.groupBy(*keys).agg(F.expr(f"count(*) AS {name}")).where(f"{name} >= {at_least}")
-    return look_up(keyed, sizes, list(keys), "inner").drop(*keys)
+    return look_up(keyed, sizes, list(keys), "inner", hot_in=keyed).drop(*keys)
 
 
 def greatest_per_key(
@@ -114,3 +146,44 @@ def outer_join_all(
         .select("_key.*", "*")
         .drop("_key", "_slice", *originals)
     )
+
+
+def _salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_in: DataFrame
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its keys, extended by a salt if there are hot keys.
+
+    A hot row's salt is the partition it came from, which is the same when a lost task is rerun. The
+    other side gets a copy of its rows of that key for every salt.
+    """
+    typed = (f"CAST({quoted(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    key_hash = f"xxhash64({', '.join(typed)})"
+    hashes, slices = _hot_hashes(hot_in, key_hash)
+    if not hashes or slices == 1:
+        return rows, other, list(keys)
+    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})"
+    own_salt = f"if({is_hot}, spark_partition_id() % {slices}, 0)"
+    every_salt = f"explode(if({is_hot}, sequence(0, {slices - 1}), array(0)))"
+    return (
+        rows.withColumn(_SALT, F.expr(own_salt)),
+        other.withColumn(_SALT, F.expr(every_salt)),
+        [*keys, _SALT],
+    )
+
+
+def _hot_hashes(rows: DataFrame, key_hash: str) -> tuple[list[int], int]:
+    """The hashes of the hot keys, estimated from a sample, and how many salts they can have.
+
+    A wrong estimate costs balance, never rows. Input small enough to broadcast is not examined.
+    """
+    size = estimated_bytes(rows)
+    if size <= max(0, rows.sparkSession._jconf.autoBroadcastJoinThreshold()):
+        return [], 1
+    sampled, partitions, top = (
+        rows.sample(min(1.0, _SAMPLED_BYTES / size), seed=0)
+        .selectExpr(f"{key_hash} AS key", "spark_partition_id() AS part")
+        .selectExpr("count(*)", "max(part) + 1", f"approx_top_k(key, {round(1 / _HOT_SHARE)})")
+        .first()
+    )
+    hashes = [value for value, count in top if count > max(1, sampled * _HOT_SHARE)]
+    return hashes, min(partitions or 1, _MAX_SLICES)

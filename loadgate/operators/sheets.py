@@ -17,7 +17,7 @@ from loadgate.frames import computed_once, spread, sql_string
 from loadgate.functions.dates import canonical_date, parsed_date
 from loadgate.functions.text import blank_to_null, clean_id, clean_status, header_name
 from loadgate.operators.cleaning import DEFAULT_RULES, NamingRules, column_name, holds_word
-from loadgate.operators.joins import look_up
+from loadgate.operators.joins import look_up, salted_join
 
 SHEET_ROW_SCHEMA = """
     source string, sheet_index int, sheet_name string, row_no bigint, cells array<string>,
@@ -78,7 +78,8 @@ def named_cells(rows: DataFrame, headers: Sequence[str]) -> DataFrame:
         name: F.expr(f"nullif(get(cells, int(places[{position}]) - 1), '')")
         for position, name in enumerate(headers)
     }
-    return rows.where("row_no > 1").join(sheets, SHEET).withColumns(cells).drop("cells", "places")
+    data = salted_join(rows.where("row_no > 1"), sheets, SHEET)
+    return data.withColumns(cells).drop("cells", "places")
 
 
 def column_profile(rows: DataFrame, rules: NamingRules = DEFAULT_RULES) -> DataFrame:
@@ -92,8 +93,7 @@ def column_profile(rows: DataFrame, rules: NamingRules = DEFAULT_RULES) -> DataF
     value = _cleaned(F.expr("if(row_no > 1, get(cells, position), NULL)"), F.col("rule"))
     bad = "is_date AND date IS NULL"
     return (
-        spread(rows)
-        .join(_layouts(rows, rules), SHEET)
+        salted_join(spread(rows), _layouts(rows, rules), SHEET)
         .selectExpr("*", "inline(layout)")
         .withColumn("value", value)
         .withColumn("date", F.when(F.col("is_date"), parsed_date("value")))
@@ -141,7 +141,8 @@ def cleaned_records(
         return F.struct(column["name"].alias("name"), value.alias("value"))
 
     fields = F.filter(F.transform("layout", field), lambda entry: F.isnotnull(entry["value"]))
-    records = computed_once(spread(rows.where("row_no > 1")).join(layouts, SHEET), "fields", fields)
+    data = salted_join(spread(rows.where("row_no > 1")), layouts, SHEET)
+    records = computed_once(data, "fields", fields)
     return records.where("size(fields) > 0").select(*SHEET, "sheet_name", "row_no", "fields")
 
 

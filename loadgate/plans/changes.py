@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.files import Draft
+from loadgate.frames import stack
 from loadgate.functions.records import loader_record, or_untouched
 from loadgate.functions.text import clean_id, clean_status, essence
 from loadgate.operators.graphs import follow_chains
@@ -31,7 +32,7 @@ def status_requests(rows: DataFrame, master: MasterData) -> DataFrame:
     )
     return (
         _latest(requests.dropna(subset=["tc_id", "status_new"]), "tc_id", ["status_new"])
-        .join(master.items(), "tc_id", "left")
+        .transform(_with_master_rows, master)
         .where("upper(status) IS DISTINCT FROM upper(status_new)")
         .withColumn("inp", _record_if_known("status_new"))
         .selectExpr("inp", "tc_id", "source", "status AS status_current", "status_new")
@@ -56,7 +57,7 @@ def text_requests(rows: DataFrame, master: MasterData) -> DataFrame:
     )
     return (
         _latest(requests, "tc_id", ["name1", "description1"])
-        .join(master.items(), "tc_id", "left")
+        .transform(_with_master_rows, master)
         .withColumn("name_new", if_changed("name1", "name"))
         .withColumn("description_new", if_changed("description1", "description"))
         .where("master_tc_id IS NULL OR coalesce(name_new, description_new) IS NOT NULL")
@@ -94,14 +95,16 @@ def judge_ownership_requests(rows: DataFrame, master: MasterData) -> DataFrame:
         .dropna(how="all", subset=["tc_id", "grp_old", "grp_new"])
         .transform(flag_members, ["new_group"], groups, "group_known")
     )
-    contested = (
-        requests.where("group_known")
+    claims = requests.where("group_known").select("tc_id", "new_group")
+    items = (
+        stack([claims, master.item_ids().selectExpr("tc_id", "tc_id AS in_master")])
         .groupBy("tc_id")
-        .agg(F.expr("min(new_group) < max(new_group) AS several"))
-        .where("several")
-        .select("tc_id")
+        .agg(
+            F.expr("count(in_master) AS master_rows"),
+            F.expr("(min(new_group) < max(new_group)) IS TRUE AS contested"),
+        )
+        .where("master_rows > 0")
     )
-    items = flag_members(master.item_ids().dropna().distinct(), ["tc_id"], contested, "contested")
     outcome = """
         CASE WHEN contested IS NULL THEN 'unknown_item'
              WHEN NOT group_known THEN 'unknown_group'
@@ -130,5 +133,12 @@ def _latest(requests: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     return greatest_per_key(requests, [key], [*arrival, *values])
 
 
+def _with_master_rows(requests: DataFrame, master: MasterData) -> DataFrame:
+    """A left join, in two halves that stay balanced if the master repeats an id very often."""
+    items = master.items()
+    unknown = requests.join(master.item_ids().distinct(), "tc_id", "left_anti")
+    return stack([look_up(items, requests, ["tc_id"], "inner", hot_in=items), unknown])
+
+
 def _record_if_known(*fields: Column | str) -> Column:
     return F.when(F.isnotnull("master_tc_id"), loader_record("master_tc_id", *fields))

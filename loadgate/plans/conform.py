@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from loadgate.frames import computed_once, sql_string
 from loadgate.functions.text import stripped
+from loadgate.operators.joins import salted_join
 from loadgate.operators.sheets import SHEET
 from loadgate.session import concurrently
 from loadgate.sinks.warehouse import WHOLE, Warehouse
@@ -87,9 +88,8 @@ def store_conforming(rows: DataFrame, warehouse: Warehouse, types: LoadTypes = L
         )
     )
     cells = (f"nullif(get(cells, places[{n}]), '') AS {name}" for n, name in enumerate(columns))
-    table = (
-        rows.where("row_no > 1").join(sheets, SHEET).selectExpr(*SHEET, "row_no", *cells, "table_name")
-    )
+    data = salted_join(rows.where("row_no > 1"), sheets, SHEET)
+    table = data.selectExpr(*SHEET, "row_no", *cells, "table_name")
     folders = warehouse.write_parts("conforming_sheets", table, "table_name")
 
     def commit(load_type: str) -> None:

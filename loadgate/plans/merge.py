@@ -42,7 +42,7 @@ def merged_items(master: DataFrame, stage: DataFrame) -> DataFrame:
     )
     known = master.selectExpr("*", "upper(tc_id) AS item")
     changes = " OR ".join(f"NOT coalesce(new_{name}, {name}) <=> {name}" for name in _FED_BY)
-    existing = look_up(known, newest, ["item"]).selectExpr(
+    existing = look_up(known, newest, ["item"], hot_in=known).selectExpr(
         *(f"coalesce(new_{c}, {c}) AS {c}" if c in _FED_BY else c for c in master.columns),
         f"if({changes}, 'updated', 'unchanged') AS merge_action",
     )

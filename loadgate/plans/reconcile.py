@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadgate.frames import stack
 from loadgate.functions.text import blank_to_null, clean_id, essence
-from loadgate.operators.joins import flag_members
+from loadgate.operators.joins import flag_members, salted_join
 from loadgate.sources.master import MasterData
 from loadgate.sources.sites import Site
 
@@ -45,7 +45,7 @@ def arrivals(stage: DataFrame, master: MasterData) -> DataFrame:
     ``outcome`` is ``loaded``, ``revision_missing`` or ``item_missing``.
     """
     items = master.table("site_items").selectExpr("upper(item_id) AS tc_id", "puid AS item_puid")
-    revisions = items.join(master.table("item_revisions"), "item_puid").select("tc_id", "revision_id")
+    revisions = salted_join(master.table("item_revisions"), items, ["item_puid"])
     outcome = """
         CASE WHEN has_revision THEN 'loaded' WHEN has_item THEN 'revision_missing'
              ELSE 'item_missing' END AS outcome"""
@@ -54,6 +54,6 @@ def arrivals(stage: DataFrame, master: MasterData) -> DataFrame:
         .agg(F.expr("count(*) AS staged_rows"))
         .where("tc_id IS NOT NULL AND revision <> ''")
         .transform(flag_members, ["tc_id"], items.select("tc_id"), "has_item")
-        .transform(flag_members, ["tc_id", "revision"], revisions, "has_revision")
+        .transform(flag_members, ["tc_id", "revision"], revisions.select("tc_id", "revision_id"), "has_revision")
         .selectExpr("tc_id", "revision", "staged_rows", outcome)
     )

@@ -14,7 +14,7 @@ from loadgate.frames import stack
 from loadgate.functions.dates import parsed_date
 from loadgate.functions.text import clean_id
 from loadgate.operators.cleaning import blanks_to_null
-from loadgate.operators.joins import flag_members
+from loadgate.operators.joins import flag_members, salted_join
 from loadgate.sources.master import MasterData
 
 # A plain decimal number with at least one digit that is not zero.
@@ -35,9 +35,9 @@ def bom_faults(boms: DataFrame, items: DataFrame, master: MasterData) -> DataFra
         .select(*line)
     )
     flagged = (
-        lines.transform(flag_members, line, contested, "contested")
-        .transform(flag_members, ["parent_tc_id"], known, "parent_known")
-        .transform(flag_members, ["child_tc_id"], known, "child_known")
+        lines.transform(flag_members, line, contested, "contested", hot_in=lines)
+        .transform(flag_members, ["parent_tc_id"], known, "parent_known", hot_in=lines)
+        .transform(flag_members, ["child_tc_id"], known, "child_known", hot_in=lines)
     )
     faults = {
         "unknown_parent": "NOT parent_known",
@@ -68,7 +68,7 @@ def document_faults(documents: DataFrame) -> DataFrame:
                        OR rev_release_date IS NOT NULL AND released IS NULL""",
         "released_before_created": "released < created",
     }
-    flagged = flag_members(rows, revision, repeated, "repeated")
+    flagged = flag_members(rows, revision, repeated, "repeated", hot_in=rows)
     return _per_fault(flagged, faults, "loadidentifier", "doc_id", "revision")
 
 
@@ -78,9 +78,8 @@ def dangling_relations(
     """The distinct links whose item, item revision or document is neither staged nor stored."""
     staged = _with_clean_ids(items.select("tc_id", "revision"), "tc_id")
     stored = _with_clean_ids(master.table("item_master").select("tc_id", "puid"), "tc_id")
-    stored_revisions = stored.join(
-        master.table("item_revisions").selectExpr("item_puid AS puid", "revision_id AS revision"), "puid"
-    )
+    at_site = master.table("item_revisions").selectExpr("item_puid AS puid", "revision_id AS revision")
+    stored_revisions = salted_join(at_site, stored, ["puid"])
     known_items = stack([staged.select("tc_id"), stored.select("tc_id")])
     known_revisions = stack([staged, stored_revisions.select("tc_id", "revision")])
     return (

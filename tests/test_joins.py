@@ -37,6 +37,26 @@ def test_a_hot_key_is_split_when_group_sizes_are_joined_back(skewed):
     assert largest_share(sized.where("size > 0")) < 0.1
 
 
+@pytest.mark.parametrize("how", ["salted", "inner", "left", "left_semi", "left_anti"])
+def test_salting_splits_hot_keys_by_itself_and_changes_no_result(spark, skewed, how):
+    rows = skewed.selectExpr("if(key LIKE '%1', NULL, key) AS key", "payload")
+    other = frame(spark, "key string, note int", ("hot", 1), ("2", 2), ("absent", 3), (None, 4))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        if how == "salted":
+            twice = other.union(other)
+            joined, expected = joins.salted_join(rows, twice, ["key"]), rows.join(twice, "key")
+        else:
+            joined = joins.look_up(rows, other, ["key"], how, hot_in=rows)
+            expected = joins.look_up(rows, other, ["key"], how)
+        assert largest_share(joined) < 0.2
+        assert_same_rows(joined, expected)
+
+
+def test_adaptive_execution_can_split_a_look_up(skewed):
+    sized = joins.look_up(skewed, skewed.groupBy("key").count(), ["key"], "inner")
+    assert largest_share(sized) < 0.1
+
+
 def test_a_hot_key_is_split_in_a_sort(skewed):
     ordered = joins.sorted_evenly(skewed, F.col("key")).select("key", F.spark_partition_id()).collect()
     assert [key for key, _ in ordered] == sorted(key for key, _ in ordered)
