@@ -109,20 +109,20 @@ class SeveralValues(Check):
         return groups.selectExpr(f"string({self.keys[0]}) AS label", f"{self.count_as} AS cnt")
 
     def _groups(self, stage: DataFrame) -> DataFrame:
-        # Repeats cross the shuffle as a number and are spelled out only in the finished list.
-        entry = "v.value || repeat(', ' || v.value, v.times - 1)" if self.list_repeats else "v.value"
-        entries = f"transform(sort_array(collect_list(struct(value, times))), v -> {entry})"
-        return (
-            stage.where(f"{self.value} IS NOT NULL")
-            .groupBy(*self.keys, F.expr(f"{self.value} AS value"))
-            .agg(F.expr(f"{'count(*)' if self.list_repeats else 1} AS times"))
-            .groupBy(*self.keys)
-            .agg(
-                F.expr(f"count(*) AS {self.count_as}"),
-                F.expr(f"array_join({entries}, ', ') AS {self.list_as}"),
-            )
-            .where(f"{self.count_as} > 1")
+        values = stage.where(f"{self.value} IS NOT NULL").withColumn("value", F.col(self.value))
+        if self.list_repeats:
+            # Repeats cross the shuffle as a number and are spelled out only in the finished list.
+            values = values.groupBy(*self.keys, "value").count()
+            number = "count(*)"
+            entries = """transform(sort_array(collect_list(struct(value, count))),
+                                   v -> v.value || repeat(', ' || v.value, v.count - 1))"""
+        else:
+            number, entries = "bigint(size(collect_set(value)))", "sort_array(collect_set(value))"
+        groups = values.groupBy(*self.keys).agg(
+            F.expr(number).alias(self.count_as),
+            F.expr(f"array_join({entries}, ', ')").alias(self.list_as),
         )
+        return groups.where(f"{self.count_as} > 1")
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.checks.model import Check, CheckInputs
-from loadgate.functions.text import CONTROL_CHARACTER, NEEDS_ASCII_ESCAPE, ascii_escaped
+from loadgate.functions.text import CONTROL_CHARACTER, ascii_escaped, needs_ascii_escape
 
 
 @dataclass(frozen=True)
@@ -69,8 +69,9 @@ class Matches(RowCheck):
 
 
 @dataclass(frozen=True)
-class NonAscii(Matches):
-    pattern: str = NEEDS_ASCII_ESCAPE
+class NonAscii(RowCheck):
+    def fails(self) -> Column:
+        return needs_ascii_escape(self.column)
 
     def shown(self) -> list[Column | str]:
         return [*super().shown(), ascii_escaped(self.column).alias("escaped")]

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _WORTH_A_TASK_BYTES = 128 << 10
+_SMALLEST_SPLIT_BYTES = 4 << 20
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -43,7 +44,13 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < _ROW_GROUP_BYTES else rows
+    if tasks < 3 or size >= _ROW_GROUP_BYTES:
+        return rows
+    if size < _SMALLEST_SPLIT_BYTES:
+        busy_tasks = len(rows.inputFiles())
+    else:
+        busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(tasks) if busy_tasks * 3 <= tasks else rows
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -24,7 +24,6 @@ ANY_SPACE = r"(?U)\s"
 EDGE_SPACE = r"(?U)\s:|:\s|\s\z"
 FORBIDDEN_IN_ID = r"""[/\\$#%~,"`?*)(|^!]"""
 CONTROL_CHARACTER = r"[\x00-\x1f\x7f-\x9f]"
-NEEDS_ASCII_ESCAPE = r"[^\x00-\x7f]|\\"
 
 
 def as_column(text: Column | str) -> Column:
@@ -93,16 +92,21 @@ def id_suffix(item_id: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The distinct runs of letters and numbers in a text, upper-cased."""
-    runs = F.array_join(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), " ")
+    runs = F.regexp_replace(text, r"\P{Alnum}(?<![ \p{L}\p{N}])", " ")
     return F.array_distinct(F.array_remove(F.split(F.upper(runs), " "), ""))
 
 
+def needs_ascii_escape(text: Column | str) -> Column:
+    """Whether a text holds a backslash or a character that takes more than one byte."""
+    return (F.octet_length(text) > F.length(text)) | as_column(text).contains("\\")
+
+
 def ascii_escaped(text: Column | str) -> Column:
     r"""Spell backslashes and non-ASCII characters as UTF-16 units, such as ``\00E9``."""
 
     def escape(character: Column) -> Column:
         units = F.regexp_replace(F.hex(F.encode(character, "UTF-16BE")), ".{4}", r"\\$0")
-        return F.when(character.rlike(NEEDS_ASCII_ESCAPE), units).otherwise(character)
+        return F.when(needs_ascii_escape(character), units).otherwise(character)
 
     plain_runs_or_single_characters = r"(?s)[\x00-\x5b\x5d-\x7f]+|."
     pieces = F.regexp_extract_all(text, F.lit(plain_runs_or_single_characters), 0)

@@ -7,16 +7,20 @@ beforehand and salt them. No join is hinted: Spark broadcasts a side when its me
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from loadgate.frames import estimated_bytes, quoted, stack
 
 _SALT = "_salt"
-_MAX_SLICES = 1024
+# Slices land in partitions by hash, so it takes many small ones to fill them evenly.
+_SLICES_PER_PARTITION = 32
+_MAX_SLICES = 4096
 # A key is hot from this share of the rows on, so there are 200 such keys at most.
 _HOT_SHARE = 0.005
 _SAMPLED_BYTES = 4 << 20
@@ -153,37 +157,40 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and its keys, extended by a salt if there are hot keys.
 
-    A hot row's salt is the partition it came from, which is the same when a lost task is rerun. The
+    A hot row's salt follows from a few of its values and, to part even identical rows, from the
+    partition it came from. Unlike a random number that is the same when a lost task is rerun. The
     other side gets a copy of its rows of that key for every salt.
     """
     typed = (f"CAST({quoted(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
     key_hash = f"xxhash64({', '.join(typed)})"
-    hashes, slices = _hot_hashes(hot_in, key_hash)
-    if not hashes or slices == 1:
+    if not (shares := _hot_shares(hot_in, key_hash)):
         return rows, other, list(keys)
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})"
-    own_salt = f"if({is_hot}, spark_partition_id() % {slices}, 0)"
-    every_salt = f"explode(if({is_hot}, sequence(0, {slices - 1}), array(0)))"
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices_by_hash = ", ".join(
+        f"{value}L, {min(math.ceil(share * partitions * _SLICES_PER_PARTITION), _MAX_SLICES)}"
+        for value, share in shares.items()
+    )
+    slices = f"coalesce(map({slices_by_hash})[{key_hash}], 1)"
+    plain = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+    values = [quoted(name) for name in plain if name not in keys][:3]
+    own_salt = f"pmod(hash({', '.join(['spark_partition_id()', *values])}), {slices})"
     return (
         rows.withColumn(_SALT, F.expr(own_salt)),
-        other.withColumn(_SALT, F.expr(every_salt)),
+        other.withColumn(_SALT, F.expr(f"explode(sequence(0, {slices} - 1))")),
         [*keys, _SALT],
     )
 
 
-def _hot_hashes(rows: DataFrame, key_hash: str) -> tuple[list[int], int]:
-    """The hashes of the hot keys, estimated from a sample, and how many salts they can have.
+def _hot_shares(rows: DataFrame, key_hash: str) -> dict[int, float]:
+    """The hashes of the hot keys with their shares of the rows, estimated from a sample.
 
     A wrong estimate costs balance, never rows. Input small enough to broadcast is not examined.
     """
     size = estimated_bytes(rows)
     if size <= max(0, rows.sparkSession._jconf.autoBroadcastJoinThreshold()):
-        return [], 1
-    sampled, partitions, top = (
-        rows.sample(min(1.0, _SAMPLED_BYTES / size), seed=0)
-        .selectExpr(f"{key_hash} AS key", "spark_partition_id() AS part")
-        .selectExpr("count(*)", "max(part) + 1", f"approx_top_k(key, {round(1 / _HOT_SHARE)})")
-        .first()
-    )
-    hashes = [value for value, count in top if count > max(1, sampled * _HOT_SHARE)]
-    return hashes, min(partitions or 1, _MAX_SLICES)
+        return {}
+    sample = rows.sample(min(1.0, _SAMPLED_BYTES / size), seed=0)
+    most_frequent = f"approx_top_k({key_hash}, {round(1 / _HOT_SHARE)})"
+    sampled, top = sample.selectExpr("count(*)", most_frequent).first()
+    return {value: count / sampled for value, count in top if count > max(1, sampled * _HOT_SHARE)}

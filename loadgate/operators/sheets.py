@@ -82,7 +82,44 @@ def named_cells(rows: DataFrame, headers: Sequence[str]) -> DataFrame:
     return data.withColumns(cells).drop("cells", "places")
 
 
-def column_profile(rows: DataFrame, rules: NamingRules = DEFAULT_RULES) -> DataFrame:
+def sheet_layouts(
+    rows: DataFrame, rules: NamingRules = DEFAULT_RULES, skip_overlong: bool = False
+) -> DataFrame:
+    """For each sheet, its ``layout``: where its columns are and how to treat them.
+
+    All sheets of a source carry the ``problem`` of any of them, and such a source gives no rows.
+    Cells beyond the header are ignored; with ``skip_overlong`` their whole row is.
+    """
+
+    def describe(name: Column, position: Column) -> Column:
+        return F.struct(
+            name.alias("name"),
+            position.alias("position"),
+            rules.cleaning_rule_of(name).alias("rule"),
+            holds_word(name, rules.dates).alias("is_date"),
+        )
+
+    headers = sheet_headers(rows)
+    rejected = headers.dropna(subset="problem").groupBy("source").agg(F.expr("min(problem) AS reason"))
+    return (
+        look_up(headers, rejected, ["source"])
+        .withColumn("layout", F.transform("names", describe))
+        .selectExpr(
+            *SHEET,
+            "sort_array(filter(layout, c -> c.name IS NOT NULL)) AS layout",
+            f"if({skip_overlong}, array_size(names), NULL) AS max_cells",
+            "reason AS problem",
+        )
+    )
+
+
+def overlong_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The rows that the layouts skip for having more cells than their header."""
+    limits = layouts.where("problem IS NULL").select(*SHEET, "max_cells")
+    return look_up(rows, limits, SHEET, "inner", hot_in=rows).where("size(cells) > max_cells")
+
+
+def column_profile(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per source without a problem and column, over the cleaned values of all its sheets.
 
     ``first_place`` orders the columns by first appearance. ``filled`` and ``longest``
@@ -93,7 +130,7 @@ def column_profile(rows: DataFrame, rules: NamingRules = DEFAULT_RULES) -> DataF
     value = _cleaned(F.expr("if(row_no > 1, get(cells, position), NULL)"), F.col("rule"))
     bad = "is_date AND date IS NULL"
     return (
-        salted_join(spread(rows), _layouts(rows, rules), SHEET)
+        _with_layouts(rows, layouts)
         .selectExpr("*", "inline(layout)")
         .withColumn("value", value)
         .withColumn("date", F.when(F.col("is_date"), parsed_date("value")))
@@ -111,7 +148,7 @@ def column_profile(rows: DataFrame, rules: NamingRules = DEFAULT_RULES) -> DataF
 
 
 def cleaned_records(
-    rows: DataFrame, rules: NamingRules = DEFAULT_RULES, profile: DataFrame | None = None
+    rows: DataFrame, layouts: DataFrame, profile: DataFrame | None = None
 ) -> DataFrame:
     """The data rows of the sources without a problem, as ``fields`` sorted by ``name``.
 
@@ -119,7 +156,6 @@ def cleaned_records(
     equal exactly if they would in a stacked table. Rows without any value vanish. Given the
     ``column_profile``, dates are respelled in each source's columns that parse wholly.
     """
-    layouts = _layouts(rows, rules)
     converts = "false"
     if profile is not None:
         text_dates = (
@@ -129,11 +165,8 @@ def cleaned_records(
         )
         layouts = look_up(layouts, text_dates, ["source"])
         converts = "c.is_date AND array_contains(text_dates, c.name) IS NOT TRUE"
-    layouts = layouts.selectExpr(
-        *SHEET,
-        f"transform(layout, c -> struct(c.name, c.position, c.rule, {converts} AS converts))"
-        " AS layout",
-    )
+    column = f"struct(c.name, c.position, c.rule, {converts} AS converts)"
+    layouts = layouts.withColumn("layout", F.expr(f"transform(layout, c -> {column})"))
 
     def field(column: Column) -> Column:
         value = _cleaned(F.get("cells", column["position"]), column["rule"])
@@ -141,7 +174,7 @@ def cleaned_records(
         return F.struct(column["name"].alias("name"), value.alias("value"))
 
     fields = F.filter(F.transform("layout", field), lambda entry: F.isnotnull(entry["value"]))
-    data = salted_join(spread(rows.where("row_no > 1")), layouts, SHEET)
+    data = _with_layouts(rows.where("row_no > 1"), layouts)
     records = computed_once(data, "fields", fields)
     return records.where("size(fields) > 0").select(*SHEET, "sheet_name", "row_no", "fields")
 
@@ -171,24 +204,10 @@ def _header_rows(rows: DataFrame) -> DataFrame:
     return named.withColumn("repeated_names", F.expr(repeated))
 
 
-def _layouts(rows: DataFrame, rules: NamingRules) -> DataFrame:
-    """For each sheet of a source without a problem, where its columns are and how to treat them."""
-
-    def describe(name: Column, position: Column) -> Column:
-        return F.struct(
-            name.alias("name"),
-            position.alias("position"),
-            rules.cleaning_rule_of(name).alias("rule"),
-            holds_word(name, rules.dates).alias("is_date"),
-        )
-
-    headers = sheet_headers(rows)
-    rejected = headers.where("problem IS NOT NULL").select("source").distinct()
-    return (
-        look_up(headers, rejected, ["source"], "left_anti")
-        .withColumn("layout", F.transform("names", describe))
-        .selectExpr(*SHEET, "sort_array(filter(layout, c -> c.name IS NOT NULL)) AS layout")
-    )
+def _with_layouts(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    accepted = layouts.where("problem IS NULL").drop("problem")
+    laid_out = look_up(spread(rows), accepted, SHEET, "inner", hot_in=rows)
+    return laid_out.where("(size(cells) > max_cells) IS NOT TRUE")
 
 
 def _cleaned(cell: Column, rule: Column) -> Column:

@@ -10,7 +10,6 @@ from loadgate.files import Draft, Location
 from loadgate.frames import stack
 from loadgate.operators.cleaning import NamingRules, holds_word
 from loadgate.operators.joins import look_up
-from loadgate.operators.sheets import sheet_headers
 from loadgate.plans.load import LoadOptions, SheetLoad
 from loadgate.sinks.warehouse import WHOLE, Warehouse
 from loadgate.sinks.workbooks import write_named_workbooks
@@ -33,7 +32,7 @@ def export_cleaned(
     and so on, which other tasks write.
     """
     with SheetLoad(rows, options) as load, snapshot(load.records()) as records:
-        layouts = _layouts(rows, load.profile, options.rules)
+        layouts = _layouts(load, options.rules)
         pieces = records.rows.selectExpr("*", "0L AS piece")
         if records.count > max_rows:
             pieces = _cut_into_pieces(records.rows, max_rows)
@@ -61,14 +60,14 @@ def export_cleaned(
     return exports.location(name)
 
 
-def _layouts(rows: DataFrame, profile: DataFrame, rules: NamingRules) -> DataFrame:
+def _layouts(load: SheetLoad, rules: NamingRules) -> DataFrame:
     """The ``headers`` and cell ``kinds`` of every source to export, even one without any header."""
     converted = holds_word(F.col("column_name"), rules.dates) & F.expr("unparsable = 0")
-    columns = profile.withColumn("kind", F.when(converted, xlsx.DATE).otherwise(xlsx.TEXT))
+    columns = load.profile.withColumn("kind", F.when(converted, xlsx.DATE).otherwise(xlsx.TEXT))
     return (
         stack(
             [
-                sheet_headers(rows).select("source", "problem"),
+                load.layouts.select("source", "problem"),
                 columns.selectExpr("source", "struct(first_place, column_name, kind) AS column"),
             ]
         )

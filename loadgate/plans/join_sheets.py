@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadgate.frames import sql_string
 from loadgate.operators.cleaning import column_name
 from loadgate.operators.joins import look_up, outer_join_all
-from loadgate.operators.sheets import cleaned_records, sheet_headers
+from loadgate.operators.sheets import cleaned_records, sheet_headers, sheet_layouts
 from loadgate.plans.load import LoadOptions, report_table
 from loadgate.plans.stage import Staged, stage_table
 from loadgate.sinks.warehouse import TableStore
@@ -37,13 +37,13 @@ def join_sheets(
     chosen = rows.where(f"problem IS NOT NULL OR sheet_name IN ({_literals(sheets)})")
     store.replace(report_table(table), _verdicts(sheet_headers(chosen), list(sheets), keys))
     rejected = store.read(report_table(table)).where("problem IS NOT NULL").select("source")
-    usable = look_up(chosen, rejected, ["source"], "left_anti")
+    header_rows = look_up(chosen.where("row_no = 1"), rejected, ["source"], "left_anti")
 
     if isinstance(sheets, Mapping):
         columns = {sheet: [column_name(name) for name in names] for sheet, names in sheets.items()}
     else:
-        columns = _found_columns(sheet_headers(usable), sheets, keys, options.max_columns)
-    with snapshot(cleaned_records(usable, options.rules)) as records:
+        columns = _found_columns(sheet_headers(header_rows), sheets, keys, options.max_columns)
+    with snapshot(cleaned_records(chosen, sheet_layouts(header_rows, options.rules))) as records:
         sides = [
             _side(records.rows, sheet, keys + columns[sheet], keys + labels)
             for sheet, labels in _labels(columns).items()

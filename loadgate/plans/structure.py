@@ -43,4 +43,4 @@ def explosion(boms: DataFrame, master: MasterData) -> DataFrame:
 
 def _links(boms: DataFrame) -> Snapshot:
     ends = boms.select(clean_id("parent_tc_id").alias("parent"), clean_id("child_tc_id").alias("child"))
-    return snapshot(ends.dropna().distinct())
+    return snapshot(ends.where("parent IS NOT NULL AND child IS NOT NULL").distinct())

@@ -30,8 +30,8 @@ def bom_faults(boms: DataFrame, items: DataFrame, master: MasterData) -> DataFra
     line = ["parent_tc_id", "parent_revision", "seq_no"]
     contested = (
         lines.groupBy(*line)
-        .agg(F.expr("count(DISTINCT child_tc_id) AS children"))
-        .where("children > 1")
+        .agg(F.expr("min(child_tc_id) < max(child_tc_id) AS several_children"))
+        .where("several_children")
         .select(*line)
     )
     flagged = (

@@ -20,6 +20,7 @@ from loadgate.plans.report import report, summary
 from loadgate.queries.workspace import Workspace
 from loadgate.sinks.loader_text import record_bytes
 from loadgate.sinks.workbooks import read_workbooks
+from loadgate.snapshots import snapshot
 
 # Three of these cannot work: one lacks its column, one its table, and one fails on the data.
 FAULT_DRILL = r"""
@@ -146,8 +147,11 @@ def patch_and_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     before = result_sizes()
     is_unclean = ~clean_id("tc_id").eqNullSafe(F.col("tc_id"))
     update(warehouse, "item_stage", {"tc_id": clean_id("tc_id")}, is_unclean, commit=True)
-    symbols = space.master.allowed_units().groupBy("code").agg(F.max("symbol")).toDF("uom", "symbol")
-    update(warehouse, "item_stage", {"uom": "symbol"}, "symbol IS NOT NULL", commit=True, lookup=symbols)
+    symbols = space.master.allowed_units().groupBy("code").agg(F.max("symbol"))
+    # Written out, the lookup has a known size, so the stage is not shuffled to meet it.
+    with snapshot(symbols.toDF("uom", "symbol")) as saved:
+        is_code = "symbol IS NOT NULL"
+        update(warehouse, "item_stage", {"uom": "symbol"}, is_code, commit=True, lookup=saved.rows)
     after = result_sizes()
 
     sizes = [(number, before[number], after[number]) for number in before]

@@ -96,6 +96,11 @@ class Warehouse:
         self.commit(name, {WHOLE: folder}, rows.schema, notes)
         return count
 
+    def create(self, name: str, schema: StructType) -> None:
+        """Make an empty table unless there is one of that name."""
+        if not self.exists(name):
+            self.commit(name, {}, schema)
+
     def append(self, name: str, rows: DataFrame, part: str | None = None) -> int:
         """Add rows, creating the table on first use.
 

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from loadgate.files import Location
 from loadgate.frames import sql_string
-from loadgate.operators.joins import look_up
-from loadgate.sources.folders import relative_path
+from loadgate.sources.folders import listing_in_few_tasks, relative_path
 
 CSV_ENDING = ".csv"
 
@@ -38,9 +37,9 @@ def csv_rows(spark: SparkSession, folder: str) -> DataFrame:
     encoding or an unclosed quote gets rows with a ``problem``.
     """
     root = Location(spark, folder).qualified()
-    text = spark.read.text(
-        root.as_pattern(), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{CSV_ENDING}"
-    )
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_ENDING}")
+    with listing_in_few_tasks(spark):
+        text = reader.text(root.as_pattern(), lineSep="\n")
     path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
     lines = text.select(
         relative_path(path, root).alias("source"),
@@ -133,10 +132,3 @@ def _records(lines: DataFrame) -> DataFrame:
             "problem",
         )
     )
-
-
-def mark_overlong(rows: DataFrame) -> DataFrame:
-    """Add ``overlong``: whether a record has more fields than the header of its file."""
-    widths = rows.where("row_no = 1 AND problem IS NULL").selectExpr("source", "size(cells) AS width")
-    overlong = F.expr("(array_size(cells) > width) IS TRUE")
-    return look_up(rows, widths, ["source"]).withColumn("overlong", overlong).drop("width")

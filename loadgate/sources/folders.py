@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from loadgate.files import Location
 # Only files with this ending, in this case, are taken for workbooks.
 WORKBOOK_ENDING = "xlsx"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_files(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
@@ -19,12 +23,30 @@ def read_files(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
     over empty files and names that begin with ``_`` or ``.``.
     """
     root = Location(spark, folder).qualified()
-    files = spark.read.format("binaryFile").load(
-        root.as_pattern(), recursiveFileLookup=True, pathGlobFilter=f"*{ending}"
-    )
+    with listing_in_few_tasks(spark):
+        files = spark.read.format("binaryFile").load(
+            root.as_pattern(), recursiveFileLookup=True, pathGlobFilter=f"*{ending}"
+        )
     return as_drop_files(files, root)
 
 
+@contextmanager
+def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Have Spark list folders with two tasks per core, unless the session says otherwise.
+
+    By default it starts a task for every folder, which for thousands of small drop folders takes
+    longer than reading them.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
+
 def as_drop_files(binary_files: DataFrame, root: Location) -> DataFrame:
     return binary_files.select(
         relative_path(F.col("path"), root).alias("file_path"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,24 +12,21 @@ from loadgate.sinks.warehouse import Warehouse
 from loadgate.sources.tables import SCHEMAS
 
 # By default Spark ignores a new file that is a week older than the newest one it has seen.
-ANY_AGE = "3650000d"
+_ANY_AGE = "3650000d"
 
 
 def table_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive below ``folder``, in the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).load(
-        folder,
-        format="parquet",
-        recursiveFileLookup=True,
-        maxFileAge=ANY_AGE,
-        **batch_size(files_per_batch),
-    )
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**arrival_options(files_per_batch))
+    return reader.parquet(folder)
 
 
-def batch_size(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def arrival_options(files_per_batch: int | None) -> dict[str, Any]:
+    """Options for a file stream that takes in every file, however old and however deep it lies."""
+    options = {"recursiveFileLookup": True, "maxFileAge": _ANY_AGE}
+    return options | {"maxFilesPerTrigger": files_per_batch} if files_per_batch else options
 
 
 def start(

@@ -13,7 +13,7 @@ from loadgate.sinks.warehouse import Warehouse
 from loadgate.snapshots import snapshot
 from loadgate.sources.folders import BINARY_FILE_SCHEMA, WORKBOOK_ENDING, as_drop_files
 from loadgate.sources.workbooks import DEFAULT_SHEET, SheetSelector, workbook_rows
-from loadgate.streaming.common import ANY_AGE, batch_size, start
+from loadgate.streaming.common import arrival_options, start
 
 
 def watch_folder(
@@ -32,13 +32,8 @@ def watch_folder(
     """
     options = LoadOptions(columns, typed=False)
     root = Location(warehouse.spark, folder).qualified()
-    files = warehouse.spark.readStream.schema(BINARY_FILE_SCHEMA).load(
-        root.as_pattern(),
-        format="binaryFile",
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*{WORKBOOK_ENDING}",
-        maxFileAge=ANY_AGE,
-        **batch_size(files_per_batch),
+    reader = warehouse.spark.readStream.schema(BINARY_FILE_SCHEMA).options(
+        pathGlobFilter=f"*{WORKBOOK_ENDING}", **arrival_options(files_per_batch)
     )
 
     def load(new_files: DataFrame, batch_no: int) -> None:
@@ -50,4 +45,5 @@ def watch_folder(
             warehouse.append(table, batch.table(), part)
             warehouse.append(report_table(table), batch.report(warehouse.read(table, [part])), part)
 
-    return start(as_drop_files(files, root), warehouse, table, load, interval)
+    files = as_drop_files(reader.load(root.as_pattern(), format="binaryFile"), root)
+    return start(files, warehouse, table, load, interval)

@@ -30,6 +30,10 @@ class RunningTable:
         self._fold = fold
         self._max_parts = max_parts
 
+    def create(self, rows: DataFrame) -> None:
+        """Make the table readable before the first batch; ``rows`` only lend their schema."""
+        self.warehouse.create(self.name, self._fold(rows).schema)
+
     def add(self, rows: DataFrame, batch_no: int) -> None:
         """Apply a batch. Applying the latest one again changes nothing."""
         version = self.warehouse.version(self.name)

@@ -33,6 +33,7 @@ def pass_distinct_rows(
     def append(rows: DataFrame, batch_no: int) -> None:
         warehouse.append(table, rows, part=str(batch_no))
 
+    warehouse.create(table, stream.schema)
     return start(clean_table(stream).dropDuplicates(), warehouse, table, append, interval)
 
 
@@ -59,6 +60,7 @@ def count_daily_findings(
         days = items.selectExpr("* EXCEPT (tc_id, known)", "if(known, staged_rows, 0) AS in_master")
         counts.add(days, batch_no)
 
+    counts.create(marks.selectExpr("* EXCEPT (tc_id)", "0 AS in_master"))
     return start(marks, counts.warehouse, counts.name, add, interval)
 
 
@@ -79,14 +81,19 @@ def track_revisions(
 
     Rows without an id or a revision go to the table ``<name>_quarantine``.
     """
-    keyed = blanks_to_null(stream).withColumns({"tc_id": clean_id("tc_id"), "revision": F.upper("revision")})
+    keys = {"tc_id": clean_id("tc_id"), "revision": F.upper("revision")}
+    has_key = keys["tc_id"].isNotNull() & keys["revision"].isNotNull()
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.where(has_key).withColumns({**keys, "times_staged": F.lit(1)})
 
     def add(rows: DataFrame, batch_no: int) -> None:
-        keyless = rows.where("tc_id IS NULL OR revision IS NULL")
-        revisions.warehouse.append(f"{revisions.name}_quarantine", keyless, part=str(batch_no))
-        revisions.add(rows.dropna(subset=_REVISION).withColumn("times_staged", F.lit(1)), batch_no)
+        quarantine = f"{revisions.name}_quarantine"
+        revisions.warehouse.append(quarantine, rows.where(~has_key), part=str(batch_no))
+        revisions.add(keyed(rows), batch_no)
 
-    return start(keyed, revisions.warehouse, revisions.name, add, interval)
+    revisions.create(keyed(stream))
+    return start(blanks_to_null(stream), revisions.warehouse, revisions.name, add, interval)
 
 
 def _sums(rows: DataFrame, *keys: str) -> DataFrame:

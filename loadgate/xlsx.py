@@ -9,17 +9,22 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from datetime import datetime, timedelta
+from io import TextIOWrapper
 from itertools import product
 from string import ascii_uppercase
 from typing import BinaryIO
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 MAX_DATA_ROWS = 1_048_575
+_MAX_COLUMNS = 16_384
+_CHUNK_BYTES = 8 << 10
 
 _EPOCH = datetime(1899, 12, 30)
 _FIRST_SERIAL_DAY = datetime(1900, 3, 1)
 _BUILT_IN_DATE_FORMATS = {"14", "15", "16", "17", "22"}
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 _ESCAPE = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _NEEDS_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
@@ -31,60 +36,63 @@ class Workbook:
     def __init__(self, file: BinaryIO):
         self._archive = zipfile.ZipFile(file)
         book = fromstring(self._archive.read("xl/workbook.xml"))
-        self._ns = book.tag.removesuffix("workbook")
-        parts = {}
-        for link in fromstring(self._archive.read("xl/_rels/workbook.xml.rels")):
-            path = posixpath.normpath(posixpath.join("xl", link.get("Target"))).lstrip("/")
-            parts[link.get("Id")] = parts[link.get("Type").rpartition("/")[2]] = path
-        sheets = list(book.iter(f"{self._ns}sheet"))
+        self._ns = ns = book.tag.removesuffix("workbook")
+        self._value_tag, self._text_tag, self._run_tag = f"{ns}v", f"{ns}t", f"{ns}r"
+
+        parts = self._linked_parts()
+        sheets = list(book.iter(f"{ns}sheet"))
         self.sheet_names = [sheet.get("name") for sheet in sheets]
-        self._sheet_parts = [
-            parts[next(value for key, value in sheet.items() if key.endswith("}id"))]
-            for sheet in sheets
-        ]
-        from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iter(f"{self._ns}workbookPr"))
-        self._epoch = datetime(1904, 1, 1) if from_1904 else _EPOCH
-        self._strings = [self._text(item) for item in self._each(parts.get("sharedStrings"), "si")]
+        link_ids = (value for sheet in sheets for key, value in sheet.items() if key.endswith("}id"))
+        self._sheet_parts = [parts[link_id] for link_id in link_ids]
+
+        calendars = {options.get("date1904") for options in book.iter(f"{ns}workbookPr")}
+        self._epoch = datetime(1904, 1, 1) if calendars & {"1", "true"} else _EPOCH
+        self._strings = [self._text(item) for item in self._children(parts.get("sharedStrings"), "*")]
         self._date_styles = self._read_date_styles(parts.get("styles"))
 
     def rows(self, sheet_index: int) -> Iterator[tuple[int, list[str | None]]]:
         """Each stored row as its number and its cell texts from column A; gaps are None."""
-        row_no, positions = 0, {}
-        for row in self._each(self._sheet_parts[sheet_index], "row"):
+        row_no, cell_tag = 0, f"{self._ns}c"
+        for row in self._children(self._sheet_parts[sheet_index], f"*/{self._ns}sheetData"):
             row_no = int(row.get("r", row_no + 1))
             cells: list[str | None] = []
-            for cell in row.iterfind(f"{self._ns}c"):
-                if letters := cell.get("r", "").rstrip("0123456789"):
-                    if letters not in positions:
-                        positions[letters] = _column_position(letters)
-                    cells.extend([None] * (positions[letters] - len(cells)))
+            for cell in row.findall(cell_tag):
+                gap = _column_number(cell.get("r", "")) - 1 - len(cells)
+                if gap > 0:
+                    cells += [None] * gap
                 cells.append(self._cell_text(cell) or None)
             yield row_no, cells
 
     def _cell_text(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(self._text, cell.findall(f"{self._ns}is")))
-        if not (value := cell.findtext(f"{self._ns}v")):
+            return "".join(map(self._text, cell))
+        if not (value := cell.findtext(self._value_tag)):
             return None
         if kind == "s":
             return self._strings[int(value)]
         if kind == "b":
             return "TRUE" if value == "1" else "FALSE"
         if kind == "n" and cell.get("s", "0") in self._date_styles:
-            try:
+            with suppress(OverflowError):
                 return str(self._epoch + timedelta(seconds=round(float(value) * 86_400)))
-            except OverflowError:
-                return value
         return _unescaped(value)
 
     def _text(self, item: Element) -> str:
         """A plain string, or the runs of a rich one without their pronunciation hints."""
-        text = item.findtext(f"{self._ns}t", "")
-        for run in item.findall(f"{self._ns}r"):
-            text += run.findtext(f"{self._ns}t", "")
+        text = item.findtext(self._text_tag, "")
+        for run in item.findall(self._run_tag):
+            text += run.findtext(self._text_tag, "")
         return _unescaped(text)
 
+    def _linked_parts(self) -> dict[str, str]:
+        """The archive's members, both by the id and by the type of the link to them."""
+        parts = {}
+        for link in fromstring(self._archive.read("xl/_rels/workbook.xml.rels")):
+            path = posixpath.normpath(posixpath.join("xl", link.get("Target"))).lstrip("/")
+            parts[link.get("Id")] = parts[link.get("Type").rpartition("/")[2]] = path
+        return parts
+
     def _read_date_styles(self, part: str | None) -> set[str]:
         if part is None:
             return set()
@@ -92,20 +100,26 @@ class Workbook:
         formats = _BUILT_IN_DATE_FORMATS | {
             custom.get("numFmtId")
             for custom in styles.iter(f"{self._ns}numFmt")
-            if re.search("[dyDY]", re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", custom.get("formatCode")))
+            if re.search("[dyDY]", _FORMAT_LITERALS.sub("", custom.get("formatCode")))
         }
         cell_styles = enumerate(styles.iterfind(f"{self._ns}cellXfs/{self._ns}xf"))
         return {str(number) for number, style in cell_styles if style.get("numFmtId") in formats}
 
-    def _each(self, part: str | None, tag: str) -> Iterator[Element]:
+    def _children(self, part: str | None, path: str) -> Iterator[Element]:
+        """The children of a part's element, each let go of as soon as it has been handed out."""
         if part is None:
             return
-        wanted = self._ns + tag
+        builder = TreeBuilder()
+        document = builder.start("document", {})
+        parser = XMLParser(target=builder)
         with self._archive.open(part) as stream:
-            for _, element in iterparse(stream):
-                if element.tag == wanted:
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{path}/*")
 
 
 def _column_letters() -> Iterator[str]:
@@ -113,11 +127,14 @@ def _column_letters() -> Iterator[str]:
         yield from map("".join, product(ascii_uppercase, repeat=width))
 
 
-def _column_position(letters: str) -> int:
-    for position, candidate in enumerate(_column_letters()):
-        if candidate == letters:
-            return position
-    raise ValueError(f"{letters} is no column")
+def _column_number(address: str) -> int:
+    """The column of an address such as ``AB12``, from 1; 0 if the cell states none."""
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    if number > _MAX_COLUMNS:
+        raise ValueError(f"{address} lies outside the sheet")
+    return number
 
 
 def _unescaped(text: str) -> str:
@@ -174,11 +191,11 @@ def write_workbook(
     with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, content in _FIXED_PARTS.items():
             archive.writestr(name, _DECLARATION + content)
-        with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
-            sheet.write((_SHEET_START + _row_xml(1, columns, TEXT * len(headers), headers)).encode())
+        with TextIOWrapper(archive.open("xl/worksheets/sheet1.xml", "w"), "utf-8", newline="") as xml:
+            xml.write(_SHEET_START + _row_xml(1, columns, TEXT * len(headers), headers))
             for row_no, cells in enumerate(rows, start=2):
-                sheet.write(_row_xml(row_no, columns, kinds, cells).encode())
-            sheet.write(b"</sheetData></worksheet>")
+                xml.write(_row_xml(row_no, columns, kinds, cells))
+            xml.write("</sheetData></worksheet>")
     return row_no - 1
 
 
