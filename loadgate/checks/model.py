@@ -34,12 +34,11 @@ class CheckInputs:
         cls,
         tables: TableSource,
         table_name: str,
-        site: str = DEFAULT_SITE,
+        site: str | MasterData = DEFAULT_SITE,
         parameters: Mapping[str, Any] | None = None,
-        master_tables: TableSource | None = None,
     ) -> CheckInputs:
-        """Open a staging table. The master data lies beside it unless ``master_tables`` is given."""
-        master = MasterData(master_tables or tables, site)
+        """Open a staging table. ``site`` is master data, or names a site of that among ``tables``."""
+        master = MasterData(tables, site) if isinstance(site, str) else site
         return cls(table_name, blanks_to_null(tables.read(table_name)), master, parameters or {})
 
 

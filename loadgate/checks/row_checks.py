@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.checks.model import Check, CheckInputs
+from loadgate.checks.model import Check, CheckInputs, Package
+from loadgate.frames import sql_string
 from loadgate.functions.text import CONTROL_CHARACTER, ascii_escaped, needs_ascii_escape
 
 
@@ -116,3 +117,22 @@ def findings(stage: DataFrame, checks: Mapping[int, RowCheck], columns: Sequence
 
     candidates = F.array(*(finding(number, check) for number, check in checks.items()))
     return stage.select(F.inline(candidates)).where("check_no IS NOT NULL")
+
+
+def failures(stage: DataFrame, checks: Mapping[int, RowCheck]) -> DataFrame:
+    """The staged rows, once for each check they fail, from a single scan.
+
+    Adds ``check_no``, ``severity``, ``column_name`` and that column's ``field_value``.
+    """
+
+    def failure(number: int, check: RowCheck) -> Column:
+        details = f"""struct({number} AS check_no, {sql_string(check.severity)} AS severity,
+            {sql_string(check.column)} AS column_name, string({check.column}) AS field_value)"""
+        return F.when(check.fails(), F.expr(details))
+
+    candidates = F.array(*(failure(number, check) for number, check in checks.items()))
+    return stage.select("*", F.inline(candidates)).where("check_no IS NOT NULL")
+
+
+def row_checks_of(package: Package) -> dict[int, RowCheck]:
+    return {number: check for number, check in package.checks.items() if isinstance(check, RowCheck)}

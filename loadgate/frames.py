@@ -36,6 +36,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the size up to which the session broadcasts by itself."""
+    return estimated_bytes(rows) <= max(0, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among the cores ahead of costly work on each row.
 

@@ -1,7 +1,7 @@
-"""Graph algorithms as rounds of joins and aggregations over distinct ``(parent, child)`` links.
+"""Graph algorithms as passes of joins and aggregations over distinct ``(parent, child)`` links.
 
-Every round ends in a snapshot in the shared folder. That cuts the lineage, survives the loss of
-executors, and tells the planner how far the data has shrunk. A round takes several steps, because
+Every pass ends in a snapshot in the shared folder. That cuts the lineage, survives the loss of
+executors, and tells the planner how far the data has shrunk. A pass takes several steps, because
 writing costs more than stepping. No step gathers a node's neighbours, so hubs do no harm, and none
 limits the depth: the loops end when the data says so.
 """
@@ -17,7 +17,7 @@ from loadgate.frames import stack
 from loadgate.operators.joins import flag_members, look_up
 from loadgate.snapshots import Snapshot, snapshot
 
-STEPS_PER_ROUND = 4
+STEPS_PER_PASS = 4
 _ORDINARY_DEPTH = 24
 
 
@@ -25,7 +25,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """For links with one child per parent, add the ``last`` node of the chain and the ``hops`` to it.
 
     Both are null if the chain runs into a ring. Pointer jumping multiplies the distance covered in
-    every round, so the number of rounds is logarithmic in the longest chain.
+    every pass, so the number of passes is logarithmic in the longest chain.
     """
     unfinished = {"open": "count_if(NOT ended)"}
     start = links.selectExpr("parent", "child", "child AS last", "1L AS hops", "false AS ended")
@@ -35,7 +35,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
             "parent AS last", "last AS further", "hops AS more_hops", "ended AS further_ended"
         )
         walkers = state.rows.where("NOT ended")
-        for _ in range(STEPS_PER_ROUND):
+        for _ in range(STEPS_PER_PASS):
             walkers = look_up(walkers, onward, ["last"]).selectExpr(
                 "parent",
                 "child",
@@ -44,7 +44,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
                 "coalesce(further_ended, true) AS ended",
             )
         state = _succeed(state, state.rows.where("ended").unionByName(walkers), **unfinished)
-        # Chain lengths leave no gaps, so if no walk ended in this round, none ever will.
+        # Chain lengths leave no gaps, so if no walk ended in this pass, none ever will.
         if state.metrics["open"] == still_open:
             break
     return state.rows.selectExpr(
@@ -57,7 +57,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
     ``group_id`` is the group's smallest node. Uses randomised contraction (Bögeholz, Brand and
     Todor, 2020): every node merges into its neighbour with the smallest hash, which removes a
-    constant share of the nodes per round whatever the shape of the graph.
+    constant share of the nodes per pass whatever the shape of the graph.
     """
     edges = snapshot(_undirected(links))
     merges: list[Snapshot] = []
@@ -69,7 +69,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         edges = _succeed(edges, _undirected(contracted))
     edges.discard()
 
-    # Last round first, so that each join is only as large as its own round.
+    # Last pass first, so that each join is only as large as its own pass.
     members = merges[-1].rows
     for earlier in reversed(merges[:-1]):
         members = _redirect(earlier.rows, "target", members)
@@ -79,10 +79,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
 def rings(links: DataFrame) -> DataFrame:
     """``(node, group_id, group_size)`` for the nodes that can reach themselves.
 
-    Nodes that reach each other form a group. Each pass finds, for every node, the first-ranked node
+    Nodes that reach each other form a group. Each sweep finds, for every node, the first-ranked node
     that it reaches and the first-ranked that reaches it. Where the two agree, the node is in that
     node's group. Members of one group always have the same pair, so links between different pairs
-    lie on no ring, and what remains for the next pass falls apart quickly.
+    lie on no ring, and what remains for the next sweep falls apart quickly.
     """
     looped = snapshot(links.where("parent = child").selectExpr("parent AS node"))
     edges = _trimmed(links.where("parent <> child"))
@@ -114,7 +114,7 @@ def levels(links: DataFrame) -> DataFrame:
 
     Nodes that lie on a ring or can reach one have no level and are left out. As in tree contraction
     (Miller and Reif, 1985), finished children are folded into their parents and nodes that wait for
-    a single child are bridged, so long chains take few rounds.
+    a single child are bridged, so long chains take few passes.
     """
     # A row says level(node) >= weight + level(child), or just >= weight if it does not wait.
     start = flag_members(links, ["child"], links.select("parent"), "waits", hot_in=links).selectExpr(
@@ -124,7 +124,7 @@ def levels(links: DataFrame) -> DataFrame:
     finished = []
     while True:
         solved = _nearly_solved(bounds.rows)
-        for _ in range(STEPS_PER_ROUND):
+        for _ in range(STEPS_PER_PASS):
             solved = _nearly_solved(_substitute(bounds.rows, solved))
         known = snapshot(solved, finished="count_if(via IS NULL)")
         done = known.rows.where("via IS NULL")
@@ -155,9 +155,9 @@ def reachable_from_tops(links: DataFrame) -> DataFrame:
     found = [frontier]
     while True:
         steps = []
-        for step in range(1, STEPS_PER_ROUND + 1):
+        for step in range(1, STEPS_PER_PASS + 1):
             frontier = _step_down(frontier, stack(saved.rows for saved in arcs))
-            steps.append(frontier.selectExpr("*", f"{int(step == STEPS_PER_ROUND)} AS open"))
+            steps.append(frontier.selectExpr("*", f"{int(step == STEPS_PER_PASS)} AS open"))
         # Of equally short ways, one that is known or has been followed further comes first.
         marks = stack([*steps, *(known.selectExpr("*", "-1 AS open") for known in found)])
         shortest = marks.groupBy("top", "node").agg(F.expr("min(depth * 3 + open + 1) AS best"))
@@ -169,7 +169,7 @@ def reachable_from_tops(links: DataFrame) -> DataFrame:
         if not saved.metrics["open"]:
             break
         frontier = saved.rows.where("open").drop("open")
-        if len(found) * STEPS_PER_ROUND > _ORDINARY_DEPTH and arcs[-1].count:
+        if len(found) * STEPS_PER_PASS > _ORDINARY_DEPTH and arcs[-1].count:
             arcs.append(snapshot(_shortcuts(arcs[-1].rows, longest=arcs[0].count)))
     for saved in arcs:
         saved.discard()
@@ -196,7 +196,7 @@ def _shortcuts(arcs: DataFrame, longest: int) -> DataFrame:
 
 
 def _succeed(previous: Snapshot, rows: DataFrame, **metrics: str) -> Snapshot:
-    """Save the next round's state, which makes the previous one dispensable."""
+    """Save the next pass's state, which makes the previous one dispensable."""
     with previous:
         return snapshot(rows, **metrics)
 
@@ -242,7 +242,7 @@ def _trimmed(edges: DataFrame) -> Snapshot:
     while saved.count:
         before = saved.count
         arcs = among_alive = _both_ways(saved.rows)
-        for _ in range(STEPS_PER_ROUND):
+        for _ in range(STEPS_PER_PASS):
             alive = among_alive.groupBy("node").agg(F.expr("min(forward) < max(forward) AS alive"))
             alive = alive.where("alive").selectExpr("node AS neighbour")
             among_alive = look_up(arcs, alive, ["neighbour"], "left_semi")
@@ -256,7 +256,7 @@ def _trimmed(edges: DataFrame) -> Snapshot:
 def _first_ranked_ends(edges: DataFrame, seed: int) -> DataFrame:
     """Per node, the first-ranked node ``ahead`` of it and ``behind`` it, itself included.
 
-    A node also asks the best node it knows so far, a shortcut that takes long rings in few rounds.
+    A node also asks the best node it knows so far, a shortcut that takes long rings in few passes.
     """
     arcs = _both_ways(edges)
     nodes = arcs.select("node").distinct()
@@ -267,7 +267,7 @@ def _first_ranked_ends(edges: DataFrame, seed: int) -> DataFrame:
         asks = arcs.unionByName(
             best.selectExpr("node", "forward", "explode(array(node, best.id)) AS neighbour")
         )
-        for _ in range(STEPS_PER_ROUND):
+        for _ in range(STEPS_PER_PASS):
             answers = best.selectExpr("node AS neighbour", "forward", "best")
             best = (
                 look_up(asks, answers, ["neighbour", "forward"], "inner")

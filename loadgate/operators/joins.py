@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from loadgate.frames import estimated_bytes, quoted, stack
+from loadgate.frames import estimated_bytes, fits_broadcast, quoted, stack
 
 _SALT = "_salt"
 # Slices land in partitions by hash, so it takes many small ones to fill them evenly.
@@ -187,10 +187,9 @@ def _hot_shares(rows: DataFrame, key_hash: str) -> dict[int, float]:
 
     A wrong estimate costs balance, never rows. Input small enough to broadcast is not examined.
     """
-    size = estimated_bytes(rows)
-    if size <= max(0, rows.sparkSession._jconf.autoBroadcastJoinThreshold()):
+    if fits_broadcast(rows):
         return {}
-    sample = rows.sample(min(1.0, _SAMPLED_BYTES / size), seed=0)
+    sample = rows.sample(min(1.0, _SAMPLED_BYTES / estimated_bytes(rows)), seed=0)
     most_frequent = f"approx_top_k({key_hash}, {round(1 / _HOT_SHARE)})"
     sampled, top = sample.selectExpr("count(*)", most_frequent).first()
     return {value: count / sampled for value, count in top if count > max(1, sampled * _HOT_SHARE)}

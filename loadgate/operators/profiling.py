@@ -77,10 +77,17 @@ def with_storage_types(table: DataFrame, storage_types: Mapping[str, str]) -> Da
     """Convert the ``TIMESTAMP`` columns and record each given type in its column's metadata."""
     dates = [name for name, kind in storage_types.items() if kind == TIMESTAMP]
     typed = table.withColumns({name: parsed_date(quoted(name)) for name in dates})
+    return record_storage_types(typed, storage_types)
 
+
+def record_storage_types(table: DataFrame, storage_types: Mapping[str, str]) -> DataFrame:
     def annotated(field: StructField) -> StructField:
         if field.name not in storage_types:
             return field
         return StructField(field.name, field.dataType, True, {STORAGE_TYPE: storage_types[field.name]})
 
-    return typed.to(StructType([annotated(field) for field in typed.schema]))
+    return table.to(StructType([annotated(field) for field in table.schema]))
+
+
+def recorded_storage_types(table: DataFrame) -> dict[str, str]:
+    return {f.name: f.metadata[STORAGE_TYPE] for f in table.schema if STORAGE_TYPE in f.metadata}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadgate.frames import counted, quoted, sql_string
 from loadgate.operators.cleaning import blanks_to_null
 from loadgate.operators.joins import look_up
-from loadgate.operators.profiling import profile_table
+from loadgate.operators.profiling import profile_table, record_storage_types, recorded_storage_types
 from loadgate.sinks.warehouse import TableStore
 from loadgate.sources.tables import TableSource
 
@@ -72,7 +72,8 @@ def update(
     row per key. Without ``commit`` nothing is written. With it the table is replaced in one step,
     so a stop leaves the old table whole.
     """
-    old = blanks_to_null(store.read(table))
+    stored = store.read(table)
+    old = blanks_to_null(stored)
     fields = {field.name.lower(): field for field in old.schema}
     if unknown := [name for name in assignments if name.lower() not in fields]:
         raise ValueError(f"{table} has no column {', '.join(unknown)}")
@@ -97,7 +98,7 @@ def update(
             for name, value in new_values.items()
         }
         new = rows.withColumns(patched).select(*map(quoted, old.columns))
-        store.replace(table, blanks_to_null(new))
+        store.replace(table, record_storage_types(blanks_to_null(new), recorded_storage_types(stored)))
         affected = observation.get["matched"]
     else:
         affected = preview.count()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.checks import item_load
-from loadgate.checks.row_checks import RowCheck
+from loadgate.checks.row_checks import row_checks_of
 from loadgate.frames import spread
 from loadgate.operators.cleaning import clean_table
 from loadgate.operators.joins import flag_members
@@ -22,8 +22,8 @@ def judge_items(stage: DataFrame, master: MasterData) -> DataFrame:
     """The distinct cleaned rows with their ``copies``, ``failed_checks`` and ``verdict``."""
     blockers = {NO_ITEM_ID: F.isnull("tc_id"), ALREADY_IN_MASTER: F.col("in_master")} | {
         number: check.fails()
-        for number, check in item_load.REPORT.checks.items()
-        if isinstance(check, RowCheck) and check.severity == "ISSUE"
+        for number, check in row_checks_of(item_load.REPORT).items()
+        if check.severity == "ISSUE"
     }
     failed = F.concat_ws(",", *(F.when(blockers[number], str(number)) for number in sorted(blockers)))
     return (

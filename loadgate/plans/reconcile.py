@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadgate.frames import stack
 from loadgate.functions.text import blank_to_null, clean_id, essence
+from loadgate.operators.cleaning import blanks_to_null
 from loadgate.operators.joins import flag_members, salted_join
 from loadgate.sources.master import MasterData
 from loadgate.sources.sites import Site
@@ -57,3 +58,28 @@ def arrivals(stage: DataFrame, master: MasterData) -> DataFrame:
         .transform(flag_members, ["tc_id", "revision"], revisions.select("tc_id", "revision_id"), "has_revision")
         .selectExpr("tc_id", "revision", "staged_rows", outcome)
     )
+
+
+def mirror_lag(mirror: Site, primary: Site) -> DataFrame:
+    """Items for which a mirror would give a check another answer than its primary.
+
+    ``state`` is ``missing`` or ``surplus`` at the mirror, or ``stale`` in the ``differing_columns``.
+    """
+    live = blanks_to_null(primary.read("site_items"))
+    compared = [name for name in live.columns if name not in ("site", "puid")]
+    content = f"struct({', '.join(compared)})"
+    copies = blanks_to_null(mirror.read("site_items")).selectExpr("puid", f"{content} AS copy")
+    differing = ", ".join(f"if(live.{name} <=> copy.{name}, NULL, '{name}')" for name in compared)
+    state = "CASE WHEN copy IS NULL THEN 'missing' WHEN live IS NULL THEN 'surplus' ELSE 'stale' END"
+    return (
+        live.selectExpr("puid", f"{content} AS live")
+        .join(copies, "puid", "full")
+        .where("live IS DISTINCT FROM copy")
+        .withColumn("state", F.expr(state))
+        .selectExpr(
+            "puid",
+            "coalesce(live.item_id, copy.item_id) AS item_id",
+            "state",
+            f"if(state = 'stale', concat_ws(',', {differing}), NULL) AS differing_columns",
+        )
+    )

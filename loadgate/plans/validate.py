@@ -1,4 +1,4 @@
-"""Validations of staged bills of materials, documents and the links between items and documents.
+"""Validations of staged bills of materials, documents, item-to-document links and loader records.
 
 Ids are compared in their canonical form, since that is how they will be loaded.
 """
@@ -6,21 +6,41 @@ Ids are compared in their canonical form, since that is how they will be loaded.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadgate.checks import item_load
+from loadgate.checks.model import CheckInputs
 from loadgate.frames import stack
 from loadgate.functions.dates import parsed_date
+from loadgate.functions.records import DELIMITER
 from loadgate.functions.text import clean_id
 from loadgate.operators.cleaning import blanks_to_null
 from loadgate.operators.joins import flag_members, salted_join
 from loadgate.sources.master import MasterData
+from loadgate.snapshots import snapshot
 
 # A plain decimal number with at least one digit that is not zero.
 _USABLE_QUANTITY = r"\A(?=.*[1-9])\d+(\.\d+)?\z"
 
 
+class _Fields(NamedTuple):
+    """How many fields a loader record has, and how many of them say what it changes."""
+
+    total: int
+    target: int
+
+
+_RECORD_FIELDS = {
+    "revision": _Fields(3, 2),
+    "status": _Fields(2, 1),
+    "name": _Fields(3, 1),
+    "description": _Fields(3, 1),
+}
+
+
 def bom_faults(boms: DataFrame, items: DataFrame, master: MasterData) -> DataFrame:
     """One row per bill-of-material line and ``fault``. An item is known if staged or in the master."""
     known = _with_clean_ids(
@@ -93,6 +113,28 @@ def dangling_relations(
     )
 
 
+def loader_record_faults(inputs: CheckInputs) -> DataFrame:
+    """The load utility's records that would not do what they are meant to, with their ``fault``.
+
+    The utility knows no escaping, so a delimiter in a value shifts the fields and a line break ends
+    the record early. And of several different records for one target, whichever comes last wins.
+    """
+    records = stack(
+        check.result(inputs).selectExpr(
+            f"'{check.title}' AS title",
+            "inp",
+            f"size(split(inp, '[{DELIMITER}]')) > {_RECORD_FIELDS[check.title].total} AS shifted",
+            f"substring_index(inp, '{DELIMITER}', {_RECORD_FIELDS[check.title].target}) AS target",
+        )
+        for check in item_load.UTILITY_INPUT.checks.values()
+    )
+    distinct = snapshot(records.groupBy(*records.columns).agg(F.expr("count(*) AS records"))).rows
+    contested = distinct.groupBy("title", "target").count().where("count > 1").drop("count")
+    faults = {"extra_delimiter": "shifted", "line_break": r"inp RLIKE '[\r\n]'", "conflict": "contested"}
+    flagged = flag_members(distinct, ["title", "target"], contested, "contested", hot_in=distinct)
+    return _per_fault(flagged, faults, "title", "inp", "records")
+
+
 def _with_clean_ids(table: DataFrame, *ids: str) -> DataFrame:
     return blanks_to_null(table).withColumns({name: clean_id(name) for name in ids})
 

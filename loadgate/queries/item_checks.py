@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loadgate.checks import item_load, master_checks
 from loadgate.checks.group_checks import conflicts, frequencies, totals
 from loadgate.checks.model import Check, CheckInputs
-from loadgate.checks.row_checks import findings
+from loadgate.checks.row_checks import failures, findings, row_checks_of
 from loadgate.operators.cleaning import blanks_to_null
 from loadgate.sources.master import MasterData
 from loadgate.sources.tables import TableFolder
@@ -178,6 +178,13 @@ def check_delta_uom(spark: SparkSession, data_dir: str) -> DataFrame:
     return _result(spark, data_dir, 54)
 
 
+def item_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings of all row checks in one list that can be handed back to each batch's sender."""
+    found = failures(_stage(spark, data_dir), row_checks_of(item_load.REPORT))
+    finding = ("loadidentifier", "tc_id", "check_no", "severity", "column_name", "field_value")
+    return found.groupBy(*finding).agg(F.expr("count(*) AS staged_rows"))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> CheckInputs:
     return CheckInputs.of(TableFolder(spark, data_dir), "item_stage")
 

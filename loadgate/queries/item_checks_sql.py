@@ -17,6 +17,7 @@ from loadgate.queries.duckdb_terms import (
 )
 
 _EXISTING = f"{STAGE} s JOIN {MASTER} m ON upper(m.tc_id) = s.tc_id"
+_HAS_CONTROL = f"regexp_matches(description, {CONTROL}) OR regexp_matches(name, {CONTROL})"
 
 
 def _failing(shown: str, conditions: Mapping[int, str]) -> str:
@@ -36,6 +37,10 @@ def _id_patterns(column: str, first_number: int) -> dict[int, str]:
     }
 
 
+def _non_ascii(column: str) -> str:
+    return rf"strlen({column}) > length({column}) OR contains({column}, '\')"
+
+
 def _escaped(text: str) -> str:
     character = r"""
         CASE WHEN unicode(c) > 65535
@@ -123,10 +128,9 @@ VALUE_COUNTS = union_all(
     )
 )
 
-ITEM_ID_FORMAT = _failing(
-    "tc_id, length(tc_id)::INT AS id_length",
-    {16: "length(tc_id) > 30", 17: "length(tc_id) > 32", **_id_patterns("tc_id", 18)},
-)
+_ITEM_ID_FAULTS = {16: "length(tc_id) > 30", 17: "length(tc_id) > 32", **_id_patterns("tc_id", 18)}
+
+ITEM_ID_FORMAT = _failing("tc_id, length(tc_id)::INT AS id_length", _ITEM_ID_FAULTS)
 
 ALTID_CONFLICTS = f"""
     SELECT 21 AS check_no, upper(tc_id) AS id_value, count(DISTINCT alternateid) AS cnt
@@ -136,10 +140,13 @@ ALTID_CONFLICTS = f"""
     FROM {STAGE} WHERE alternateid IS NOT NULL GROUP BY 2 HAVING cnt > 1
 """
 
-ALTID_FORMAT = _failing(
-    "alternateid, length(alternateid)::INT AS id_length",
-    {23: "length(alternateid) > 32", **_id_patterns("alternateid", 24), 27: "alternateid LIKE '%:%'"},
-)
+_ALTID_FAULTS = {
+    23: "length(alternateid) > 32",
+    **_id_patterns("alternateid", 24),
+    27: "alternateid LIKE '%:%'",
+}
+
+ALTID_FORMAT = _failing("alternateid, length(alternateid)::INT AS id_length", _ALTID_FAULTS)
 
 TEXT_LENGTHS = union_all(
     *(
@@ -160,7 +167,7 @@ NON_ASCII = union_all(
     *(
         _failing(
             f"tc_id, {column} AS field_value, {_escaped(column)} AS escaped",
-            {number: rf"strlen({column}) > length({column}) OR contains({column}, '\')"},
+            {number: _non_ascii(column)},
         )
         for number, column in ((31, "name"), (34, "name2"))
     )
@@ -170,7 +177,7 @@ LOADER_BREAKERS = union_all(
     _failing("tc_id, description, NULL AS cleaned_description", {37: "description LIKE '%|%'"}),
     _failing(
         f"tc_id, description, regexp_replace(description, {CONTROL}, ' ', 'g')",
-        {38: f"regexp_matches(description, {CONTROL}) OR regexp_matches(name, {CONTROL})"},
+        {38: _HAS_CONTROL},
     ),
 )
 
@@ -255,3 +262,25 @@ DELTA_UOM = f"""
     JOIN {lookup("unit")} u ON u.puid = i.unit_puid
     WHERE u.entry IS DISTINCT FROM uom
 """
+
+_ROW_FAULTS = {
+    "tc_id": {10: "tc_id LIKE '%:%:%'", 11: "tc_id NOT LIKE '%:%P'", **_ITEM_ID_FAULTS},
+    "revision": {14: "revision IS NULL"},
+    "alternateid": _ALTID_FAULTS,
+    "name": {28: "name IS NULL", 29: "length(name) > 30", 30: "length(name) > 32", 31: _non_ascii("name")},
+    "name2": {33: "length(name2) > 30", 34: _non_ascii("name2")},
+    "description": {36: "length(description) > 240", 37: "description LIKE '%|%'", 38: _HAS_CONTROL},
+}
+_ALL_ROW_FAULTS = union_all(
+    *(
+        _failing(f"loadidentifier, tc_id, '{column}' AS column_name, {column} AS field_value", faults)
+        for column, faults in _ROW_FAULTS.items()
+    )
+)
+
+WORKLIST = f"""
+    SELECT loadidentifier, tc_id, check_no,
+           CASE WHEN check_no IN (14, 16, 17, 23, 27, 28, 38) THEN 'ISSUE' ELSE 'INFO' END AS severity,
+           column_name, field_value, count(*) AS staged_rows
+    FROM ({_ALL_ROW_FAULTS}) GROUP BY ALL
+"""

@@ -17,6 +17,7 @@ from loadgate.frames import stack, status_frame
 from loadgate.functions.text import clean_id
 from loadgate.plans.adhoc import update
 from loadgate.plans.report import report, summary
+from loadgate.plans.validate import loader_record_faults
 from loadgate.queries.workspace import Workspace
 from loadgate.sinks.loader_text import record_bytes
 from loadgate.sinks.workbooks import read_workbooks
@@ -124,6 +125,11 @@ def loader_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_frame(spark, files, schema)
 
 
+def validate_loader_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of those files that the utility would misread or that contradict each other."""
+    return loader_record_faults(CheckInputs.of(Workspace(spark, data_dir), "item_stage"))
+
+
 def loader_bulk_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the items that the master lacks as workbooks, and return what those hold."""
     space = Workspace(spark, data_dir)
@@ -140,7 +146,7 @@ def patch_and_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = space.working_copy("item_stage")
 
     def result_sizes() -> dict[int, int]:
-        inputs = CheckInputs.of(warehouse, "item_stage", master_tables=space)
+        inputs = CheckInputs.of(warehouse, "item_stage", space.master)
         run = run_package(item_load.REPORT.only(4, 5, 18, 43, 54), inputs, RunOptions(log=warehouse))
         return {outcome.seq: outcome.rows for outcome in run.outcomes}
 

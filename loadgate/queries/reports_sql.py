@@ -127,20 +127,38 @@ GROUP_ITEMS_AT_SITE = f"""
     JOIN {nulled("site_items")} i ON i.site = runs.site AND upper(item_id) = tc_id
 """
 
-LOADER_TEXT_SIZES = union_all(
-    *(
-        f"""SELECT '{title}' AS title, '{title}_' || nullif(count(*), 0) || '.txt' AS output_name,
-                   count(*) AS records, coalesce(sum(strlen(inp) + 2), 0)::BIGINT AS record_bytes
-            FROM ({sql})"""
-        for title, sql in (
-            ("revision", checks.DELTA_REVISION),
-            ("status", checks.DELTA_STATUS),
-            ("name", checks.DELTA_NAME),
-            ("description", checks.DELTA_DESCRIPTION),
-        )
-    )
+_LOADER_INPUTS = {
+    "revision": checks.DELTA_REVISION,
+    "status": checks.DELTA_STATUS,
+    "name": checks.DELTA_NAME,
+    "description": checks.DELTA_DESCRIPTION,
+}
+_LOADER_RECORDS = union_all(
+    *(f"SELECT '{title}' AS title, inp FROM ({sql})" for title, sql in _LOADER_INPUTS.items())
 )
 
+LOADER_TEXT_SIZES = f"""
+    SELECT title, title || '_' || nullif(count(inp), 0) || '.txt' AS output_name,
+           count(inp) AS records, coalesce(sum(strlen(inp) + 2), 0)::BIGINT AS record_bytes
+    FROM unnest({list(_LOADER_INPUTS)}) titles(title) LEFT JOIN ({_LOADER_RECORDS}) USING (title)
+    GROUP BY title
+"""
+
+LOADER_RECORD_FAULTS = f"""
+    WITH records AS (
+        SELECT title, inp, count(*) AS records, split(inp, '|') AS fields,
+               count(*) OVER (PARTITION BY title, fields[1], if(title = 'revision', fields[2], '')) AS rivals
+        FROM ({_LOADER_RECORDS}) GROUP BY title, inp
+    )
+    SELECT 'extra_delimiter' AS fault, title, inp, records FROM records
+    WHERE len(fields) > if(title = 'status', 2, 3)
+    UNION ALL
+    SELECT 'line_break', title, inp, records FROM records
+    WHERE contains(inp, chr(10)) OR contains(inp, chr(13))
+    UNION ALL
+    SELECT 'conflict', title, inp, records FROM records WHERE rivals > 1
+"""
+
 NEW_ITEMS = f"""
     SELECT DISTINCT tc_id, alternateid, revision, rev_creation_date, name, description, uom, item_status
     FROM (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadgate.plans.consolidate import Landscape, consolidate
-from loadgate.plans.reconcile import arrivals, site_disagreements
+from loadgate.plans.reconcile import arrivals, mirror_lag, site_disagreements
 from loadgate.queries.workspace import Workspace
 from loadgate.sinks.workbooks import WorkbookExports
 from loadgate.sources.sites import OPERATING_SITES, replicated_sites
@@ -42,6 +42,12 @@ def reconcile_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_disagreements(replicated_sites(Workspace(spark, data_dir), OPERATING_SITES))
 
 
+def standby_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the standby, which the checks read by default, has fallen behind the primary."""
+    sites = replicated_sites(Workspace(spark, data_dir))
+    return mirror_lag(sites["standby"], sites["primary"])
+
+
 def verify_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which staged item revisions have arrived at the default site."""
     space = Workspace(spark, data_dir)

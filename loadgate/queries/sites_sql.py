@@ -46,3 +46,19 @@ ARRIVALS = f"""
     LEFT JOIN {at_standby("item_revisions")} ON item_puid = puid AND revision_id = revision
     GROUP BY id, revision, staged_rows
 """
+
+_DIFFERING = ", ".join(
+    f"CASE WHEN p.{name} IS DISTINCT FROM s.{name} THEN '{name}' END"
+    for name in "item_id unit_puid owning_site name description status_puids weight_kg modified_date".split()
+)
+
+STANDBY_LAG = f"""
+    FROM (
+        SELECT puid, coalesce(p.item_id, s.item_id) AS item_id,
+               CASE WHEN s.site IS NULL THEN 'missing' WHEN p.site IS NULL THEN 'surplus'
+                    ELSE 'stale' END AS state,
+               CASE WHEN state = 'stale' THEN concat_ws(',', {_DIFFERING}) END AS differing_columns
+        FROM (FROM {nulled("site_items")} WHERE site = 'primary') p
+        FULL JOIN {at_standby("site_items")} s USING (puid)
+    ) WHERE differing_columns IS DISTINCT FROM ''
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from loadgate.frames import stack
 from loadgate.functions.text import before_first, joined
+from loadgate.operators.cleaning import clean_table
+from loadgate.operators.profiling import profile_table, storage_type
 from loadgate.plans import adhoc, estimates
 from loadgate.plans.clone import clone_batch, clone_everything
 from loadgate.plans.gate import gate_items
@@ -66,6 +68,17 @@ def stage_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(adhoc.describe(space, table) for table in STAGING_TABLES)
 
 
+def profile_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The storage type that each text column of the staging tables needs once it is cleaned."""
+    space = Workspace(spark, data_dir)
+    return stack(
+        profile_table(clean_table(space.read(table)))
+        .where("data_type = 'string'")
+        .select(F.lit(table).alias("table_name"), "column_name", storage_type())
+        for table in STAGING_TABLES
+    )
+
+
 def stage_update_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the item stage after legacy items got a new id and kept the old as alternate id."""
     warehouse = Workspace(spark, data_dir).working_copy("item_stage")

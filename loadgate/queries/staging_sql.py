@@ -85,6 +85,21 @@ COLUMN_DESCRIPTIONS = union_all(
     )
 )
 
+CLEANED_STORAGE_TYPES = union_all(
+    *(
+        f"""SELECT '{table}' AS table_name, c.name AS column_name,
+                   CASE WHEN c.name LIKE '%date%'
+                        THEN if(count({parsed_date("cell")}) = count(cell), 'TIMESTAMP', 'TEXT')
+                        WHEN count(cell) > 0 THEN 'VARCHAR(' || (max(length(cell)) + 5) || ')'
+                        ELSE if(c.name = 'description', 'VARCHAR(555)', 'VARCHAR(55)') END AS storage_type
+            FROM pragma_table_info('{table}') c
+            LEFT JOIN (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {rows})
+                       ON COLUMNS(*) INTO NAME field VALUE cell) ON field = c.name
+            WHERE type = 'VARCHAR' GROUP BY c.name"""
+        for table, rows in CLEANED_TABLES.items()
+    )
+)
+
 LEGACY_ITEMS_RENAMED = f"""
     SELECT * REPLACE (
         CASE WHEN item_status = 'LEGACY' THEN concat(s.tc_id, '-DEMO') ELSE s.tc_id END AS tc_id,

@@ -80,6 +80,14 @@ def newest_workbooks(files: DataFrame) -> DataFrame:
     )
 
 
+def newest_workbook(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """The path and default table name of the newest workbook that lies directly in ``folder``."""
+    pick = newest_workbooks(read_files(spark, folder, WORKBOOK_ENDING)).where("folder = ''").first()
+    if pick is None:
+        raise FileNotFoundError(f"There is no workbook in {folder}")
+    return (Location(spark, folder) / pick.file_path).path, pick.table_name
+
+
 def table_name_for(file_path: str) -> Column:
     """The default table name for a workbook: its file name in lower case, without ``.xlsx``."""
     return F.expr(f"replace(lower(substring_index({file_path}, '/', -1)), '.xlsx')")

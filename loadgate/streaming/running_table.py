@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from loadgate.sinks.warehouse import WHOLE, Warehouse
+from loadgate.sinks.warehouse import WHOLE, Version, Warehouse
 
 
 class RunningTable:
@@ -37,21 +37,29 @@ class RunningTable:
     def add(self, rows: DataFrame, batch_no: int) -> None:
         """Apply a batch. Applying the latest one again changes nothing."""
         version = self.warehouse.version(self.name)
-        if batch_no <= version.notes.get("merged_through", -1):
+        if batch_no <= _last_batch(version):
             return
-        self.warehouse.append(self.name, self._fold(rows), part=str(batch_no))
-        if len(version.parts) + 1 >= self._max_parts:
-            self.merge()
+        folded = self._fold(rows)
+        if len(version.parts) + 1 < self._max_parts:
+            self.warehouse.append(self.name, folded, part=str(batch_no))
+        else:
+            self._store_merged(self.warehouse.read_version(version).unionByName(folded), batch_no)
 
     def merge(self) -> None:
         """Store the table with exactly one row per key, for readers that do not fold."""
-        if pending := self._pending_batches():
-            self.warehouse.replace(self.name, self.read(), {"merged_through": max(pending)})
+        version = self.warehouse.version(self.name)
+        if set(version.parts) - {WHOLE}:
+            self._store_merged(self.warehouse.read_version(version), _last_batch(version))
 
     def read(self) -> DataFrame:
         version = self.warehouse.version(self.name)
         rows = self.warehouse.read_version(version)
-        return rows if set(version.parts) == {WHOLE} else self._fold(rows)
+        return self._fold(rows) if len(version.parts) > 1 else rows
+
+    def _store_merged(self, rows: DataFrame, batch_no: int) -> None:
+        self.warehouse.replace(self.name, self._fold(rows), {"merged_through": batch_no})
+
 
-    def _pending_batches(self) -> list[int]:
-        return [int(part) for part in self.warehouse.version(self.name).parts if part != WHOLE]
+def _last_batch(version: Version) -> int:
+    pending = (int(part) for part in version.parts if part != WHOLE)
+    return max(pending, default=version.notes.get("merged_through", -1))

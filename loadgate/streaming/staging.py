@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadgate.checks import item_load
+from loadgate.frames import fits_broadcast
 from loadgate.functions.text import clean_id
 from loadgate.operators.cleaning import blanks_to_null, clean_table
-from loadgate.operators.joins import flag_members, greatest_per_key
+from loadgate.operators.joins import flag_members, greatest_per_key, look_up
 from loadgate.sinks.warehouse import Warehouse
 from loadgate.sources.master import MasterData
 from loadgate.streaming.common import start
@@ -27,19 +28,25 @@ def pass_distinct_rows(
 ) -> StreamingQuery:
     """Append each distinct cleaned row to ``table`` once, however much later a repeat follows.
 
-    That takes a state entry per row ever seen; use the RocksDB state store for large tables.
+    Streaming state would have to hold every row for ever, so the table itself is the memory. A repeat
+    has the ``staged_date`` of its first copy, and only that stretch of the table is read.
     """
 
     def append(rows: DataFrame, batch_no: int) -> None:
-        warehouse.append(table, rows, part=str(batch_no))
+        part = str(batch_no)
+        unseen = rows.distinct()
+        if earlier_parts := set(warehouse.version(table).parts) - {part}:
+            seen = warehouse.read(table, earlier_parts).where(_same_period(rows, "staged_date"))
+            unseen = look_up(unseen, seen, rows.columns, "left_anti")
+        warehouse.append(table, unseen.sortWithinPartitions("staged_date"), part)
 
     warehouse.create(table, stream.schema)
-    return start(clean_table(stream).dropDuplicates(), warehouse, table, append, interval)
+    return start(clean_table(stream), warehouse, table, append, interval)
 
 
 def daily_findings(warehouse: Warehouse, table: str) -> RunningTable:
     """The table that ``count_daily_findings`` maintains, with one row per ``staged_day``."""
-    return RunningTable(warehouse, table, lambda rows: _sums(rows, "staged_day"))
+    return RunningTable(warehouse, table, lambda rows: _sums(rows, "staged_day"), max_parts=1)
 
 
 def count_daily_findings(
@@ -55,8 +62,12 @@ def count_daily_findings(
     )
 
     def add(rows: DataFrame, batch_no: int) -> None:
+        stored = master.item_ids()
+        if fits_broadcast(rows) and not fits_broadcast(stored):
+            # Sift the master by the batch's ids, or it would be shuffled for every small batch.
+            stored = stored.join(rows, "tc_id", "left_semi")
         # An item meets the master once per day, however many rows it has.
-        items = flag_members(_sums(rows, "staged_day", "tc_id"), ["tc_id"], master.item_ids(), "known")
+        items = flag_members(_sums(rows, "staged_day", "tc_id"), ["tc_id"], stored, "known")
         days = items.selectExpr("* EXCEPT (tc_id, known)", "if(known, staged_rows, 0) AS in_master")
         counts.add(days, batch_no)
 
@@ -96,6 +107,13 @@ def track_revisions(
     return start(blanks_to_null(stream), revisions.warehouse, revisions.name, add, interval)
 
 
+def _same_period(rows: DataFrame, column: str) -> str:
+    """A condition that the file scan can apply and that holds for all of the rows' times."""
+    first, last = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+    between = f"{column} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
+    return f"{column} IS NULL OR {between if first else 'false'}"
+
+
 def _sums(rows: DataFrame, *keys: str) -> DataFrame:
     sums = (F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in keys)
     return rows.groupBy(*keys).agg(*sums)

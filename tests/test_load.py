@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from loadgate.operators.cleaning import NamingRules
+from loadgate.operators.profiling import recorded_storage_types
 from loadgate.plans import conform, load
 from loadgate.plans.export import export_cleaned
 from loadgate.plans.join_sheets import join_sheets
@@ -21,10 +22,6 @@ ITEMS = [
 ]
 
 
-def storage_types(table):
-    return {field.name: field.metadata["storage_type"] for field in table.schema if field.metadata}
-
-
 def test_one_workbook_becomes_a_cleaned_typed_table(warehouse, tmp_path):
     folder = drop(tmp_path / "in", {"items.xlsx": workbook({"notes": [["x"], ["y"]], "clean": ITEMS})})
     report = load.load_workbooks(f"{folder}/items.xlsx", warehouse, "Items")
@@ -37,7 +34,7 @@ def test_one_workbook_becomes_a_cleaned_typed_table(warehouse, tmp_path):
             ("B:P", "MFG", None, None, "items.xlsx", 1, 5, 1),
         ],
     )
-    assert storage_types(table) == {
+    assert recorded_storage_types(table) == {
         "TC_ID": "VARCHAR(8)",
         "ITEM_STATUS": "VARCHAR(14)",
         "DUE_DATE": "TIMESTAMP",

@@ -53,11 +53,13 @@ STATED_IN_SQL = {
     item_checks.check_delta_description: item_checks_sql.DELTA_DESCRIPTION,
     item_checks.check_delta_item_type: item_checks_sql.DELTA_ITEM_TYPE,
     item_checks.check_delta_uom: item_checks_sql.DELTA_UOM,
+    item_checks.item_worklist: item_checks_sql.WORKLIST,
     reports.report_summary: reports_sql.ITEM_SUMMARY,
     reports.report_sql_package: reports_sql.BOM_SCORECARD,
     reports.report_resume: reports_sql.RESUMED_LOG,
     reports.report_parameterized_check: reports_sql.GROUP_ITEMS_AT_SITE,
     reports.loader_text_files: reports_sql.LOADER_TEXT_SIZES,
+    reports.validate_loader_records: reports_sql.LOADER_RECORD_FAULTS,
     reports.loader_bulk_workbooks: reports_sql.NEW_ITEMS,
     reports.patch_and_recheck: reports_sql.SIZES_AROUND_PATCH,
     reports.report_item_load: reports_sql.ITEM_SCORECARD,
@@ -70,6 +72,7 @@ STATED_IN_SQL = {
     staging.stage_select: staging_sql.INACTIVE_PARTS,
     staging.stage_distinct_counts: staging_sql.COMBINATION_COUNTS,
     staging.stage_describe: staging_sql.COLUMN_DESCRIPTIONS,
+    staging.profile_widths: staging_sql.CLEANED_STORAGE_TYPES,
     staging.stage_update_commit: staging_sql.LEGACY_ITEMS_RENAMED,
     staging.stage_update_preview: staging_sql.NAME_SPLIT_PREVIEW,
     staging.gate_item_batches: staging_sql.GATE_VERDICTS,
@@ -88,6 +91,7 @@ STATED_IN_SQL = {
     sites.consolidate_sites: sites_sql.ALL_ITEMS,
     sites.consolidate_to_workbooks: sites_sql.OWNED_REVISIONS,
     sites.reconcile_sites: sites_sql.SITE_DISAGREEMENTS,
+    sites.standby_lag: sites_sql.STANDBY_LAG,
     sites.verify_after_load: sites_sql.ARRIVALS,
     integrity.validate_bom_lines: integrity_sql.BOM_FAULTS,
     integrity.validate_documents: integrity_sql.DOCUMENT_FAULTS,

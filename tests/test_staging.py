@@ -39,6 +39,11 @@ def test_a_clone_is_sized_deduplicated_and_then_typed(spark, warehouse):
     )
 
 
+def test_names_that_collide_once_normalised_are_rejected(spark):
+    with pytest.raises(ValueError, match="TC_ID"):
+        normalize_names(frame(spark, "`tc id` string, ` TC_ID` string"))
+
+
 def test_cleaning_can_be_skipped_and_a_source_must_be_known(spark, warehouse):
     staging = Tables(spark, doc_stage=DOCUMENTS)
     assert clone_batch(staging, "documents", "it's 1", warehouse, "docs", clean=False).rows_kept == 4
