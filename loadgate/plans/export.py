@@ -67,7 +67,7 @@ def _layouts(load: SheetLoad, rules: NamingRules) -> DataFrame:
     return (
         stack(
             [
-                load.layouts.select("source", "problem"),
+                load.sources(),
                 columns.selectExpr("source", "struct(first_place, column_name, kind) AS column"),
             ]
         )

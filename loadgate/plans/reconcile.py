@@ -46,7 +46,8 @@ def arrivals(stage: DataFrame, master: MasterData) -> DataFrame:
     ``outcome`` is ``loaded``, ``revision_missing`` or ``item_missing``.
     """
     items = master.table("site_items").selectExpr("upper(item_id) AS tc_id", "puid AS item_puid")
-    revisions = salted_join(master.table("item_revisions"), items, ["item_puid"])
+    stored = salted_join(master.table("item_revisions"), items, ["item_puid"])
+    revisions = stored.select("tc_id", "revision_id")
     outcome = """
         CASE WHEN has_revision THEN 'loaded' WHEN has_item THEN 'revision_missing'
              ELSE 'item_missing' END AS outcome"""
@@ -55,7 +56,7 @@ def arrivals(stage: DataFrame, master: MasterData) -> DataFrame:
         .agg(F.expr("count(*) AS staged_rows"))
         .where("tc_id IS NOT NULL AND revision <> ''")
         .transform(flag_members, ["tc_id"], items.select("tc_id"), "has_item")
-        .transform(flag_members, ["tc_id", "revision"], revisions.select("tc_id", "revision_id"), "has_revision")
+        .transform(flag_members, ["tc_id", "revision"], revisions, "has_revision")
         .selectExpr("tc_id", "revision", "staged_rows", outcome)
     )
 

@@ -26,7 +26,8 @@ _REACH = f"""{_LINKS},
 
 BOM_FAULTS = rf"""
     WITH lines AS (
-        SELECT *, parent_tc_id IN {_KNOWN_ITEMS} AS parent_known, child_tc_id IN {_KNOWN_ITEMS} AS child_known,
+        SELECT *, parent_tc_id IN {_KNOWN_ITEMS} AS parent_known,
+               child_tc_id IN {_KNOWN_ITEMS} AS child_known,
                count(DISTINCT child_tc_id) OVER (PARTITION BY parent_tc_id, parent_revision, seq_no)
                    AS children
         FROM {_BOM_LINES}

@@ -26,7 +26,8 @@ _EACH_FIELD = sql_string(rf"\G,({_FIELD})")
 _QUOTED_PART = sql_string(rf'\A"({_QUOTED_TEXT})"')
 
 _BLOCK = ["source", "block"]
-_LINES_SO_FAR = "PARTITION BY source, block ORDER BY line ROWS UNBOUNDED PRECEDING"
+_WHOLE_BLOCK = "PARTITION BY source, block, is_split"
+_LINES_SO_FAR = f"{_WHOLE_BLOCK} ORDER BY line ROWS UNBOUNDED PRECEDING"
 _BLOCKS_SO_FAR = "PARTITION BY source ORDER BY block"
 
 
@@ -44,6 +45,7 @@ def csv_rows(spark: SparkSession, folder: str) -> DataFrame:
     lines = text.select(
         relative_path(path, root).alias("source"),
         F.expr("_metadata.file_block_start AS block"),
+        F.expr("_metadata.file_block_length < _metadata.file_size AS is_split"),
         F.expr("monotonically_increasing_id() AS line"),
         "value",
     )
@@ -51,25 +53,36 @@ def csv_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Add the ``row_no`` of each line's record, and whether the line is a ``whole`` record."""
+    """Add the ``row_no`` of each line's record, and the ``problem`` that the line reveals."""
     effects = lines.selectExpr(
         "*",
         f"int(value RLIKE {_ENDS_IN_QUOTES}) AS from_outside",
         f"""int('"' || value RLIKE {_ENDS_IN_QUOTES}) AS from_inside""",
     )
-    tracked = _track_quotes(effects, _LINES_SO_FAR).selectExpr(
-        "*",
-        "lag(quoted, 1, array(0, 1)) OVER (PARTITION BY source, block ORDER BY line) AS was_quoted",
-        f"array(sum(1 - quoted[0]) OVER ({_LINES_SO_FAR}), sum(1 - quoted[1]) OVER ({_LINES_SO_FAR}))"
-        " AS ended",
+    records_ended = ", ".join(f"count_if(quoted[{begin}] = 0) OVER ({_LINES_SO_FAR})" for begin in (0, 1))
+    tracked = _track_quotes(effects, _LINES_SO_FAR).selectExpr("*", f"array({records_ended}) AS ended")
+    problem = """
+        CASE WHEN NOT is_valid_utf8(value) THEN 'unreadable: not UTF-8'
+             WHEN row_no > coalesce(records_in_file, records_in_block)
+             THEN 'unreadable: a quote is never closed' END"""
+    return (
+        tracked.selectExpr("*", f"max(ended[0]) OVER ({_WHOLE_BLOCK}) AS records_in_block")
+        .join(_block_starts(tracked.where("is_split")), _BLOCK, "left")
+        .fillna({"start": 0, "records_before": 0})
+        .withColumn("row_no", F.expr("records_before + ended[start] + quoted[start]"))
+        .withColumn("problem", F.expr(problem))
     )
-    block_effects = (
+
+
+def _block_starts(tracked: DataFrame) -> DataFrame:
+    """Per block, the quote state at its ``start`` and the records that end before it and in its file."""
+    effects = (
         tracked.groupBy(*_BLOCK)
         .agg(F.expr("max_by(quoted, line) AS last"), F.expr("max_by(ended, line) AS ended"))
         .selectExpr(*_BLOCK, "last[0] AS from_outside", "last[1] AS from_inside", "ended")
     )
-    blocks = (
-        _track_quotes(block_effects, _BLOCKS_SO_FAR)
+    return (
+        _track_quotes(effects, _BLOCKS_SO_FAR)
         .selectExpr("*", f"lag(quoted[0], 1, 0) OVER ({_BLOCKS_SO_FAR}) AS start")
         .selectExpr(
             *_BLOCK,
@@ -78,17 +91,6 @@ def _numbered_lines(lines: DataFrame) -> DataFrame:
             "sum(ended[start]) OVER (PARTITION BY source) AS records_in_file",
         )
     )
-    row_no = "records_before + ended[start] + quoted[start]"
-    return tracked.join(blocks, _BLOCK).selectExpr(
-        *_BLOCK,
-        "line",
-        "value",
-        f"{row_no} AS row_no",
-        "was_quoted[start] + quoted[start] = 0 AS whole",
-        f"""CASE WHEN NOT is_valid_utf8(value) THEN 'unreadable: not UTF-8'
-                 WHEN {row_no} > records_in_file THEN 'unreadable: a quote is never closed'
-            END AS problem""",
-    )
 
 
 def _track_quotes(steps: DataFrame, so_far: str) -> DataFrame:
@@ -107,28 +109,16 @@ def _track_quotes(steps: DataFrame, so_far: str) -> DataFrame:
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    as_they_are = "whole OR problem IS NOT NULL"
-    in_order = "sort_array(collect_list(struct(block, line, value))).value"
-    rejoined = (
-        lines.where(f"NOT ({as_they_are})")
-        .groupBy("source", "row_no", "problem")
-        .agg(F.expr(rf"array_join({in_order}, '\n') AS value"))
-    )
+    """Put each record's lines together and cut them into fields. Lines with a problem add no text."""
+    in_order = "sort_array(collect_list(nvl2(problem, NULL, struct(block, line, value)))).value"
     record = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
     unquoted = f"""replace(regexp_extract(field, {_QUOTED_PART}), '""', '"')
                    || regexp_replace(field, {_QUOTED_PART}, '')"""
     cells = f"""transform(regexp_extract_all(',' || {record}, {_EACH_FIELD}),
                           field -> if(startswith(field, '"'), {unquoted}, field))"""
     return (
-        lines.where(as_they_are)
-        .select(*rejoined.columns)
-        .unionByName(rejoined)
-        .selectExpr(
-            "source",
-            "0 AS sheet_index",
-            "'csv' AS sheet_name",
-            "row_no",
-            f"if(problem IS NULL, {cells}, NULL) AS cells",
-            "problem",
-        )
+        lines.groupBy("source", "row_no", "problem")
+        .agg(F.expr(rf"array_join({in_order}, '\n') AS value"))
+        .withColumn("cells", F.expr(cells))
+        .selectExpr("source", "0 AS sheet_index", "'csv' AS sheet_name", "row_no", "cells", "problem")
     )

@@ -73,10 +73,12 @@ def newest_workbooks(files: DataFrame) -> DataFrame:
     age = "timestampdiff(MICROSECOND, modified_at, TIMESTAMP_NTZ '1970-01-01')"
     if files.schema["modified_at"].dataType.typeName() == "timestamp":
         age = "-unix_micros(modified_at)"
+    candidate = F.when(is_workbook(), F.expr(f"struct({age}, file_path, modified_at)"))
     return (
         files.groupBy(F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder"))
-        .agg(F.min(F.when(is_workbook(), F.expr(f"struct({age}, file_path)"))).alias("newest"))
-        .select("folder", "newest.file_path", table_name_for("newest.file_path").alias("table_name"))
+        .agg(F.min(candidate).alias("newest"))
+        .select("folder", "newest.file_path", "newest.modified_at")
+        .withColumn("table_name", table_name_for("file_path"))
     )
 
 

@@ -58,6 +58,7 @@ WORKBOOKS = {
     -7: {"ring": [["sup_id", "sur_id"], ["r1", "r2"], ["r2", "r1"], ["r0", "r1"], ["me", "me"], ["x", " "]]},
     -8: {"moves": [["tc_id", "grp_old", "grp_new"], [None, "a"], [" "], ["odd:p", None, "design_plant01"]]},
     -9: {"texts": [["tc_id", "name1", "description"], ["odd:p", "---", "new text"]]},
+    -10: {"no first row": [None, ["orphan"]]},
 }
 
 
@@ -84,6 +85,7 @@ def _odd_rows(name, schema):
             for workbook_id, sheets in WORKBOOKS.items()
             for index, (sheet, rows) in enumerate(sheets.items())
             for row_no, cells in enumerate(rows, start=1)
+            if cells is not None
         ]
     copy = {"puid": "odd", "item_id": "odd:p", "weight_kg": Decimal("-999999999.999")}
     return {

@@ -40,8 +40,10 @@ def test_records_are_those_of_a_sequential_reader(spark, tmp_path, block_bytes):
     assert_same_rows([(r.source, r.row_no, tuple(r.cells), r.problem) for r in rows], expected)
 
 
-def test_bad_encoding_and_unclosed_quotes_are_problems(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", ["128m", "3"])
+def test_bad_encoding_and_unclosed_quotes_are_problems(spark, tmp_path, block_bytes):
     # The corrupted files are made up for the test.
     files = {"latin.csv": b"a\n\xe9\n", "cut.csv": b'a\n"never\nclosed\n', "good.csv": b"a\nb\n"}
-    rows = csv_rows(spark, drop(tmp_path, files))
-    assert {row.source for row in rows.collect() if row.problem} == {"latin.csv", "cut.csv"}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        rows = csv_rows(spark, drop(tmp_path, files)).collect()
+    assert {row.source for row in rows if row.problem} == {"latin.csv", "cut.csv"}

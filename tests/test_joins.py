@@ -90,5 +90,6 @@ def test_membership_ignores_repeats_and_never_matches_null(spark):
 
 
 def test_nulls_lose_when_the_greatest_row_is_picked(spark):
-    rows = frame(spark, "key int, a int, b string", (1, None, "z"), (1, 0, None), (1, 0, "a"), (2, None, None))
+    values = [(1, None, "z"), (1, 0, None), (1, 0, "a"), (2, None, None)]
+    rows = frame(spark, "key int, a int, b string", *values)
     assert_same_rows(joins.greatest_per_key(rows, ["key"], ["a", "b"]), [(1, 0, "a"), (2, None, None)])

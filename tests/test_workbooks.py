@@ -71,7 +71,8 @@ def test_values_survive_a_round_trip(spark, tmp_path):
 
     assert write_workbooks(rows, folder, max_rows=5) == len(values)
     assert_same_rows(read_workbooks(folder, rows.schema), values)
-    files = {path.name: by_hand.workbook_sheets(path.read_bytes()) for path in Path(folder.path).glob("*.xlsx")}
+    paths = Path(folder.path).glob("*.xlsx")
+    files = {path.name: by_hand.workbook_sheets(path.read_bytes()) for path in paths}
     assert_same_rows(read_manifest(folder), [(name, len(s["Sheet1"]) - 1) for name, s in files.items()])
     assert all(s["Sheet1"][1] == rows.columns and len(s["Sheet1"]) <= 6 for s in files.values())
     with zipfile.ZipFile(Path(folder.path, min(files))) as archive:
