@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.checks.catalog import built_in_packages
+from loadgate.checks.catalog import built_in_packages, packages_in
 from loadgate.checks.model import MODES
 from loadgate.checks.runner import RunOptions
 from loadgate.plans import adhoc, load
@@ -37,7 +37,7 @@ from loadgate.sources.workbooks import ALL_SHEETS, DEFAULT_SHEET, SheetSelector,
 
 
 class Environment:
-    """The places that the global options name. Tables are looked for in the warehouse first."""
+    """The places that the global options name. Tables are looked for in the store first."""
 
     def __init__(self, args: Namespace):
         self._args = args
@@ -55,16 +55,24 @@ class Environment:
         return WorkbookExports(self.spark, self._args.output)
 
     @cached_property
-    def landscape(self) -> Landscape:
+    def databases(self) -> dict[str, Database]:
         settings = json.loads(self._args.databases.read_text()) if self._args.databases else {}
-        databases = {name: Database(self.spark, **entry) for name, entry in settings.items()}
+        return {name: Database(self.spark, **entry) for name, entry in settings.items()}
+
+    @cached_property
+    def landscape(self) -> Landscape:
         stores = {"tables": self.warehouse, "workbooks": self.exports}
-        return Landscape(replicated_sites(self) | databases, stores | databases)
+        return Landscape(replicated_sites(self) | self.databases, stores | self.databases)
+
+    @cached_property
+    def store(self) -> Warehouse | Database:
+        """Where staging tables are kept."""
+        return self.databases[self._args.store] if self._args.store else self.warehouse
 
     def read(self, name: str) -> DataFrame:
-        if self._args.tables and not self.warehouse.exists(name):
+        if self._args.tables and not self.store.exists(name):
             return TableFolder(self.spark, self._args.tables).read(name)
-        return self.warehouse.read(name)
+        return self.store.read(name)
 
     def show(self, rows: DataFrame) -> None:
         rows.show(self._args.show, truncate=False)
@@ -79,20 +87,20 @@ def _load(env: Environment, args: Namespace) -> None:
         raise ValueError("Name the table to load into, or use --newest")
     options = load.LoadOptions(keep_repeats=args.keep_repeats)
     if args.csv:
-        env.show(load.load_csv_files(path, env.warehouse, table, options))
+        env.show(load.load_csv_files(path, env.store, table, options))
     elif args.join_on:
         _load_joined(env, args, path, table)
     elif args.export:
         with snapshot(workbook_rows(read_files(env.spark, path, WORKBOOK_ENDING), args.sheets)) as cells:
             print(export_cleaned(cells.rows, Warehouse(env.spark, args.output), table, options).path)
     else:
-        env.show(load.load_workbooks(path, env.warehouse, table, args.sheets, options))
+        env.show(load.load_workbooks(path, env.store, table, args.sheets, options))
 
 
 def _load_joined(env: Environment, args: Namespace, path: str, table: str) -> None:
     if args.sheets == ALL_SHEETS:
         raise ValueError("--join-on needs a list of sheets")
-    store = env.exports if args.export else env.warehouse
+    store = env.exports if args.export else env.store
     rows = workbook_rows(read_files(env.spark, path, WORKBOOK_ENDING), args.sheets)
     if isinstance(args.sheets[0], int):
         rows = rows.withColumn("sheet_name", F.expr("string(sheet_index)"))
@@ -102,7 +110,7 @@ def _load_joined(env: Environment, args: Namespace, path: str, table: str) -> No
 
 
 def _clone(env: Environment, args: Namespace) -> None:
-    clone_batch(env, args.source, args.load_id, env.warehouse, args.table, not args.no_clean)
+    clone_batch(env, args.source, args.load_id, env.store, args.table, not args.no_clean)
 
 
 def _describe(env: Environment, args: Namespace) -> None:
@@ -115,7 +123,7 @@ def _select(env: Environment, args: Namespace) -> None:
 
 
 def _update(env: Environment, args: Namespace) -> None:
-    env.show(adhoc.update(env.warehouse, args.table, dict(args.assignments), args.where, args.commit).preview)
+    env.show(adhoc.update(env.store, args.table, dict(args.assignments), args.where, args.commit).preview)
 
 
 def _report(env: Environment, args: Namespace) -> int:
@@ -138,7 +146,7 @@ def _consolidate(env: Environment, args: Namespace) -> int:
 
 
 def _packages(env: Environment, args: Namespace) -> None:
-    print("\n".join(built_in_packages()))
+    print("\n".join(packages_in(env.spark, args.folder) if args.folder else built_in_packages()))
 
 
 def _columns(env: Environment, args: Namespace) -> None:
@@ -166,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", default="warehouse", help="folder for the tables that jobs write")
     parser.add_argument("--output", default="output", help="folder for reports, loader files and exports")
     parser.add_argument("--databases", type=Path, help="JSON file of JDBC sites and targets")
+    parser.add_argument("--store", metavar="DATABASE", help="keep staging tables in one of the databases")
     parser.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -190,7 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     option("table")
     option("--no-clean", action="store_true")
 
-    command("describe", _describe, "list a table's columns")("table")
+    option = command("describe", _describe, "list a table's columns")
+    option("table")
 
     option = command("select", _select, "show Spark SQL expressions over a table")
     option("table")
@@ -198,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--where", default="true")
     option("--distinct", action="store_true", help="count the rows of each combination")
 
-    option = command("update", _update, "preview a patch of a warehouse table, or commit it")
+    option = command("update", _update, "preview a patch of a stored table, or commit it")
     option("table")
     option("assignments", nargs="+", type=_assignment, metavar="COLUMN=EXPRESSION")
     option("--where", default="true")
@@ -221,10 +231,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--sites", nargs="+", help="by default all operating sites")
     option("--target", default="tables", help="'tables', 'workbooks' or a database's name")
 
-    command("packages", _packages, "list the built-in packages")
-    command("columns", _columns, "list the columns that load types expect")(
-        "load_type", nargs="?", default="all"
-    )
+    option = command("packages", _packages, "list the built-in packages, or those in a folder")
+    option("folder", nargs="?")
+
+    option = command("columns", _columns, "list the columns that load types expect")
+    option("load_type", nargs="?", default="all")
     return parser
 
 

@@ -122,27 +122,8 @@ def outer_join_all(
         .where("_slices > 1")
         .transform(greatest_per_key, key_columns, ["_slices", "_sliced"])
     )
-
-    def salted(position: int, table: DataFrame) -> DataFrame:
-        values = [quoted(name) for name in table.columns if name not in keys]
-        slices = f"""
-            CASE WHEN _slices IS NULL THEN array(0)
-                 WHEN _sliced = {position} THEN array(pmod(hash({", ".join(["0", *values])}), _slices))
-                 ELSE sequence(0, _slices - 1) END"""
-        return (
-            look_up(table, hot_keys, keys)
-            .selectExpr("*", f"explode({slices}) AS _slice")
-            .selectExpr(
-                f"struct({', '.join(key_columns)}, _slice) AS _key",
-                f"coalesce(_sliced = {position}, true) AS _original_{position}",
-                *values,
-            )
-        )
-
-    combined = reduce(
-        lambda left, right: left.join(right, "_key", "full"),
-        (salted(position, table) for position, table in enumerate(tables)),
-    )
+    sides = (_sliced(table, position, keys, hot_keys) for position, table in enumerate(tables))
+    combined = reduce(lambda left, right: left.join(right, "_key", "full"), sides)
     # A slice that no row hashed to holds only copies, which must not pass as unmatched rows.
     originals = [f"_original_{position}" for position in range(len(tables))]
     return (
@@ -152,6 +133,24 @@ def outer_join_all(
     )
 
 
+def _sliced(table: DataFrame, position: int, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    """One side of ``outer_join_all``, with its keys and slice as one ``_key`` in which nulls match."""
+    values = [quoted(name) for name in table.columns if name not in keys]
+    slices = f"""
+        CASE WHEN _slices IS NULL THEN array(0)
+             WHEN _sliced = {position} THEN array(pmod(hash({", ".join(["0", *values])}), _slices))
+             ELSE sequence(0, _slices - 1) END"""
+    return (
+        look_up(table, hot_keys, keys)
+        .selectExpr("*", f"explode({slices}) AS _slice")
+        .selectExpr(
+            f"struct({', '.join(map(quoted, keys))}, _slice) AS _key",
+            f"coalesce(_sliced = {position}, true) AS _original_{position}",
+            *values,
+        )
+    )
+
+
 def _salted(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_in: DataFrame
 ) -> tuple[DataFrame, DataFrame, list[str]]:

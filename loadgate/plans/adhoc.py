@@ -73,32 +73,23 @@ def update(
     so a stop leaves the old table whole.
     """
     stored = store.read(table)
-    old = blanks_to_null(stored)
-    fields = {field.name.lower(): field for field in old.schema}
+    fields = {field.name.lower(): field for field in stored.schema}
     if unknown := [name for name in assignments if name.lower() not in fields]:
         raise ValueError(f"{table} has no column {', '.join(unknown)}")
     new_values = {
         fields[name.lower()].name: _column(value).cast(fields[name.lower()].dataType)
         for name, value in assignments.items()
     }
-    rows = old
+    rows = blanks_to_null(stored)
     if lookup is not None:
-        rows = look_up(old, lookup, [name for name in lookup.columns if name.lower() in fields])
+        rows = look_up(rows, lookup, [name for name in lookup.columns if name.lower() in fields])
     rows = rows.withColumn("_matched", _column(where))
 
-    changes = [quoted(name) for name in old.columns if name not in new_values]
-    for name, value in new_values.items():
-        changes += [F.col(quoted(name)).alias(f"{name}_before"), value.alias(f"{name}_after")]
-    preview = blanks_to_null(rows.where("_matched").select(*changes))
-
+    preview = _before_and_after(rows, stored.columns, new_values)
     if commit:
         rows, observation = counted(rows, matched="count_if(_matched)")
-        patched = {
-            name: F.when(F.col("_matched"), value).otherwise(F.col(quoted(name)))
-            for name, value in new_values.items()
-        }
-        new = rows.withColumns(patched).select(*map(quoted, old.columns))
-        store.replace(table, record_storage_types(blanks_to_null(new), recorded_storage_types(stored)))
+        patched = _patched(rows, stored.columns, new_values)
+        store.replace(table, record_storage_types(patched, recorded_storage_types(stored)))
         affected = observation.get["matched"]
     else:
         affected = preview.count()
@@ -106,5 +97,21 @@ def update(
     return Update(affected, preview)
 
 
+def _before_and_after(rows: DataFrame, columns: list[str], new_values: Mapping[str, Column]) -> DataFrame:
+    shown: list[Column | str] = []
+    for name, value in new_values.items():
+        shown += [F.col(quoted(name)).alias(f"{name}_before"), value.alias(f"{name}_after")]
+    shown += [quoted(name) for name in columns if name not in new_values]
+    return blanks_to_null(rows.where("_matched").select(*shown))
+
+
+def _patched(rows: DataFrame, columns: list[str], new_values: Mapping[str, Column]) -> DataFrame:
+    values = {
+        name: F.when(F.col("_matched"), value).otherwise(F.col(quoted(name)))
+        for name, value in new_values.items()
+    }
+    return blanks_to_null(rows.withColumns(values).select(*map(quoted, columns)))
+
+
 def _column(expression: Expression) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression

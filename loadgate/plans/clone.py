@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.frames import sql_string, stack
+from loadgate.frames import estimated_bytes, sql_string, stack
 from loadgate.operators.cleaning import DEFAULT_RULES, blanks_to_null, clean_table, normalize_names
 from loadgate.plans.stage import Staged, stage_table
 from loadgate.session import concurrently
@@ -27,6 +27,9 @@ SOURCES = {
 # Staged text has passed through a database before, so every text column of a clone gets a width.
 _CLONE_RULES = replace(DEFAULT_RULES, unbounded=())
 
+_PART_BYTES = 1 << 30
+_MIN_PARTS, _MAX_PARTS = 4, 4096
+
 
 def clone_batch(
     staging: TableSource,
@@ -59,10 +62,14 @@ class BatchClones:
         self._staged = staging.read(source_table)
         self._warehouse = warehouse
 
-    def clone_all(self, run_id: str, parts: int = 8) -> None:
-        """Clone every batch, unless an earlier attempt of the same run has done so."""
+    def clone_all(self, run_id: str, parts: int | None = None) -> None:
+        """Clone every batch, unless an earlier attempt of the same run has done so.
+
+        By default the number of ``parts`` follows from the size of the staging table.
+        """
         if self._warehouse.version(self.table).notes.get("run_id") == run_id:
             return
+        parts = parts or min(_MIN_PARTS + estimated_bytes(self._staged) // _PART_BYTES, _MAX_PARTS)
         unassigned = self._staged.where("loadidentifier IS NULL OR loadidentifier = ''")
         self._warehouse.replace(f"{self.source_table}_unassigned", unassigned)
         rows = self._cleaned("loadidentifier <> ''")
@@ -101,18 +108,14 @@ class BatchClones:
 
 
 def clone_everything(
-    staging: TableSource,
-    warehouse: Warehouse,
-    run_id: str,
-    parts: int = 8,
-    sources: Mapping[str, str] = SOURCES,
+    staging: TableSource, warehouse: Warehouse, run_id: str, sources: Mapping[str, str] = SOURCES
 ) -> DataFrame:
     """Clone all batches of all sources and account for the rows of each.
 
     After a stop, calling it with the same ``run_id`` does only the sources that were not finished.
     """
     clones = [BatchClones(staging, table, warehouse) for table in dict.fromkeys(sources.values())]
-    concurrently(warehouse.spark, lambda clone: clone.clone_all(run_id, parts), clones)
+    concurrently(warehouse.spark, lambda clone: clone.clone_all(run_id), clones)
     return (
         stack(clone.row_marks() for clone in clones)
         .groupBy("source_table", "loadidentifier")

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.frames import stack
 from loadgate.functions.text import blank_to_null, clean_id, essence
 from loadgate.operators.cleaning import blanks_to_null
 from loadgate.operators.joins import flag_members, salted_join
@@ -15,16 +12,12 @@ from loadgate.sources.master import MasterData
 from loadgate.sources.sites import Site
 
 
-def site_disagreements(sites: Mapping[str, Site]) -> DataFrame:
+def site_disagreements(copies: DataFrame) -> DataFrame:
     """Items that have no single owning site, or whose copies differ in name, description or unit.
 
-    A site holds an item once, so an item's group is never larger than the number of sites.
+    ``copies`` are the ``site_items`` of the sites to compare. A site holds an item once, so an item's
+    group is never larger than the number of sites.
     """
-    columns = ("puid", "owning_site", "name", "description", "unit_puid")
-    copies = stack(
-        site.read("site_items").select(*columns, F.lit(name).alias("site"))
-        for name, site in sites.items()
-    )
     items = copies.groupBy(blank_to_null("puid").alias("puid")).agg(
         F.expr("array_join(sort_array(collect_list(site)), ',') AS sites"),
         F.expr("count(*) AS copies"),

@@ -39,7 +39,8 @@ def consolidate_to_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose copies disagree between the operating sites, or that have no single owner."""
-    return site_disagreements(replicated_sites(Workspace(spark, data_dir), OPERATING_SITES))
+    copies = Workspace(spark, data_dir).read("site_items")
+    return site_disagreements(copies.where(copies.site.isin(*OPERATING_SITES)))
 
 
 def standby_lag(spark: SparkSession, data_dir: str) -> DataFrame:

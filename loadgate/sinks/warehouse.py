@@ -52,7 +52,7 @@ class Version:
 
 
 class Warehouse:
-    """A folder of tables. Names are lower-cased. Each table takes one writer at a time."""
+    """A folder of tables. Names are lower-cased. Only appends may run on a table side by side."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -106,6 +106,10 @@ class Warehouse:
 
         Writing a named ``part`` again replaces it, which makes a repeated attempt harmless.
         """
+        if (stored := self.version(name).schema) is not None:
+            columns = StructType.fromJson(stored).simpleString()
+            if columns != rows.schema.simpleString():
+                raise ValueError(f"Cannot append {rows.schema.simpleString()} to {name}, which is {columns}")
         folder, count = self._write(name, rows)
         added = {part or uuid.uuid4().hex: folder}
         while True:

@@ -1,22 +1,27 @@
-"""Decoding workbooks into sheet rows, one file per task step."""
+"""Decoding workbooks into sheet rows. Tasks take the files one at a time and stream their rows."""
 
 from __future__ import annotations
 
 import io
+import sys
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loadgate import xlsx
 from loadgate.frames import estimated_bytes
 from loadgate.operators.joins import look_up
 from loadgate.operators.sheets import SHEET_ROW_SCHEMA
 
-# The codec travels with the tasks, so executors need no installation of this library.
+# The code travels with the tasks, so executors need no installation of this library.
 cloudpickle.register_pickle_by_value(xlsx)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALL_SHEETS = "all"
 DEFAULT_SHEET = "clean"
@@ -33,48 +38,14 @@ def workbook_rows(files: DataFrame, sheets: SheetSelector = ALL_SHEETS) -> DataF
     if an empty one. A file that is unreadable or lacks a chosen sheet gets a row with a
     ``problem``; rows that it yielded before the damage showed are left for the caller to discard.
     """
-    wanted = [sheets] if isinstance(sheets, str | int) else list(sheets)
-    take_all = isinstance(sheets, str) and sheets.lower() == ALL_SHEETS
-    types = (pa.string(), pa.int32(), pa.string(), pa.int64(), pa.list_(pa.string()), pa.string())
-
-    def rows_of(path: str, content: bytes) -> Iterator[tuple]:
-        try:
-            workbook = xlsx.Workbook(io.BytesIO(content))
-            tabs = list(enumerate(workbook.sheet_names))
-            missing = [str(sheet) for sheet in wanted if not any(sheet in tab for tab in tabs)]
-            if missing and not take_all:
-                yield path, None, None, None, None, f"no sheet {', '.join(missing)}"
-                return
-            for index, name in tabs:
-                if take_all or index in wanted or name in wanted:
-                    has_header = False
-                    for row_no, cells in workbook.rows(index):
-                        has_header |= row_no == 1
-                        yield path, index, name, row_no, cells, None
-                    if not has_header:
-                        yield path, index, name, 1, [], None
-        except MemoryError:
-            raise
-        except Exception as error:
-            yield path, None, None, None, None, f"unreadable: {error}"
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            row
-            for batch in batches
-            for path, content in zip(*batch.columns)
-            for row in rows_of(path.as_py(), content.as_py())
-        )
-        while chunk := list(islice(rows, _BATCH_ROWS)):
-            arrays = [pa.array(values, kind) for values, kind in zip(zip(*chunk), types)]
-            names = ["source", "sheet_index", "sheet_name", "row_no", "cells", "problem"]
-            yield pa.record_batch(arrays, names=names)
-
+    if isinstance(sheets, str | int):
+        sheets = None if str(sheets).lower() == ALL_SHEETS else [sheets]
     # Spark reckons megabytes for opening a file and so would start a Python task per few dozen.
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = min(max(cores, estimated_bytes(files) // _TASK_BYTES), 2**31 - 1)
     contents = files.select("file_path", "file_bytes").coalesce(tasks)
-    return contents.mapInArrow(decode, SHEET_ROW_SCHEMA)
+    schema = StructType.fromDDL(SHEET_ROW_SCHEMA)
+    return contents.mapInArrow(partial(_decode, sheets, to_arrow_schema(schema)), schema)
 
 
 def problems(rows: DataFrame) -> DataFrame:
@@ -92,3 +63,33 @@ def filled_cells(rows: DataFrame) -> DataFrame:
             "source", "sheet_index", "sheet_name", "row_no", "position + 1 AS column_no", "cell_text"
         )
     )
+
+
+def _decode(
+    wanted: Sequence[str | int] | None, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    files = (file for batch in batches for file in zip(*batch.columns))
+    rows = (row for path, content in files for row in _rows_of(path.as_py(), content.as_py(), wanted))
+    while chunk := list(islice(rows, _BATCH_ROWS)):
+        yield pa.record_batch(list(zip(*chunk)), schema=schema)
+
+
+def _rows_of(path: str, content: bytes, wanted: Sequence[str | int] | None) -> Iterator[tuple]:
+    try:
+        workbook = xlsx.Workbook(io.BytesIO(content))
+        tabs = list(enumerate(workbook.sheet_names))
+        if missing := [str(sheet) for sheet in wanted or [] if not any(sheet in tab for tab in tabs)]:
+            yield path, None, None, None, None, f"no sheet {', '.join(missing)}"
+            return
+        for index, name in (tab for tab in tabs if wanted is None or set(tab) & set(wanted)):
+            has_header = False
+            for row_no, cells in workbook.rows(index):
+                has_header |= row_no == 1
+                yield path, index, name, row_no, cells, None
+            if not has_header:
+                yield path, index, name, 1, [], None
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Damage can surface as nearly any error of the zip, deflate or XML layers.
+        yield path, None, None, None, None, f"unreadable: {error}"

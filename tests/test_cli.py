@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from loadgate.cli import main
@@ -44,7 +46,17 @@ def test_partial_failures_show_in_the_exit_code(run, warehouse):
     assert warehouse.exists("items") and not warehouse.exists("audit_log")
 
 
-def test_listings_and_usage_errors(run, capsys):
+def test_staging_tables_can_live_in_a_database(run, warehouse, tmp_path):
+    databases = tmp_path / "databases.json"
+    databases.write_text(json.dumps({"db": {"url": "jdbc:derby:memory:cli;create=true", "connections": 1}}))
+    in_database = ["--databases", str(databases), "--store", "db"]
+    run(*in_database, "clone", "relations", "LD-CUTOVER", "links")
+    assert "LD-CUTOVER" in run(*in_database, "select", "links", "*")
+    assert not warehouse.exists("links")
+
+
+def test_listings_and_usage_errors(run, tmp_path, capsys):
+    assert run("packages", drop(tmp_path / "own", {"mine/report.sql": b"", "notes/a.txt": b""})) == "mine\n"
     assert run("packages").split() == ["basic", "bom_load", "item_load"]
     assert run("columns", "super") == "supersede: sup_id, sur_id\n"
     with pytest.raises(SystemExit):

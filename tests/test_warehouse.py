@@ -36,6 +36,12 @@ def test_appending_a_part_again_replaces_it(spark, warehouse):
     assert warehouse.read("numbers", ["absent"]).count() == 0
 
 
+def test_appended_rows_must_fit_the_table(spark, warehouse):
+    warehouse.append("numbers", spark.range(1))
+    with pytest.raises(ValueError, match="Cannot append"):
+        warehouse.append("numbers", spark.range(1).toDF("other"))
+
+
 def test_simultaneous_appends_are_all_kept(spark, warehouse):
     concurrently(spark, lambda n: warehouse.append("log", spark.range(n, n + 1, 1, 1)), range(8))
     assert_same_rows(warehouse.read("log"), [(n,) for n in range(8)])
