@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadgate.functions.text import as_column
+
 _YEAR = r"(?!0000)\d{4}"
 _DATE_SHAPE = rf"\A(?:{_YEAR}-\d\d-\d\d|\d\d?/\d\d?/{_YEAR})(?: \d\d:\d\d:\d\d)?\z"
 
@@ -25,5 +27,10 @@ def canonical_date(text: Column | str) -> Column:
 
 
 def decade(date: Column | str) -> Column:
-    """The decade of a date, such as ``1990s``. A missing date falls into ``0s``."""
-    return F.concat_ws("", F.substring(F.year(date).cast("string"), 1, 3), F.lit("0s"))
+    """The decade of a date, such as ``1990s``, also in a column that stayed text.
+
+    A missing or unreadable date falls into ``0s``.
+    """
+    date = as_column(date)
+    year = F.coalesce(F.year(date.try_cast("date")), F.year(parsed_date(date.cast("string"))))
+    return F.concat_ws("", F.substring(year.cast("string"), 1, 3), F.lit("0s"))

@@ -122,10 +122,9 @@ def overlong_rows(rows: DataFrame, layouts: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per source without a problem and column, over the cleaned values of all its sheets.
 
-    ``first_place`` orders the columns by first appearance. ``filled`` and ``longest``
-    measure the non-null values. For date-named columns, ``unparsable`` counts
-    those that are no dates, ``first_bad`` is the smallest of them, and ``earliest`` and ``latest``
-    span the others.
+    ``first_place`` orders the columns by first appearance. ``filled`` and ``longest`` measure the
+    non-null values. For date-named columns, ``unparsable`` counts those that are no dates,
+    ``first_bad`` is the smallest of them, and ``earliest`` and ``latest`` span the others.
     """
     value = _cleaned(F.expr("if(row_no > 1, get(cells, position), NULL)"), F.col("rule"))
     bad = "is_date AND date IS NULL"

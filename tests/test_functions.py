@@ -48,7 +48,7 @@ def test_cleaning_twice_changes_nothing(spark, values):
         (text.ascii_escaped, {"é\t": "\\00E9\t", "a\\": "a\\005C", "\N{GRINNING FACE}": "\\D83D\\DE00"}),
         (lambda value: text.before_first(value, ","), {" a,b,c": " a", ",b": None, "a": None}),
         (lambda value: loader_record(value, or_untouched(value)), {"a|b": "a|b|a|b", None: "|IGNORE"}),
-        (lambda value: dates.decade(dates.parsed_date(value)), {"1/1/1998": "1990s", None: "0s"}),
+        (dates.decade, {"1/1/1998": "1990s", "2001-02-03": "2000s", "TBD": "0s", None: "0s"}),
     ],
 )
 def test_examples(spark, function, cases):
