@@ -14,7 +14,7 @@ WHITE_SPACE = (
 # Statuses that the system of record spells in capitals; it spells all others in title case.
 CAPITAL_STATUSES = ("active", "legacy", "inactive", "stop", "mfg", "eng")
 _CAPITAL_STATUS = rf"\A(?i:{'|'.join(CAPITAL_STATUSES)})\z"
-# Nearly all statuses arrive like this, and testing for it is ten times cheaper than cleaning.
+# Nearly all statuses arrive like this, and testing for it is much cheaper than cleaning.
 _PLAINLY_CANONICAL_STATUS = (
     rf"\A(?:(?={_CAPITAL_STATUS})[A-Z]+|(?!{_CAPITAL_STATUS})[A-Z][a-z]*+(?:[ -][A-Z][a-z]*+)*+)\z"
 )

@@ -1,7 +1,7 @@
 """Graph algorithms as passes of joins and aggregations over distinct ``(parent, child)`` links.
 
 Every pass ends in a snapshot in the shared folder. That cuts the lineage, survives the loss of
-executors, and tells the planner how far the data has shrunk. A pass takes several steps, because
+executors, and tells the planner how far the data has shrunk. Most take several steps, because
 writing costs more than stepping. No step gathers a node's neighbours, so hubs do no harm, and none
 limits the depth: the loops end when the data says so.
 """

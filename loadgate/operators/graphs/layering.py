@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.frames import stack
-from loadgate.operators.graphs.passes import STEPS_PER_PASS, next_state
+from loadgate.operators.graphs.passes import next_state
 from loadgate.operators.joins import flag_members, look_up
 from loadgate.snapshots import snapshot
 
+# Around a ring the weights double without end, so they stop at the largest int.
+_MAX_WEIGHT = 2**31 - 1
+
 
 def levels(links: DataFrame) -> DataFrame:
     """``(node, level)`` for parents: the length of the longest way down to a node without children.
@@ -18,56 +20,40 @@ def levels(links: DataFrame) -> DataFrame:
     (Miller and Reif, 1985), finished children are folded into their parents and nodes that wait for
     a single child are bridged, so long chains take few passes.
     """
-    # A row says level(node) >= weight + level(child), or just >= weight if it does not wait.
+    # A row says level(node) >= base, and level(node) >= weight + level(child) until that is folded in.
     start = flag_members(links, ["child"], links.select("parent"), "waits", hot_in=links).selectExpr(
-        "parent AS node", "if(waits, child, parent) AS child", "waits", "1L AS weight"
+        "parent AS node", "if(waits, child, NULL) AS child", "1L AS weight", "1L AS base", "true AS folded"
     )
-    bounds = snapshot(start.distinct())
-    finished = []
-    while True:
-        solved = _nearly_solved(bounds.rows)
-        for _ in range(STEPS_PER_PASS):
-            solved = _nearly_solved(_substitute(bounds.rows, solved))
-        known = snapshot(solved, finished="count_if(via IS NULL)")
-        done = known.rows.where("via IS NULL")
-        finished.append(done.selectExpr("node", "int(base) AS level"))
-        if not known.metrics["finished"]:
-            break
-        # A bridge may lead to a node that has finished just now, so those are folded in last.
-        bridged = _substitute(look_up(bounds.rows, done, ["node"], "left_anti"), known.rows)
-        tightest = _substitute(bridged, done).groupBy("node", "child", "waits")
-        bounds = next_state(bounds, tightest.agg(F.expr("max(weight) AS weight")))
-        if not bounds.count:
-            break
-    bounds.discard()
-    return stack(finished)
+    progress = {"waiting": "count(child)", "folded": "count_if(folded)"}
+    bounds = snapshot(start.distinct(), **progress)
+    while bounds.metrics["waiting"] and bounds.metrics["folded"]:
+        bounds = next_state(bounds, _contracted(bounds.rows), **progress)
+    return _nearly_solved(bounds.rows).where("via IS NULL").selectExpr("node", "int(known) AS level")
 
 
 def _nearly_solved(bounds: DataFrame) -> DataFrame:
-    """Nodes that wait for one child at most: level = max(base, via_weight + level(via))."""
+    """Nodes that wait for one child at most: level = max(known, via_weight + level(via))."""
     return (
         bounds.groupBy("node")
         .agg(
-            F.expr("max(if(waits, 0, weight)) AS base"),
-            F.expr("min(if(waits, child, NULL)) AS via"),
-            F.expr("max(if(waits, child, NULL)) AS last_via"),
-            F.expr("max(if(waits, weight, NULL)) AS via_weight"),
+            F.expr("max(base) AS known"),
+            F.expr("min(child) AS via"),
+            F.expr("max(child) AS last_via"),
+            F.expr("max(nvl2(child, weight, NULL)) AS via_weight"),
         )
         .where("via <=> last_via")
         .drop("last_via")
     )
 
 
-def _substitute(bounds: DataFrame, solved: DataFrame) -> DataFrame:
+def _contracted(bounds: DataFrame) -> DataFrame:
     """Rewrite the bounds that wait for a nearly solved child in terms of what that child knows."""
-    # Around a ring the weights would grow without end, so they stop at the largest int.
-    rewritten = f"""
-        CASE WHEN NOT waits OR base IS NULL THEN array((child AS c, waits AS w, weight AS n))
-             ELSE array((node AS c, false AS w, weight + base AS n),
-                        (via AS c, true AS w, weight + via_weight AS n)) END"""
-    return (
-        look_up(bounds, solved.withColumnRenamed("node", "child"), ["child"])
-        .selectExpr("node", f"inline({rewritten})")
-        .where("c IS NOT NULL")
-        .selectExpr("node", "c AS child", "w AS waits", f"least(n, {2**31 - 1}) AS weight")
+    solved = _nearly_solved(bounds).withColumnRenamed("node", "child")
+    rewritten = look_up(bounds.where("child IS NOT NULL"), solved, ["child"]).selectExpr(
+        "node",
+        "nvl2(known, via, child) AS child",
+        f"least(weight + coalesce(via_weight, 0), {_MAX_WEIGHT}) AS weight",
+        "greatest(base, weight + known) AS base",
+        "known IS NOT NULL AND via IS NULL AS folded",
     )
+    return rewritten.unionByName(bounds.where("child IS NULL").withColumn("folded", F.lit(False)))
