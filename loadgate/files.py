@@ -40,6 +40,10 @@ class Location:
         """The same place with scheme and absolute path, so it means the same on every machine."""
         return Location(self.spark, self._fs.makeQualified(self._handle).toString())
 
+    def resolved(self) -> Location:
+        """Where an existing place really lies, behind any mount table."""
+        return Location(self.spark, self._fs.resolvePath(self._handle).toString())
+
     def as_pattern(self) -> str:
         """The path for Spark's readers, which would take brackets and the like for wildcards."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
@@ -129,8 +133,8 @@ def safe_file_name(title: str) -> str:
 
 
 def task_filesystem(location: Location) -> tuple[fs.FileSystem, str]:
-    """An Arrow file system and path with which Python tasks can write below ``location``."""
-    scheme, _, path = location.qualified().path.partition(":")
+    """An Arrow file system and path with which Python tasks can write into an existing folder."""
+    scheme, _, path = location.resolved().path.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), path
     scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)

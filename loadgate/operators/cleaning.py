@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -80,17 +80,21 @@ def blanks_to_null(table: DataFrame) -> DataFrame:
 
     Filter first where possible: a condition on the result no longer reaches the file scan.
     """
-    texts = set(text_columns(table))
-    return table.selectExpr(
-        *(
-            f"nullif({quoted(name)}, '') AS {quoted(name)}" if name in texts else quoted(name)
-            for name in table.columns
-        )
+    return clean_columns(table, {})
+
+
+def clean_columns(table: DataFrame, cleaners: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """Apply each cleaner to its column, and turn empty strings into nulls in the other text columns."""
+    blanked = set(text_columns(table)) - set(cleaners)
+    columns = (
+        f"nullif({quoted(name)}, '') AS {quoted(name)}" if name in blanked else quoted(name)
+        for name in table.columns
     )
+    cleaned = {name: clean(quoted(name)) for name, clean in cleaners.items()}
+    return table.selectExpr(*columns).withColumns(cleaned)
 
 
 def clean_table(table: DataFrame, rules: NamingRules = DEFAULT_RULES) -> DataFrame:
     """Bring ids and statuses into canonical form and make blanks null. Idempotent."""
-    cleaners = {name: CLEANERS.get(rules.cleaning_rule(name)) for name in text_columns(table)}
-    cleaned = {name: clean(quoted(name)) for name, clean in cleaners.items() if clean}
-    return blanks_to_null(table).withColumns(cleaned)
+    chosen = {name: rules.cleaning_rule(name) for name in text_columns(table)}
+    return clean_columns(table, {name: CLEANERS[rule] for name, rule in chosen.items() if rule in CLEANERS})

@@ -69,8 +69,9 @@ def flag_members(
     The columns of ``members`` count by position. Its repeats change nothing, and a key with a null
     is never a member.
     """
-    known = members.toDF(*keys).dropna().distinct().selectExpr("*", f"true AS {flag}")
-    return look_up(rows, known, keys, hot_in=hot_in).withColumn(flag, F.isnotnull(flag))
+    complete = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
+    known = members.toDF(*keys).distinct().selectExpr("*", f"{complete} AS {flag}")
+    return look_up(rows, known, keys, hot_in=hot_in).withColumn(flag, F.expr(f"{flag} IS TRUE"))
 
 
 def with_group_size(
@@ -103,24 +104,29 @@ def sorted_evenly(rows: DataFrame, *order: Column) -> DataFrame:
 
 
 def outer_join_all(
-    tables: Sequence[DataFrame], keys: Sequence[str], slice_rows: int = 10_000
+    tables: Sequence[DataFrame], keys: Sequence[str], slice_rows: int = 20_000
 ) -> DataFrame:
     """Full outer join of tables that share only ``keys`` and hold no repeated rows.
 
     Null keys match each other, and a key that repeats gives every combination. Spark never splits
     a hot key of a full outer join, so this salts it: the table with most rows for the key is cut
-    into slices of about ``slice_rows``, and the other tables' rows go to every slice.
+    into slices that each yield about ``slice_rows``, and the other tables' rows go to every slice.
     """
     key_columns = [quoted(key) for key in keys]
+    combinations = "reduce(sort_array(collect_list(count)), 1D, (product, n) -> product * n)"
     hot_keys = (
         stack(
             table.selectExpr(*key_columns, f"{position} AS _sliced")
             for position, table in enumerate(tables)
         )
         .groupBy(*key_columns, "_sliced")
-        .agg(F.expr(f"CAST(ceil(count(*) / {slice_rows}) AS INT) AS _slices"))
+        .count()
+        .groupBy(*key_columns)
+        .agg(
+            F.expr("max(struct(count, _sliced))._sliced AS _sliced"),
+            F.expr(f"int(ceil(least(max(count), {combinations} / {slice_rows}))) AS _slices"),
+        )
         .where("_slices > 1")
-        .transform(greatest_per_key, key_columns, ["_slices", "_sliced"])
     )
     sides = (_sliced(table, position, keys, hot_keys) for position, table in enumerate(tables))
     combined = reduce(lambda left, right: left.join(right, "_key", "full"), sides)

@@ -32,34 +32,36 @@ def export_cleaned(
     and so on, which other tasks write.
     """
     with SheetLoad(rows, options) as load, snapshot(load.records()) as records:
-        layouts = _layouts(load, options.rules)
         pieces = records.rows.selectExpr("*", "0L AS piece")
         if records.count > max_rows:
             pieces = _cut_into_pieces(records.rows, max_rows)
-        data = (
-            look_up(pieces, layouts, ["source"], "inner")
-            .withColumn("fields", F.map_from_entries("fields"))
-            .withColumn("cells", F.expr("transform(headers, name -> try_element_at(fields, name))"))
-            .select("source", "piece", "sheet_index", "row_no", "cells")
-        )
-        later_pieces = pieces.where("piece > 0").select("source", "piece").distinct()
-        header_rows = [layouts.selectExpr("*", "0L AS piece"), layouts.join(later_pieces, "source")]
-        stem = r"regexp_replace(url_encode(string(source)), '\\.xlsx$', '')"
-        file_name = F.expr(f"{stem} || if(piece = 0, '', '~' || string(piece + 1)) || '.xlsx'")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, records.count // _TASK_ROWS)
-        sheets = (
-            stack([*header_rows, data])
-            .withColumn("file_name", file_name)
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, records.count // _TASK_ROWS)
+        contents = (
+            _file_rows(pieces, _layouts(load, options.rules), hot_in=records.rows)
             .repartition(tasks, "file_name")
             .sortWithinPartitions("file_name", "sheet_index", "row_no")
         )
         with Draft(exports.folder(name), "workbooks") as draft:
-            write_named_workbooks(sheets, draft)
+            write_named_workbooks(contents, draft)
     exports.commit(name, {WHOLE: draft.path})
     return exports.location(name)
 
 
+def _file_rows(pieces: DataFrame, layouts: DataFrame, hot_in: DataFrame) -> DataFrame:
+    """The data rows of every file, and a header row without a position, which sorts before them."""
+    data = (
+        look_up(pieces, layouts, ["source"], "inner", hot_in)
+        .withColumn("fields", F.map_from_entries("fields"))
+        .withColumn("cells", F.expr("transform(headers, name -> try_element_at(fields, name))"))
+        .select("source", "piece", "sheet_index", "row_no", "cells")
+    )
+    later_pieces = pieces.where("piece > 0").select("source", "piece").distinct()
+    header_rows = [layouts.selectExpr("*", "0L AS piece"), layouts.join(later_pieces, "source")]
+    stem = r"regexp_replace(url_encode(string(source)), '\\.xlsx$', '')"
+    file_name = f"{stem} || if(piece = 0, '', '~' || string(piece + 1)) || '.xlsx'"
+    return stack([*header_rows, data]).withColumn("file_name", F.expr(file_name))
+
+
 def _layouts(load: SheetLoad, rules: NamingRules) -> DataFrame:
     """The ``headers`` and cell ``kinds`` of every source to export, even one without any header."""
     converted = holds_word(F.col("column_name"), rules.dates) & F.expr("unparsable = 0")

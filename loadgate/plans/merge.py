@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from loadgate.functions.text import clean_id
-from loadgate.operators.cleaning import blanks_to_null
+from loadgate.operators.cleaning import blanks_to_null, clean_columns
 from loadgate.operators.joins import greatest_per_key, look_up
 from loadgate.sinks.warehouse import WHOLE, Warehouse
 from loadgate.snapshots import snapshot
@@ -36,9 +36,9 @@ def merged_items(master: DataFrame, stage: DataFrame) -> DataFrame:
     A null in the stage never erases a stored value. New items have no ``puid`` yet.
     """
     master = blanks_to_null(master)
-    keyed = blanks_to_null(stage).withColumn("item", clean_id("tc_id")).where("item IS NOT NULL")
-    newest = greatest_per_key(keyed, ["item"], _NEWEST).selectExpr(
-        "item", *(f"{staged} AS new_{stored}" for stored, staged in _FED_BY.items())
+    keyed = clean_columns(stage, {"tc_id": clean_id}).where("tc_id IS NOT NULL")
+    newest = greatest_per_key(keyed, ["tc_id"], _NEWEST).selectExpr(
+        "tc_id AS item", *(f"{staged} AS new_{stored}" for stored, staged in _FED_BY.items())
     )
     known = master.selectExpr("*", "upper(tc_id) AS item")
     changes = " OR ".join(f"NOT coalesce(new_{name}, {name}) <=> {name}" for name in _FED_BY)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadgate.frames import spread, stack
 from loadgate.functions.text import clean_id, words
-from loadgate.operators.cleaning import blanks_to_null
+from loadgate.operators.cleaning import clean_columns
 from loadgate.operators.decision_list import apply_rules, learn_rules
 from loadgate.operators.joins import look_up
 from loadgate.snapshots import snapshot
@@ -52,7 +52,7 @@ def propose_types(stage: DataFrame) -> Proposals:
 
 def _labelled_wordings(stage: DataFrame) -> DataFrame:
     """Each item's distinct texts with its ``known_type``. Together they have a ``weight`` of 1."""
-    rows = blanks_to_null(stage).withColumn("tc_id", clean_id("tc_id")).where("tc_id IS NOT NULL")
+    rows = clean_columns(stage, {"tc_id": clean_id}).where("tc_id IS NOT NULL")
     wordings = rows.select("tc_id", *TEXT_COLUMNS).distinct()
     votes = rows.where("engineering_type IS NOT NULL").groupBy("tc_id", "engineering_type").count()
     most_voted = "min(nvl2(count, struct(-count, engineering_type), NULL)).engineering_type"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadgate.frames import computed_once
 from loadgate.functions.text import clean_id
 from loadgate.operators import graphs
 from loadgate.operators.joins import flag_members
@@ -42,5 +43,5 @@ def explosion(boms: DataFrame, master: MasterData) -> DataFrame:
 
 
 def _links(boms: DataFrame) -> Snapshot:
-    ends = boms.select(clean_id("parent_tc_id").alias("parent"), clean_id("child_tc_id").alias("child"))
-    return snapshot(ends.where("parent IS NOT NULL AND child IS NOT NULL").distinct())
+    link = F.struct(clean_id("parent_tc_id").alias("parent"), clean_id("child_tc_id").alias("child"))
+    return snapshot(computed_once(boms, "link", link).select("link.*").dropna().distinct())

@@ -17,7 +17,7 @@ from loadgate.frames import stack
 from loadgate.functions.dates import parsed_date
 from loadgate.functions.records import DELIMITER
 from loadgate.functions.text import clean_id
-from loadgate.operators.cleaning import blanks_to_null
+from loadgate.operators.cleaning import clean_columns
 from loadgate.operators.joins import flag_members, salted_join
 from loadgate.snapshots import snapshot
 from loadgate.sources.master import MasterData
@@ -46,8 +46,8 @@ def bom_faults(boms: DataFrame, items: DataFrame, master: MasterData) -> DataFra
     known = _with_clean_ids(
         stack([items.select("tc_id"), master.table("item_master").select("tc_id")]), "tc_id"
     )
-    lines = _with_clean_ids(boms, "parent_tc_id", "child_tc_id")
     line = ["parent_tc_id", "parent_revision", "seq_no"]
+    lines = _with_clean_ids(boms.select(*line, "child_tc_id", "quantity"), "parent_tc_id", "child_tc_id")
     contested = (
         lines.groupBy(*line)
         .agg(F.expr("min(child_tc_id) < max(child_tc_id) AS several_children"))
@@ -66,7 +66,7 @@ def bom_faults(boms: DataFrame, items: DataFrame, master: MasterData) -> DataFra
         "bad_quantity": f"(quantity RLIKE r'{_USABLE_QUANTITY}') IS NOT TRUE",
         "line_conflict": "contested",
     }
-    return _per_fault(flagged, faults, *line, "child_tc_id", "quantity")
+    return _per_fault(flagged, faults, *lines.columns)
 
 
 def document_faults(documents: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def loader_record_faults(inputs: CheckInputs) -> DataFrame:
 
 
 def _with_clean_ids(table: DataFrame, *ids: str) -> DataFrame:
-    return blanks_to_null(table).withColumns({name: clean_id(name) for name in ids})
+    return clean_columns(table, dict.fromkeys(ids, clean_id))
 
 
 def _per_fault(rows: DataFrame, faults: Mapping[str, str], *shown: str) -> DataFrame:
