@@ -71,29 +71,41 @@ def _trimmed(edges: DataFrame) -> Snapshot:
 def _first_ranked_ends(edges: DataFrame, seed: int) -> DataFrame:
     """Per node, the first-ranked node ``ahead`` of it and ``behind`` it, itself included.
 
-    A node also asks the best node it knows so far, a shortcut that takes long rings in few passes.
+    Beside its neighbours, a node asks the best node it knows and a ``far`` one, whose distance
+    multiplies with every pass. These shortcuts take long rings in few passes.
     """
     arcs = both_ways(edges)
-    best = arcs.select("node").distinct().withColumn("best", F.expr(random_rank("node", seed)))
-    state = snapshot(best.selectExpr("*", "explode(array(true, false)) AS forward"), changed="count(*)")
-    while state.metrics["changed"]:
-        best = state.rows
-        asks = arcs.unionByName(
-            best.selectExpr("node", "forward", "explode(array(node, best.id)) AS neighbour")
+    start = (
+        arcs.groupBy("node")
+        .agg(
+            F.expr("min(if(forward, neighbour, NULL)) AS next"),
+            F.expr("min(if(forward, NULL, neighbour)) AS previous"),
         )
+        .selectExpr("node", "stack(2, true, nvl(next, node), false, nvl(previous, node)) AS (forward, far)")
+        .withColumn("best", F.expr(random_rank("node", seed)))
+    )
+    state = snapshot(start, changed="count(*)")
+    while state.metrics["changed"]:
+        shortcuts = "stack(3, node, false, best.id, false, far, true) AS (neighbour, is_far)"
+        asks = stack([arcs, state.rows.selectExpr("node", "forward", shortcuts)])
+        known = state.rows
         for _ in range(STEPS_PER_PASS):
-            answers = best.selectExpr("node AS neighbour", "forward", "best")
-            best = (
-                look_up(asks, answers, ["neighbour", "forward"], "inner")
-                .groupBy("node", "forward")
-                .agg(F.expr("min(best) AS best"), F.expr("min(if(node = neighbour, best, NULL)) AS own"))
-            )
-        state = next_state(
-            state,
-            best.selectExpr("node", "forward", "best", "best <> own AS improved"),
-            changed="count_if(improved)",
-        )
+            known = _best_answers(asks, known)
+        state = next_state(state, known, changed="count_if(improved)")
     return state.rows.groupBy("node").agg(
         F.expr("min(if(forward, best.id, NULL)) AS ahead"),
         F.expr("min(if(forward, NULL, best.id)) AS behind"),
     )
+
+
+def _best_answers(asks: DataFrame, known: DataFrame) -> DataFrame:
+    answers = known.selectExpr("node AS neighbour", "forward", "best", "far")
+    return (
+        look_up(asks, answers, ["neighbour", "forward"], "inner")
+        .groupBy("node", "forward")
+        .agg(
+            F.expr("min(best) AS best"),
+            F.expr("min(if(is_far, far, NULL)) AS far"),
+            F.expr("min(best) < min(if(node = neighbour, best, NULL)) AS improved"),
+        )
+    )
