@@ -106,9 +106,7 @@ _VALIDATIONS = {
     43: MasterCheck(
         "ISSUE - Unknown Unit Symbol", master.invalid_unit_symbols, label="given_uom", counting=True
     ),
-    44: MasterCheck(
-        "ISSUE - Unknown Unit Code", master.invalid_unit_codes, label="given_uom", counting=True
-    ),
+    44: MasterCheck("ISSUE - Unknown Unit Code", master.invalid_unit_codes, label="given_uom", counting=True),
     45: MasterCheck("INFO - Rows Per Group", master.owning_groups, label="grp", counting=True),
     46: Frequency("INFO - Rows Per Item Status", "item_status", counting=True),
     47: Frequency("INFO - Rows Per Revision Status", "revision_status", counting=True),

@@ -103,9 +103,7 @@ def registered_alternate_ids(stage: DataFrame, master: MasterData) -> DataFrame:
 
 def differing_alternate_ids(stage: DataFrame, master: MasterData) -> DataFrame:
     """Staged items that are registered under another alternate id than the staged one."""
-    registered = master.table("alt_ids").selectExpr(
-        "upper(item_id) AS tc_id", "alt_id AS current_altid"
-    )
+    registered = master.table("alt_ids").selectExpr("upper(item_id) AS tc_id", "alt_id AS current_altid")
     staged = stage.select("tc_id", "alternateid")
     return salted_join(staged, registered, ["tc_id"]).where("alternateid <> current_altid")
 
@@ -260,9 +258,7 @@ def unit_changes(stage: DataFrame, master: MasterData) -> DataFrame:
 
 
 def _stored_revisions(master: MasterData) -> DataFrame:
-    revisions = master.table("item_revisions").selectExpr(
-        "item_puid AS puid", "revision_id AS rev_current"
-    )
+    revisions = master.table("item_revisions").selectExpr("item_puid AS puid", "revision_id AS rev_current")
     return salted_join(revisions, master.items(), ["puid"])
 
 

@@ -111,9 +111,7 @@ def findings(stage: DataFrame, checks: Mapping[int, RowCheck], columns: Sequence
     def finding(number: int, check: RowCheck) -> Column:
         shown = check.shown()[: len(columns)]
         padding = [F.lit(None)] * (len(columns) - len(shown))
-        return F.when(
-            check.fails(), F.struct(F.lit(number), *shown, *padding).cast(f"struct<{layout}>")
-        )
+        return F.when(check.fails(), F.struct(F.lit(number), *shown, *padding).cast(f"struct<{layout}>"))
 
     candidates = F.array(*(finding(number, check) for number, check in checks.items()))
     return stage.select(F.inline(candidates)).where("check_no IS NOT NULL")

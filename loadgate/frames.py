@@ -81,7 +81,5 @@ def counted(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
     """
     observation = Observation()
     aggregates = {"rows": "count(*)", **metrics}
-    observed = rows.observe(
-        observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
-    )
+    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
     return observed, observation

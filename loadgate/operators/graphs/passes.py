@@ -18,9 +18,7 @@ def next_state(previous: Snapshot, rows: DataFrame, **metrics: str) -> Snapshot:
 
 
 def named_groups(members: DataFrame) -> DataFrame:
-    groups = members.groupBy("label").agg(
-        F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")
-    )
+    groups = members.groupBy("label").agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"))
     return look_up(members, groups, ["label"], "inner").drop("label")
 
 

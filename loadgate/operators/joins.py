@@ -74,9 +74,7 @@ def flag_members(
     return look_up(rows, known, keys, hot_in=hot_in).withColumn(flag, F.expr(f"{flag} IS TRUE"))
 
 
-def with_group_size(
-    rows: DataFrame, keys: Mapping[str, Column], name: str, at_least: int = 1
-) -> DataFrame:
+def with_group_size(rows: DataFrame, keys: Mapping[str, Column], name: str, at_least: int = 1) -> DataFrame:
     """The rows whose group has ``at_least`` so many rows, with its size in the column ``name``.
 
     A window would sort each group in one task; this counts first and joins the counts back.
@@ -103,9 +101,7 @@ def sorted_evenly(rows: DataFrame, *order: Column) -> DataFrame:
     return rows.orderBy(*order, F.spark_partition_id())
 
 
-def outer_join_all(
-    tables: Sequence[DataFrame], keys: Sequence[str], slice_rows: int = 20_000
-) -> DataFrame:
+def outer_join_all(tables: Sequence[DataFrame], keys: Sequence[str], slice_rows: int = 20_000) -> DataFrame:
     """Full outer join of tables that share only ``keys`` and hold no repeated rows.
 
     Null keys match each other, and a key that repeats gives every combination. Spark never splits

@@ -146,9 +146,7 @@ def column_profile(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def cleaned_records(
-    rows: DataFrame, layouts: DataFrame, profile: DataFrame | None = None
-) -> DataFrame:
+def cleaned_records(rows: DataFrame, layouts: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """The data rows of the sources without a problem, as ``fields`` sorted by ``name``.
 
     A record holds only its non-null values, so rows from sheets with different columns compare

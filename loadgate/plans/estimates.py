@@ -50,9 +50,7 @@ def frequent_ids(
     To be sure of finding all of them, those that come within a quarter of it are listed too.
     """
     cutoff = share * 0.75
-    return stack(
-        _frequent_in(tables.read(table), table, names, cutoff) for table, names in columns.items()
-    )
+    return stack(_frequent_in(tables.read(table), table, names, cutoff) for table, names in columns.items())
 
 
 def _frequent_in(rows: DataFrame, table: str, columns: Sequence[str], cutoff: float) -> DataFrame:

@@ -48,9 +48,7 @@ def stage_table(
 
     Repeats go before dates are converted, so rows that only spell a date differently both stay.
     """
-    profile = profile_table(rows, rules).select(
-        "column_name", "data_type", "table_rows", storage_type(rules)
-    )
+    profile = profile_table(rows, rules).select("column_name", "data_type", "table_rows", storage_type(rules))
     columns = profile.collect()
     types = {row.column_name: row.storage_type for row in columns if row.data_type == "string"}
     kept = store.replace(table, with_storage_types(rows if keep_repeats else rows.distinct(), types))

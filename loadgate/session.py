@@ -30,9 +30,7 @@ RECOMMENDED_SETTINGS = {
 _LOCAL_FOLDER_SETTING = "spark.loadgate.localScratchDir"
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or get a session with the recommended settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName("loadgate")
     if master:
@@ -59,9 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], jobs: int = 8
-) -> list[R]:
+def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T], jobs: int = 8) -> list[R]:
     """Apply ``action`` to each item with up to ``jobs`` Spark jobs in flight; results keep order.
 
     Independent jobs that run side by side fill the executors that one job's last tasks leave idle.

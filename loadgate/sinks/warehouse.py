@@ -118,6 +118,14 @@ class Warehouse:
                 self.commit(name, current.parts | added, rows.schema, current.notes, follows=current)
                 return count
 
+    def compact(self, name: str, parts: Collection[str], into: str) -> None:
+        """Rewrite some parts as one, so that a table that is appended to often stays quick to open."""
+        current = self.version(name)
+        folder, _ = self._write(name, self.read_version(current, [*parts, into]))
+        others = {part: path for part, path in current.parts.items() if part not in parts}
+        schema = StructType.fromJson(current.schema)
+        self.commit(name, others | {into: folder}, schema, current.notes, follows=current)
+
     def write_parts(self, name: str, rows: DataFrame, column: str) -> dict[str, str]:
         """Write ``rows`` in one pass to a folder per value of ``column``, ready to be committed."""
         with Draft(self.folder(name), "rows") as draft:
@@ -148,9 +156,7 @@ class Warehouse:
 
     def superseded(self, name: str) -> list[str]:
         """The folders of a table that no current table of this warehouse uses any more."""
-        in_use = [
-            f"{path}/" for table in self.root.names() for path in self.version(table).parts.values()
-        ]
+        in_use = [f"{path}/" for table in self.root.names() for path in self.version(table).parts.values()]
         folders = ((self.folder(name) / entry).path for entry in self.folder(name).names())
         return [path for path in folders if not any(used.startswith(f"{path}/") for used in in_use)]
 

@@ -59,9 +59,7 @@ def filled_cells(rows: DataFrame) -> DataFrame:
     return (
         readable.selectExpr("*", "posexplode(cells) AS (position, cell_text)")
         .where("cell_text <> ''")
-        .selectExpr(
-            "source", "sheet_index", "sheet_name", "row_no", "position + 1 AS column_no", "cell_text"
-        )
+        .selectExpr("source", "sheet_index", "sheet_name", "row_no", "position + 1 AS column_no", "cell_text")
     )
 
 

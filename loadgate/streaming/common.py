@@ -49,3 +49,16 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def append_batch(
+    warehouse: Warehouse, table: str, rows: DataFrame, batch_no: int, compact_after: int = 100
+) -> None:
+    """Store a batch as the part named by its number, and now and then compact the batches before it.
+
+    Only the latest batch can be repeated, so only that has to remain a part of its own.
+    """
+    warehouse.append(table, rows, part=str(batch_no))
+    earlier = [part for part in warehouse.version(table).parts if part.isdigit() and int(part) < batch_no]
+    if len(earlier) >= compact_after:
+        warehouse.compact(table, earlier, into=f"before-{batch_no}")

@@ -13,7 +13,7 @@ from loadgate.sinks.warehouse import Warehouse
 from loadgate.snapshots import snapshot
 from loadgate.sources.folders import BINARY_FILE_SCHEMA, WORKBOOK_ENDING, as_drop_files
 from loadgate.sources.workbooks import DEFAULT_SHEET, SheetSelector, workbook_rows
-from loadgate.streaming.common import arrival_options, start
+from loadgate.streaming.common import append_batch, arrival_options, start
 
 
 def watch_folder(
@@ -37,13 +37,13 @@ def watch_folder(
     )
 
     def load(new_files: DataFrame, batch_no: int) -> None:
-        part = str(batch_no)
         with (
             snapshot(workbook_rows(new_files, sheets)) as decoded,
             SheetLoad(decoded.rows, options) as batch,
         ):
-            warehouse.append(table, batch.table(), part)
-            warehouse.append(report_table(table), batch.report(warehouse.read(table, [part])), part)
+            append_batch(warehouse, table, batch.table(), batch_no)
+            stored = warehouse.read(table, [str(batch_no)])
+            append_batch(warehouse, report_table(table), batch.report(stored), batch_no)
 
     files = as_drop_files(reader.load(root.as_pattern(), format="binaryFile"), root)
     return start(files, warehouse, table, load, interval)

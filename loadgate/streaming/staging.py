@@ -13,7 +13,7 @@ from loadgate.operators.cleaning import blanks_to_null, clean_table
 from loadgate.operators.joins import flag_members, greatest_per_key, look_up
 from loadgate.sinks.warehouse import Warehouse
 from loadgate.sources.master import MasterData
-from loadgate.streaming.common import start
+from loadgate.streaming.common import append_batch, start
 from loadgate.streaming.running_table import RunningTable
 
 # The checks of the item package whose findings are counted per day.
@@ -33,12 +33,11 @@ def pass_distinct_rows(
     """
 
     def append(rows: DataFrame, batch_no: int) -> None:
-        part = str(batch_no)
         unseen = rows.distinct()
-        if earlier_parts := set(warehouse.version(table).parts) - {part}:
+        if earlier_parts := set(warehouse.version(table).parts) - {str(batch_no)}:
             seen = warehouse.read(table, earlier_parts).where(_same_period(rows, "staged_date"))
             unseen = look_up(unseen, seen, rows.columns, "left_anti")
-        warehouse.append(table, unseen.sortWithinPartitions("staged_date"), part)
+        append_batch(warehouse, table, unseen.sortWithinPartitions("staged_date"), batch_no)
 
     warehouse.create(table, stream.schema)
     return start(clean_table(stream), warehouse, table, append, interval)
@@ -99,8 +98,7 @@ def track_revisions(
         return rows.where(has_key).withColumns({**keys, "times_staged": F.lit(1)})
 
     def add(rows: DataFrame, batch_no: int) -> None:
-        quarantine = f"{revisions.name}_quarantine"
-        revisions.warehouse.append(quarantine, rows.where(~has_key), part=str(batch_no))
+        append_batch(revisions.warehouse, f"{revisions.name}_quarantine", rows.where(~has_key), batch_no)
         revisions.add(keyed(rows), batch_no)
 
     revisions.create(keyed(stream))
