@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.files import Draft
 from loadgate.frames import stack
 from loadgate.functions.records import loader_record, or_untouched
 from loadgate.functions.text import clean_id, clean_status, essence
@@ -18,7 +17,7 @@ from loadgate.operators.graphs import follow_chains
 from loadgate.operators.joins import flag_members, greatest_per_key, look_up
 from loadgate.operators.sheets import named_cells
 from loadgate.sinks.loader_text import write_loader_text
-from loadgate.sinks.warehouse import WHOLE, Warehouse
+from loadgate.sinks.warehouse import Warehouse
 from loadgate.sources.master import MasterData
 
 
@@ -74,11 +73,10 @@ def publish_requests(requests: DataFrame, warehouse: Warehouse, name: str) -> Da
     tables = {"true": name, "false": f"{name}_unknown_items"}
     folders = warehouse.write_parts(name, requests.withColumn("known", F.isnotnull("inp")), "known")
     for known, table in tables.items():
-        warehouse.commit(table, {WHOLE: folders[known]} if known in folders else {}, requests.schema)
+        warehouse.adopt(table, folders.get(known), requests.schema)
     changes = warehouse.read(name)
-    with Draft(warehouse.folder(f"{name}_input"), "text") as draft:
-        write_loader_text(changes.select("inp"), draft)
-    warehouse.commit(f"{name}_input", {WHOLE: draft.path})
+    with warehouse.export(f"{name}_input") as folder:
+        write_loader_text(changes.select("inp"), folder)
     return changes
 
 

@@ -13,7 +13,7 @@ from loadgate.functions.text import stripped
 from loadgate.operators.joins import salted_join
 from loadgate.operators.sheets import SHEET
 from loadgate.session import concurrently
-from loadgate.sinks.warehouse import WHOLE, Warehouse
+from loadgate.sinks.warehouse import Warehouse
 
 # The columns that a spreadsheet must have for each type of load.
 _EXPECTED_COLUMNS = {
@@ -95,7 +95,7 @@ def store_conforming(rows: DataFrame, warehouse: Warehouse, types: LoadTypes = L
     def commit(load_type: str) -> None:
         name = load_type.replace(" ", "_")
         schema = StructType([table.schema[c] for c in (*SHEET, "row_no", *types[load_type])])
-        warehouse.commit(name, {WHOLE: folders[name]} if name in folders else {}, schema)
+        warehouse.adopt(name, folders.get(name), schema)
 
     concurrently(warehouse.spark, commit, types)
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadgate import xlsx
-from loadgate.files import Draft, Location
+from loadgate.files import Location
 from loadgate.frames import stack
 from loadgate.operators.cleaning import NamingRules, holds_word
 from loadgate.operators.joins import look_up
 from loadgate.plans.load import LoadOptions, SheetLoad
-from loadgate.sinks.warehouse import WHOLE, Warehouse
+from loadgate.sinks.warehouse import Warehouse
 from loadgate.sinks.workbooks import write_named_workbooks
 from loadgate.snapshots import snapshot
 
@@ -41,9 +41,8 @@ def export_cleaned(
             .repartition(tasks, "file_name")
             .sortWithinPartitions("file_name", "sheet_index", "row_no")
         )
-        with Draft(exports.folder(name), "workbooks") as draft:
-            write_named_workbooks(contents, draft)
-    exports.commit(name, {WHOLE: draft.path})
+        with exports.export(name) as folder:
+            write_named_workbooks(contents, folder)
     return exports.location(name)
 
 

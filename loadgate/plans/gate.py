@@ -10,7 +10,7 @@ from loadgate.checks.row_checks import row_checks_of
 from loadgate.frames import spread
 from loadgate.operators.cleaning import clean_table
 from loadgate.operators.joins import flag_members
-from loadgate.sinks.warehouse import WHOLE, Warehouse
+from loadgate.sinks.warehouse import Warehouse
 from loadgate.sources.master import MasterData
 
 # Beside the package's row checks: a row needs an id, and its item must not exist yet.
@@ -50,8 +50,7 @@ def gate_items(stage: DataFrame, master: MasterData, warehouse: Warehouse, table
     warehouse.commit(table, folders, judged.schema)
     columns = {"accepted": stage.columns, "quarantined": [*stage.columns, "failed_checks"]}
     for side, names in columns.items():
-        parts = {WHOLE: folders[side]} if side in folders else {}
-        warehouse.commit(f"{table}_{side}", parts, judged.select(*names).schema)
+        warehouse.adopt(f"{table}_{side}", folders.get(side), judged.select(*names).schema)
 
     stored = warehouse.read(table)
     per_batch = stored.groupBy("loadidentifier").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from loadgate.functions.text import clean_id
 from loadgate.operators.cleaning import blanks_to_null, clean_columns
 from loadgate.operators.joins import greatest_per_key, look_up
-from loadgate.sinks.warehouse import WHOLE, Warehouse
+from loadgate.sinks.warehouse import Warehouse
 from loadgate.snapshots import snapshot
 
 logger = logging.getLogger(__name__)
@@ -58,6 +58,6 @@ def merge_items(stage: DataFrame, warehouse: Warehouse, table: str) -> Merge:
     tallies = {action: f"count_if(merge_action = '{action}')" for action in ACTIONS}
     merged = snapshot(merged_items(master, stage), warehouse.folder(table), **tallies)
     counts = {action: merged.metrics[action] for action in ACTIONS}
-    warehouse.commit(table, {WHOLE: merged.folder.path}, master.schema, counts)
+    warehouse.adopt(table, merged.folder.path, master.schema, counts)
     logger.info("%s: %s", table, counts)
     return Merge(merged.rows, counts)

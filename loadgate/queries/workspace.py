@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from loadgate.files import Draft, Location
 from loadgate.operators.sheets import as_sheet_rows
 from loadgate.session import shared_folder
-from loadgate.sinks.warehouse import WHOLE, Warehouse
+from loadgate.sinks.warehouse import Warehouse
 from loadgate.sources.master import MasterData
 from loadgate.sources.tables import TableFolder
 
@@ -38,7 +38,7 @@ class Workspace(TableFolder):
 
     def working_copy(self, table: str) -> Warehouse:
         """The warehouse, holding a copy of ``table``. Its files are shared until it is replaced."""
-        self.warehouse.commit(table, {WHOLE: self.path(table)}, self.read(table).schema)
+        self.warehouse.adopt(table, self.path(table), self.read(table).schema)
         return self.warehouse
 
 

@@ -16,8 +16,8 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping
-from contextlib import suppress
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from typing import Any, Protocol
 
@@ -93,7 +93,7 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
         """Make ``rows`` the table's only content. They may be derived from the table itself."""
         folder, count = self._write(name, rows)
-        self.commit(name, {WHOLE: folder}, rows.schema, notes)
+        self.adopt(name, folder, rows.schema, notes)
         return count
 
     def create(self, name: str, schema: StructType) -> None:
@@ -148,6 +148,25 @@ class Warehouse:
         version = Version(number, dict(parts), schema and schema.jsonValue(), dict(notes or {}))
         self._version_file(name, number).publish_text(json.dumps(asdict(version)))
 
+    def adopt(
+        self,
+        name: str,
+        folder: str | None,
+        schema: StructType | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Make one finished folder the whole table. Without a folder the table is empty."""
+        self.commit(name, {WHOLE: folder} if folder else {}, schema, notes)
+
+    @contextmanager
+    def export(
+        self, name: str, schema: StructType | None = None, notes: Mapping[str, Any] | None = None
+    ) -> Iterator[Draft]:
+        """A new folder for files of any kind, which replaces the export ``name`` if the block succeeds."""
+        with Draft(self.folder(name), "files") as draft:
+            yield draft
+        self.adopt(name, draft.path, schema, notes)
+
     def location(self, name: str) -> Location:
         """The current folder of a table or export that was written as a whole."""
         if (path := self.version(name).parts.get(WHOLE)) is None:
