@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.frames import stack
@@ -23,12 +23,14 @@ ID_COLUMNS = {
 _REGISTER_BITS = 14
 # With this many counters, a frequent value's count is off by less than 0.04% of all values.
 _COUNTERS = 10_000
+# The partitions' sketches are merged in two steps, because one task could not take them all.
+_MERGING_TASKS = 256
 
 
 def batch_profile(stage: DataFrame) -> DataFrame:
     """Per load batch, its rows and estimates of its distinct items and alternate ids."""
 
-    def distinct(column: str):
+    def distinct(column: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(column, _REGISTER_BITS))
 
     return (
@@ -57,14 +59,19 @@ def _frequent_in(rows: DataFrame, table: str, columns: Sequence[str], cutoff: fl
     # No more values than this can reach the cutoff; one further place is for null.
     places = math.ceil(1 / cutoff) + 1
     counters = max(_COUNTERS, 30 * places)
+    partial = [F.expr(f"count({name}) AS {name}_filled") for name in columns]
+    partial += [F.expr(f"approx_top_k_accumulate({name}, {counters}) AS {name}") for name in columns]
     sketches = ", ".join(
-        f"""struct('{table}.{name}' AS id_column, count({name}) AS filled,
-                   approx_top_k({name}, {places}, {counters}) AS top)"""
+        f"""struct('{table}.{name}' AS id_column, sum({name}_filled) AS filled,
+                   approx_top_k_estimate(approx_top_k_combine({name}, {counters}), {places}) AS top)"""
         for name in columns
     )
     return (
         rows.select(*(clean_id(name).alias(name) for name in columns))
-        .selectExpr(f"array({sketches}) AS sketches")
+        .groupBy(F.expr(f"spark_partition_id() % {_MERGING_TASKS} AS merger"))
+        .agg(*partial)
+        .groupBy(F.lit(table))
+        .agg(F.expr(f"array({sketches}) AS sketches"))
         .selectExpr("inline(sketches)")
         .selectExpr("*", "inline(top) AS (id_value, approx_rows)")
         .where(f"id_value IS NOT NULL AND approx_rows >= filled * {cutoff}D")
