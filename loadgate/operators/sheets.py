@@ -202,8 +202,12 @@ def _header_rows(rows: DataFrame) -> DataFrame:
 
 
 def _with_layouts(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Rows with the layout of their sheet, or with none, and hence no values, if it is rejected.
+
+    In an inner join Spark might broadcast the rows instead, and work through each sheet in one task.
+    """
     accepted = layouts.where("problem IS NULL").drop("problem")
-    laid_out = look_up(spread(rows), accepted, SHEET, "inner", hot_in=rows)
+    laid_out = look_up(spread(rows), accepted, SHEET, hot_in=rows)
     return laid_out.where("(size(cells) > max_cells) IS NOT TRUE")
 
 
