@@ -160,7 +160,7 @@ def revision_changes(stage: DataFrame, master: MasterData) -> DataFrame:
     record = loader_record("master_tc_id", "rev_current", "rev_new")
     return (
         stage.selectExpr("tc_id", "revision AS rev_new")
-        .transform(salted_join, _stored_revisions(master), ["tc_id"])
+        .transform(salted_join, _with_revisions(master.items(), master), ["tc_id"])
         .where("rev_new <> rev_current")
         .select(record.alias("inp"), "tc_id", "rev_current", "rev_new")
     )
@@ -168,16 +168,12 @@ def revision_changes(stage: DataFrame, master: MasterData) -> DataFrame:
 
 def ambiguous_revisions(stage: DataFrame, master: MasterData) -> DataFrame:
     """Pairs of a staged row and a stored revision, for items that have more than one such pair."""
-    stored = _stored_revisions(master).select("tc_id", "rev_current")
     # An item has as many pairs as staged rows times stored revisions; no need to build and count.
-    pairs_per_item = (
-        stage.groupBy("tc_id")
-        .agg(F.expr("count(*) AS staged"))
-        .join(stored.groupBy("tc_id").agg(F.expr("count(*) AS stored")), "tc_id")
-        .selectExpr("tc_id", "staged * stored AS cnt")
-        .where("cnt > 1")
-    )
-    ambiguous = look_up(stored, pairs_per_item, ["tc_id"], "inner")
+    staged = stage.groupBy("tc_id").agg(F.expr("count(*) AS staged"))
+    stored = _with_revisions(master.items(), master).groupBy("tc_id").agg(F.expr("count(*) AS stored"))
+    pairs = staged.join(stored, "tc_id").selectExpr("tc_id", "staged * stored AS cnt").where("cnt > 1")
+    items = look_up(master.items(), pairs, ["tc_id"], "inner", hot_in=master.item_ids())
+    ambiguous = _with_revisions(items, master).select("tc_id", "rev_current", "cnt")
     return salted_join(stage.select("tc_id"), ambiguous, ["tc_id"])
 
 
@@ -257,9 +253,9 @@ def unit_changes(stage: DataFrame, master: MasterData) -> DataFrame:
     )
 
 
-def _stored_revisions(master: MasterData) -> DataFrame:
+def _with_revisions(items: DataFrame, master: MasterData) -> DataFrame:
     revisions = master.table("item_revisions").selectExpr("item_puid AS puid", "revision_id AS rev_current")
-    return salted_join(revisions, master.items(), ["puid"])
+    return salted_join(revisions, items, ["puid"])
 
 
 def _text_changes(stage: DataFrame, master: MasterData, column: str) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from loadgate import xlsx
 from loadgate.files import Location
 from loadgate.frames import stack
-from loadgate.operators.cleaning import NamingRules, holds_word
-from loadgate.operators.joins import look_up
+from loadgate.operators.cleaning import DEFAULT_RULES, NamingRules, holds_word
+from loadgate.operators.joins import look_up, salted_join
 from loadgate.plans.load import LoadOptions, SheetLoad
 from loadgate.sinks.warehouse import Warehouse
 from loadgate.sinks.workbooks import write_named_workbooks
 from loadgate.snapshots import snapshot
+from loadgate.sources.folders import WORKBOOK_ENDING, read_files
+from loadgate.sources.workbooks import workbook_rows
 
 _TASK_ROWS = 250_000
 
@@ -46,6 +48,30 @@ def export_cleaned(
     return exports.location(name)
 
 
+def exported_contents(folder: Location, rules: NamingRules = DEFAULT_RULES) -> DataFrame:
+    """Read an export back: each file's ``headers``, ``data_rows``, ``filled_cells`` and ``text_length``.
+
+    The length leaves out the date-named columns, whose cells need not be text.
+    """
+    rows = snapshot(workbook_rows(read_files(folder.spark, folder.path, WORKBOOK_ENDING))).rows
+    headers = rows.where("row_no = 1").select(
+        "source",
+        F.array_join("cells", ",").alias("headers"),
+        F.transform("cells", lambda name: holds_word(name, rules.dates)).alias("is_date"),
+    )
+    lengths = "zip_with(cells, is_date, (cell, date) -> if(date, 0, length(cell)))"
+    return (
+        salted_join(rows, headers, ["source"])
+        .withColumn("cells", F.expr("if(row_no > 1, cells, array())"))
+        .groupBy(F.expr("source AS file_name"), "headers")
+        .agg(
+            F.expr("count_if(row_no > 1) AS data_rows"),
+            F.expr("sum(size(array_compact(cells))) AS filled_cells"),
+            F.expr(f"sum(reduce({lengths}, 0L, (total, n) -> total + nvl(n, 0))) AS text_length"),
+        )
+    )
+
+
 def _file_rows(pieces: DataFrame, layouts: DataFrame, hot_in: DataFrame) -> DataFrame:
     """The data rows of every file, and a header row without a position, which sorts before them."""
     data = (

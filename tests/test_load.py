@@ -159,6 +159,16 @@ def test_an_export_keeps_the_order_and_continues_when_a_sheet_is_full(spark, war
         assert b'<c r="C2" s="1"><v>43832' in archive.read("xl/worksheets/sheet1.xml")
 
 
+def test_pieces_of_an_export_never_overflow_when_rows_are_counted_in_runs(spark, warehouse):
+    sheet = [["n"], *([str(number) if number % 7 else ""] for number in range(1000))]
+    folder = export_cleaned(sheet_rows(spark, {1: {"s": sheet}}), warehouse, "cleaned", max_rows=320)
+
+    files = sorted(Path(folder.path.removeprefix("file:")).glob("*.xlsx"))
+    pieces = [list(by_hand.workbook_sheets(file.read_bytes())["Sheet1"].values())[1:] for file in files]
+    assert len(pieces) == 3 and max(map(len, pieces)) <= 320
+    assert [row for piece in pieces for row in piece] == [row for row in sheet[1:] if row != [""]]
+
+
 def test_conforming_sheets_are_stored_in_their_load_types_columns(spark, warehouse):
     workbooks = {
         1: {"fits": [["Status New", "note", " TC ID"], ["stop", "x", "a"], [""]]},
