@@ -8,14 +8,17 @@ beforehand and salt them. No join is hinted: Spark broadcasts a side when its me
 from __future__ import annotations
 
 import math
+import threading
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from loadgate.frames import estimated_bytes, fits_broadcast, quoted, stack
+from loadgate.frames import quoted, stack
 
 _SALT = "_salt"
 # Slices land in partitions by hash, so it takes many small ones to fill them evenly.
@@ -23,7 +26,9 @@ _SLICES_PER_PARTITION = 32
 _MAX_SLICES = 4096
 # A key is hot from this share of the rows on, so there are 200 such keys at most.
 _HOT_SHARE = 0.005
-_SAMPLED_BYTES = 4 << 20
+_TRACKED_KEYS = 2000
+_SKETCHES = 64
+_HOT_KEYS: WeakKeyDictionary[DataFrame, tuple[threading.Lock, dict]] = WeakKeyDictionary()
 
 
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -184,13 +189,20 @@ def _salted(
 
 
 def _hot_shares(rows: DataFrame, key_hash: str) -> dict[int, float]:
-    """The hashes of the hot keys with their shares of the rows, estimated from a sample.
+    """The hashes of the hot keys with their shares of the rows. A wrong share costs balance, never rows.
 
-    A wrong estimate costs balance, never rows. Input small enough to broadcast is not examined.
+    One pass sketches the key of every row, whatever the source and its size. The result is kept for as
+    long as the frame is, so all joins that name the same frame share that pass.
     """
-    if fits_broadcast(rows):
-        return {}
-    sample = rows.sample(min(1.0, _SAMPLED_BYTES / estimated_bytes(rows)), seed=0)
-    most_frequent = f"approx_top_k({key_hash}, {round(1 / _HOT_SHARE)})"
-    sampled, top = sample.selectExpr("count(*)", most_frequent).first()
-    return {value: count / sampled for value, count in top if count > max(1, sampled * _HOT_SHARE)}
+    lock, known = _HOT_KEYS.setdefault(rows, (threading.Lock(), {}))
+    with lock:
+        if key_hash not in known:
+            most_frequent = F.expr(f"approx_top_k({key_hash}, {round(1 / _HOT_SHARE)}, {_TRACKED_KEYS})")
+            lanes = rows.groupBy(F.spark_partition_id() % _SKETCHES).agg(F.count("*"), most_frequent)
+            total, counts = 0, Counter()
+            for _, lane_rows, top in lanes.collect():
+                total += lane_rows
+                counts.update(dict(top))
+            least = max(1, total * _HOT_SHARE)
+            known[key_hash] = {value: count / total for value, count in counts.items() if count > least}
+        return known[key_hash]
