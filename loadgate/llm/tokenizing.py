@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +17,8 @@ ID_BYTES = 4
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 40
 _TEXTS_PER_CALL = 256
+_WORDS_PER_TEXT = 32
+_DIVIDER = "~"
 _SPACING_PROBE = " One, two\tthree  it's\n\n4 5 New York (naïve).\r\n"
 
 
@@ -37,8 +40,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self.by_word = whole == b"".join(words)
+        self._divider, whole, *words = self._encode([_DIVIDER, _SPACING_PROBE, *_SPACING_PROBE.split()])
+        self.by_word = bool(self._divider) and whole == b"".join(words)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if not self.by_word:
@@ -50,13 +53,20 @@ class Encoder:
     def _recall(self, words: list[str]) -> list[bytes]:
         encoded = list(map(self._known.get, words))
         unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(unknown, self._encode([words[place] for place in unknown])):
+        for place, ids in zip(unknown, self._encode_words([words[place] for place in unknown]), strict=True):
             encoded[place] = ids
             # Frequent words turn up early, so a full memory needs no eviction.
             if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
                 self._known[words[place]] = ids
         return encoded
 
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Many words go into one text, since each text has a fixed cost that exceeds that of a word."""
+        for first in range(0, len(words), _WORDS_PER_TEXT):
+            group = words[first : first + _WORDS_PER_TEXT]
+            parts = self._encode([f" {_DIVIDER} ".join(group)])[0].split(self._divider)
+            yield from parts if len(parts) == len(group) else self._encode(group)
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         calls = (texts[first : first + _TEXTS_PER_CALL] for first in range(0, len(texts), _TEXTS_PER_CALL))
         return [

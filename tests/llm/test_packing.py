@@ -66,7 +66,7 @@ def test_encoding_word_by_word_changes_no_id():
     tokenizer = Tokenizer.from_file(tokenizer_file())
     encoder = Encoder(tokenizer.to_str())
     assert encoder.by_word
-    tricky = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\u00a0", "\u0301", "'s", "J\u030c", "Σ", "<|endoftext|>"])
+    tricky = st.sampled_from([*" \n\x0b\x1c\u00a0\u0301Σ~", "'s", "J\u030c", "<|endoftext|>"])
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(tricky | st.text(max_size=4)).map("".join), max_size=4))
