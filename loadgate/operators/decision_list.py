@@ -47,7 +47,7 @@ def apply_rules(cases: DataFrame, rules: DataFrame) -> DataFrame:
     case = [name for name in cases.columns if name != "clue"]
     best = "min(if(label IS NULL, NULL, struct(-reliability, clue, label)))"
     return (
-        look_up(cases, rules, ["clue"])
+        look_up(cases, rules, ["clue"], hot_in=cases)
         .groupBy(*case)
         .agg(F.expr(f"{best} AS rule"))
         .selectExpr(*case, "rule.label AS prediction", "rule.clue AS deciding_clue")

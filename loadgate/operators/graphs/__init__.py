@@ -10,6 +10,7 @@ from loadgate.operators.graphs.chains import follow_chains
 from loadgate.operators.graphs.components import connected_groups
 from loadgate.operators.graphs.cycles import rings
 from loadgate.operators.graphs.layering import levels
+from loadgate.operators.graphs.nearest import nearest_marked
 from loadgate.operators.graphs.reach import reachable_from_tops
 
-__all__ = ["connected_groups", "follow_chains", "levels", "reachable_from_tops", "rings"]
+__all__ = ["connected_groups", "follow_chains", "levels", "nearest_marked", "reachable_from_tops", "rings"]

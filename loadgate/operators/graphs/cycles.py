@@ -34,11 +34,12 @@ def rings(links: DataFrame) -> DataFrame:
         members.append(ends.where("ahead = behind").selectExpr("node", "ahead AS label", "true AS shared"))
         undecided = ends.where("ahead <> behind")
         within_pairs = look_up(
-            look_up(edges.rows, undecided.withColumnRenamed("node", "parent"), ["parent"], "inner"),
-            undecided.withColumnRenamed("node", "child"),
-            ["child", "ahead", "behind"],
-            "left_semi",
-        )
+            look_up(edges.rows, undecided.withColumnRenamed("node", "parent"), ["parent"], "inner", edges.rows),
+            undecided.toDF("child", "child_ahead", "child_behind"),
+            ["child"],
+            "inner",
+            edges.rows,
+        ).where("ahead = child_ahead AND behind = child_behind")
         with edges:
             edges = _trimmed(within_pairs.select("parent", "child"))
     edges.discard()
@@ -60,8 +61,8 @@ def _trimmed(edges: DataFrame) -> Snapshot:
         for _ in range(STEPS_PER_PASS):
             alive = among_alive.groupBy("node").agg(F.expr("min(forward) < max(forward) AS alive"))
             alive = alive.where("alive").selectExpr("node AS neighbour")
-            among_alive = look_up(arcs, alive, ["neighbour"], "left_semi")
-        kept = look_up(among_alive.where("forward"), alive.toDF("node"), ["node"], "left_semi")
+            among_alive = look_up(arcs, alive, ["neighbour"], "left_semi", hot_in=arcs)
+        kept = look_up(among_alive.where("forward"), alive.toDF("node"), ["node"], "left_semi", hot_in=arcs)
         saved = next_state(saved, kept.selectExpr("node AS parent", "neighbour AS child"))
         if saved.count * _WORTHWHILE_SHRINKING > before:
             break
@@ -90,7 +91,7 @@ def _first_ranked_ends(edges: DataFrame, seed: int) -> DataFrame:
         asks = stack([arcs, state.rows.selectExpr("node", "forward", shortcuts)])
         known = state.rows
         for _ in range(STEPS_PER_PASS):
-            known = _best_answers(asks, known)
+            known = _best_answers(asks, known, arcs)
         state = next_state(state, known, changed="count_if(improved)")
     return state.rows.groupBy("node").agg(
         F.expr("min(if(forward, best.id, NULL)) AS ahead"),
@@ -98,10 +99,10 @@ def _first_ranked_ends(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _best_answers(asks: DataFrame, known: DataFrame) -> DataFrame:
+def _best_answers(asks: DataFrame, known: DataFrame, arcs: DataFrame) -> DataFrame:
     answers = known.selectExpr("node AS neighbour", "forward", "best", "far")
     return (
-        look_up(asks, answers, ["neighbour", "forward"], "inner")
+        look_up(asks, answers, ["neighbour", "forward"], "inner", hot_in=arcs)
         .groupBy("node", "forward")
         .agg(
             F.expr("min(best) AS best"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadgate.frames import stack
 from loadgate.operators.graphs.passes import STEPS_PER_PASS
-from loadgate.operators.joins import look_up
+from loadgate.operators.joins import look_up, salted_join
 from loadgate.snapshots import snapshot
 
 # Only a search that goes deeper than this pays for building shortcuts.
@@ -25,9 +25,10 @@ def reachable_from_tops(links: DataFrame) -> DataFrame:
     frontier = snapshot(tops.selectExpr("parent AS top", "parent AS node", "0L AS depth")).rows
     inner = look_up(links, parents.toDF("child"), ["child"], "left_semi", hot_in=links)
     arcs = [snapshot(inner.selectExpr("parent AS node", "child", "1L AS length"))]
-    found = [frontier]
+    # A node with many parents is reached from many tops.
+    found, hubs = [frontier], arcs[0].rows.selectExpr("child AS node")
     while True:
-        improved = _shorter_ways(frontier, stack(saved.rows for saved in arcs), stack(found))
+        improved = _shorter_ways(frontier, stack(saved.rows for saved in arcs), stack(found), hubs)
         ways = snapshot(improved, open="count_if(open)")
         found.append(ways.rows.drop("open"))
         if not ways.metrics["open"]:
@@ -41,11 +42,11 @@ def reachable_from_tops(links: DataFrame) -> DataFrame:
     return below.withColumn("depth", F.expr("int(depth)"))
 
 
-def _shorter_ways(frontier: DataFrame, arcs: DataFrame, known: DataFrame) -> DataFrame:
+def _shorter_ways(frontier: DataFrame, arcs: DataFrame, known: DataFrame, hubs: DataFrame) -> DataFrame:
     """What a few steps from the frontier reach anew or sooner; ``open`` if not yet followed further."""
     ways = [known.withColumnRenamed("depth", "known")]
     for step in range(1, STEPS_PER_PASS + 1):
-        frontier = _step_down(frontier, arcs)
+        frontier = _step_down(frontier, arcs, hubs)
         ways.append(frontier.withColumnRenamed("depth", "followed" if step < STEPS_PER_PASS else "last"))
     return (
         stack(ways)
@@ -57,9 +58,9 @@ def _shorter_ways(frontier: DataFrame, arcs: DataFrame, known: DataFrame) -> Dat
     )
 
 
-def _step_down(reached: DataFrame, arcs: DataFrame) -> DataFrame:
+def _step_down(reached: DataFrame, arcs: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
     return (
-        reached.join(arcs, "node")
+        salted_join(reached, arcs, ["node"], hubs)
         .groupBy("top", F.expr("child AS node"))
         .agg(F.expr("min(depth + length) AS depth"))
     )

@@ -31,12 +31,15 @@ _SKETCHES = 64
 _HOT_KEYS: WeakKeyDictionary[DataFrame, tuple[threading.Lock, dict]] = WeakKeyDictionary()
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_in: DataFrame | None = None
+) -> DataFrame:
     """Inner join in which the rows of a hot key of ``rows`` are spread over many tasks.
 
-    Finding those keys takes a pass over the key columns, so ``rows`` should be cheap to compute.
+    Finding those keys takes a pass over the key columns of ``hot_in``, by default ``rows`` itself, so
+    that should be cheap to compute.
     """
-    rows, other, keys = _salted(rows, other, keys, hot_in=rows)
+    rows, other, keys = _salted(rows, other, keys, rows if hot_in is None else hot_in)
     return rows.join(other, keys).drop(_SALT)
 
 

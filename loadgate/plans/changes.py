@@ -109,7 +109,7 @@ def judge_ownership_requests(rows: DataFrame, master: MasterData) -> DataFrame:
              WHEN contested THEN 'conflict'
              WHEN upper(grp_old) = new_group THEN 'no_change'
              ELSE 'ok' END AS outcome"""
-    return look_up(requests, items, ["tc_id"]).selectExpr(
+    return look_up(requests, items, ["tc_id"], hot_in=requests).selectExpr(
         "source", "sheet_index", "row_no", "tc_id", "grp_old", "grp_new", outcome
     )
 

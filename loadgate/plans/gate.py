@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loadgate.checks import item_load
 from loadgate.checks.row_checks import row_checks_of
-from loadgate.frames import spread
 from loadgate.operators.cleaning import clean_table
 from loadgate.operators.joins import flag_members
 from loadgate.sinks.warehouse import Warehouse
@@ -26,11 +25,11 @@ def judge_items(stage: DataFrame, master: MasterData) -> DataFrame:
         if check.severity == "ISSUE"
     }
     failed = F.concat_ws(",", *(F.when(blockers[number], str(number)) for number in sorted(blockers)))
+    cleaned = clean_table(stage)
     return (
-        clean_table(spread(stage))
-        .groupBy(*stage.columns)
+        cleaned.groupBy(*stage.columns)
         .agg(F.expr("count(*) AS copies"))
-        .transform(flag_members, ["tc_id"], master.item_ids(), "in_master")
+        .transform(flag_members, ["tc_id"], master.item_ids(), "in_master", hot_in=cleaned)
         .withColumn("failed", failed)
         .selectExpr(
             "* EXCEPT (in_master, failed)",

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.frames import spread, stack
+from loadgate.frames import stack
 from loadgate.functions.text import clean_id, words
 from loadgate.operators.cleaning import clean_columns
 from loadgate.operators.decision_list import apply_rules, learn_rules
@@ -21,6 +21,8 @@ TEXT_COLUMNS = ("name", "name2", "description")
 
 # Three sixteenths of the items, and always the same ones, are kept from training to measure it.
 _HELD_OUT = "left(md5(tc_id), 1) IN ('0', '1', '2')"
+# Named as the clue where none was known and the most common type is proposed.
+_NO_CLUE = "any item"
 
 
 @dataclass(frozen=True)
@@ -39,11 +41,16 @@ def propose_types(stage: DataFrame) -> Proposals:
     """
     with snapshot(_labelled_wordings(stage)) as wordings:
         is_example = f"known_type IS NOT NULL AND NOT {_HELD_OUT}"
-        examples = _clues(spread(wordings.rows.where(is_example)))
-        rules = learn_rules(examples.selectExpr("clue", "known_type AS label", "weight"))
+        examples = wordings.rows.where(is_example).withColumnRenamed("known_type", "label")
+        rules = learn_rules(_clues(examples).dropna(subset="clue"))
+        commonest = learn_rules(examples.withColumn("clue", F.lit(_NO_CLUE))).first()
+        last_resort = {
+            "predicted_type": F.coalesce("prediction", F.lit(commonest and commonest.label)),
+            "deciding_clue": F.coalesce("deciding_clue", F.lit(commonest and commonest.clue)),
+        }
         cases = _clues(wordings.rows.where(f"NOT ({is_example})")).drop("weight")
         saved = snapshot(
-            apply_rules(cases, rules).withColumnRenamed("prediction", "predicted_type"),
+            apply_rules(cases, rules).withColumns(last_resort).select("tc_id", "known_type", *last_resort),
             accuracy="try_divide(count_if(predicted_type = known_type), count(known_type))",
         )
     logger.info("Accuracy on the held-out items: %s", saved.metrics["accuracy"])
@@ -61,14 +68,11 @@ def _labelled_wordings(stage: DataFrame) -> DataFrame:
         .groupBy("tc_id")
         .agg(F.expr(f"{most_voted} AS known_type"), F.expr("1 / count_if(count IS NULL) AS weight"))
     )
-    return look_up(wordings, items, ["tc_id"], "inner")
+    return look_up(wordings, items, ["tc_id"], "inner", hot_in=rows)
 
 
 def _clues(wordings: DataFrame) -> DataFrame:
     """A row per wording and clue, which is a word together with its column."""
     tagged = (f"ifnull(transform({c}, word -> '{c}:' || word), array())" for c in TEXT_COLUMNS)
-    # The clue that every item has stands for the most common type, the guess of last resort.
-    clues = f"concat(array('any item'), {', '.join(tagged)})"
-    return wordings.withColumns({column: words(column) for column in TEXT_COLUMNS}).selectExpr(
-        "tc_id", "known_type", "weight", f"explode({clues}) AS clue"
-    )
+    split = wordings.withColumns({column: words(column) for column in TEXT_COLUMNS})
+    return split.selectExpr("*", f"explode_outer(concat({', '.join(tagged)})) AS clue").drop(*TEXT_COLUMNS)

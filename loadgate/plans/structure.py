@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.frames import computed_once
+from loadgate.frames import computed_once, stack
 from loadgate.functions.text import clean_id
 from loadgate.operators import graphs
-from loadgate.operators.joins import flag_members
+from loadgate.operators.joins import flag_members, look_up
+from loadgate.plans.gate import judge_items
+from loadgate.sinks.warehouse import TableStore
 from loadgate.snapshots import Snapshot, snapshot
 from loadgate.sources.master import MasterData
 
@@ -38,8 +40,47 @@ def cycles(boms: DataFrame) -> DataFrame:
 
 def explosion(boms: DataFrame, master: MasterData) -> DataFrame:
     """Everything that each top assembly needs at any depth, and whether the master has it."""
-    needs = graphs.reachable_from_tops(_links(boms).rows).toDF("top_id", "component_id", "depth")
-    return flag_members(needs, ["component_id"], master.item_ids(), "in_master")
+    needs = snapshot(graphs.reachable_from_tops(_links(boms).rows).toDF("top_id", "component_id", "depth")).rows
+    return flag_members(needs, ["component_id"], master.item_ids(), "in_master", hot_in=needs)
+
+
+def hold_blocked(boms: DataFrame, items: DataFrame, master: MasterData, store: TableStore, table: str) -> DataFrame:
+    """Hold every assembly that is, or at any depth needs, an item that will not exist after the load.
+
+    An item will exist if the master has it or the gate accepts one of its rows. Returns each assembly with
+    its ``verdict``, its nearest ``blocker_id``, the ``distance`` to that and the ``reason``. Replaces the lines
+    in ``<table>_complete`` and ``<table>_held``, and those without both ids in ``<table>_unassigned``.
+    """
+    lines = boms.withColumns({"parent": clean_id("parent_tc_id"), "child": clean_id("child_tc_id")})
+    assigned = lines.dropna(subset=["parent", "child"])
+    with _links(boms) as links, snapshot(_unavailable(links.rows, items, master)) as unavailable:
+        blockers = graphs.nearest_marked(links.rows, unavailable.rows.select("node"))
+        explained = look_up(blockers, unavailable.rows.toDF("mark", "reason"), ["mark"], hot_in=blockers)
+        assemblies = assigned.groupBy(F.expr("parent AS node")).count().join(explained, "node", "left")
+        verdict = "nvl2(mark, 'held', 'complete') AS verdict"
+        shown = ("node AS tc_id", "count AS bom_lines", verdict, "mark AS blocker_id", "distance", "reason")
+        store.replace(table, assemblies.selectExpr(*shown))
+
+    causes = store.read(table).selectExpr("tc_id AS parent", "blocker_id", "distance", "reason").dropna()
+    for side, how in (("complete", "left_anti"), ("held", "inner")):
+        store.replace(f"{table}_{side}", look_up(assigned, causes, ["parent"], how, assigned).drop("parent", "child"))
+    store.replace(f"{table}_unassigned", lines.where("parent IS NULL OR child IS NULL").drop("parent", "child"))
+    return store.read(table)
+
+
+def _unavailable(links: DataFrame, items: DataFrame, master: MasterData) -> DataFrame:
+    facts = [
+        links.selectExpr("explode(array(parent, child)) AS node", "true AS needed"),
+        judge_items(items, master).selectExpr("tc_id AS node", "verdict = 'accepted' AS available"),
+        master.item_ids().selectExpr("tc_id AS node", "true AS available"),
+    ]
+    return (
+        stack(facts)
+        .groupBy("node")
+        .agg(F.expr("any(needed) AS needed"), F.expr("any(available) AS available"))
+        .where("needed AND available IS NOT TRUE")
+        .selectExpr("node", "nvl2(available, 'quarantined', 'unknown') AS reason")
+    )
 
 
 def _links(boms: DataFrame) -> Snapshot:

@@ -102,13 +102,13 @@ def dangling_relations(
     stored_revisions = salted_join(at_site, stored, ["puid"])
     known_items = stack([staged.select("tc_id"), stored.select("tc_id")])
     known_revisions = stack([staged, stored_revisions.select("tc_id", "revision")])
+    links = _with_clean_ids(relations, "item_id", "doc_id")
     return (
-        _with_clean_ids(relations, "item_id", "doc_id")
-        .groupBy("item_id", "revision", "doc_id")
+        links.groupBy("item_id", "revision", "doc_id")
         .agg(F.expr("count(*) AS staged_rows"))
-        .transform(flag_members, ["item_id"], known_items, "item_known")
-        .transform(flag_members, ["item_id", "revision"], known_revisions, "revision_known")
-        .transform(flag_members, ["doc_id"], documents.select(clean_id("doc_id")), "doc_known")
+        .transform(flag_members, ["item_id"], known_items, "item_known", links)
+        .transform(flag_members, ["item_id", "revision"], known_revisions, "revision_known", links)
+        .transform(flag_members, ["doc_id"], documents.select(clean_id("doc_id")), "doc_known", links)
         .where("NOT (item_known AND revision_known AND doc_known)")
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from loadgate.queries.duckdb_terms import at_standby, clean_id, nulled, parsed_date
+from loadgate.queries.staging_sql import GATE_VERDICTS
 
 
 def _with_ids(table: str, *ids: str) -> str:
@@ -119,6 +120,30 @@ EXPLOSION = f"""
     SELECT *, component_id IN (SELECT upper(tc_id) FROM item_master) AS in_master FROM needs
 """
 
+BLOCKED_ASSEMBLIES = f"""
+    WITH RECURSIVE {_LINKS},
+    gate AS ({GATE_VERDICTS}),
+    unavailable(id) AS (
+        (SELECT parent FROM links UNION SELECT child FROM links)
+        EXCEPT (SELECT upper(tc_id) FROM item_master UNION SELECT tc_id FROM gate WHERE verdict = 'accepted')
+    ),
+    ways(tc_id, blocker_id, distance) USING KEY (tc_id, blocker_id) AS (
+        SELECT id, id, 0 FROM unavailable
+        UNION ALL
+        SELECT DISTINCT parent, w.blocker_id, w.distance + 1
+        FROM ways w JOIN links ON child = w.tc_id
+        ANTI JOIN recurring.ways seen ON seen.tc_id = parent AND seen.blocker_id = w.blocker_id
+    )
+    SELECT tc_id, bom_lines, CASE WHEN blocker_id IS NULL THEN 'complete' ELSE 'held' END AS verdict,
+           blocker_id, distance,
+           CASE WHEN blocker_id IN (SELECT tc_id FROM gate) THEN 'quarantined'
+                WHEN blocker_id IS NOT NULL THEN 'unknown' END AS reason
+    FROM (SELECT parent_tc_id AS tc_id, count(*) AS bom_lines FROM {_BOM_LINES}
+          WHERE parent_tc_id IS NOT NULL AND child_tc_id IS NOT NULL GROUP BY ALL)
+    LEFT JOIN ways USING (tc_id)
+    QUALIFY row_number() OVER (PARTITION BY tc_id ORDER BY distance, blocker_id) = 1
+"""
+
 ALTID_CLUSTERS = f"""
     WITH RECURSIVE claims AS (
         FROM (SELECT tc_id, alternateid FROM {_with_ids("item_stage", "tc_id", "alternateid")}

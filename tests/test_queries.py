@@ -99,6 +99,7 @@ STATED_IN_SQL = {
     integrity.bom_load_order: integrity_sql.LOAD_ORDER,
     integrity.bom_cycles: integrity_sql.CYCLES,
     integrity.bom_explosion: integrity_sql.EXPLOSION,
+    integrity.hold_blocked_assemblies: integrity_sql.BLOCKED_ASSEMBLIES,
     integrity.altid_clusters: integrity_sql.ALTID_CLUSTERS,
     integrity.similar_master_items: integrity_sql.LOOKALIKES,
 }
