@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, fields
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, fields, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -22,12 +22,16 @@ MODES = ("report", "input_util", "input_bulk")
 
 @dataclass(frozen=True)
 class CheckInputs:
-    """A staging table with blanks read as null, the master data, and free parameters."""
+    """A staging table with blanks read as null, the master data, and free parameters.
+
+    ``stored`` is the same table before its blanks were touched.
+    """
 
     table_name: str
     stage: DataFrame
     master: MasterData
     parameters: Mapping[str, Any] = field(default_factory=dict)
+    stored: DataFrame | None = None
 
     @classmethod
     def of(
@@ -39,7 +43,12 @@ class CheckInputs:
     ) -> CheckInputs:
         """Open a staging table. ``site`` is master data, or names a site of that among ``tables``."""
         master = MasterData(tables, site) if isinstance(site, str) else site
-        return cls(table_name, blanks_to_null(tables.read(table_name)), master, parameters or {})
+        stored = tables.read(table_name)
+        return cls(table_name, blanks_to_null(stored), master, parameters or {}, stored)
+
+
+# One pass over the stage that yields all that several numbered checks need.
+SharedPass = Callable[[CheckInputs, Mapping[int, Any]], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -64,6 +73,19 @@ class Check(ABC):
         """The result of a counting check as ``(label, cnt)``."""
         raise TypeError(f"{self.title} does not count anything")
 
+    @property
+    def shared_pass(self) -> SharedPass | None:
+        """Checks that name the same pass can be run on its rows, by ``from_shared``."""
+        return None
+
+    def from_shared(self, rows: DataFrame, number: int, inputs: CheckInputs) -> DataFrame:
+        """The same as ``result``. By default ``rows`` are the part of the stage that matters."""
+        return self.result(replace(inputs, stage=rows))
+
+    def in_summary(self) -> Check:
+        """A check with the same ``counts`` that may be cheaper."""
+        return self
+
     def definition(self, inputs: CheckInputs) -> str:
         """What was run, for the audit log."""
         own_fields = fields(self)[len(fields(Check)) :]
@@ -72,6 +94,33 @@ class Check(ABC):
         return f"{type(self).__name__}({', '.join(settings)}) on {inputs.table_name}"
 
 
+@dataclass(frozen=True)
+class Figures(Check):
+    """A check whose shared pass gives ``(check_no, label, cnt)``, ready for a summary."""
+
+    def from_shared(self, rows: DataFrame, number: int, inputs: CheckInputs) -> DataFrame:
+        return self.finished(rows.where(f"check_no = {number}"), inputs)
+
+    def result(self, inputs: CheckInputs) -> DataFrame:
+        return self.finished(self.shared_pass(inputs, {0: self}), inputs)
+
+    @abstractmethod
+    def finished(self, figures: DataFrame, inputs: CheckInputs) -> DataFrame:
+        """The result, from the check's own rows of the shared pass."""
+
+    def summarized(self, figures: DataFrame, number: int, inputs: CheckInputs) -> DataFrame:
+        """All rows of the shared pass, with the check's own as a summary shows them."""
+        return figures
+
+
+def by_shared_pass(checks: Mapping[int, Check]) -> list[dict[int, Check]]:
+    """The checks in groups that can share a pass. One that shares none is a group by itself."""
+    groups: dict[object, dict[int, Check]] = {}
+    for number, check in checks.items():
+        groups.setdefault(check.shared_pass or number, {})[number] = check
+    return list(groups.values())
+
+
 @dataclass(frozen=True)
 class Package:
     """Numbered checks that run together in one mode."""

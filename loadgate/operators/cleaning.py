@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from loadgate.frames import quoted
 from loadgate.functions.text import WHITE_SPACE, clean_id, clean_status
 
 CLEANERS = {"id": clean_id, "status": clean_status}
+# The key of a column's metadata under which its storage type is recorded.
+STORAGE_TYPE = "storage_type"
 
 
 @dataclass(frozen=True)
@@ -78,14 +81,26 @@ def normalize_names(table: DataFrame) -> DataFrame:
 def blanks_to_null(table: DataFrame) -> DataFrame:
     """Turn empty strings into nulls in every text column.
 
-    Filter first where possible: a condition on the result no longer reaches the file scan.
+    A condition on a column that this touches no longer reaches the scan; see ``holds_blank``. Columns with
+    a recorded storage type were cleaned when they were staged and are left alone.
     """
     return clean_columns(table, {})
 
 
+def holds_blank(table: DataFrame, condition: str) -> str:
+    """SQL that is true where a text column that ``condition`` mentions is blank.
+
+    In all other rows the condition means the same before and after ``blanks_to_null``. So "this or the
+    condition" is a safe filter on the stored table, and one that the scan can apply.
+    """
+    named = (name for name in text_columns(table) if re.search(rf"(?i)(?<!\w){re.escape(name)}(?!\w)", condition))
+    return " OR ".join(["false", *(f"{quoted(name)} = ''" for name in named)])
+
+
 def clean_columns(table: DataFrame, cleaners: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """Apply each cleaner to its column, and turn empty strings into nulls in the other text columns."""
-    blanked = set(text_columns(table)) - set(cleaners)
+    staged = {field.name for field in table.schema if STORAGE_TYPE in field.metadata}
+    blanked = set(text_columns(table)) - set(cleaners) - staged
     columns = (
         f"nullif({quoted(name)}, '') AS {quoted(name)}" if name in blanked else quoted(name)
         for name in table.columns

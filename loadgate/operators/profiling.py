@@ -12,14 +12,13 @@ from loadgate.frames import quoted, sql_string
 from loadgate.functions.dates import parsed_date
 from loadgate.operators.cleaning import (
     DEFAULT_RULES,
+    STORAGE_TYPE,
     NamingRules,
     has_word,
     holds_word,
     text_columns,
 )
 
-# The key of a column's metadata under which its storage type is recorded.
-STORAGE_TYPE = "storage_type"
 TIMESTAMP = "TIMESTAMP"
 UNCONVERTED_DATE = "TEXT"
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.frames import counted, quoted, sql_string
-from loadgate.operators.cleaning import blanks_to_null
+from loadgate.frames import quoted, sql_string
+from loadgate.operators.cleaning import blanks_to_null, holds_blank
 from loadgate.operators.joins import look_up
-from loadgate.operators.profiling import profile_table, record_storage_types, recorded_storage_types
+from loadgate.operators.profiling import SPARE_WIDTH, profile_table, record_storage_types, recorded_storage_types
 from loadgate.sinks.warehouse import TableStore
+from loadgate.snapshots import snapshot
 from loadgate.sources.tables import TableSource
 
 logger = logging.getLogger(__name__)
@@ -25,7 +27,11 @@ def select(
     tables: TableSource, table: str, expressions: Sequence[Expression], where: Expression = "true"
 ) -> DataFrame:
     """The ``expressions`` for every row that meets the condition. Blanks read as null."""
-    return blanks_to_null(tables.read(table)).where(where).select(*map(_column, expressions))
+    stored = tables.read(table)
+    candidates = stored.where(F.expr(holds_blank(stored, str(where))) | _column(where))
+    # A condition such as "rand() < 0.1" must not be applied twice.
+    repeatable = candidates._jdf.queryExecution().analyzed().deterministic()
+    return blanks_to_null(candidates if repeatable else stored).where(where).select(*map(_column, expressions))
 
 
 def distinct_counts(
@@ -87,10 +93,16 @@ def update(
 
     preview = _before_and_after(rows, stored.columns, new_values)
     if commit:
-        rows, observation = counted(rows, matched="count_if(_matched)")
-        patched = _patched(rows, stored.columns, new_values)
-        store.replace(table, record_storage_types(patched, recorded_storage_types(stored)))
-        affected = observation.get["matched"]
+        # Saved first, because not every store keeps the rows that are about to be replaced.
+        types = recorded_storage_types(stored)
+        sized = [name for name in new_values if types.get(name, "").startswith("VARCHAR")]
+        lengths = {f"longest_{n}": f"max(length({quoted(name + '_after')}))" for n, name in enumerate(sized)}
+        saved = snapshot(preview, **lengths)
+        for name, metric in zip(sized, lengths):
+            needed = (saved.metrics[metric] or 0) + SPARE_WIDTH
+            types[name] = f"VARCHAR({max(int(re.sub('[^0-9]', '', types[name])), needed)})"
+        store.replace(table, record_storage_types(_patched(rows, stored.columns, new_values), types))
+        preview, affected = saved.rows, saved.count
     else:
         affected = preview.count()
     logger.info("%s: %d rows affected, %s", table, affected, "committed" if commit else "rolled back")

@@ -43,10 +43,11 @@ SELECT DISTINCT uom FROM IDENTIFIER(:table);
 GROUP_ITEMS_AT_SITE = SqlCheck(
     "INFO - Items Of A Group That The Site Holds",
     """
+    -- only: owninggroup = :owner
     SELECT staged.tc_id, staged.revision, held.puid
     FROM IDENTIFIER(:table) AS staged
     JOIN site_items AS held ON upper(held.item_id) = staged.tc_id
-    WHERE held.site = :site AND staged.owninggroup = :owner
+    WHERE held.site = :site
     """,
 )
 
