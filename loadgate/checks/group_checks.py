@@ -12,18 +12,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.checks.model import Check, CheckInputs
+from loadgate.checks.model import Check, CheckInputs, Figures
 from loadgate.operators.joins import sorted_evenly, with_group_size
 
 
 @dataclass(frozen=True)
-class Total(Check):
-    """A single number, given as a SQL ``aggregate``."""
+class Total(Figures):
+    """A single count, given as a SQL ``aggregate``."""
 
     aggregate: str
 
-    def result(self, inputs: CheckInputs) -> DataFrame:
-        return inputs.stage.selectExpr(f"{self.aggregate} AS cnt")
+    @staticmethod
+    def shared_pass(inputs: CheckInputs, checks: Mapping[int, Total]) -> DataFrame:
+        return totals(inputs.stage, checks)
+
+    def finished(self, figures: DataFrame, inputs: CheckInputs) -> DataFrame:
+        return figures.select("cnt")
 
 
 def totals(stage: DataFrame, checks: Mapping[int, Total]) -> DataFrame:
@@ -34,7 +38,7 @@ def totals(stage: DataFrame, checks: Mapping[int, Total]) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Frequency(Check):
+class Frequency(Figures):
     """Rows per value of ``column``, or per class that ``by`` puts it in. Null is a value."""
 
     column: str
@@ -44,9 +48,14 @@ class Frequency(Check):
     def label(self) -> Column:
         return self.by(self.column) if self.by else F.col(self.column)
 
-    def result(self, inputs: CheckInputs) -> DataFrame:
+    @staticmethod
+    def shared_pass(inputs: CheckInputs, checks: Mapping[int, Frequency]) -> DataFrame:
+        return frequencies(inputs.stage, checks)
+
+    def finished(self, figures: DataFrame, inputs: CheckInputs) -> DataFrame:
         name = self.by.__name__ if self.by else self.column
-        counts = inputs.stage.groupBy(self.label().alias(name)).agg(F.expr("count(*) AS cnt"))
+        own_type = inputs.stage.select(self.label()).schema[0].dataType
+        counts = figures.select(F.col("label").cast(own_type).alias(name), "cnt")
         return counts.orderBy(F.asc_nulls_last(name)) if self.ordered else counts
 
 
@@ -62,19 +71,25 @@ def frequencies(stage: DataFrame, checks: Mapping[int, Frequency]) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Conflict(Check):
-    """Values of ``key``, upper-cased, that come with several distinct values of ``value``."""
+class Conflict(Figures):
+    """Values of ``key``, upper-cased if ``folded``, that come with several distinct values of ``value``."""
 
     key: str
     value: str
     null_is_a_key: bool = True
+    folded: bool = True
 
     def pair(self) -> str:
         value = self.value if self.null_is_a_key else f"nvl2({self.key}, {self.value}, NULL)"
-        return f"named_struct('label', upper({self.key}), 'value', string({value}))"
+        label = f"upper({self.key})" if self.folded else f"string({self.key})"
+        return f"named_struct('label', {label}, 'value', string({value}))"
 
-    def result(self, inputs: CheckInputs) -> DataFrame:
-        return conflicts(inputs.stage, {0: self}).selectExpr(f"label AS {self.key}", "cnt")
+    @staticmethod
+    def shared_pass(inputs: CheckInputs, checks: Mapping[int, Conflict]) -> DataFrame:
+        return conflicts(inputs.stage, checks)
+
+    def finished(self, figures: DataFrame, inputs: CheckInputs) -> DataFrame:
+        return figures.selectExpr(f"label AS {self.key}", "cnt")
 
 
 def conflicts(stage: DataFrame, checks: Mapping[int, Conflict]) -> DataFrame:
@@ -108,6 +123,9 @@ class SeveralValues(Check):
         groups = self._groups(inputs.stage)
         return groups.selectExpr(f"string({self.keys[0]}) AS label", f"{self.count_as} AS cnt")
 
+    def in_summary(self) -> Check:
+        return Conflict(self.title, self.keys[0], self.value, folded=False) if len(self.keys) == 1 else self
+
     def _groups(self, stage: DataFrame) -> DataFrame:
         values = stage.where(f"{self.value} IS NOT NULL").withColumn("value", F.col(self.value))
         if self.list_repeats:

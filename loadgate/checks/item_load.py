@@ -11,7 +11,7 @@ from loadgate.checks.group_checks import (
     SeveralValues,
     Total,
 )
-from loadgate.checks.master_checks import MasterCheck
+from loadgate.checks.master_checks import ExistingItemCheck, GroupFrequency, MasterCheck, UnknownUnits
 from loadgate.checks.model import Package
 from loadgate.checks.row_checks import ControlCharacters, Matches, Missing, NonAscii, TooLong
 from loadgate.functions.dates import decade
@@ -36,7 +36,7 @@ _VALIDATIONS = {
     3: Sample("INFO - Sample Rows", 200),
     4: RepeatedKey("INFO - Revision Staged More Than Once", ("tc_id", "revision")),
     # What the master has already
-    5: MasterCheck("ISSUE - Item Already In Master", master.existing_items),
+    5: ExistingItemCheck("ISSUE - Item Already In Master", master.existing_items),
     6: MasterCheck("ISSUE - Item Already Owned By Site", master.owned_matches, counting=True),
     7: MasterCheck("ISSUE - Alternate Id Already Registered", master.registered_alternate_ids),
     8: MasterCheck("ISSUE - Registered Under Another Alternate Id", master.differing_alternate_ids),
@@ -103,21 +103,19 @@ _VALIDATIONS = {
     41: Frequency("INFO - Releases Per Decade", "rev_release_date", decade, ordered=True),
     42: Frequency("INFO - Creations Per Decade", "rev_creation_date", decade, ordered=True),
     # Units, groups and statuses
-    43: MasterCheck(
-        "ISSUE - Unknown Unit Symbol", master.invalid_unit_symbols, label="given_uom", counting=True
-    ),
-    44: MasterCheck("ISSUE - Unknown Unit Code", master.invalid_unit_codes, label="given_uom", counting=True),
-    45: MasterCheck("INFO - Rows Per Group", master.owning_groups, label="grp", counting=True),
+    43: UnknownUnits("ISSUE - Unknown Unit Symbol", "symbol", counting=True),
+    44: UnknownUnits("ISSUE - Unknown Unit Code", "code", counting=True),
+    45: GroupFrequency("INFO - Rows Per Group", "owninggroup", counting=True),
     46: Frequency("INFO - Rows Per Item Status", "item_status", counting=True),
     47: Frequency("INFO - Rows Per Revision Status", "revision_status", counting=True),
     # Changes to items that exist
-    48: MasterCheck("INFO - Revision Changes", master.revision_changes),
-    49: MasterCheck("INFO - Ambiguous Revision Changes", master.ambiguous_revisions),
-    50: MasterCheck("INFO - Status Changes", master.status_changes),
-    51: MasterCheck("INFO - Name Changes", master.name_changes),
-    52: MasterCheck("INFO - Description Changes", master.description_changes),
-    53: MasterCheck("INFO - Engineering Type Changes", master.type_changes),
-    54: MasterCheck("INFO - Unit Changes", master.unit_changes),
+    48: ExistingItemCheck("INFO - Revision Changes", master.revision_changes),
+    49: ExistingItemCheck("INFO - Ambiguous Revision Changes", master.ambiguous_revisions),
+    50: ExistingItemCheck("INFO - Status Changes", master.status_changes),
+    51: ExistingItemCheck("INFO - Name Changes", master.name_changes),
+    52: ExistingItemCheck("INFO - Description Changes", master.description_changes),
+    53: ExistingItemCheck("INFO - Engineering Type Changes", master.type_changes),
+    54: ExistingItemCheck("INFO - Unit Changes", master.unit_changes),
 }
 
 REPORT = Package(NAME, "report", _VALIDATIONS)

@@ -3,19 +3,21 @@
 Ids match when the master's spelling, upper-cased, equals the staged one as it stands, which is how
 the loader will see them. Repeated rows on either side multiply: each is a line that someone has to
 look at. Every check first assembles its master side and then joins the stage once, so the large,
-skewed table is shuffled at most once, with its hot ids salted.
+skewed table is shuffled at most once, with its hot ids salted. The checks of items that exist
+already share one pass that picks out their rows.
 """
 
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadgate.checks.model import Check, CheckInputs
+from loadgate.checks.group_checks import Frequency
+from loadgate.checks.model import Check, CheckInputs, Figures
 from loadgate.frames import sql_string
 from loadgate.functions.records import UNTOUCHED, loader_record
 from loadgate.functions.text import CONTROL_CHARACTER, really_differs
@@ -33,6 +35,8 @@ BULK_LOADER_COLUMNS = (
     "uom",
     "item_status",
 )
+_GROUP_DETAILS = ("primary_site", "business_unit", "parent_name")
+_COMPARED_COLUMNS = ("tc_id", "revision", "item_status", "name", "description", "engineering_type", "uom")
 
 
 @dataclass(frozen=True)
@@ -57,9 +61,50 @@ class MasterCheck(Check):
         return f"{self.compare.__name__}({inputs.table_name}, site {inputs.master.site}): {purpose}"
 
 
+@dataclass(frozen=True)
+class ExistingItemCheck(MasterCheck):
+    """A master check that only concerns the compared columns of the items that the master has."""
+
+    @staticmethod
+    def shared_pass(inputs: CheckInputs, checks: Mapping[int, ExistingItemCheck]) -> DataFrame:
+        stage = inputs.stage
+        compared = stage.select(*(name for name in stage.columns if name.lower() in _COMPARED_COLUMNS))
+        return look_up(compared, inputs.master.item_ids().distinct(), ["tc_id"], "left_semi", hot_in=stage)
+
+
+@dataclass(frozen=True)
+class UnknownUnits(Figures):
+    """Staged units that are not allowed in this ``form``, symbol or code, with the number of their items."""
+
+    form: str
+
+    @staticmethod
+    def shared_pass(inputs: CheckInputs, checks: Mapping[int, UnknownUnits]) -> DataFrame:
+        numbers = ", ".join(f"if(form = {sql_string(check.form)}, {no}, NULL)" for no, check in checks.items())
+        return invalid_units(inputs.stage, inputs.master).selectExpr(
+            f"explode(array_compact(array({numbers}))) AS check_no", "given_uom AS label", "cnt"
+        )
+
+    def finished(self, figures: DataFrame, inputs: CheckInputs) -> DataFrame:
+        return figures.selectExpr("label AS given_uom", "cnt").orderBy(F.asc_nulls_last("given_uom"))
+
+
+@dataclass(frozen=True)
+class GroupFrequency(Frequency):
+    """The ``owning_groups``, counted in the same pass as other frequencies."""
+
+    def finished(self, figures: DataFrame, inputs: CheckInputs) -> DataFrame:
+        return _described_groups(figures.selectExpr("label AS grp", "cnt AS staged"), inputs.master)
+
+    def summarized(self, figures: DataFrame, number: int, inputs: CheckInputs) -> DataFrame:
+        own = F.expr(f"check_no = {number} AND upper(label) = group_key")
+        matched = figures.join(_group_entries(inputs.master), own, "left")
+        return matched.selectExpr("check_no", "label", "cnt * coalesce(entries, 1) AS cnt")
+
+
 def existing_items(stage: DataFrame, master: MasterData) -> DataFrame:
     """Staged rows paired with the master rows of the same id."""
-    return salted_join(stage.select("tc_id"), master.items(), ["tc_id"])
+    return salted_join(stage.select("tc_id"), master.items(), ["tc_id"], stage)
 
 
 def new_items(stage: DataFrame, master: MasterData) -> DataFrame:
@@ -105,7 +150,7 @@ def differing_alternate_ids(stage: DataFrame, master: MasterData) -> DataFrame:
     """Staged items that are registered under another alternate id than the staged one."""
     registered = master.table("alt_ids").selectExpr("upper(item_id) AS tc_id", "alt_id AS current_altid")
     staged = stage.select("tc_id", "alternateid")
-    return salted_join(staged, registered, ["tc_id"]).where("alternateid <> current_altid")
+    return salted_join(staged, registered, ["tc_id"], stage).where("alternateid <> current_altid")
 
 
 def invalid_units(stage: DataFrame, master: MasterData) -> DataFrame:
@@ -122,37 +167,29 @@ def invalid_units(stage: DataFrame, master: MasterData) -> DataFrame:
     return used.join(allowed, ["form", "given_uom"], "left_anti")
 
 
-def invalid_unit_symbols(stage: DataFrame, master: MasterData) -> DataFrame:
-    """Staged units that are no allowed symbol, with the number of their items."""
-    invalid = invalid_units(stage, master).where("form = 'symbol'")
-    return invalid.drop("form").orderBy(F.asc_nulls_last("given_uom"))
-
-
-def invalid_unit_codes(stage: DataFrame, master: MasterData) -> DataFrame:
-    """Staged units that are no allowed code, with the number of their items."""
-    invalid = invalid_units(stage, master).where("form = 'code'")
-    return invalid.drop("form").orderBy(F.asc_nulls_last("given_uom"))
-
-
 def owning_groups(stage: DataFrame, master: MasterData) -> DataFrame:
     """Staged rows per owning group, with what the group master knows about it; largest first.
 
     A group that the master lists twice counts its rows twice, which makes the double entry show.
     """
-    details = ("primary_site", "business_unit", "parent_name")
-    groups = (
+    return _described_groups(stage.groupBy(F.expr("owninggroup AS grp")).agg(F.expr("count(*) AS staged")), master)
+
+
+def _described_groups(counts: DataFrame, master: MasterData) -> DataFrame:
+    return (
+        counts.join(_group_entries(master), F.expr("upper(grp) = group_key"), "left")
+        .selectExpr(*_GROUP_DETAILS, "grp", "erps", "staged * coalesce(entries, 1) AS cnt")
+        .orderBy(F.desc("cnt"), "grp")
+    )
+
+
+def _group_entries(master: MasterData) -> DataFrame:
+    return (
         master.lookup("group_master")
-        .selectExpr("upper(entry) AS group_key", *details, "erps")
+        .selectExpr("upper(entry) AS group_key", *_GROUP_DETAILS, "erps")
         .withColumn("entries", F.count("*").over(Window.partitionBy("group_key")))
         .distinct()
     )
-    return (
-        stage.groupBy(F.expr("owninggroup AS grp"))
-        .agg(F.expr("count(*) AS staged"))
-        .join(groups, F.expr("upper(grp) = group_key"), "left")
-        .selectExpr(*details, "grp", "erps", "staged * coalesce(entries, 1) AS cnt")
-        .orderBy(F.desc("cnt"), "grp")
-    )
 
 
 def revision_changes(stage: DataFrame, master: MasterData) -> DataFrame:
@@ -160,7 +197,7 @@ def revision_changes(stage: DataFrame, master: MasterData) -> DataFrame:
     record = loader_record("master_tc_id", "rev_current", "rev_new")
     return (
         stage.selectExpr("tc_id", "revision AS rev_new")
-        .transform(salted_join, _with_revisions(master.items(), master), ["tc_id"])
+        .transform(salted_join, _with_revisions(master.items(), master), ["tc_id"], stage)
         .where("rev_new <> rev_current")
         .select(record.alias("inp"), "tc_id", "rev_current", "rev_new")
     )
@@ -174,7 +211,7 @@ def ambiguous_revisions(stage: DataFrame, master: MasterData) -> DataFrame:
     pairs = staged.join(stored, "tc_id").selectExpr("tc_id", "staged * stored AS cnt").where("cnt > 1")
     items = look_up(master.items(), pairs, ["tc_id"], "inner", hot_in=master.item_ids())
     ambiguous = _with_revisions(items, master).select("tc_id", "rev_current", "cnt")
-    return salted_join(stage.select("tc_id"), ambiguous, ["tc_id"])
+    return salted_join(stage.select("tc_id"), ambiguous, ["tc_id"], stage)
 
 
 def status_changes(stage: DataFrame, master: MasterData) -> DataFrame:
@@ -187,7 +224,7 @@ def status_changes(stage: DataFrame, master: MasterData) -> DataFrame:
     stored = master.items().join(links.join(names, "status_puid", "left"), "puid", "left")
     return (
         stage.selectExpr("tc_id", "item_status AS status_new")
-        .transform(salted_join, stored, ["tc_id"])
+        .transform(salted_join, stored, ["tc_id"], stage)
         .where("nullif(upper(trim(status_new)), '') IS DISTINCT FROM at_site")
         .withColumn("inp", loader_record("master_tc_id", "status_new"))
         .selectExpr("inp", "tc_id", "status AS status_current", "status_new")
@@ -235,7 +272,7 @@ def type_changes(stage: DataFrame, master: MasterData) -> DataFrame:
     )
     return (
         stage.selectExpr("tc_id", "engineering_type AS type_new")
-        .transform(salted_join, salted_join(forms, master.items(), ["puid"]), ["tc_id"])
+        .transform(salted_join, salted_join(forms, master.items(), ["puid"]), ["tc_id"], stage)
         .where("type_new IS DISTINCT FROM type_current")
         .select("tc_id", "type_current", "type_new")
     )
@@ -247,15 +284,16 @@ def unit_changes(stage: DataFrame, master: MasterData) -> DataFrame:
     at_site = master.table("site_items").select("puid", "unit_puid").join(units, "unit_puid")
     return (
         stage.selectExpr("tc_id", "uom AS uom_new")
-        .transform(salted_join, master.items().join(at_site, "puid"), ["tc_id"])
+        .transform(salted_join, master.items().join(at_site, "puid"), ["tc_id"], stage)
         .where("uom_new IS DISTINCT FROM uom_current")
         .select("tc_id", "uom_current", "uom_new")
     )
 
 
 def _with_revisions(items: DataFrame, master: MasterData) -> DataFrame:
-    revisions = master.table("item_revisions").selectExpr("item_puid AS puid", "revision_id AS rev_current")
-    return salted_join(revisions, items, ["puid"])
+    stored = master.table("item_revisions")
+    revisions = stored.selectExpr("item_puid", "revision_id AS rev_current")
+    return salted_join(revisions, items.withColumnRenamed("puid", "item_puid"), ["item_puid"], stored)
 
 
 def _text_changes(stage: DataFrame, master: MasterData, column: str) -> DataFrame:
@@ -264,6 +302,6 @@ def _text_changes(stage: DataFrame, master: MasterData, column: str) -> DataFram
     stored = master.items().withColumnRenamed(column, f"{column}_current").join(at_site, "puid")
     return (
         stage.selectExpr("tc_id", f"{column} AS {column}_new")
-        .transform(salted_join, stored, ["tc_id"])
+        .transform(salted_join, stored, ["tc_id"], stage)
         .where(really_differs(F.col(f"{column}_new"), F.col("at_site")))
     )

@@ -34,6 +34,10 @@ class RowCheck(Check):
     def reads(self) -> set[str]:
         return {*self.keys, self.column}
 
+    @staticmethod
+    def shared_pass(inputs: CheckInputs, checks: Mapping[int, RowCheck]) -> DataFrame:
+        return suspects(inputs.stage, checks.values())
+
     def result(self, inputs: CheckInputs) -> DataFrame:
         found = inputs.stage.where(self.fails()).select(*self.shown())
         return found.distinct() if self.distinct else found

@@ -4,30 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loadgate.checks.group_checks import (
-    Conflict,
-    Frequency,
-    Total,
-    conflicts,
-    frequencies,
-    totals,
-)
-from loadgate.checks.model import CheckInputs, Package
+from loadgate.checks.model import CheckInputs, Figures, Package, by_shared_pass
 from loadgate.frames import stack, status_frame
 
-_IN_ONE_SCAN = {Total: totals, Frequency: frequencies, Conflict: conflicts}
-
 
 def summarize(package: Package, inputs: CheckInputs) -> DataFrame:
     """``(check_no, label, cnt)`` for every result row of every counting check. Writes nothing."""
-    remaining = {number: check for number, check in package.checks.items() if check.counting}
-    if not remaining:
-        return status_frame(inputs.stage.sparkSession, [], "check_no int, label string, cnt bigint")
-    parts = []
-    for kind, compute in _IN_ONE_SCAN.items():
-        numbers = [number for number, check in remaining.items() if isinstance(check, kind)]
-        if numbers:
-            parts.append(compute(inputs.stage, {number: remaining.pop(number) for number in numbers}))
-    for number, check in remaining.items():
-        parts.append(check.counts(inputs).selectExpr(f"{number} AS check_no", "label", "cnt"))
+    counting = {number: check.in_summary() for number, check in package.checks.items() if check.counting}
+    parts = [status_frame(inputs.stage.sparkSession, [], "check_no int, label string, cnt bigint")]
+    for group in by_shared_pass(counting):
+        first = next(iter(group.values()))
+        if isinstance(first, Figures):
+            figures = first.shared_pass(inputs, group)
+            for number, check in group.items():
+                figures = check.summarized(figures, number, inputs)
+            parts.append(figures)
+        else:
+            for number, check in group.items():
+                parts.append(check.counts(inputs).selectExpr(f"{number} AS check_no", "label", "cnt"))
     return stack(parts)

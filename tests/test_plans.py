@@ -1,15 +1,21 @@
 """Properties of the physical plans that decide whether a job survives a large table."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from loadgate.checks import item_load
 from loadgate.checks.model import CheckInputs
+from loadgate.checks.runner import RunOptions, run_package
+from loadgate.checks.summary import summarize
+from loadgate.plans import adhoc
 from loadgate.plans.clone import clone_batch
-from loadgate.queries import item_checks
+from loadgate.queries import item_checks, reports, staging
+from loadgate.session import concurrently
 from loadgate.sources.tables import TableFolder
-from tests.helpers import settings
+from tests.builders import Tables
+from tests.helpers import assert_same_rows, settings
 
 
 @pytest.fixture
@@ -53,6 +59,40 @@ def test_the_batch_filter_reaches_the_scan(spark, small_data_dir, plan_of):
     assert plans[0].count("Exchange") == 1
 
 
+def test_filters_on_a_stage_reach_the_scan_and_blanks_are_still_null(spark, small_data_dir, plan_of):
+    selection = plan_of(staging.stage_select(spark, small_data_dir))
+    assert re.search(r"PushedFilters: .*Not\(EqualTo\(item_status,ACTIVE\)\)", selection)
+    check = plan_of(reports.report_parameterized_check(spark, small_data_dir))
+    assert re.search(r"PushedFilters: .*EqualTo\(owninggroup,Design_Plant01\)", check)
+
+    tables = Tables(spark, item_stage=[{"tc_id": "blank", "uom": ""}, {"tc_id": "one", "uom": "1"}])
+    for condition, found in (("uom IS NULL", "blank"), ("uom <> 'EA'", "one"), ("int(uom) = 1", "one")):
+        assert adhoc.select(tables, "item_stage", ["tc_id"], condition).collect() == [(found,)]
+
+
+def test_a_run_shares_its_passes_and_finds_what_each_check_finds_alone(spark, small_data_dir, tmp_path, plan_of):
+    inputs = CheckInputs.of(TableFolder(spark, small_data_dir), "item_stage")
+    assert plan_of(summarize(item_load.REPORT, inputs)).count("item_stage.parquet") <= 5
+
+    passes = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        passes.add(1)
+        return batches
+
+    watched = replace(inputs, stage=inputs.stage.coalesce(1).mapInArrow(counting, inputs.stage.schema))
+    run = run_package(item_load.REPORT, watched, RunOptions(str(tmp_path)))
+    run.raise_on_failure()
+    assert 5 < passes.value < 20
+
+    def compare(outcome):
+        folder = outcome.rows and (run.folder / outcome.output_name).as_pattern()
+        alone = item_load.REPORT.checks[outcome.seq].result(inputs)
+        assert_same_rows(spark.read.parquet(folder) if folder else [], alone)
+
+    concurrently(spark, compare, run.outcomes)
+
+
 def nulls_last(value):
     return value is None, value or ""
 
