@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field
 from typing import Any, Protocol
@@ -118,10 +118,13 @@ class Warehouse:
                 self.commit(name, current.parts | added, rows.schema, current.notes, follows=current)
                 return count
 
-    def compact(self, name: str, parts: Collection[str], into: str) -> None:
+    def compact(
+        self, name: str, parts: Collection[str], into: str, reduce: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
         """Rewrite some parts as one, so that a table that is appended to often stays quick to open."""
         current = self.version(name)
-        folder, _ = self._write(name, self.read_version(current, [*parts, into]))
+        rows = self.read_version(current, [*parts, into])
+        folder, _ = self._write(name, reduce(rows) if reduce else rows)
         others = {part: path for part, path in current.parts.items() if part not in parts}
         schema = StructType.fromJson(current.schema)
         self.commit(name, others | {into: folder}, schema, current.notes, follows=current)

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from loadgate.files import Location
+from loadgate.operators.joins import look_up
 from loadgate.sinks.warehouse import WHOLE, Version, Warehouse
 
+# The table is rewritten once the pending parts have this share of its size.
+_MERGE_SHARE = 0.25
+
 
 class RunningTable:
     """``fold`` reduces rows to one per key and must accept its own result, as sums and maxima do.
 
     Merging every batch into the table would rewrite all of it each time. So a batch is only folded
-    by itself and added as a part; the parts are merged when there are ``max_parts`` of them, and
-    ``read`` folds in those that are pending. Nothing is held in executor state, so no watermark is
-    needed and a row counts however late it is.
+    by itself and added as a part; ``max_parts`` of those are folded into one. They are merged into
+    the table only when they have grown to a fixed share of it, which keeps the work per row constant.
+    Given the ``keys``, neither that nor ``read`` folds the rows that no pending part touches. Nothing
+    is held in executor state, so no watermark is needed and a row counts however late it is.
     """
 
     def __init__(
@@ -24,11 +30,13 @@ class RunningTable:
         name: str,
         fold: Callable[[DataFrame], DataFrame],
         max_parts: int = 16,
+        keys: Sequence[str] = (),
     ):
         self.warehouse = warehouse
         self.name = name
         self._fold = fold
         self._max_parts = max_parts
+        self._keys = keys
 
     def create(self, rows: DataFrame) -> None:
         """Make the table readable before the first batch; ``rows`` only lend their schema."""
@@ -39,25 +47,35 @@ class RunningTable:
         version = self.warehouse.version(self.name)
         if batch_no <= _last_batch(version):
             return
-        folded = self._fold(rows)
+        self.warehouse.append(self.name, self._fold(rows), part=str(batch_no))
         if len(version.parts) + 1 < self._max_parts:
-            self.warehouse.append(self.name, folded, part=str(batch_no))
+            return
+        parts = self.warehouse.version(self.name).parts
+        sizes = {part: Location(self.warehouse.spark, path).size() for part, path in parts.items()}
+        if _MERGE_SHARE * sizes.pop(WHOLE, 0) <= sum(sizes.values()) or len(sizes) == 1:
+            self.merge()
         else:
-            self._store_merged(self.warehouse.read_version(version).unionByName(folded), batch_no)
+            self.warehouse.compact(self.name, sizes, into=str(batch_no), reduce=self._fold)
 
     def merge(self) -> None:
         """Store the table with exactly one row per key, for readers that do not fold."""
         version = self.warehouse.version(self.name)
         if set(version.parts) - {WHOLE}:
-            self._store_merged(self.warehouse.read_version(version), _last_batch(version))
+            self.warehouse.replace(self.name, self._current(version), {"merged_through": _last_batch(version)})
 
     def read(self) -> DataFrame:
-        version = self.warehouse.version(self.name)
-        rows = self.warehouse.read_version(version)
-        return self._fold(rows) if len(version.parts) > 1 else rows
+        return self._current(self.warehouse.version(self.name))
 
-    def _store_merged(self, rows: DataFrame, batch_no: int) -> None:
-        self.warehouse.replace(self.name, self._fold(rows), {"merged_through": batch_no})
+    def _current(self, version: Version) -> DataFrame:
+        if len(version.parts) < 2:
+            return self.warehouse.read_version(version)
+        if not self._keys or WHOLE not in version.parts:
+            return self._fold(self.warehouse.read_version(version))
+        base = self.warehouse.read_version(version, [WHOLE])
+        pending = self.warehouse.read_version(version, set(version.parts) - {WHOLE})
+        keys = pending.select(*self._keys)
+        touched, untouched = (look_up(base, keys, self._keys, how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(self._fold(touched.unionByName(pending)))
 
 
 def _last_batch(version: Version) -> int:

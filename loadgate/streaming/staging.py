@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadgate.checks import item_load
-from loadgate.frames import fits_broadcast
 from loadgate.functions.text import clean_id
 from loadgate.operators.cleaning import blanks_to_null, clean_table
 from loadgate.operators.joins import flag_members, greatest_per_key, look_up
@@ -19,6 +21,7 @@ from loadgate.streaming.running_table import RunningTable
 # The checks of the item package whose findings are counted per day.
 DAILY_CHECKS = {"no_revision": 14, "no_name": 28, "long_id": 16, "control_chars": 38}
 
+_MAX_PERIODS = 64
 _REVISION = ("tc_id", "revision")
 _CURRENT_FIRST = ("staged_date", "name", "uom", "item_status")
 
@@ -29,14 +32,15 @@ def pass_distinct_rows(
     """Append each distinct cleaned row to ``table`` once, however much later a repeat follows.
 
     Streaming state would have to hold every row for ever, so the table itself is the memory. A repeat
-    has the ``staged_date`` of its first copy, and only that stretch of the table is read.
+    has the ``staged_date`` of its first copy, and the files are sorted by it, so only the batch's own
+    days are read. Those rows are sifted by the batch, which spares a small batch from shuffling them.
     """
 
     def append(rows: DataFrame, batch_no: int) -> None:
         unseen = rows.distinct()
         if earlier_parts := set(warehouse.version(table).parts) - {str(batch_no)}:
-            seen = warehouse.read(table, earlier_parts).where(_same_period(rows, "staged_date"))
-            unseen = look_up(unseen, seen, rows.columns, "left_anti")
+            stored = warehouse.read(table, earlier_parts).where(same_days(rows, "staged_date"))
+            unseen = look_up(unseen, look_up(stored, unseen, rows.columns, "left_semi"), rows.columns, "left_anti")
         append_batch(warehouse, table, unseen.sortWithinPartitions("staged_date"), batch_no)
 
     warehouse.create(table, stream.schema)
@@ -61,10 +65,8 @@ def count_daily_findings(
     )
 
     def add(rows: DataFrame, batch_no: int) -> None:
-        stored = master.item_ids()
-        if fits_broadcast(rows) and not fits_broadcast(stored):
-            # Sift the master by the batch's ids, or it would be shuffled for every small batch.
-            stored = stored.join(rows, "tc_id", "left_semi")
+        # Sift the master by the batch's ids, or it would be shuffled for every small batch.
+        stored = master.item_ids().join(rows.select("tc_id").distinct(), "tc_id", "left_semi")
         # An item meets the master once per day, however many rows it has.
         items = flag_members(_sums(rows, "staged_day", "tc_id"), ["tc_id"], stored, "known")
         days = items.selectExpr("* EXCEPT (tc_id, known)", "if(known, staged_rows, 0) AS in_master")
@@ -81,7 +83,7 @@ def current_revisions(warehouse: Warehouse, table: str) -> RunningTable:
         times = F.expr("sum(times_staged) AS times_staged")
         return greatest_per_key(rows, _REVISION, _CURRENT_FIRST, times)
 
-    return RunningTable(warehouse, table, newest)
+    return RunningTable(warehouse, table, newest, keys=_REVISION)
 
 
 def track_revisions(
@@ -105,11 +107,20 @@ def track_revisions(
     return start(blanks_to_null(stream), revisions.warehouse, revisions.name, add, interval)
 
 
-def _same_period(rows: DataFrame, column: str) -> str:
-    """A condition that the file scan can apply and that holds for all of the rows' times."""
-    first, last = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-    between = f"{column} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
-    return f"{column} IS NULL OR {between if first else 'false'}"
+def same_days(rows: DataFrame, column: str) -> str:
+    """A condition for the file scan that holds on the rows' days, and on few others.
+
+    The days are joined into a bounded number of periods by bridging the shortest gaps between them.
+    """
+    found = {day for (day,) in rows.selectExpr(f"date({column})").distinct().collect()}
+    days = sorted(found - {None})
+    gaps = [number for number in range(1, len(days)) if (days[number] - days[number - 1]).days > 1]
+    breaks = sorted(nlargest(_MAX_PERIODS - 1, gaps, key=lambda number: days[number] - days[number - 1]))
+    periods = [
+        f"{column} BETWEEN TIMESTAMP_NTZ '{days[first]}' AND TIMESTAMP_NTZ '{days[stop - 1]} 23:59:59.999999'"
+        for first, stop in pairwise([0, *breaks, len(days)] if days else [])
+    ]
+    return " OR ".join([f"{column} IS NULL" if None in found else "false", *periods])
 
 
 def _sums(rows: DataFrame, *keys: str) -> DataFrame:
