@@ -7,6 +7,7 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import cached_property
 from pathlib import Path
 
@@ -21,7 +22,7 @@ from loadgate.plans.clone import SOURCES, clone_batch
 from loadgate.plans.conform import load_types
 from loadgate.plans.consolidate import Landscape, consolidate
 from loadgate.plans.export import export_cleaned
-from loadgate.plans.join_sheets import join_sheets
+from loadgate.plans.join_sheets import join_workbooks, joined_sheet
 from loadgate.plans.report import report, summary
 from loadgate.session import build_session
 from loadgate.sinks.database import Database
@@ -79,6 +80,8 @@ class Environment:
 
 
 def _load(env: Environment, args: Namespace) -> None:
+    if args.csv and (args.export or args.join_on or args.newest):
+        raise ValueError("--export, --join-on and --newest are for workbooks and do not go with --csv")
     path, table = args.path, args.table
     if args.newest:
         path, named_by_file = newest_workbook(env.spark, path)
@@ -88,25 +91,23 @@ def _load(env: Environment, args: Namespace) -> None:
     options = load.LoadOptions(keep_repeats=args.keep_repeats)
     if args.csv:
         env.show(load.load_csv_files(path, env.store, table, options))
-    elif args.join_on:
-        _load_joined(env, args, path, table)
     elif args.export:
-        with snapshot(workbook_rows(read_files(env.spark, path, WORKBOOK_ENDING), args.sheets)) as cells:
-            print(export_cleaned(cells.rows, Warehouse(env.spark, args.output), table, options).path)
+        _export(env, args, path, table, options)
+    elif args.join_on:
+        env.show(join_workbooks(path, env.store, table, args.sheets, args.join_on, options))
     else:
         env.show(load.load_workbooks(path, env.store, table, args.sheets, options))
 
 
-def _load_joined(env: Environment, args: Namespace, path: str, table: str) -> None:
-    if args.sheets == ALL_SHEETS:
-        raise ValueError("--join-on needs a list of sheets")
-    store = env.exports if args.export else env.store
-    rows = workbook_rows(read_files(env.spark, path, WORKBOOK_ENDING), args.sheets)
-    if isinstance(args.sheets[0], int):
-        rows = rows.withColumn("sheet_name", F.expr("string(sheet_index)"))
-    with snapshot(rows) as cells:
-        join_sheets(cells.rows, store, table, [str(sheet) for sheet in args.sheets], args.join_on)
-    env.show(store.read(load.report_table(table)))
+def _export(env: Environment, args: Namespace, path: str, name: str, options: load.LoadOptions) -> None:
+    exports = Warehouse(env.spark, args.output)
+    with ExitStack() as saved:
+        cells = saved.enter_context(snapshot(workbook_rows(read_files(env.spark, path, WORKBOOK_ENDING), args.sheets)))
+        if args.join_on:
+            cells = saved.enter_context(joined_sheet(cells.rows, args.sheets, args.join_on, options))
+        folder = export_cleaned(cells.rows, exports, name, options)
+    env.show(exports.read(load.report_table(name)))
+    print(folder.path)
 
 
 def _clone(env: Environment, args: Namespace) -> None:
@@ -132,7 +133,8 @@ def _report(env: Environment, args: Namespace) -> int:
         figures = summary(env, args.table, args.package, master, parameters)
         env.show(figures.orderBy(F.isnotnull("label"), "check_no", F.desc("cnt")))
         return 0
-    options = RunOptions(args.output, None if args.no_log else env.warehouse, args.format, args.run_id)
+    log = env.databases[args.log_to] if args.log_to else env.warehouse
+    options = RunOptions(args.output, None if args.no_log else log, args.format, args.run_id)
     run = report(env, args.table, args.package, options, master, args.mode, parameters)
     env.show(run.scorecard())
     print(run.folder.path)
@@ -223,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--summary", action="store_true", help="only show the counting checks")
     option("--format", choices=TABLE_FORMATS, default="parquet")
     option("--run-id", help="a name for the run; giving it again resumes the run")
+    option("--log-to", metavar="DATABASE", help="keep the audit log in one of the databases")
     option("--no-log", action="store_true")
 
     option = command("consolidate", _consolidate, "stack the results of a query on several sites")

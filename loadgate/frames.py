@@ -6,15 +6,11 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_WORTH_A_TASK_BYTES = 128 << 10
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_ROW_GROUP_BYTES = 128 << 20
-
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, safe for headers with dots, spaces or backticks."""
@@ -36,28 +32,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the size up to which the session broadcasts by itself."""
-    return estimated_bytes(rows) <= max(0, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among the cores ahead of costly work on each row.
-
-    Spark cannot split a Parquet row group, so a table that fits in one would be worked on by a
-    single task. Anything larger is left as it is and never shuffled for this.
-    """
-    size = estimated_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
-    if tasks < 3 or size >= _ROW_GROUP_BYTES:
-        return rows
-    if size < _SMALLEST_SPLIT_BYTES:
-        busy_tasks = len(rows.inputFiles())
-    else:
-        busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
-    return rows.repartition(tasks) if busy_tasks * 3 <= tasks else rows
-
-
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, for a costly value that is filtered on afterwards.
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.frames import computed_once, spread, sql_string
+from loadgate.frames import computed_once, sql_string
 from loadgate.functions.dates import canonical_date, parsed_date
 from loadgate.functions.text import blank_to_null, clean_id, clean_status, header_name
 from loadgate.operators.cleaning import DEFAULT_RULES, NamingRules, column_name, holds_word
@@ -146,12 +146,16 @@ def column_profile(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def cleaned_records(rows: DataFrame, layouts: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def cleaned_records(
+    rows: DataFrame, layouts: DataFrame, profile: DataFrame | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """The data rows of the sources without a problem, as ``fields`` sorted by ``name``.
 
     A record holds only its non-null values, so rows from sheets with different columns compare
     equal exactly if they would in a stacked table. Rows without any value vanish. Given the
     ``column_profile``, dates are respelled in each source's columns that parse wholly.
+    Rows that bring their number of ``copies`` along were made from records, and all of them stay.
+    ``carry`` names columns of the layouts to keep.
     """
     converts = "false"
     if profile is not None:
@@ -171,9 +175,10 @@ def cleaned_records(rows: DataFrame, layouts: DataFrame, profile: DataFrame | No
         return F.struct(column["name"].alias("name"), value.alias("value"))
 
     fields = F.filter(F.transform("layout", field), lambda entry: F.isnotnull(entry["value"]))
-    data = _with_layouts(rows.where("row_no > 1"), layouts)
-    records = computed_once(data, "fields", fields)
-    return records.where("size(fields) > 0").select(*SHEET, "sheet_name", "row_no", "fields")
+    records = computed_once(_with_layouts(rows, layouts).where("row_no > 1"), "fields", fields)
+    if "copies" not in rows.columns:
+        records = records.where("size(fields) > 0").selectExpr("*", "1L AS copies")
+    return records.dropna(subset="fields").select(*SHEET, "row_no", "fields", "copies", *carry)
 
 
 def first_copies(records: DataFrame) -> DataFrame:
@@ -182,7 +187,7 @@ def first_copies(records: DataFrame) -> DataFrame:
         records.groupBy("source", "fields")
         .agg(
             F.expr(f"min(sheet_index * {_PER_SHEET} + row_no) AS place"),
-            F.expr("count(*) AS copies"),
+            F.expr("sum(copies) AS copies"),
         )
         .selectExpr(
             "source",
@@ -207,7 +212,7 @@ def _with_layouts(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     In an inner join Spark might broadcast the rows instead, and work through each sheet in one task.
     """
     accepted = layouts.where("problem IS NULL").drop("problem")
-    laid_out = look_up(spread(rows), accepted, SHEET, hot_in=rows)
+    laid_out = look_up(rows, accepted, SHEET, hot_in=rows)
     return laid_out.where("(size(cells) > max_cells) IS NOT TRUE")
 
 

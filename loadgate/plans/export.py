@@ -10,12 +10,12 @@ from loadgate.files import Location
 from loadgate.frames import stack
 from loadgate.operators.cleaning import DEFAULT_RULES, NamingRules, holds_word
 from loadgate.operators.joins import look_up, salted_join
-from loadgate.plans.load import LoadOptions, SheetLoad
+from loadgate.plans.load import LoadOptions, SheetLoad, report_table
 from loadgate.sinks.warehouse import Warehouse
 from loadgate.sinks.workbooks import write_named_workbooks
 from loadgate.snapshots import snapshot
 from loadgate.sources.folders import WORKBOOK_ENDING, read_files
-from loadgate.sources.workbooks import workbook_rows
+from loadgate.sources.workbooks import problems, workbook_rows
 
 _TASK_ROWS = 250_000
 
@@ -31,12 +31,10 @@ def export_cleaned(
 
     Columns come in order of first appearance and rows in their original order. Converted dates
     become date cells. A source with more than ``max_rows`` rows continues in ``<source>~2.xlsx``
-    and so on, which other tasks write.
+    and so on, which other tasks write. ``<name>_report`` lists the sources left out, and why.
     """
     with SheetLoad(rows, options) as load, snapshot(load.records()) as records:
-        pieces = records.rows.selectExpr("*", "0L AS piece")
-        if records.count > max_rows:
-            pieces = _cut_into_pieces(records.rows, max_rows)
+        pieces = _cut_into_pieces(records.rows, max_rows)
         tasks = max(rows.sparkSession.sparkContext.defaultParallelism, records.count // _TASK_ROWS)
         contents = (
             _file_rows(pieces, _layouts(load, options.rules), hot_in=records.rows)
@@ -45,6 +43,7 @@ def export_cleaned(
         )
         with exports.export(name) as folder:
             write_named_workbooks(contents, folder)
+        exports.replace(report_table(name), problems(load.layouts).distinct())
     return exports.location(name)
 
 
@@ -52,8 +51,13 @@ def exported_contents(folder: Location, rules: NamingRules = DEFAULT_RULES) -> D
     """Read an export back: each file's ``headers``, ``data_rows``, ``filled_cells`` and ``text_length``.
 
     The length leaves out the date-named columns, whose cells need not be text.
+    A damaged file is an error, never a gap.
     """
-    rows = snapshot(workbook_rows(read_files(folder.spark, folder.path, WORKBOOK_ENDING))).rows
+    files = read_files(folder.spark, folder.path, WORKBOOK_ENDING)
+    decoded = snapshot(workbook_rows(files), damage="min(source || ' is ' || problem)")
+    if decoded.metrics["damage"]:
+        raise ValueError(decoded.metrics["damage"])
+    rows = decoded.rows
     headers = rows.where("row_no = 1").select(
         "source",
         F.array_join("cells", ",").alias("headers"),
@@ -108,13 +112,14 @@ def _layouts(load: SheetLoad, rules: NamingRules) -> DataFrame:
 def _cut_into_pieces(records: DataFrame, max_rows: int) -> DataFrame:
     """Add the ``piece`` of its source that each record goes to, without ranking the records.
 
-    Runs of neighbouring row numbers are counted, and only the counts are summed up in order.
+    Runs of neighbouring row numbers are counted, and only the counts are summed up in order. A run is
+    no longer than a piece, so at most one ``cut`` falls into it.
     """
-    run_rows = max(1, max_rows // 64)
     run = ["source", "sheet_index", "run"]
-    in_runs = records.withColumn("run", F.expr(f"row_no DIV {run_rows}"))
-    rows_before = "sum(count) OVER (PARTITION BY source ORDER BY sheet_index, run) - count"
-    fits = f"sum(count) OVER (PARTITION BY source) <= {max_rows}"
-    piece = f"if({fits}, 0, ({rows_before}) DIV {max_rows - run_rows + 1})"
-    runs = in_runs.groupBy(*run).count().selectExpr(*run, f"{piece} AS piece")
-    return look_up(in_runs, runs.where("piece > 0"), run).fillna({"piece": 0})
+    in_runs = records.withColumn("run", F.expr(f"row_no DIV {max(1, max_rows // 64)}"))
+    rows_before = "sum(count) OVER (PARTITION BY source ORDER BY sheet_index, run) - count AS before"
+    overflowing = in_runs.groupBy(*run).count().selectExpr("*", rows_before).where(f"before + count > {max_rows}")
+    cut = f"get(sort_array(collect_list(row_no)), int({max_rows} - before % {max_rows})) AS cut"
+    runs = in_runs.join(overflowing, run).groupBy(*run, "before").agg(F.expr(cut))
+    piece = f"coalesce(before DIV {max_rows}, 0) + if(row_no >= cut, 1, 0)"
+    return look_up(in_runs, snapshot(runs).rows, run).withColumn("piece", F.expr(piece))

@@ -2,106 +2,139 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.frames import sql_string
+from loadgate.frames import sql_string, stack
 from loadgate.operators.cleaning import column_name
-from loadgate.operators.joins import look_up, outer_join_all
-from loadgate.operators.sheets import cleaned_records, sheet_headers, sheet_layouts
-from loadgate.plans.load import LoadOptions, report_table
-from loadgate.plans.stage import Staged, stage_table
+from loadgate.operators.joins import outer_join_all
+from loadgate.operators.sheets import SHEET, cleaned_records, sheet_headers, sheet_layouts
+from loadgate.plans.load import LoadOptions, load_sheets
 from loadgate.sinks.warehouse import TableStore
-from loadgate.snapshots import snapshot
+from loadgate.snapshots import Snapshot, snapshot
+from loadgate.sources.folders import WORKBOOK_ENDING, read_files
+from loadgate.sources.workbooks import SheetSelector, chosen_sheets, workbook_rows
+
+# Which sheets to join, in order: all, names or positions, the last two optionally with the columns to take.
+JoinedSheets = SheetSelector | Mapping[str | int, Sequence[str]]
+
+
+def join_workbooks(
+    folder: str,
+    store: TableStore,
+    table: str,
+    sheets: JoinedSheets,
+    keys: Sequence[str],
+    options: LoadOptions = LoadOptions(),
+) -> DataFrame:
+    """``join_sheets`` for all workbooks below ``folder``, or for that one file."""
+    with snapshot(workbook_rows(read_files(store.spark, folder, WORKBOOK_ENDING), sheets)) as decoded:
+        return join_sheets(decoded.rows, store, table, sheets, keys, options)
 
 
 def join_sheets(
     rows: DataFrame,
     store: TableStore,
     table: str,
-    sheets: Sequence[str] | Mapping[str, Sequence[str]],
+    sheets: JoinedSheets,
     keys: Sequence[str],
     options: LoadOptions = LoadOptions(),
-) -> Staged:
-    """Within each source, combine the named sheets on ``keys`` and replace ``table``.
+) -> DataFrame:
+    """Load each source's ``joined_sheet`` like any other sheet, replacing ``table``. Returns the report."""
+    with joined_sheet(rows, sheets, keys, options) as joined:
+        return load_sheets(joined.rows, store, table, options)
 
-    ``sheets`` lists sheet names, or maps them to the columns to take. Unmatched rows of every sheet
-    stay, null keys match each other, and a repeated key gives every combination, each once. A
-    column that several sheets supply gets the suffixes ``_x``, ``_y``, ``_z``, ``_4`` and so on.
-    ``<table>_report`` names the sources that were left out, and why.
-    """
-    keys = [column_name(key) for key in keys]
-    chosen = rows.where(f"problem IS NOT NULL OR sheet_name IN ({_literals(sheets)})")
-    store.replace(report_table(table), _verdicts(sheet_headers(chosen), list(sheets), keys))
-    rejected = store.read(report_table(table)).where("problem IS NOT NULL").select("source")
-    header_rows = look_up(chosen.where("row_no = 1"), rejected, ["source"], "left_anti")
 
+def joined_sheet(
+    rows: DataFrame, sheets: JoinedSheets, keys: Sequence[str], options: LoadOptions = LoadOptions()
+) -> Snapshot:
+    """Sheet rows in which each source has one sheet: its chosen ones, cleaned and joined from left to right.
+
+    Unmatched rows of every sheet stay, null keys match each other, and a repeated key gives every
+    combination. In each join, another header that both sides of that source have gains ``_X`` and ``_Y``.
+    A source that lacks a chosen sheet or a key gets a ``problem`` instead of rows.
+    """
+    keys, wanted = [column_name(key) for key in keys], chosen_sheets(sheets)
+    if not keys or wanted == []:
+        raise ValueError("A join needs at least one sheet and one key")
+    with snapshot(_plans(rows, sheets, keys), sides="max(if(problem IS NULL, size(tabs), 1))") as plans:
+        header_rows = rows.where("row_no = 1").join(places := _places(plans.rows), SHEET, "left_semi")
+        layouts = sheet_layouts(header_rows, options.rules).join(places, SHEET)
+        records = cleaned_records(rows, layouts, carry=["side", "slots"])
+        with snapshot(_sides(records, keys, options.keep_repeats)) as sides:
+            headers = plans.rows.selectExpr("source", "1L AS row_no", "header AS cells", "problem")
+            joined = stack([headers, _combined(sides.rows, plans.metrics["sides"] or 1)])
+            return snapshot(joined.selectExpr("*", "0 AS sheet_index", "'joined' AS sheet_name"))
+
+
+def _plans(rows: DataFrame, sheets: JoinedSheets, keys: list[str]) -> DataFrame:
+    """Per source, its chosen ``tabs`` in order, each with the columns ``taken``, and the joined ``header``."""
+    side, taken, missing_sheet = "sheet_index", "array_compact(names)", "NULL"
+    if (wanted := chosen_sheets(sheets)) is not None:
+        known_by = "string(sheet_index)" if isinstance(wanted[0], int) else "sheet_name"
+        side = f"int(nullif(array_position({_texts(wanted)}, {known_by}), 0))"
+        missing_sheet = f"get(array_except({_texts(wanted)}, collect_set({known_by})), 0)"
     if isinstance(sheets, Mapping):
-        columns = {sheet: [column_name(name) for name in names] for sheet, names in sheets.items()}
-    else:
-        columns = _found_columns(sheet_headers(header_rows), sheets, keys, options.max_columns)
-    with snapshot(cleaned_records(chosen, sheet_layouts(header_rows, options.rules))) as records:
-        sides = [
-            _side(records.rows, sheet, keys + columns[sheet], keys + labels)
-            for sheet, labels in _labels(columns).items()
-        ]
-        with snapshot(outer_join_all(sides, ["_source", *keys])) as combined:
-            # Each side is distinct already, and so is their join.
-            return stage_table(combined.rows, store, table, options.rules, keep_repeats=True)
-
-
-def _verdicts(headers: DataFrame, sheets: list[str], keys: list[str]) -> DataFrame:
-    missing_key = f"get(array_except(array({_literals(keys)}), names), 0)"
-    missing_sheet = f"get(array_except(array({_literals(sheets)}), collect_set(sheet_name)), 0)"
-    sheet_problem = f"coalesce(problem, 'sheet ' || sheet_name || ' lacks ' || {missing_key})"
+        listed = (_texts([column_name(name) for name in names]) for names in sheets.values())
+        taken = f"element_at(array({', '.join(listed)}), side)"
+    lacks_key = f"'sheet ' || sheet_name || ' lacks ' || get(array_except({_texts(keys)}, names), 0)"
+    tab = f"nvl2(side, struct(side, sheet_index, array_except({taken}, {_texts(keys)}) AS taken), NULL)"
+    header = """reduce(tabs, CAST(array() AS array<string>), (so_far, tab) -> concat(
+        transform(so_far, name -> if(array_contains(tab.taken, name), name || '_X', name)),
+        transform(tab.taken, name -> if(array_contains(so_far, name), name || '_Y', name))))"""
+    headers = sheet_headers(rows).withColumn("side", F.expr(side)).where("side IS NOT NULL OR sheet_index IS NULL")
     return (
-        headers.groupBy("source")
-        .agg(F.expr(f"coalesce(min({sheet_problem}), 'no sheet ' || {missing_sheet}) AS problem"))
-        .selectExpr("source", "nvl2(problem, 'rejected', 'loaded') AS outcome", "problem")
+        stack([headers, rows.select("source").distinct()])
+        .groupBy("source")
+        .agg(
+            F.expr(f"sort_array(collect_set({tab})) AS tabs"),
+            F.expr(f"coalesce(min(problem), min({lacks_key}), 'no sheet ' || {missing_sheet}) AS problem"),
+        )
+        .withColumn("header", F.expr(f"concat({_texts(keys)}, {header})"))
     )
 
 
-def _found_columns(
-    headers: DataFrame, sheets: Sequence[str], keys: list[str], limit: int
-) -> dict[str, list[str]]:
-    found = (
-        headers.selectExpr("sheet_name", "posexplode(names) AS (position, name)")
-        .where(f"name NOT IN ({_literals(keys)})")
-        .groupBy("sheet_name", "name")
-        .agg(F.expr("min(position) AS position"))
-        .orderBy("position", "name")
-        .take(limit + 1)
+def _places(plans: DataFrame) -> DataFrame:
+    """Each accepted sheet's ``side`` and ``slots``: its own names, where they stand in the joined header."""
+    earlier = "transform(flatten(slice(tabs.taken, 1, side)), name -> string(NULL))"
+    return (
+        plans.where("problem IS NULL")
+        .selectExpr("source", "tabs", "posexplode(tabs) AS (side, tab)")
+        .selectExpr("source", "tab.sheet_index", "side", f"concat({earlier}, tab.taken) AS slots")
     )
-    if len(found) > limit:
-        raise ValueError(f"The sheets have more than {limit} columns; name the ones to load")
-    return {sheet: [row.name for row in found if row.sheet_name == sheet] for sheet in sheets}
-
-
-def _labels(columns: Mapping[str, list[str]]) -> dict[str, list[str]]:
-    """The name that each sheet's columns have in the joined table."""
-    suppliers = Counter(name for names in columns.values() for name in names)
-    seen: Counter[str] = Counter()
-
-    def label(name: str) -> str:
-        seen[name] += 1
-        suffix = "xyz"[seen[name] - 1] if seen[name] <= 3 else seen[name]
-        return f"{name}_{suffix}" if suppliers[name] > 1 else name
-
-    return {sheet: [label(name) for name in names] for sheet, names in columns.items()}
 
 
-def _side(records: DataFrame, sheet: str, names: list[str], labels: list[str]) -> DataFrame:
+def _sides(records: DataFrame, keys: list[str], keep_repeats: bool) -> DataFrame:
+    """Repeats go into the join as a number, or three sheets would multiply them before they are dropped."""
+    values = {
+        column: F.expr(f"transform({names}, name -> try_element_at(fields, name))")
+        for column, names in (("keys", _texts(keys)), ("cells", "slots"))
+    }
+    rows = records.withColumn("fields", F.map_from_entries("fields")).withColumns(values)
+    alike = rows.groupBy("source", "side", "keys", "cells", F.expr(f"if({keep_repeats}, row_no, 0) AS apart"))
+    return alike.agg(F.min("row_no").alias("row_no"), F.sum("copies").alias("copies"))
+
+
+def _combined(sides: DataFrame, count: int) -> DataFrame:
+    names = [f"side_{side}" for side in range(count)]
+    tables = [
+        sides.where(f"side = {side}").selectExpr("source", "keys", f"struct(row_no, cells, copies) AS {name}")
+        for side, name in enumerate(names)
+    ]
+    merged = "(merged, cells) -> zip_with(merged, cells, (a, b) -> coalesce(a, b))"
     return (
-        records.where(f"sheet_name = {sql_string(sheet)}")
-        .withColumn("fields", F.map_from_entries("fields"))
-        .selectExpr("source", *(f"try_element_at(fields, {sql_string(name)})" for name in names))
-        .toDF("_source", *labels)
-        .distinct()
+        outer_join_all(tables, ["source", "keys"])
+        .withColumn("parts", F.array_compact(F.array(*names)))
+        .selectExpr(
+            "source",
+            "bigint(parts[0].row_no) AS row_no",
+            f"concat(keys, reduce(parts.cells, CAST(array() AS array<string>), {merged})) AS cells",
+            "reduce(parts.copies, 1L, (product, copies) -> product * copies) AS copies",
+        )
     )
 
 
-def _literals(values: Sequence[str] | Mapping[str, object]) -> str:
-    return ", ".join(map(sql_string, values))
+def _texts(values: Sequence[str | int]) -> str:
+    return f"CAST(array({', '.join(sql_string(str(value)) for value in values)}) AS array<string>)"

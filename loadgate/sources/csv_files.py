@@ -9,14 +9,21 @@ block settles which case applies.
 
 from __future__ import annotations
 
+import codecs
+import io
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.files import Location
 from loadgate.frames import sql_string
-from loadgate.sources.folders import listing_in_few_tasks, relative_path
+from loadgate.snapshots import snapshot
+from loadgate.sources.folders import DropFolder
 
 CSV_ENDING = ".csv"
+_BATCH_LINES = 10_000
 
 # A quote opens a quoted part only at the start of a field. Inside one, a quote is doubled.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -35,39 +42,69 @@ def csv_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all ``.csv`` files below ``folder``, numbered from 1 within their file.
 
     Files are UTF-8, comma-separated, with LF or CRLF. Fields stay untrimmed text. A file with bad
-    encoding or an unclosed quote gets rows with a ``problem``.
+    encoding or an unclosed quote gets rows with a ``problem``. An empty file is one empty line.
     """
-    root = Location(spark, folder).qualified()
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_ENDING}")
-    with listing_in_few_tasks(spark):
-        text = reader.text(root.as_pattern(), lineSep="\n")
-    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-    lines = text.select(
-        relative_path(path, root).alias("source"),
-        F.expr("_metadata.file_block_start AS block"),
-        F.expr("_metadata.file_block_length < _metadata.file_size AS is_split"),
-        F.expr("monotonically_increasing_id() AS line"),
-        "value",
+    drop, block_bytes = DropFolder(spark, folder), spark._jconf.filesMaxPartitionBytes()
+    blocks = snapshot(drop.listing(CSV_ENDING)).rows.selectExpr(
+        "file_path AS source",
+        f"explode(sequence(0, greatest(file_size - 1, 0), {block_bytes})) AS block",
+        f"(file_size > {block_bytes}) IS TRUE AS is_split",
     )
-    return _records(_numbered_lines(lines))
-
-
-def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Add the ``row_no`` of each line's record, and the ``problem`` that the line reveals."""
+    lines, split_lines = (_lines(drop, part, block_bytes) for part in (blocks, blocks.where("is_split")))
+    return _records(_numbered_lines(_tracked(lines), _block_starts(_tracked(split_lines))))
+
+
+def _lines(drop: DropFolder, blocks: DataFrame, block_bytes: int) -> DataFrame:
+    """The lines that begin in each block. A file that is gone or may not be read has a null line."""
+    filesystem, root = drop.filesystem, drop.root
+
+    def lines_of(source: str, start: int) -> Iterator[bytes | None]:
+        try:
+            with io.BufferedReader(filesystem.open_input_file(f"{root}/{source}"), 1 << 20) as file:
+                file.seek(max(start - 1, 0))
+                first = file.readline()
+                if not start:
+                    yield first.removeprefix(codecs.BOM_UTF8).removesuffix(b"\n")
+                position = file.tell()
+                while position < start + block_bytes and (line := file.readline()):
+                    position += len(line)
+                    yield line.removesuffix(b"\n")
+        except (FileNotFoundError, PermissionError):
+            yield None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = (block for batch in batches for block in zip(*batch.to_pydict().values()))
+        rows = ((*block, *line) for block in wanted for line in enumerate(lines_of(*block[:2])))
+        while chunk := list(islice(rows, _BATCH_LINES)):
+            *places, values = zip(*chunk)
+            yield pa.record_batch([*map(pa.array, places), pa.array(values, pa.binary())], names)
+
+    names = [*blocks.columns, "line", "value"]
+    schema = "source string, block bigint, is_split boolean, line bigint, value binary"
+    return drop.dealt_out(blocks).mapInArrow(read, schema).withColumn("value", F.expr("string(value)"))
+
+
+def _tracked(lines: DataFrame) -> DataFrame:
+    """Add the quote state and the records ``ended`` so far, for a block that starts outside and inside."""
     effects = lines.selectExpr(
         "*",
         f"int(value RLIKE {_ENDS_IN_QUOTES}) AS from_outside",
         f"""int('"' || value RLIKE {_ENDS_IN_QUOTES}) AS from_inside""",
     )
     records_ended = ", ".join(f"count_if(quoted[{begin}] = 0) OVER ({_LINES_SO_FAR})" for begin in (0, 1))
-    tracked = _track_quotes(effects, _LINES_SO_FAR).selectExpr("*", f"array({records_ended}) AS ended")
+    return _track_quotes(effects, _LINES_SO_FAR).selectExpr("*", f"array({records_ended}) AS ended")
+
+
+def _numbered_lines(tracked: DataFrame, block_starts: DataFrame) -> DataFrame:
+    """Add the ``row_no`` of each line's record, and the ``problem`` that the line reveals."""
     problem = """
-        CASE WHEN NOT is_valid_utf8(value) THEN 'unreadable: not UTF-8'
+        CASE WHEN value IS NULL THEN 'unreadable: the file cannot be opened'
+             WHEN NOT is_valid_utf8(value) THEN 'unreadable: not UTF-8'
              WHEN row_no > coalesce(records_in_file, records_in_block)
              THEN 'unreadable: a quote is never closed' END"""
     return (
         tracked.selectExpr("*", f"max(ended[0]) OVER ({_WHOLE_BLOCK}) AS records_in_block")
-        .join(_block_starts(tracked.where("is_split")), _BLOCK, "left")
+        .join(block_starts, _BLOCK, "left")
         .fillna({"start": 0, "records_before": 0})
         .withColumn("row_no", F.expr("records_before + ended[start] + quoted[start]"))
         .withColumn("problem", F.expr(problem))

@@ -1,64 +1,98 @@
-"""Drop folders: where people leave files to be loaded."""
+"""Drop folders: where people leave files to be loaded.
+
+Spark's file sources pass over empty files and names that begin with ``_`` or ``.``, fail on a colon, and
+hold all paths in one process. So tasks list and open the files themselves, through Arrow's file systems.
+"""
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator
-from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from loadgate.files import Location
+from loadgate.files import Location, task_filesystem
+from loadgate.frames import sql_string, status_frame
 
 # Only files with this ending, in this case, are taken for workbooks.
 WORKBOOK_ENDING = "xlsx"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-def read_files(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
-    """The files below ``folder``, or that one file, as ``(file_path, modified_at, file_bytes)``.
-
-    Paths are relative to the folder. A file is only opened if ``file_bytes`` is used. Spark passes
-    over empty files and names that begin with ``_`` or ``.``.
-    """
-    root = Location(spark, folder).qualified()
-    with listing_in_few_tasks(spark):
-        files = spark.read.format("binaryFile").load(
-            root.as_pattern(), recursiveFileLookup=True, pathGlobFilter=f"*{ending}"
-        )
-    return as_drop_files(files, root)
 
+_ENTRY_SCHEMA = "file_path string, modified_at timestamp, file_size bigint, is_folder boolean"
+_BATCH_BYTES = 8 << 20
+
+
+class DropFolder:
+    """Every file below a folder, whatever its name, or one single file. Paths are relative to ``root``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if not Location(spark, path).exists():
+            raise FileNotFoundError(f"There is no file or folder {path}")
+        self.spark = spark
+        self.filesystem, self.root = task_filesystem(Location(spark, path))
+        self._top = ("", None, None, True)
+        if (entry := self.filesystem.get_file_info(self.root)).is_file:
+            self.root, self._top = posixpath.dirname(self.root), (entry.base_name, entry.mtime, entry.size, False)
+
+    def listing(self, ending: str = "") -> DataFrame:
+        """``(file_path, modified_at, file_size)``. The subfolders are shared out among the tasks."""
+        top = self._open_folders(status_frame(self.spark, [self._top], _ENTRY_SCHEMA), recursive=False)
+        entries = self._open_folders(self.dealt_out(top), recursive=True)
+        return entries.where(f"NOT is_folder AND endswith(file_path, {sql_string(ending)})").drop("is_folder")
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """``(file_path, file_bytes)`` of just these files; null if one is gone or may not be read."""
+        filesystem, root = self.filesystem, self.root
+
+        def content(path: str) -> bytes | None:
+            try:
+                with filesystem.open_input_file(f"{root}/{path}") as file:
+                    return file.read()
+            except (FileNotFoundError, PermissionError):
+                return None
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                contents, size = [], 0
+                for done, path in enumerate(batch["file_path"].to_pylist(), start=1):
+                    contents.append(content(path))
+                    size += len(contents[-1] or b"")
+                    if size >= _BATCH_BYTES or done == len(batch):
+                        opened = batch[done - len(contents) : done]
+                        yield opened.append_column("file_bytes", pa.array(contents, pa.binary()))
+                        contents, size = [], 0
+
+        return self.dealt_out(files.select("file_path")).mapInArrow(read, "file_path string, file_bytes binary")
+
+    def dealt_out(self, work: DataFrame) -> DataFrame:
+        """A row that names a file is small but stands for much work, so it must not be merged by size."""
+        return work.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def _open_folders(self, entries: DataFrame, recursive: bool) -> DataFrame:
+        """Replace each folder among the entries by what it holds."""
+        filesystem, root, schema = self.filesystem, self.root, to_arrow_schema(StructType.fromDDL(_ENTRY_SCHEMA))
+
+        def held_by(folder: str) -> Iterator[tuple]:
+            for entry in filesystem.get_file_info(FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive)):
+                yield entry.path[len(root) + 1 :], entry.mtime, entry.size, entry.type == FileType.Directory
+
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = zip(*batch.to_pydict().values())
+                if found := [entry for row in rows for entry in (held_by(row[0]) if row[-1] else [row])]:
+                    yield pa.record_batch(list(zip(*found)), schema=schema)
+
+        return entries.mapInArrow(expand, _ENTRY_SCHEMA)
 
-@contextmanager
-def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
-    """Have Spark list folders with two tasks per core, unless the session says otherwise.
 
-    By default it starts a task for every folder, which for thousands of small drop folders takes
-    longer than reading them.
-    """
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS)
-
-
-def as_drop_files(binary_files: DataFrame, root: Location) -> DataFrame:
-    return binary_files.select(
-        relative_path(F.col("path"), root).alias("file_path"),
-        F.expr("modificationTime AS modified_at"),
-        F.expr("content AS file_bytes"),
-    )
-
-
-def relative_path(path: Column, root: Location) -> Column:
-    """What follows the qualified ``root`` in a path, or the file name if the root is that file."""
-    below_root = F.substr(path, F.lit(len(root.path) + 2))
-    return F.when(below_root != "", below_root).otherwise(root.name)
+def read_files(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
+    """The files below ``folder``, or that one file, as ``(file_path, file_bytes)``."""
+    drop = DropFolder(spark, folder)
+    return drop.read(drop.listing(ending))
 
 
 def is_workbook() -> Column:
@@ -84,7 +118,7 @@ def newest_workbooks(files: DataFrame) -> DataFrame:
 
 def newest_workbook(spark: SparkSession, folder: str) -> tuple[str, str]:
     """The path and default table name of the newest workbook that lies directly in ``folder``."""
-    pick = newest_workbooks(read_files(spark, folder, WORKBOOK_ENDING)).where("folder = ''").first()
+    pick = newest_workbooks(DropFolder(spark, folder).listing(WORKBOOK_ENDING)).where("folder = ''").first()
     if pick is None:
         raise FileNotFoundError(f"There is no workbook in {folder}")
     return (Location(spark, folder) / pick.file_path).path, pick.table_name

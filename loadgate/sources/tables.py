@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "drop_files": "file_path string, modified_at timestamp_ntz, file_bytes binary",
+    "tabbed_files": "file_path string, modified_at timestamp_ntz, file_bytes binary",
     "sheet_rows": """
         workbook_id bigint, modified_at timestamp_ntz, sheet_index int, sheet_name string,
         row_no int, cells array<string>""",

@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadgate import xlsx
-from loadgate.frames import estimated_bytes
 from loadgate.operators.joins import look_up
 from loadgate.operators.sheets import SHEET_ROW_SCHEMA
 
@@ -28,7 +27,13 @@ DEFAULT_SHEET = "clean"
 SheetSelector = str | int | Sequence[str] | Sequence[int]
 
 _BATCH_ROWS = 5_000
-_TASK_BYTES = 16 << 20
+
+
+def chosen_sheets(sheets: SheetSelector) -> list[str | int] | None:
+    """The names or positions that a selector lists, or None for all sheets."""
+    if isinstance(sheets, str | int):
+        return None if str(sheets).lower() == ALL_SHEETS else [sheets]
+    return list(sheets)
 
 
 def workbook_rows(files: DataFrame, sheets: SheetSelector = ALL_SHEETS) -> DataFrame:
@@ -38,14 +43,9 @@ def workbook_rows(files: DataFrame, sheets: SheetSelector = ALL_SHEETS) -> DataF
     if an empty one. A file that is unreadable or lacks a chosen sheet gets a row with a
     ``problem``; rows that it yielded before the damage showed are left for the caller to discard.
     """
-    if isinstance(sheets, str | int):
-        sheets = None if str(sheets).lower() == ALL_SHEETS else [sheets]
-    # Spark reckons megabytes for opening a file and so would start a Python task per few dozen.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(cores, estimated_bytes(files) // _TASK_BYTES), 2**31 - 1)
-    contents = files.select("file_path", "file_bytes").coalesce(tasks)
+    contents = files.select("file_path", "file_bytes")
     schema = StructType.fromDDL(SHEET_ROW_SCHEMA)
-    return contents.mapInArrow(partial(_decode, sheets, to_arrow_schema(schema)), schema)
+    return contents.mapInArrow(partial(_decode, chosen_sheets(sheets), to_arrow_schema(schema)), schema)
 
 
 def problems(rows: DataFrame) -> DataFrame:
@@ -72,8 +72,10 @@ def _decode(
         yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
 
-def _rows_of(path: str, content: bytes, wanted: Sequence[str | int] | None) -> Iterator[tuple]:
+def _rows_of(path: str, content: bytes | None, wanted: Sequence[str | int] | None) -> Iterator[tuple]:
     try:
+        if not content:
+            raise ValueError("the file cannot be opened" if content is None else "the file is empty")
         workbook = xlsx.Workbook(io.BytesIO(content))
         tabs = list(enumerate(workbook.sheet_names))
         if missing := [str(sheet) for sheet in wanted or [] if not any(sheet in tab for tab in tabs)]:

@@ -1,19 +1,24 @@
-"""Loading workbooks as they are dropped into a folder."""
+"""Loading workbooks as they are dropped into a folder.
+
+Spark's file stream would miss the same files as its batch reader, and remembers all paths in one process.
+Here the stream only sets the pace: each trigger lists the folder in tasks and loads what the report lacks.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loadgate.files import Location
-from loadgate.plans.load import LoadOptions, SheetLoad, report_table
+from loadgate.operators.profiling import profile_table, storage_type, with_storage_types
+from loadgate.plans.load import OWN_COLUMNS, LoadOptions, SheetLoad, report_table
 from loadgate.sinks.warehouse import Warehouse
 from loadgate.snapshots import snapshot
-from loadgate.sources.folders import BINARY_FILE_SCHEMA, WORKBOOK_ENDING, as_drop_files
+from loadgate.sources.folders import WORKBOOK_ENDING, DropFolder
 from loadgate.sources.workbooks import DEFAULT_SHEET, SheetSelector, workbook_rows
-from loadgate.streaming.common import append_batch, arrival_options, start
+from loadgate.streaming.common import append_batch, start
 
 
 def watch_folder(
@@ -27,23 +32,34 @@ def watch_folder(
 ) -> StreamingQuery:
     """Append every new workbook to ``table`` exactly once, and its fate to ``<table>_report``.
 
-    Files must appear whole, for instance by being moved in. The table is the one that a batch load
-    with ``LoadOptions(columns, typed=False)`` gives: its schema cannot depend on files still to come.
+    Files must appear whole, for instance by being moved in. They are stored about ``files_per_batch`` at a
+    time, and as text, since types depend on files still to come; ``watched_table`` adds the types.
     """
-    options = LoadOptions(columns, typed=False)
-    root = Location(warehouse.spark, folder).qualified()
-    reader = warehouse.spark.readStream.schema(BINARY_FILE_SCHEMA).options(
-        pathGlobFilter=f"*{WORKBOOK_ENDING}", **arrival_options(files_per_batch)
-    )
-
-    def load(new_files: DataFrame, batch_no: int) -> None:
-        with (
-            snapshot(workbook_rows(new_files, sheets)) as decoded,
-            SheetLoad(decoded.rows, options) as batch,
-        ):
-            append_batch(warehouse, table, batch.table(), batch_no)
-            stored = warehouse.read(table, [str(batch_no)])
-            append_batch(warehouse, report_table(table), batch.report(stored), batch_no)
-
-    files = as_drop_files(reader.load(root.as_pattern(), format="binaryFile"), root)
-    return start(files, warehouse, table, load, interval)
+    spark, report, options = warehouse.spark, report_table(table), LoadOptions(columns, typed=False)
+    drop = DropFolder(spark, folder)
+
+    def load(files: DataFrame) -> None:
+        # The report is written last. After a stop in between, the same number replaces the rows.
+        number = 1 + max((int(part) for part in warehouse.version(report).parts if part.isdigit()), default=-1)
+        with snapshot(workbook_rows(drop.read(files), sheets)) as decoded, SheetLoad(decoded.rows, options) as batch:
+            append_batch(warehouse, table, batch.table(), number)
+            append_batch(warehouse, report, batch.report(warehouse.read(table, [str(number)])), number)
+
+    def load_new_files(tick: DataFrame, tick_no: int) -> None:
+        files = drop.listing(WORKBOOK_ENDING)
+        if warehouse.exists(report):
+            files = files.join(warehouse.read(report).selectExpr("source AS file_path"), "file_path", "left_anti")
+        with snapshot(files) as new:
+            batches = math.ceil(new.count / files_per_batch) if files_per_batch else min(new.count, 1)
+            for batch in range(batches):
+                load(new.rows.where(f"pmod(hash(file_path), {batches}) = {batch}"))
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start(ticks, warehouse, table, load_new_files, interval)
+
+
+def watched_table(warehouse: Warehouse, table: str) -> DataFrame:
+    """What ``watch_folder`` has loaded so far, with the types and widths that a batch load would give."""
+    stored = warehouse.read(table)
+    types = profile_table(stored.drop(*OWN_COLUMNS)).select("column_name", storage_type())
+    return with_storage_types(stored, dict(types.collect()))

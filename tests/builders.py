@@ -17,6 +17,9 @@ STYLES = """<numFmts><numFmt numFmtId="164" formatCode="dd\\.mm\\.yyyy"/>
 <numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts><cellXfs><xf numFmtId="0"/>
 <xf numFmtId="14"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>"""
 
+# File names, without their ending, that Spark's own file sources skip or fail on.
+AWKWARD_NAMES = ("_a", "_dir/b", ".c", "d 10:30", "e:/f/.g/[h]")
+
 
 def workbook(sheets, shared="", properties=""):
     """A workbook's bytes. A sheet is a list of rows of texts, or the XML of its rows."""
@@ -46,11 +49,15 @@ def _rows_xml(rows):
         return f'<c r="{address}" t="inlineStr"><is><t>{escape(text)}</t></is></c>' if text else ""
 
     return "".join(
-        f'<row r="{no}">{"".join(cell(f"{chr(65 + n)}{no}", text) for n, text in enumerate(row))}</row>'
+        f'<row r="{no}">{"".join(cell(f"{_letters(n)}{no}", text) for n, text in enumerate(row))}</row>'
         for no, row in enumerate(rows, start=1)
     )
 
 
+def _letters(position):
+    return (_letters(position // 26 - 1) if position > 25 else "") + chr(65 + position % 26)
+
+
 def drop(folder, files, modified=None):
     """Put files, given by relative path, into a folder and return the folder's path."""
     for path, content in files.items():

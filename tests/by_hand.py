@@ -4,6 +4,7 @@ import csv
 import io
 import re
 import zipfile
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import groupby
 from xml.dom import minidom
@@ -41,23 +42,51 @@ def cleaned(name, text):
     return status(text) if "STATUS" in name else text
 
 
-def load(sheet):
-    """The remaining rows as dicts and the number of repeats, or None if a header repeats."""
+def records(sheet):
+    """The headers, and the cleaned rows as dicts of their values."""
     names = [(cell or "").strip().upper().replace(" ", "_") for cell in sheet.get(1, [])]
-    if any(name and names.count(name) > 1 for name in names):
-        return None
     rows = []
     for row_no, cells in sheet.items():
         values = {name: cleaned(name, cell or "") for name, cell in zip(names, cells) if name}
         if row_no > 1 and any(values.values()):
             rows.append({name: value for name, value in values.items() if value})
+    return [name for name in names if name], rows
+
+
+def copies(names, rows):
+    """How often each row occurs once the dates are converted."""
     for name in (name for name in names if "DATE" in name):
         holders = [row for row in rows if name in row]
         if all(date(row[name]) for row in holders):
             for row in holders:
                 row[name] = str(date(row[name]))
-    distinct = {frozenset(row.items()): row for row in rows}
-    return list(distinct.values()), len(rows) - len(distinct)
+    return Counter(frozenset(row.items()) for row in rows)
+
+
+def load(sheet):
+    """The remaining rows as dicts and the number of repeats, or None if a header repeats."""
+    names, rows = records(sheet)
+    if len(set(names)) < len(names):
+        return None
+    distinct = copies(names, rows)
+    return [dict(row) for row in distinct], len(rows) - len(distinct)
+
+
+def join(sheets, keys):
+    """The ``copies`` of the joined rows; none if a key is missing or a header repeats."""
+    names, rows = list(keys), []
+    for more_names, more_rows in map(records, sheets):
+        clashing = set(names) & set(more_names) - set(keys)
+        left, right = ({name: name + end * (name in clashing) for name in names + more_names} for end in ("_X", "_Y"))
+        names = [left[name] for name in names] + [right[name] for name in more_names if name not in keys]
+        if set(keys) - set(more_names) or any(len(set(own)) < len(own) for own in (names, more_names)):
+            return Counter()
+        sides = defaultdict(lambda: ([], []))
+        for side, (labels, own_rows) in enumerate([(left, rows), (right, more_rows)]):
+            for row in own_rows:
+                sides[tuple(map(row.get, keys))][side].append({labels[name]: row[name] for name in row})
+        rows = [a | b for lefts, rights in sides.values() for a in lefts or [{}] for b in rights or [{}]]
+    return copies(names, rows)
 
 
 def csv_sheet(content):

@@ -1,11 +1,11 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from loadgate.cli import main
-from loadgate.sinks.workbooks import WorkbookExports
+from tests import by_hand
 from tests.builders import drop, workbook
-from tests.helpers import assert_same_rows
 
 SHEETS = {"clean": [["tc id", "revision"], ["a:p"], ["b:p", "A"]], "units": [["tc id", "uom"], ["a:p", "EA"]]}
 
@@ -32,11 +32,17 @@ def test_load_inspect_patch_and_report(run, warehouse, tmp_path):
     assert warehouse.read("audit_log").count() == 3
 
 
-def test_sheets_can_be_joined_by_position_into_an_export(spark, run, tmp_path):
+def test_sheets_can_be_joined_by_position_into_an_export(run, tmp_path):
     folder = drop(tmp_path / "in", {"a.xlsx": workbook(SHEETS)})
-    run("load", folder, "joined", "--sheets", "0,1", "--join-on", "tc id", "--export")
-    exported = WorkbookExports(spark, str(tmp_path / "out")).read("joined")
-    assert_same_rows(exported, [("a.xlsx", "A:P", None, "EA"), ("a.xlsx", "B:P", "A", None)])
+    export = run("load", folder, "joined", "--sheets", "0,1", "--join-on", "tc id", "--export").split()[-1]
+    sheet = by_hand.workbook_sheets(Path(export.removeprefix("file:"), "a.xlsx").read_bytes())["Sheet1"]
+    assert list(sheet.values()) == [["TC_ID", "REVISION", "UOM"], ["A:P", None, "EA"], ["B:P", "A"]]
+
+
+def test_options_for_workbooks_are_refused_for_csv_files(run, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("load", drop(tmp_path / "in", {"a.csv": b"a\n1\n"}), "items", "--csv", "--export")
+    assert "do not go with --csv" in capsys.readouterr().err
 
 
 def test_partial_failures_show_in_the_exit_code(run, warehouse):
@@ -57,7 +63,7 @@ def test_staging_tables_can_live_in_a_database(run, warehouse, tmp_path):
 
 def test_listings_and_usage_errors(run, tmp_path, capsys):
     assert run("packages", drop(tmp_path / "own", {"mine/report.sql": b"", "notes/a.txt": b""})) == "mine\n"
-    assert run("packages").split() == ["basic", "bom_load", "item_load"]
+    assert run("packages").split() == ["basic", "bom_load", "intake", "item_load"]
     assert run("columns", "super") == "supersede: sup_id, sur_id\n"
     with pytest.raises(SystemExit):
         run("report", "item_stage", "basic", "--site", "moon")

@@ -7,10 +7,13 @@ import pytest
 from loadgate.operators.cleaning import NamingRules
 from loadgate.operators.profiling import recorded_storage_types
 from loadgate.plans import conform, load
-from loadgate.plans.export import export_cleaned
-from loadgate.plans.join_sheets import join_sheets
+from loadgate.plans.export import export_cleaned, exported_contents
+from loadgate.plans.join_sheets import join_sheets, join_workbooks
+from loadgate.snapshots import snapshot
+from loadgate.sources.folders import DropFolder
+from loadgate.sources.workbooks import workbook_rows
 from tests import by_hand
-from tests.builders import drop, sheet_rows, workbook
+from tests.builders import AWKWARD_NAMES, drop, sheet_rows, workbook
 from tests.helpers import assert_same_rows
 
 ITEMS = [
@@ -75,20 +78,60 @@ def test_each_file_of_a_folder_is_judged_by_itself(warehouse, tmp_path):
     ]
 
 
-def test_headers_beyond_the_column_limit_lose_no_value(spark, warehouse):
+@pytest.mark.parametrize(
+    ("load_folder", "ending", "content", "reason"),
+    [
+        (load.load_workbooks, ".xlsx", workbook({"clean": [["tc id"], ["a"]]}), "unreadable: the file is empty"),
+        (load.load_csv_files, ".csv", b"tc id\na\n", "no header: the first line is empty"),
+    ],
+    ids=["workbooks", "csv"],
+)
+def test_every_file_is_loaded_or_rejected_whatever_its_name(warehouse, tmp_path, load_folder, ending, content, reason):
+    good = {name + ending: content for name in AWKWARD_NAMES}
+    report = load_folder(drop(tmp_path / "in", good | {f"empty{ending}": b""}), warehouse, "items")
+    expected = [(path, "loaded", None, 1) for path in good] + [(f"empty{ending}", "rejected", reason, 0)]
+    assert_same_rows(report.select("source", "outcome", "problem", "rows_loaded"), expected)
+
+
+def test_every_header_gets_a_column(warehouse, tmp_path):
+    headers = ["TC_ID", "_NOTE", "_SOURCE", *(f"C{number}" for number in range(247))]
+    folder = drop(tmp_path / "in", {"wide.xlsx": workbook({"clean": [headers, headers, ["", *headers[1:]]]})})
+    load.load_workbooks(folder, warehouse, "wide")
+    table = warehouse.read("wide")
+    assert table.columns == ["TC_ID", "_NOTE", "_SOURCE as sent", *headers[3:], *load.OWN_COLUMNS]
+    values = load.loaded_values(table).select("column_name", "cell_value")
+    assert_same_rows(values, [(name, name) for name in headers + headers[1:]])
+
+
+def test_headers_beyond_the_column_limit_stop_the_load_until_columns_are_named(spark, warehouse):
     rows = sheet_rows(spark, {1: {"s": [["rare", "common"], ["r", "c"], [None, "d"]]}})
-    load.load_sheets(rows, warehouse, "wide", load.LoadOptions(max_columns=1))
+    with pytest.raises(ValueError, match="name the ones"):
+        load.load_sheets(rows, warehouse, "wide", load.LoadOptions(max_columns=1))
+    load.load_sheets(rows, warehouse, "wide", load.LoadOptions(["common"], max_columns=1))
     table = warehouse.read("wide")
     assert table.columns[:2] == ["COMMON", "_source"]
     values = load.loaded_values(table).select("column_name", "cell_value")
     assert_same_rows(values, [("RARE", "r"), ("COMMON", "c"), ("COMMON", "d")])
 
 
+def test_only_chosen_files_are_opened_and_their_bytes_are_never_shuffled(spark, tmp_path, capsys):
+    folder = DropFolder(spark, drop(tmp_path, {"old.xlsx": b"old", "new.xlsx": b"new"}))
+    listing = snapshot(folder.listing()).rows
+    # Opening a folder as a file is an error.
+    (tmp_path / "old.xlsx").unlink()
+    (tmp_path / "old.xlsx").mkdir()
+    chosen = folder.read(listing.where("file_path = 'new.xlsx'"))
+    workbook_rows(chosen).explain()
+    assert "file_bytes" not in capsys.readouterr().out.partition("Exchange")[2]
+    assert chosen.collect() == [("new.xlsx", b"new")]
+
+
 def test_only_the_newest_workbook_of_a_folder_is_loaded(warehouse, tmp_path):
     good, folder = workbook({"clean": ITEMS}), tmp_path / "in"
     drop(folder, {"tie/Old.xlsx": good, "broken/old.xlsx": good, "Top.xlsx.xlsx": good}, modified=100)
+    drop(folder, {"_hollow/old.xlsx": good}, modified=100)
     drop(folder, {"tie/b.xlsx": good, "tie/B.xlsx": good, "broken/new.xlsx": b"?"}, modified=200)
-    drop(folder, {"tie/newest.csv": b"a", "none/notes.txt": b"a"}, modified=300)
+    drop(folder, {"tie/newest.csv": b"a", "none/notes.txt": b"a", "_hollow/.new.xlsx": b""}, modified=300)
     report = load.load_newest_workbooks(str(folder), warehouse, "newest")
 
     assert_same_rows(
@@ -97,6 +140,7 @@ def test_only_the_newest_workbook_of_a_folder_is_loaded(warehouse, tmp_path):
             ("", "Top.xlsx.xlsx", "top", "loaded", 2),
             ("tie", "tie/B.xlsx", "b", "loaded", 2),
             ("broken", "broken/new.xlsx", "new", "rejected", 0),
+            ("_hollow", "_hollow/.new.xlsx", ".new", "rejected", 0),
             ("none", None, None, "no_file", None),
         ],
     )
@@ -107,8 +151,11 @@ def test_overlong_csv_records_are_quarantined_and_count_nowhere(warehouse, tmp_p
     files = {
         "a.csv": b"tc id,due date\r\n a ,1/2/2020\r\n\r\nb\r\nc,TBD,\r\n",
         "b.csv": b'name,TC_ID\n"two\nlines",N/A\n',
+        "headless.csv": b"\ntc id\nd\n",
     }
-    load.load_csv_files(drop(tmp_path / "in", files), warehouse, "items")
+    report = load.load_csv_files(drop(tmp_path / "in", files), warehouse, "items")
+    problems = report.select("source", "problem").dropna()
+    assert problems.collect() == [("headless.csv", "no header: the first line is empty")]
     assert_same_rows(
         warehouse.read("items").select("tc_id", "due_date", "name"),
         [("A", datetime(2020, 1, 2), None), ("B", None, None), ("N/A", None, "two\nlines")],
@@ -126,10 +173,11 @@ def test_sheets_join_on_several_keys_and_unfit_workbooks_are_listed(spark, wareh
     }
     join_sheets(sheet_rows(spark, workbooks), warehouse, "joined", ["left", "right"], ["tc id", "rev"])
 
-    table = warehouse.read("joined")
-    assert table.columns == ["_source", "TC_ID", "REV", "NAME_x", "NAME_y", "DUE_DATE"]
+    table, columns = warehouse.read("joined"), ["TC_ID", "REV", "NAME_X", "NAME_Y", "DUE_DATE"]
+    assert table.columns == [*columns, *load.OWN_COLUMNS]
     assert_same_rows(
-        table, [(1, "A", "1", "left", "right", datetime(2020, 1, 2)), (1, "B", "1", "alone", None, None)]
+        table.select("_source", *columns),
+        [(1, "A", "1", "left", "right", datetime(2020, 1, 2)), (1, "B", "1", "alone", None, None)],
     )
     assert_same_rows(
         warehouse.read("joined_report").select("source", "problem"),
@@ -137,6 +185,25 @@ def test_sheets_join_on_several_keys_and_unfit_workbooks_are_listed(spark, wareh
     )
 
 
+@pytest.mark.parametrize("keep_repeats", [False, True])
+def test_all_sheets_of_files_join_however_many_each_has(warehouse, tmp_path, keep_repeats):
+    names, units = [["tc id", "name"], ["a", "x"], ["A", "x"]], [["tc id", "uom"], ["a", "EA"], ["", "KG"]]
+    files = {"three.xlsx": workbook({"1": names, "2": units, "3": names}), "one.xlsx": workbook({"s": names})}
+    files["clash.xlsx"] = workbook({"1": [["tc id", "name", "name x"]], "2": names})
+    options = load.LoadOptions(keep_repeats=keep_repeats)
+    report = join_workbooks(drop(tmp_path / "in", files), warehouse, "joined", "all", ["tc id"], options)
+
+    copies = {
+        ("three.xlsx", "A", None, "x", "x", "EA"): 4,
+        ("three.xlsx", None, None, None, None, "KG"): 1,
+        ("one.xlsx", "A", "x", None, None, None): 2,
+    }
+    repeated = [(*row, 1) for row, count in copies.items() for _ in range(count)]
+    table = warehouse.read("joined").select("_source", "tc_id", "name", "name_x", "name_y", "uom", "_copies")
+    assert_same_rows(table, repeated if keep_repeats else [(*row, count) for row, count in copies.items()])
+    assert report.select("source", "problem").dropna().collect() == [("clash.xlsx", "sheet joined repeats NAME_X")]
+
+
 def test_an_export_keeps_the_order_and_continues_when_a_sheet_is_full(spark, warehouse):
     numbers = [[str(number)] for number in range(7)]
     workbooks = {1: {"a": ITEMS, "b": [["new", "tc_id"], ["x", "c"]]}, 2: {"long": [["n"], *numbers]}}
@@ -158,6 +225,12 @@ def test_an_export_keeps_the_order_and_continues_when_a_sheet_is_full(spark, war
     with zipfile.ZipFile(files[0]) as archive:
         assert b'<c r="C2" s="1"><v>43832' in archive.read("xl/worksheets/sheet1.xml")
 
+    sizes = exported_contents(folder).select("file_name", "data_rows")
+    assert_same_rows(sizes, [("1.xlsx", 3), ("2.xlsx", 3), ("2~2.xlsx", 3), ("2~3.xlsx", 1)])
+    files[2].write_bytes(b"")
+    with pytest.raises(ValueError, match="2~2.xlsx is unreadable"):
+        exported_contents(folder)
+
 
 def test_pieces_of_an_export_never_overflow_when_rows_are_counted_in_runs(spark, warehouse):
     sheet = [["n"], *([str(number) if number % 7 else ""] for number in range(1000))]
@@ -165,7 +238,7 @@ def test_pieces_of_an_export_never_overflow_when_rows_are_counted_in_runs(spark,
 
     files = sorted(Path(folder.path.removeprefix("file:")).glob("*.xlsx"))
     pieces = [list(by_hand.workbook_sheets(file.read_bytes())["Sheet1"].values())[1:] for file in files]
-    assert len(pieces) == 3 and max(map(len, pieces)) <= 320
+    assert list(map(len, pieces)) == [320, 320, 217]
     assert [row for piece in pieces for row in piece] == [row for row in sheet[1:] if row != [""]]
 
 
