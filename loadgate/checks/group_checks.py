@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadgate.checks.model import Check, CheckInputs, Figures
+from loadgate.checks.model import Check, CheckInputs, Figures, batch
 from loadgate.operators.joins import sorted_evenly, with_group_size
 
 
@@ -27,14 +27,14 @@ class Total(Figures):
         return totals(inputs.stage, checks)
 
     def finished(self, figures: DataFrame, inputs: CheckInputs) -> DataFrame:
-        return figures.select("cnt")
+        return figures.select(*batch(figures), "cnt")
 
 
 def totals(stage: DataFrame, checks: Mapping[int, Total]) -> DataFrame:
     """``(check_no, label, cnt)`` with one row per check and no labels."""
-    figures = stage.selectExpr(*(f"{check.aggregate} AS n{no}" for no, check in checks.items()))
+    figures = stage.groupBy(batch(stage)).agg(*(F.expr(f"{check.aggregate} AS n{no}") for no, check in checks.items()))
     rows = ", ".join(f"{no}, string(NULL), n{no}" for no in checks)
-    return figures.selectExpr(f"stack({len(checks)}, {rows}) AS (check_no, label, cnt)")
+    return figures.selectExpr(*batch(stage), f"stack({len(checks)}, {rows}) AS (check_no, label, cnt)")
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class Frequency(Figures):
     def finished(self, figures: DataFrame, inputs: CheckInputs) -> DataFrame:
         name = self.by.__name__ if self.by else self.column
         own_type = inputs.stage.select(self.label()).schema[0].dataType
-        counts = figures.select(F.col("label").cast(own_type).alias(name), "cnt")
+        counts = figures.select(*batch(figures), F.col("label").cast(own_type).alias(name), "cnt")
         return counts.orderBy(F.asc_nulls_last(name)) if self.ordered else counts
 
 
@@ -63,10 +63,10 @@ def frequencies(stage: DataFrame, checks: Mapping[int, Frequency]) -> DataFrame:
     """``(check_no, label, cnt)`` with one row per check and value."""
     labels = F.array(*(check.label().cast("string") for check in checks.values()))
     return (
-        stage.select(F.posexplode(labels).alias("position", "label"))
-        .groupBy("position", "label")
+        stage.select(*batch(stage), F.posexplode(labels).alias("position", "label"))
+        .groupBy(*batch(stage), "position", "label")
         .agg(F.expr("count(*) AS cnt"))
-        .selectExpr(_number_at_position(checks), "label", "cnt")
+        .selectExpr(*batch(stage), _number_at_position(checks), "label", "cnt")
     )
 
 
@@ -89,18 +89,18 @@ class Conflict(Figures):
         return conflicts(inputs.stage, checks)
 
     def finished(self, figures: DataFrame, inputs: CheckInputs) -> DataFrame:
-        return figures.selectExpr(f"label AS {self.key}", "cnt")
+        return figures.selectExpr(*batch(figures), f"label AS {self.key}", "cnt")
 
 
 def conflicts(stage: DataFrame, checks: Mapping[int, Conflict]) -> DataFrame:
     """``(check_no, label, cnt)`` with one row per check and conflicting key."""
     pairs = ", ".join(check.pair() for check in checks.values())
     return (
-        stage.selectExpr(f"posexplode(array({pairs})) AS (position, pair)")
-        .groupBy("position", "pair.label")
+        stage.selectExpr(*batch(stage), f"posexplode(array({pairs})) AS (position, pair)")
+        .groupBy(*batch(stage), "position", "pair.label")
         .agg(F.expr("count(DISTINCT pair.value) AS cnt"))
         .where("cnt > 1")
-        .selectExpr(_number_at_position(checks), "label", "cnt")
+        .selectExpr(*batch(stage), _number_at_position(checks), "label", "cnt")
     )
 
 
@@ -130,13 +130,13 @@ class SeveralValues(Check):
         values = stage.where(f"{self.value} IS NOT NULL").withColumn("value", F.col(self.value))
         if self.list_repeats:
             # Repeats cross the shuffle as a number and are spelled out only in the finished list.
-            values = values.groupBy(*self.keys, "value").count()
+            values = values.groupBy(*batch(stage), *self.keys, "value").count()
             number = "count(*)"
             entries = """transform(sort_array(collect_list(struct(value, count))),
                                    v -> v.value || repeat(', ' || v.value, v.count - 1))"""
         else:
             number, entries = "bigint(size(collect_set(value)))", "sort_array(collect_set(value))"
-        groups = values.groupBy(*self.keys).agg(
+        groups = values.groupBy(*batch(stage), *self.keys).agg(
             F.expr(number).alias(self.count_as),
             F.expr(f"array_join({entries}, ', ')").alias(self.list_as),
         )
@@ -151,6 +151,7 @@ class RepeatedKey(Check):
 
     def result(self, inputs: CheckInputs) -> DataFrame:
         folded = {f"_folded_{key}": F.upper(key) for key in self.keys}
+        folded |= {f"_own{name}": F.col(name) for name in batch(inputs.stage)}
         repeated = with_group_size(inputs.stage, folded, "cnt", at_least=2)
         return sorted_evenly(repeated, F.asc_nulls_last(self.keys[0]))
 
@@ -162,7 +163,11 @@ class Sample(Check):
     rows: int
 
     def result(self, inputs: CheckInputs) -> DataFrame:
-        return inputs.stage.limit(self.rows)
+        if not (own := batch(inputs.stage)):
+            return inputs.stage.limit(self.rows)
+        # Spark applies this limit in every task before it shuffles, so a large batch does no harm.
+        numbered = inputs.stage.withColumn("_number", F.row_number().over(Window.partitionBy(own).orderBy(own)))
+        return numbered.where(f"_number <= {self.rows}").drop("_number")
 
 
 def _number_at_position(checks: Mapping[int, Check]) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadgate.checks.group_checks import Frequency
-from loadgate.checks.model import Check, CheckInputs, Figures
+from loadgate.checks.model import Check, CheckInputs, Figures, batch
 from loadgate.frames import sql_string
 from loadgate.functions.records import UNTOUCHED, loader_record
 from loadgate.functions.text import CONTROL_CHARACTER, really_differs
@@ -68,7 +68,7 @@ class ExistingItemCheck(MasterCheck):
     @staticmethod
     def shared_pass(inputs: CheckInputs, checks: Mapping[int, ExistingItemCheck]) -> DataFrame:
         stage = inputs.stage
-        compared = stage.select(*(name for name in stage.columns if name.lower() in _COMPARED_COLUMNS))
+        compared = stage.select(*batch(stage), *(name for name in stage.columns if name.lower() in _COMPARED_COLUMNS))
         return look_up(compared, inputs.master.item_ids().distinct(), ["tc_id"], "left_semi", hot_in=stage)
 
 
@@ -82,11 +82,11 @@ class UnknownUnits(Figures):
     def shared_pass(inputs: CheckInputs, checks: Mapping[int, UnknownUnits]) -> DataFrame:
         numbers = ", ".join(f"if(form = {sql_string(check.form)}, {no}, NULL)" for no, check in checks.items())
         return invalid_units(inputs.stage, inputs.master).selectExpr(
-            f"explode(array_compact(array({numbers}))) AS check_no", "given_uom AS label", "cnt"
+            *batch(inputs.stage), f"explode(array_compact(array({numbers}))) AS check_no", "given_uom AS label", "cnt"
         )
 
     def finished(self, figures: DataFrame, inputs: CheckInputs) -> DataFrame:
-        return figures.selectExpr("label AS given_uom", "cnt").orderBy(F.asc_nulls_last("given_uom"))
+        return figures.selectExpr(*batch(figures), "label AS given_uom", "cnt").orderBy(F.asc_nulls_last("given_uom"))
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ class GroupFrequency(Frequency):
     """The ``owning_groups``, counted in the same pass as other frequencies."""
 
     def finished(self, figures: DataFrame, inputs: CheckInputs) -> DataFrame:
-        return _described_groups(figures.selectExpr("label AS grp", "cnt AS staged"), inputs.master)
+        return _described_groups(figures.selectExpr(*batch(figures), "label AS grp", "cnt AS staged"), inputs.master)
 
     def summarized(self, figures: DataFrame, number: int, inputs: CheckInputs) -> DataFrame:
         own = F.expr(f"check_no = {number} AND upper(label) = group_key")
@@ -104,7 +104,7 @@ class GroupFrequency(Frequency):
 
 def existing_items(stage: DataFrame, master: MasterData) -> DataFrame:
     """Staged rows paired with the master rows of the same id."""
-    return salted_join(stage.select("tc_id"), master.items(), ["tc_id"], stage)
+    return salted_join(stage.select(*batch(stage), "tc_id"), master.items(), ["tc_id"], stage)
 
 
 def new_items(stage: DataFrame, master: MasterData) -> DataFrame:
@@ -129,8 +129,11 @@ def owned_matches_per_site(stage: DataFrame, site_items: DataFrame) -> DataFrame
 
 def owned_matches(stage: DataFrame, master: MasterData) -> DataFrame:
     """The number of pairs of a staged row and an item that the chosen site owns."""
-    site_items = master.table("site_items").withColumn("site", F.lit(master.site))
-    return owned_matches_per_site(stage, site_items).selectExpr("coalesce(sum(cnt), 0) AS cnt")
+    staged = stage.groupBy(*batch(stage), "tc_id").agg(F.expr("count(*) AS staged"))
+    own_items = master.table("site_items").where("owning_site IS NULL")
+    owned = own_items.groupBy(F.expr("upper(item_id) AS tc_id")).agg(F.expr("count(*) AS owned"))
+    pairs = F.expr("coalesce(sum(owned * staged), 0) AS cnt")
+    return staged.join(owned, "tc_id", "left").groupBy(batch(stage)).agg(pairs)
 
 
 def registered_alternate_ids(stage: DataFrame, master: MasterData) -> DataFrame:
@@ -142,14 +145,14 @@ def registered_alternate_ids(stage: DataFrame, master: MasterData) -> DataFrame:
         "item_group",
         "local_site",
     )
-    staged = stage.selectExpr("tc_id", "alternateid AS given_altid")
-    return salted_join(staged, registered, ["given_altid"]).select("tc_id", *registered.columns)
+    staged = stage.selectExpr(*batch(stage), "tc_id", "alternateid AS given_altid")
+    return salted_join(staged, registered, ["given_altid"]).select(*batch(stage), "tc_id", *registered.columns)
 
 
 def differing_alternate_ids(stage: DataFrame, master: MasterData) -> DataFrame:
     """Staged items that are registered under another alternate id than the staged one."""
     registered = master.table("alt_ids").selectExpr("upper(item_id) AS tc_id", "alt_id AS current_altid")
-    staged = stage.select("tc_id", "alternateid")
+    staged = stage.select(*batch(stage), "tc_id", "alternateid")
     return salted_join(staged, registered, ["tc_id"], stage).where("alternateid <> current_altid")
 
 
@@ -159,7 +162,7 @@ def invalid_units(stage: DataFrame, master: MasterData) -> DataFrame:
     ``cnt`` is the number of items with the unit. A missing unit is invalid in both forms.
     """
     used = (
-        stage.groupBy(F.expr("uom AS given_uom"))
+        stage.groupBy(*batch(stage), F.expr("uom AS given_uom"))
         .agg(F.expr("count(DISTINCT tc_id) AS cnt"))
         .selectExpr("explode(array('symbol', 'code')) AS form", "*")
     )
@@ -172,13 +175,14 @@ def owning_groups(stage: DataFrame, master: MasterData) -> DataFrame:
 
     A group that the master lists twice counts its rows twice, which makes the double entry show.
     """
-    return _described_groups(stage.groupBy(F.expr("owninggroup AS grp")).agg(F.expr("count(*) AS staged")), master)
+    counts = stage.groupBy(*batch(stage), F.expr("owninggroup AS grp")).agg(F.expr("count(*) AS staged"))
+    return _described_groups(counts, master)
 
 
 def _described_groups(counts: DataFrame, master: MasterData) -> DataFrame:
     return (
         counts.join(_group_entries(master), F.expr("upper(grp) = group_key"), "left")
-        .selectExpr(*_GROUP_DETAILS, "grp", "erps", "staged * coalesce(entries, 1) AS cnt")
+        .selectExpr(*batch(counts), *_GROUP_DETAILS, "grp", "erps", "staged * coalesce(entries, 1) AS cnt")
         .orderBy(F.desc("cnt"), "grp")
     )
 
@@ -196,22 +200,23 @@ def revision_changes(stage: DataFrame, master: MasterData) -> DataFrame:
     """Stored revisions of existing items that differ from the staged one, with loader records."""
     record = loader_record("master_tc_id", "rev_current", "rev_new")
     return (
-        stage.selectExpr("tc_id", "revision AS rev_new")
+        stage.selectExpr(*batch(stage), "tc_id", "revision AS rev_new")
         .transform(salted_join, _with_revisions(master.items(), master), ["tc_id"], stage)
         .where("rev_new <> rev_current")
-        .select(record.alias("inp"), "tc_id", "rev_current", "rev_new")
+        .select(*batch(stage), record.alias("inp"), "tc_id", "rev_current", "rev_new")
     )
 
 
 def ambiguous_revisions(stage: DataFrame, master: MasterData) -> DataFrame:
     """Pairs of a staged row and a stored revision, for items that have more than one such pair."""
     # An item has as many pairs as staged rows times stored revisions; no need to build and count.
-    staged = stage.groupBy("tc_id").agg(F.expr("count(*) AS staged"))
+    item = [*batch(stage), "tc_id"]
+    staged = stage.groupBy(item).agg(F.expr("count(*) AS staged"))
     stored = _with_revisions(master.items(), master).groupBy("tc_id").agg(F.expr("count(*) AS stored"))
-    pairs = staged.join(stored, "tc_id").selectExpr("tc_id", "staged * stored AS cnt").where("cnt > 1")
+    pairs = staged.join(stored, "tc_id").selectExpr(*item, "staged * stored AS cnt").where("cnt > 1")
     items = look_up(master.items(), pairs, ["tc_id"], "inner", hot_in=master.item_ids())
-    ambiguous = _with_revisions(items, master).select("tc_id", "rev_current", "cnt")
-    return salted_join(stage.select("tc_id"), ambiguous, ["tc_id"], stage)
+    ambiguous = _with_revisions(items, master).select(*item, "rev_current", "cnt")
+    return salted_join(stage.select(item), ambiguous, item, stage)
 
 
 def status_changes(stage: DataFrame, master: MasterData) -> DataFrame:
@@ -223,11 +228,11 @@ def status_changes(stage: DataFrame, master: MasterData) -> DataFrame:
     names = master.lookup("status").selectExpr("puid AS status_puid", "upper(entry) AS at_site")
     stored = master.items().join(links.join(names, "status_puid", "left"), "puid", "left")
     return (
-        stage.selectExpr("tc_id", "item_status AS status_new")
+        stage.selectExpr(*batch(stage), "tc_id", "item_status AS status_new")
         .transform(salted_join, stored, ["tc_id"], stage)
         .where("nullif(upper(trim(status_new)), '') IS DISTINCT FROM at_site")
         .withColumn("inp", loader_record("master_tc_id", "status_new"))
-        .selectExpr("inp", "tc_id", "status AS status_current", "status_new")
+        .selectExpr(*batch(stage), "inp", "tc_id", "status AS status_current", "status_new")
     )
 
 
@@ -237,6 +242,7 @@ def name_changes(stage: DataFrame, master: MasterData) -> DataFrame:
         _text_changes(stage, master, "name")
         .withColumn("inp", loader_record("master_tc_id", "name_new", F.lit(UNTOUCHED)))
         .selectExpr(
+            *batch(stage),
             "inp",
             "tc_id",
             "name_current",
@@ -251,7 +257,7 @@ def description_changes(stage: DataFrame, master: MasterData) -> DataFrame:
     """Existing items whose staged description really differs from the site's, with loader records."""
     record = loader_record("master_tc_id", F.lit(UNTOUCHED), "description_new")
     return _text_changes(stage, master, "description").select(
-        record.alias("inp"), "tc_id", "description_current", "description_new"
+        *batch(stage), record.alias("inp"), "tc_id", "description_current", "description_new"
     )
 
 
@@ -271,10 +277,10 @@ def type_changes(stage: DataFrame, master: MasterData) -> DataFrame:
         .selectExpr("primary_puid AS puid", f"explode({types}) AS type_current")
     )
     return (
-        stage.selectExpr("tc_id", "engineering_type AS type_new")
+        stage.selectExpr(*batch(stage), "tc_id", "engineering_type AS type_new")
         .transform(salted_join, salted_join(forms, master.items(), ["puid"]), ["tc_id"], stage)
         .where("type_new IS DISTINCT FROM type_current")
-        .select("tc_id", "type_current", "type_new")
+        .select(*batch(stage), "tc_id", "type_current", "type_new")
     )
 
 
@@ -283,10 +289,10 @@ def unit_changes(stage: DataFrame, master: MasterData) -> DataFrame:
     units = master.lookup("unit").selectExpr("puid AS unit_puid", "entry AS uom_current")
     at_site = master.table("site_items").select("puid", "unit_puid").join(units, "unit_puid")
     return (
-        stage.selectExpr("tc_id", "uom AS uom_new")
+        stage.selectExpr(*batch(stage), "tc_id", "uom AS uom_new")
         .transform(salted_join, master.items().join(at_site, "puid"), ["tc_id"], stage)
         .where("uom_new IS DISTINCT FROM uom_current")
-        .select("tc_id", "uom_current", "uom_new")
+        .select(*batch(stage), "tc_id", "uom_current", "uom_new")
     )
 
 
@@ -301,7 +307,7 @@ def _text_changes(stage: DataFrame, master: MasterData, column: str) -> DataFram
     at_site = master.table("site_items").selectExpr("puid", f"{column} AS at_site")
     stored = master.items().withColumnRenamed(column, f"{column}_current").join(at_site, "puid")
     return (
-        stage.selectExpr("tc_id", f"{column} AS {column}_new")
+        stage.selectExpr(*batch(stage), "tc_id", f"{column} AS {column}_new")
         .transform(salted_join, stored, ["tc_id"], stage)
         .where(really_differs(F.col(f"{column}_new"), F.col("at_site")))
     )

@@ -19,6 +19,14 @@ from loadgate.sources.tables import TableSource
 # A package can report findings, feed the load utility or feed the bulk loader.
 MODES = ("report", "input_util", "input_bulk")
 
+# A stage with this column is checked as if each of its values had a table to itself, all in the same passes.
+BATCH = "_batch"
+
+
+def batch(rows: DataFrame) -> list[str]:
+    """The batch column if the rows have it, for a check to group by and to keep in its result."""
+    return [BATCH] if BATCH in rows.columns else []
+
 
 @dataclass(frozen=True)
 class CheckInputs:

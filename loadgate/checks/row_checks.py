@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.checks.model import Check, CheckInputs, Package
+from loadgate.checks.model import Check, CheckInputs, Package, batch
 from loadgate.frames import sql_string
 from loadgate.functions.text import CONTROL_CHARACTER, ascii_escaped, needs_ascii_escape
 
@@ -39,7 +39,7 @@ class RowCheck(Check):
         return suspects(inputs.stage, checks.values())
 
     def result(self, inputs: CheckInputs) -> DataFrame:
-        found = inputs.stage.where(self.fails()).select(*self.shown())
+        found = inputs.stage.where(self.fails()).select(*batch(inputs.stage), *self.shown())
         return found.distinct() if self.distinct else found
 
 
@@ -102,7 +102,7 @@ class ControlCharacters(RowCheck):
 def suspects(stage: DataFrame, checks: Collection[RowCheck]) -> DataFrame:
     """The rows that fail any of the checks, on which each finds the same as on the whole stage."""
     columns = sorted(set().union(*(check.reads() for check in checks)))
-    return stage.where(reduce(operator.or_, (check.fails() for check in checks))).select(*columns)
+    return stage.where(reduce(operator.or_, (check.fails() for check in checks))).select(*batch(stage), *columns)
 
 
 def findings(stage: DataFrame, checks: Mapping[int, RowCheck], columns: Sequence[str]) -> DataFrame:

@@ -16,6 +16,8 @@ from loadgate.checks.sql_checks import SqlCheck, sql_checks
 from loadgate.frames import stack, status_frame
 from loadgate.functions.text import clean_id
 from loadgate.plans.adhoc import update
+from loadgate.plans.batch_reports import report_each_batch
+from loadgate.plans.clone import BatchClones
 from loadgate.plans.report import report, summary
 from loadgate.plans.validate import loader_record_faults
 from loadgate.queries.workspace import Workspace
@@ -61,6 +63,15 @@ def report_item_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clone_and_report_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clone all item batches, run the 54 checks on each by itself, and return every batch's scorecard."""
+    space = Workspace(spark, data_dir)
+    clones = BatchClones(space, "item_stage", space.warehouse)
+    clones.clone_all(run_id=space.scratch.name)
+    scorecards = report_each_batch(clones, space.warehouse, item_load.REPORT, space.master, _written_and_logged(space))
+    return scorecards.toDF("loadidentifier", "check_no", "severity", "result_rows")
+
+
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the item package's 17 counting checks, without writing anything."""
     return summary(Workspace(spark, data_dir), "item_stage", item_load.NAME)

@@ -13,6 +13,7 @@ from loadgate.sources.tables import SCHEMAS
 from tests.builders import Tables
 from tests.helpers import settings
 
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 ROWS = 3000
 SKEWED, UNIQUE = "if(id % 3 = 0, 'HOT', 'K' || id)", "'V' || id"
 
@@ -39,7 +40,7 @@ def shares(spark, monkeypatch):
         return join(left, right, on, how)
 
     monkeypatch.setattr(frame_type, "join", measured)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield found
 
 

@@ -1,7 +1,10 @@
 """Every ready-made query against the SQL that states its result."""
 
 import math
+import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from loadgate.plans.estimates import ID_COLUMNS
@@ -123,6 +126,23 @@ def test_query_matches_its_sql(spark, folder, query):
     assert_matches_sql(result, STATED_IN_SQL[query], folder)
 
 
+def test_each_batch_is_reported_as_if_it_were_the_whole_table(spark, folder, tmp_path):
+    scorecards = reports.clone_and_report_batches(spark, folder).collect()
+    cleaned = f"SELECT DISTINCT * FROM {staging_sql.CLEANED_TABLES['item_stage']} WHERE batch <> ''"
+    columns, rows = run_sql(cleaned, folder)
+    batches = {}
+    for row in (dict(zip(columns, row)) for row in rows):
+        batches.setdefault(row["batch"], []).append(row)
+    assert_same_rows([row[:1] for row in scorecards], list(zip(batches)) * 54)
+
+    alone = shutil.copytree(folder, tmp_path / "alone") / "item_stage.parquet"
+    by_size = sorted(batches, key=lambda batch: (len(batches[batch]), batch))
+    for batch in (by_size[0], by_size[len(by_size) // 2], *by_size[-3:]):
+        pq.write_table(pa.Table.from_pylist(batches[batch], pq.read_schema(alone)), alone)
+        expected = [row[:3] for row in run_sql(reports_sql.ITEM_SCORECARD, alone.parent)[1]]
+        assert_same_rows([row[1:] for row in scorecards if row.loadidentifier == batch], expected)
+
+
 def test_sample_rows_come_from_the_table(spark, folder):
     sample = bag(item_checks.check_sample_rows(spark, folder))
     assert sample.total() == 200
