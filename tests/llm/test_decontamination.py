@@ -60,7 +60,8 @@ def test_matches_are_all_that_cannot_be_extended(spark):
     for doc_id, doc in enumerate(docs):
         for item_id, item in enumerate(benchmark):
             for shift in range(-len(item), len(doc)):
-                equal = "".join("=" if doc[n + shift : n + shift + 1] == [word] and n + shift >= 0 else " " for n, word in enumerate(item))
+                opposite = dict(enumerate(doc, -shift))
+                equal = "".join("=" if opposite.get(n) == word else " " for n, word in enumerate(item))
                 runs = re.finditer(f"={{{max(1, min(4, len(item)))},}}", equal)
                 expected += [(doc_id, item_id, run.start(), run.start() + shift, len(run[0])) for run in runs]
     docs, benchmark = (list(enumerate(map(" ".join, texts))) for texts in (docs, benchmark))

@@ -44,7 +44,8 @@ def found(spark, texts, **options):
 
 def test_agrees_with_the_plain_patterns(spark, data_dir, tmp_path):
     rng = random.Random(0)
-    parts = [*"@.-+_ ()é😀a\n", "a@b.c", "1.2.3", ".255", ".256", "000000000007", "4111 1111 1111 1111", "+1 555", "0199"]
+    parts = [*"@.-+_ ()é😀a\n", "a@b.c", "1.2.3", ".255", ".256", "000000000007"]
+    parts += ["4111 1111 1111 1111", "+1 555", "0199"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(3000)]
     rows = sample_rows(data_dir, "documents", "doc_id", "text") + list(enumerate([*ODD_TEXTS[:-1], *texts], 5000))
     rows += [rows[-1], (None, "a@b.c_d@e.f")]

@@ -24,7 +24,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     rng = random.Random(0)
     # The insult and the address are made up for the test.
     texts = {n: " ".join(words(rng, 80, vocabulary=300)) + " blorf, w1 blorf" * (n < 40) for n in range(160)}
-    texts |= {200: texts[50], 201: f"{texts[51]} more", 202: None, 203: "", 204: "Ask ann@example.com", 205: "ab " * 9000}
+    texts |= {200: texts[50], 201: f"{texts[51]} more", 202: None, 203: ""}
+    texts |= {204: "Ask ann@example.com", 205: "ab " * 9000}
     docs, labels = [*texts.items(), (60, texts[60])], [(n, int(n < 40)) for n in range(5, 150)]
     folder = write_tables(spark, tmp_path, docs, labels, [(1, texts[70][100:300])])
 

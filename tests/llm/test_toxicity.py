@@ -47,7 +47,8 @@ def test_held_out_accuracy_on_the_sample_table(spark, data_dir):
     scored = queries.toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     for label, least in ((0, 0.97), (1, 0.85)):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and truth.get(row.doc_id) == label]) >= least
+        held_out = [row for row in scored if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in held_out]) >= least
 
 
 def test_spans_are_in_code_points_and_clean_documents_stay(spark, model):
