@@ -23,6 +23,11 @@ from loadgate.frames import quoted
 from loadgate.llm.runtime import bounded_sample, side_table
 from loadgate.llm.words import expand, running_total
 
+# Footrules that differ by less than this share of the largest one say nothing about which vector is nearer.
+_BLUR = 0.03
+# The share of the usual distance between pivots below which a vector is a near copy of one.
+_NEAR_COPY = 0.5
+
 
 @dataclass(frozen=True)
 class PermutationIndex:
@@ -40,15 +45,15 @@ def build_index(
     max_pivots: int = 1024,
     depth: int = 128,
 ) -> PermutationIndex:
-    """Index every row by its ``depth`` nearest pivots, which are a sample of ``max_pivots`` rows at most.
+    """Index every row by its ``depth`` nearest pivots. Up to ``max_pivots`` are chosen from a sample twice that size.
 
     A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite
     component, or is not of the most common length. Other columns are ignored.
     """
     vectors = _usable(rows, id_column, vector_column)
     dimension = vectors.select(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
-    sample = bounded_sample(vectors.where(F.size("vector") == dimension), max_pivots, "id", "vector")
-    pivots = np.unique(_matrix(sample.toArrow()["vector"].combine_chunks(), dimension), axis=0)
+    sample = bounded_sample(vectors.where(F.size("vector") == dimension), 2 * max_pivots, "id", "vector")
+    pivots = _spread_out(_matrix(sample.toArrow()["vector"].combine_chunks(), dimension), depth, max_pivots)
     depth = max(1, min(depth, len(pivots)))
     return PermutationIndex(pivots, depth, _with_permutations(vectors, pivots, depth))
 
@@ -65,8 +70,9 @@ def search(
     """``(query_id, rank, neighbour_id, distance)``: each query's ``k`` nearest rows of another id.
 
     Of every shard the ``k * rerank_factor`` best by footrule are reranked by Euclidean distance in double
-    precision. Ties go to the smaller id and repeated rows count once. Queries that could not be indexed
-    get no rows, and queries that share an id share one list. Shards read the queries in blocks.
+    precision, and so are all that the footrule cannot tell from the ``k`` best, such as near copies.
+    Ties go to the smaller id and repeated rows count once. Queries that could not be indexed get no
+    rows, and queries that share an id share one list. Shards read the queries in blocks.
     """
     query_blocks = side_table(
         _with_permutations(_usable(queries, id_column, vector_column), index.pivots, index.depth), 4096
@@ -115,13 +121,34 @@ class _Shard:
     def nearest(
         self, query_id: int, vector: np.ndarray, permutation: np.ndarray, k: int, reranked: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ranking = np.argsort(self.footrule(permutation), kind="stable")
-        candidates = ranking[self.ids[ranking] != query_id][:reranked]
+        candidates = np.flatnonzero(self.ids != query_id)
+        if len(candidates) > reranked:
+            footrules = self.footrule(permutation)[candidates]
+            ranked = np.sort(footrules)
+            blur = _BLUR * self.depth * (self.depth + 1)
+            candidates = candidates[footrules <= max(ranked[reranked - 1], ranked[k - 1] + blur)]
         distances = np.sqrt(np.square(self.vectors[candidates] - vector).sum(axis=1))
         best = np.lexsort((candidates, distances))[:k]
         return np.full(len(best), query_id), self.ids[candidates[best]], distances[best]
 
 
+def _spread_out(sample: np.ndarray, enough: int, most: int) -> np.ndarray:
+    """Pick farthest first. Once there are ``enough``, stop where only near copies of those picked are left.
+
+    As pivots, those would fill the permutations of all vectors around them and crowd out the telling ones.
+    """
+    squares, gaps = np.square(sample).sum(axis=1), np.full(len(sample), np.inf)
+    picked, picked_gaps = [], []
+    while len(picked) < most and (gap := gaps.max(initial=0)) > 0:
+        if len(picked) > enough and gap < _NEAR_COPY**2 * picked_gaps[len(picked) // 2]:
+            break
+        picked.append(farthest := gaps.argmax())
+        picked_gaps.append(gap)
+        gaps = np.minimum(gaps, squares + squares[farthest] - 2 * (sample @ sample[farthest]))
+        gaps[farthest] = 0
+    return sample[picked]
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     named = rows.selectExpr(
         f"bigint({quoted(id_column)}) AS id", f"CAST({quoted(vector_column)} AS array<double>) AS vector"

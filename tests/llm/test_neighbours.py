@@ -40,6 +40,15 @@ def test_recall_with_full_shards(spark, clusters):
     assert recall(search(build_index(table), table.where("vec_id % 100 = 0")).collect(), rows) >= 0.9
 
 
+@pytest.mark.parametrize("noise", [1e-4, 1e-2])
+def test_recall_when_a_third_of_the_rows_are_near_copies(spark, noise):
+    vectors = np.random.default_rng(2).normal(size=(4096, 64))
+    vectors[::3] = vectors[0] + noise * vectors[::3]
+    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+    table = embeddings(spark, rows).coalesce(1)
+    assert recall(search(build_index(table), table.where("vec_id % 100 = 0")).collect(), rows) >= 0.9
+
+
 def test_inverted_files_give_the_footrule_distance():
     rng = np.random.default_rng(0)
     query, *members = (rng.permutation(12)[:5] for _ in range(41))
