@@ -3,21 +3,26 @@
 A span starts at every sentence. The spans' hashes are counted over the whole corpus and joined back, and a
 sentence goes if any span that covers it has occurred before. Only hashes and positions cross those
 shuffles; the texts are shuffled once, to meet their cuts.
+
+A text without punctuation, such as a transcript, is one long sentence that hardly ever repeats whole. So spans
+also slide over the clauses of every sentence that is longer than a span has to be.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from loadgate.frames import quoted
 from loadgate.llm.runtime import ROW_KEY, materialize, row_key, text_function, text_of
@@ -25,39 +30,62 @@ from loadgate.operators.joins import look_up
 
 # A line break, a full stop of a script without spaces, or other final punctuation before white space.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["')\]”’»]{0,3}\s)\s*""")
+_WORD = re.compile(r"\S+")
+_CLAUSE_WORDS = 6
+# Each kind of span has its own hash seed, or a sentence would pass for a repeat of its own clauses.
+_OF_SENTENCES, _OF_CLAUSES = range(2)
+_TALLY = "array<struct<span: binary, copies: int>>"
 _CUT = "struct<text: string, sentences: long, spans: array<struct<start: long, end: long>>>"
 
+Span = tuple[int, int, bytes]
+
 
 @dataclass(frozen=True)
 class SpanRule:
     """How far a span reaches.
 
     It has ``sentences`` sentences. It takes more while it is shorter than ``min_chars``, since "Yes. No.
-    Thanks." repeats by chance, and ends sooner once it has ``ample_chars``, which do not.
+    Thanks." repeats by chance, and ends sooner once it has ``ample_chars``, which do not. A span of clauses
+    always has ``ample_chars``.
     """
 
     sentences: int = 3
     min_chars: int = 80
     ample_chars: int = 160
 
-    def spans(self, sentences: list[str]) -> Iterator[tuple[int, int, bytes]]:
-        """``(first sentence, end, hash)`` of each span. Case and the kind of white space do not count."""
-        plain = [" ".join(sentence.lower().split()) for sentence in sentences]
-        for first in range(len(plain)):
-            chars = 0
-            for stop in range(first + 1, len(plain) + 1):
-                chars += len(plain[stop - 1])
-                if chars >= (self.min_chars if stop - first >= self.sentences else self.ample_chars):
-                    yield first, stop, xxh3_128_digest(" ".join(plain[first:stop]).encode())
-                    break
-            else:
+    def spans(self, text: str) -> Iterator[Span]:
+        """``(start, end, hash)`` of each span. Case and the kind of white space do not count."""
+        sentences = split_sentences(text)
+        yield from self._slide(sentences, 0, self.min_chars, _OF_SENTENCES)
+        for sentence, origin in zip(sentences, _offsets(sentences)):
+            if len(sentence) > self.ample_chars:
+                yield from self._slide(split_clauses(sentence), origin, self.ample_chars, _OF_CLAUSES)
+
+    def _slide(self, parts: list[str], origin: int, min_chars: int, seed: int) -> Iterator[Span]:
+        plain = [" ".join(part.lower().split()) for part in parts]
+        places, chars = _offsets(parts, origin), _offsets(plain)
+        for first in range(len(parts)):
+            enough = max(first + self.sentences, bisect_left(chars, chars[first] + min_chars, first + 1))
+            stop = min(enough, bisect_left(chars, chars[first] + self.ample_chars, first + 1))
+            if stop > len(parts):
                 return
+            yield places[first], places[stop], xxh3_128_digest(" ".join(plain[first:stop]).encode(), seed)
 
 
 def split_sentences(text: str) -> list[str]:
     """Each sentence with the white space after it, so that together they are the text."""
-    ends = [match.end() for match in _SENTENCE_END.finditer(text)]
-    return [text[start:end] for start, end in pairwise([0, *ends, len(text)]) if start < end]
+    return _split_at(text, [match.end() for match in _SENTENCE_END.finditer(text)])
+
+
+def split_clauses(sentence: str) -> list[str]:
+    """Runs of a few words that together are the sentence.
+
+    Of any six words in a row, the one with the smallest hash opens a clause (winnowing, after Schleimer et
+    al., 2003). Two texts thus cut a passage that they share at the same places, whatever surrounds it.
+    """
+    ranked = [(xxh3_64_intdigest(word[0].lower().encode()), word.start()) for word in _WORD.finditer(sentence)]
+    openers = map(min, *(ranked[shift:] for shift in range(_CLAUSE_WORDS)))
+    return _split_at(sentence, sorted({start for _, start in openers}))
 
 
 def remove_repeated_spans(
@@ -67,8 +95,8 @@ def remove_repeated_spans(
 
     A span's first occurrence is the earliest one in the document with the smallest id; null ids come last.
     Rows that share an id do not cut each other. ``removed_spans`` are code points of the original text,
-    the end exclusive. Null and empty texts, and those too short for a span, stay as they are. Texts are
-    read whole at any length, and other columns are ignored.
+    the end exclusive, and a cut within a sentence counts as one sentence. Null and empty texts, and those too
+    short for a span, stay as they are. Texts are read whole at any length, and other columns are ignored.
     """
     keyed = docs.select(*row_key(id_column, text_column), F.col(quoted(text_column)).alias("text"))
     cut_type = to_arrow_type(DataType.fromDDL(_CUT))
@@ -90,34 +118,49 @@ def remove_repeated_spans(
 
 
 def _repeats(keyed: DataFrame, rule: SpanRule) -> DataFrame:
-    """The documents that hold a repeated span, each with those that an earlier document holds too."""
+    """The documents that hold a repeated span, each with those that an earlier document holds too.
+
+    A document's distinct spans go by numbers, in the order in which they first come.
+    """
 
-    def hashes(texts: pa.Array) -> list[list[bytes]]:
-        return [[span for _, _, span in rule.spans(split_sentences(text))] for text in texts.to_pylist()]
+    def tally(texts: pa.Array) -> list[list[tuple[bytes, int]]]:
+        return [list(Counter(span for _, _, span in rule.spans(text)).items()) for text in texts.to_pylist()]
 
-    numbered = F.posexplode(text_function(hashes, "array<binary>")(text_of("text"))).alias("first", "span")
-    with materialize(keyed.select(*ROW_KEY, numbered)) as spans:
-        counts = spans.rows.groupBy("span").agg(F.min("id").alias("owner"), F.count("*").alias("copies"))
+    numbered = F.posexplode(text_function(tally, _TALLY)(text_of("text"))).alias("number", "tally")
+    with materialize(keyed.select(*ROW_KEY, numbered).select(*ROW_KEY, "number", "tally.*")) as spans:
+        counts = spans.rows.groupBy("span").agg(F.min("id").alias("owner"), F.sum("copies").alias("copies"))
         repeated = counts.where("copies > 1").drop("copies")
         occurrences = look_up(spans.rows, repeated, ["span"], "inner", hot_in=spans.rows)
-        seen_before = F.expr("collect_set(first) FILTER (WHERE NOT id <=> owner) AS seen_before")
+        seen_before = F.expr("collect_set(number) FILTER (WHERE NOT id <=> owner) AS seen_before")
         return materialize(occurrences.groupBy(*ROW_KEY).agg(seen_before)).rows
 
 
 def _cut(text: str, seen_before: set[int], rule: SpanRule) -> tuple[str, int, list[tuple[int, int]]]:
-    sentences = split_sentences(text)
-    goes, seen_here = [False] * len(sentences), set()
-    for first, stop, span in rule.spans(sentences):
-        if first in seen_before or span in seen_here:
-            goes[first:stop] = [True] * (stop - first)
+    repeats, seen_here = [], set()
+    for start, end, span in rule.spans(text):
+        if span in seen_here or len(seen_here) in seen_before:
+            repeats.append((start, end))
         seen_here.add(span)
 
-    kept, removed, position = [], [], 0
-    for gone, run in groupby(zip(goes, sentences), key=lambda pair: pair[0]):
-        passage = "".join(sentence for _, sentence in run)
-        if gone:
-            removed.append((position, position + len(passage)))
+    removed = _merged(repeats)
+    kept = (text[end:start] for (_, end), (start, _) in pairwise([(0, 0), *removed, (len(text), len(text))]))
+    return "".join(kept), sum(len(split_sentences(text[start:end])) for start, end in removed), removed
+
+
+def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """In order, with those that overlap or touch as one."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
         else:
-            kept.append(passage)
-        position += len(passage)
-    return "".join(kept), sum(goes), removed
+            merged.append((start, end))
+    return merged
+
+
+def _split_at(text: str, places: list[int]) -> list[str]:
+    return [text[start:end] for start, end in pairwise([0, *places, len(text)]) if start < end]
+
+
+def _offsets(parts: list[str], origin: int = 0) -> list[int]:
+    return list(accumulate(map(len, parts), initial=origin))

@@ -1,7 +1,10 @@
 import random
 
+from hypothesis import given
+from hypothesis import strategies as st
+
 from loadgate.llm import queries
-from loadgate.llm.sentence_dedup import SpanRule, remove_repeated_spans, split_sentences
+from loadgate.llm.sentence_dedup import SpanRule, remove_repeated_spans, split_clauses, split_sentences
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, sample_rows, words
 
@@ -19,6 +22,12 @@ def test_sentences_keep_every_character():
     assert split_sentences("".join(parts)) == parts
 
 
+@given(st.text("abİ \t\u3000", max_size=200))
+def test_clauses_keep_every_character_and_are_short(sentence):
+    clauses = split_clauses(sentence)
+    assert "".join(clauses) == sentence and all(len(clause.split()) <= 6 for clause in clauses)
+
+
 def test_agrees_with_reading_the_corpus_in_order(spark):
     rng, seen, expected = random.Random(0), set(), []
     corpus = [rng.choices([f"Sentence {n}. " for n in range(9)], k=rng.randrange(14)) for _ in range(80)]
@@ -46,6 +55,24 @@ def test_short_runs_stay_and_one_long_sentence_goes(spark):
     assert_same_rows(cleaned(spark, rows), [*rows[:3], (4, "Yours. ")])
 
 
+def test_a_passage_within_unpunctuated_text_goes_and_its_surroundings_stay(spark):
+    rng = random.Random(4)
+    passage = [f"shared{n}" for n in range(51)]
+    around = [(words(rng, rng.randrange(60)), words(rng, rng.randrange(60))) for _ in range(50)]
+    rows = [(n, " ".join(before + passage + after)) for n, (before, after) in enumerate(around)]
+    first, *others = cleaned(spark, rows).orderBy("doc_id").collect()
+    assert first.text == rows[0][1]
+    for row, (before, after) in zip(others, around[1:], strict=True):
+        assert [word for word in row.text.split() if word not in passage] == before + after
+        assert not set(row.text.split()) & set(passage[11:-11])
+
+
+def test_a_long_sentence_is_no_repeat_of_its_own_clauses(spark):
+    rng = random.Random(5)
+    rows = [(length, prose(rng, 1, length)) for length in range(15, 80)]
+    assert_same_rows(cleaned(spark, rows), rows)
+
+
 def test_odd_rows(spark):
     rng = random.Random(3)
     passage, refrain = prose(rng, 4), prose(rng, 3)
