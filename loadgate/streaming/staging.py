@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from heapq import nlargest
-from itertools import pairwise
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,29 +20,54 @@ from loadgate.streaming.running_table import RunningTable
 # The checks of the item package whose findings are counted per day.
 DAILY_CHECKS = {"no_revision": 14, "no_name": 28, "long_id": 16, "control_chars": 38}
 
-_MAX_PERIODS = 64
+_PERIODS = ("day", "week", "month")
 _REVISION = ("tc_id", "revision")
 _CURRENT_FIRST = ("staged_date", "name", "uom", "item_status")
 
 
 def pass_distinct_rows(
-    stream: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    interval: str | None = None,
+    period: str = "day",
+    parts_per_period: int = 32,
 ) -> StreamingQuery:
     """Append each distinct cleaned row to ``table`` once, however much later a repeat follows.
 
-    Streaming state would have to hold every row for ever, so the table itself is the memory. A repeat
-    has the ``staged_date`` of its first copy, and the files are sorted by it, so only the batch's own
-    days are read. Those rows are sifted by the batch, which spares a small batch from shuffling them.
+    Streaming state would have to hold every row for ever, so the table itself is the memory, which also
+    makes a repeated batch harmless. A repeat has the ``staged_date`` of its first copy, so rows are stored
+    in a folder per ``period`` and a batch opens only those of its own. Their rows are sifted by the batch,
+    which spares a small batch from shuffling them. ``parts_per_period`` folders are rewritten as one.
+
+    A table keeps its period. Where every batch spans years, a week or month saves many small files.
     """
+    if period not in _PERIODS:
+        raise ValueError(f"The period is one of {', '.join(_PERIODS)}")
+    layout = {"period": period}
+    if not warehouse.exists(table):
+        warehouse.commit(table, {}, stream.schema, layout)
+    if warehouse.version(table).notes != layout:
+        raise ValueError(f"{table} is not stored by {period}, so its repeats would not be found")
+    own_period = f"coalesce(string(date(date_trunc('{period}', staged_date))), 'undated') AS staged_period"
 
     def append(rows: DataFrame, batch_no: int) -> None:
+        current = warehouse.version(table)
+        periods = {name for (name,) in rows.selectExpr(own_period).distinct().collect()}
+        opened = {part: name for part in current.parts if (name := part.partition("/")[0]) in periods}
         unseen = rows.distinct()
-        if earlier_parts := set(warehouse.version(table).parts) - {str(batch_no)}:
-            stored = warehouse.read(table, earlier_parts).where(same_days(rows, "staged_date"))
-            unseen = look_up(unseen, look_up(stored, unseen, rows.columns, "left_semi"), rows.columns, "left_anti")
-        append_batch(warehouse, table, unseen.sortWithinPartitions("staged_date"), batch_no)
+        if opened:
+            seen = look_up(warehouse.read_version(current, opened), unseen, rows.columns, "left_semi")
+            unseen = look_up(unseen, seen, rows.columns, "left_anti")
+
+        parts_of = Counter(opened.values())
+        rewritten = {part for part, name in opened.items() if parts_of[name] >= parts_per_period}
+        dated = unseen.unionByName(warehouse.read_version(current, rewritten)).selectExpr("*", own_period)
+        folders = warehouse.write_parts(table, dated.hint("rebalance", "staged_period"), "staged_period")
+        kept = {part: folder for part, folder in current.parts.items() if part not in rewritten}
+        added = {f"{name}/{current.number}": folder for name, folder in folders.items()}
+        warehouse.commit(table, kept | added, rows.schema, layout, follows=current)
 
-    warehouse.create(table, stream.schema)
     return start(clean_table(stream), warehouse, table, append, interval)
 
 
@@ -107,22 +131,6 @@ def track_revisions(
     return start(blanks_to_null(stream), revisions.warehouse, revisions.name, add, interval)
 
 
-def same_days(rows: DataFrame, column: str) -> str:
-    """A condition for the file scan that holds on the rows' days, and on few others.
-
-    The days are joined into a bounded number of periods by bridging the shortest gaps between them.
-    """
-    found = {day for (day,) in rows.selectExpr(f"date({column})").distinct().collect()}
-    days = sorted(found - {None})
-    gaps = [number for number in range(1, len(days)) if (days[number] - days[number - 1]).days > 1]
-    breaks = sorted(nlargest(_MAX_PERIODS - 1, gaps, key=lambda number: days[number] - days[number - 1]))
-    periods = [
-        f"{column} BETWEEN TIMESTAMP_NTZ '{days[first]}' AND TIMESTAMP_NTZ '{days[stop - 1]} 23:59:59.999999'"
-        for first, stop in pairwise([0, *breaks, len(days)] if days else [])
-    ]
-    return " OR ".join([f"{column} IS NULL" if None in found else "false", *periods])
-
-
 def _sums(rows: DataFrame, *keys: str) -> DataFrame:
     sums = (F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in keys)
     return rows.groupBy(*keys).agg(*sums)
