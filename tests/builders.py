@@ -79,6 +79,11 @@ def sheet_rows(spark, workbooks):
     return as_sheet_rows(frame(spark, SCHEMAS["sheet_rows"], *rows))
 
 
+def rows(columns, *values, **shared):
+    """Dicts from tuples of the space-separated ``columns``, each with the ``shared`` values too."""
+    return [dict(zip(columns.split(), row, strict=True)) | shared for row in values]
+
+
 def table(spark, name, *rows):
     """One of the declared tables from dicts; columns that a dict lacks are null."""
     columns = StructType.fromDDL(SCHEMAS[name]).names

@@ -6,14 +6,9 @@ from loadgate.checks import item_load
 from loadgate.checks.model import CheckInputs
 from loadgate.plans.structure import hold_blocked
 from loadgate.plans.validate import dangling_relations
-from tests.builders import Tables, table
+from tests.builders import Tables, rows, table
 from tests.helpers import assert_same_rows
 
-
-def rows(columns, *values, **shared):
-    return [dict(zip(columns.split(), row, strict=True)) | shared for row in values]
-
-
 # Only A and B match the master: its ids are upper-cased, the staged ones are taken as they are.
 TABLES = {
     "item_stage": rows(
