@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 
 from loadgate.frames import status_frame
-from loadgate.sources.tables import SCHEMAS
 
 
 def frame(spark, schema, *rows):
@@ -22,10 +21,9 @@ def bag(rows):
 def run_sql(sql, folder):
     """The column names and rows that DuckDB gives for ``sql`` on a folder of tables."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(folder, f"{table}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         result = database.sql(sql)
         return result.columns, result.fetchall()
 
