@@ -11,10 +11,11 @@ so a retried task replaces a file with its equal. The ``_index`` table is commit
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import zstandard
@@ -27,7 +28,7 @@ from pyspark.sql.types import StructType
 from loadgate.files import Draft, Location, task_filesystem
 from loadgate.frames import quoted
 from loadgate.llm.runtime import PIECE_BYTES, bounded_sample, materialize, text_of
-from loadgate.llm.warc_format import decode_records, dictionary_frame, encode_record
+from loadgate.llm.warc_format import decode_records, dictionary_frame, encode_record, read_dictionary
 from loadgate.operators.joins import look_up
 
 _INDEX = "_index"
@@ -99,29 +100,40 @@ def read_index(folder: Location) -> DataFrame:
 def read_archives(folder: Location) -> DataFrame:
     """Every record that ``write_archives`` wrote; revisits have no payload. A damaged file is an error."""
     filesystem, path = task_filesystem(folder)
-    schema = to_arrow_schema(StructType.fromDDL(_RECORD_SCHEMA))
-
-    def records_of(file_name: str, expected: int) -> Iterator[dict]:
-        found = 0
-        with filesystem.open_input_stream(f"{path}/{file_name}", compression=None) as file:
-            for record in decode_records(file):
-                found += 1
-                yield record
-        if found != expected:
-            raise ValueError(f"{file_name} holds {found} of {expected} records")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for record in chain.from_iterable(records_of(*file) for file in _tuples(batches)):
-            pending.append(record)
-            size += _HEADER_BYTES + len(record["payload"] or b"")
-            if size >= PIECE_BYTES:
-                yield pa.RecordBatch.from_pylist(pending, schema)
-                pending, size = [], 0
-        yield pa.RecordBatch.from_pylist(pending, schema)
+    def read(files: Iterator[tuple]) -> Iterator[dict]:
+        for file_name, expected in files:
+            found = 0
+            with filesystem.open_input_stream(f"{path}/{file_name}", compression=None) as file:
+                for record in decode_records(file, read_dictionary(file)):
+                    found += 1
+                    yield record
+            if found != expected:
+                raise ValueError(f"{file_name} holds {found} of {expected} records")
 
     tasks = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
-    return read_index(folder).groupBy("file_name").count().repartition(tasks).mapInArrow(read, _RECORD_SCHEMA)
+    return _records(read_index(folder).groupBy("file_name").count().repartition(tasks), read)
+
+
+def fetch_records(folder: Location, pages: DataFrame, id_column: str = "page_id") -> DataFrame:
+    """Those rows of ``read_archives`` that belong to ``pages``, read by offset without touching the others.
+
+    Null and unknown ids find nothing, and a repeated id counts once.
+    """
+    filesystem, path = task_filesystem(folder)
+
+    def read(places: Iterator[tuple]) -> Iterator[dict]:
+        for file_name, frames in groupby(places, key=itemgetter(0)):
+            with filesystem.open_input_file(f"{path}/{file_name}") as file:
+                decompressor = read_dictionary(file)
+                for _, offset, length in frames:
+                    if offset + length > file.size():
+                        raise ValueError(f"{file_name} lacks the end of its record at {offset}")
+                    yield from decode_records(file.read_at(length, offset), decompressor)
+
+    wanted = pages.select(F.col(quoted(id_column)).alias("page_id")).distinct()
+    places = read_index(folder).join(wanted, "page_id", "semi").select("file_name", "offset", "length")
+    return _records(places.repartition("file_name").sortWithinPartitions("file_name", "offset"), read)
 
 
 def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
@@ -180,6 +192,23 @@ def _write_files(
     return records.mapInArrow(write, _INDEX_SCHEMA)
 
 
+def _records(places: DataFrame, read: Callable[[Iterator[tuple]], Iterator[dict]]) -> DataFrame:
+    """The records that ``read`` finds for each task's ``places``, handed on in batches of bounded size."""
+    schema = to_arrow_schema(StructType.fromDDL(_RECORD_SCHEMA))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for record in read(_tuples(batches)):
+            pending.append(record)
+            size += _HEADER_BYTES + len(record["payload"] or b"")
+            if size >= PIECE_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, schema)
+                pending, size = [], 0
+        yield pa.RecordBatch.from_pylist(pending, schema)
+
+    return places.mapInArrow(in_batches, _RECORD_SCHEMA)
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))

@@ -52,13 +52,17 @@ def encode_record(
     return "\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def decode_records(file: BinaryIO) -> Iterator[dict[str, Any]]:
-    """The records of one archive, one at a time. A payload that belies its digest is an error."""
+def read_dictionary(file: BinaryIO) -> zstandard.ZstdDecompressor:
+    """Take the leading frame off an archive, and return what opens each of the others."""
     magic, size = struct.unpack(_FRAME_HEAD, file.read(struct.calcsize(_FRAME_HEAD)))
     if magic != _DICTIONARY_MAGIC:
         raise ValueError("The archive does not begin with a dictionary")
-    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(file.read(size)))
-    stream = io.BufferedReader(decompressor.stream_reader(file, read_across_frames=True))
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(file.read(size)))
+
+
+def decode_records(frames: BinaryIO | bytes, decompressor: zstandard.ZstdDecompressor) -> Iterator[dict[str, Any]]:
+    """The records in these frames, one at a time. A payload that belies its digest is an error."""
+    stream = io.BufferedReader(decompressor.stream_reader(frames, read_across_frames=True))
     while stream.readline().startswith(b"WARC/"):
         lines = iter(lambda: stream.readline().decode().rstrip("\r\n"), "")
         fields = dict(line.split(": ", 1) for line in lines)

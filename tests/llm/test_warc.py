@@ -8,7 +8,7 @@ import zstandard
 
 from loadgate.files import Location
 from loadgate.llm import queries
-from loadgate.llm.warc import ArchiveOptions, read_archives, read_index, resolve_revisits, write_archives
+from loadgate.llm.warc import ArchiveOptions, fetch_records, read_archives, read_index, resolve_revisits, write_archives
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import ODD_TEXTS, sample_rows, with_clashing_columns
 
@@ -64,12 +64,31 @@ def test_each_record_is_a_frame_that_the_embedded_dictionary_opens(spark, tmp_pa
     assert with_dictionary < 0.8 * without
 
 
+def test_pages_are_fetched_by_offset_without_reading_the_others(spark, tmp_path):
+    pages = [(n, "http://example.com/", f"text {min(n, 38)}") for n in range(40)]
+    folder = archived(spark, tmp_path, pages)
+    wanted = [3, 3, 21, 38, 39, 1000, None]
+    # All other records are deliberately destroyed.
+    for page_id, file_name, offset, length in read_index(folder).collect():
+        if page_id not in wanted:
+            with Path(folder.path, file_name).open("r+b") as file:
+                file.seek(offset)
+                file.write(bytes(length))
+    fetched = fetch_records(folder, with_clashing_columns(frame(spark, "page_id long", *zip(wanted))))
+    assert_same_rows(
+        resolve_revisits(fetched).selectExpr("page_id", "string(payload)", "refers_to"),
+        [(3, "text 3", None), (21, "text 21", None), (38, "text 38", 39), (39, "text 38", None)],
+    )
+
+
 def test_a_truncated_file_is_an_error(spark, tmp_path):
     folder = archived(spark, tmp_path, [(1, "http://example.com/", "some text")])
     [file] = Path(folder.path).glob("*.warc.zst")
     file.write_bytes(file.read_bytes()[:-20])
     with pytest.raises(Exception, match="holds 0 of 1 records"):
         read_archives(folder).collect()
+    with pytest.raises(Exception, match="lacks the end of its record"):
+        fetch_records(folder, read_index(folder)).collect()
 
 
 def test_no_pages(spark, tmp_path):
