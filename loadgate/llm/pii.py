@@ -21,6 +21,33 @@ from loadgate.llm.runtime import text_of
 _CONTEXT_CHARS = 40
 _SUPPORT, _DOUBT = 0.3, 0.15
 
+# The countries of the IBAN registry, by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+# Only its length tells the last group of a number from an amount or a word after it. The last shape guesses.
+_IBAN_SHAPES = (
+    *(f"(?:{countries})(?: ?[A-Z0-9]){{{length - 2}}}" for length, countries in _IBAN_COUNTRIES.items()),
+    ".{4}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)",
+)
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -81,7 +108,7 @@ RECOGNIZERS = (
     Recognizer(
         kind="iban",
         hint="[0-9][0-9]",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b",
+        pattern=rf"\b(?=[A-Z][A-Z][0-9][0-9])(?:{'|'.join(_IBAN_SHAPES)})\b",
         confirms=checksums.is_iban,
         score=0.85,
         support="iban|bank|account|transfer|konto|compte|cuenta",

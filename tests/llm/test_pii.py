@@ -75,6 +75,15 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
     assert found(spark, ["123-45-6789"], min_score=0.3) == [[("ssn", "123-45-6789", 0.4)]]
 
 
+def test_an_account_number_ends_where_its_country_says(spark):
+    # Specimen numbers that belong to nobody.
+    accounts = ["BE68 5390 0754 7034", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "NO9386011117947"]
+    endings = [" 250 EUR", " ASAP", ""]
+    texts = [f"Pay {account}{ending}" for account in accounts for ending in endings]
+    redacted = redact(documents(spark, list(enumerate(texts)))).select("doc_id", "text")
+    assert_same_rows(redacted, enumerate(f"Pay [IBAN]{ending}" for ending in endings * len(accounts)))
+
+
 def test_very_long_runs_and_very_many_spans(spark):
     texts = ["a" * 500_000 + " @", "1" * 300_000 + ".1", "1 " * 100_000, "+1" + " " * 300_000, "a@b" + ".c" * 100_000]
     texts.append("é a@b.c " * 20_000)
