@@ -12,6 +12,7 @@ from loadgate.snapshots import snapshot
 
 # Only a search that goes deeper than this pays for building shortcuts.
 _ORDINARY_DEPTH = 24
+_PAIR = ["top", "node"]
 
 
 def reachable_from_tops(links: DataFrame) -> DataFrame:
@@ -28,8 +29,8 @@ def reachable_from_tops(links: DataFrame) -> DataFrame:
     # A node with many parents is reached from many tops.
     found, hubs = [frontier], arcs[0].rows.selectExpr("child AS node")
     while True:
-        improved = _shorter_ways(frontier, stack(saved.rows for saved in arcs), stack(found), hubs)
-        ways = snapshot(improved, open="count_if(open)")
+        with snapshot(_ways_from(frontier, stack(saved.rows for saved in arcs), hubs)) as tried:
+            ways = snapshot(_improvements(tried.rows, stack(found)), open="count_if(open)")
         found.append(ways.rows.drop("open"))
         if not ways.metrics["open"]:
             break
@@ -42,20 +43,23 @@ def reachable_from_tops(links: DataFrame) -> DataFrame:
     return below.withColumn("depth", F.expr("int(depth)"))
 
 
-def _shorter_ways(frontier: DataFrame, arcs: DataFrame, known: DataFrame, hubs: DataFrame) -> DataFrame:
-    """What a few steps from the frontier reach anew or sooner; ``open`` if not yet followed further."""
-    ways = [known.withColumnRenamed("depth", "known")]
+def _ways_from(frontier: DataFrame, arcs: DataFrame, hubs: DataFrame) -> DataFrame:
+    """What a few steps from the frontier reach; ``open`` if not yet followed further."""
+    ways = []
     for step in range(1, STEPS_PER_PASS + 1):
         frontier = _step_down(frontier, arcs, hubs)
-        ways.append(frontier.withColumnRenamed("depth", "followed" if step < STEPS_PER_PASS else "last"))
-    return (
-        stack(ways)
-        .groupBy("top", "node")
-        .agg(*(F.min(name).alias(name) for name in ("known", "followed", "last")))
-        .withColumn("depth", F.least("followed", "last"))
-        .where("known IS NULL OR depth < known")
-        .selectExpr("top", "node", "depth", "depth IS DISTINCT FROM followed AS open")
-    )
+        ways.append(frontier.withColumn("followed", F.lit(step < STEPS_PER_PASS)))
+    still_open = "min(depth) IS DISTINCT FROM min(depth) FILTER (WHERE followed) AS open"
+    return stack(ways).groupBy(*_PAIR).agg(F.expr("min(depth) AS depth"), F.expr(still_open))
+
+
+def _improvements(ways: DataFrame, known: DataFrame) -> DataFrame:
+    """The ways that reach their node anew or sooner.
+
+    The known pairs are sifted by the stored ways, so the small late passes scan them without a shuffle.
+    """
+    rivals = known.join(ways, _PAIR, "left_semi").groupBy(*_PAIR).agg(F.expr("min(depth) AS known"))
+    return ways.join(rivals, _PAIR, "left").where("known IS NULL OR depth < known").drop("known")
 
 
 def _step_down(reached: DataFrame, arcs: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
