@@ -10,6 +10,12 @@ import re
 _INTEGER, _OCTETS, _OID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+_PEM_CIPHER = re.compile(r"DEK-Info: [A-Z0-9-]+-CBC,((?:[0-9A-Fa-f]{16}){1,2})\b")
+_SHORTEST_CIPHERTEXT = 48
+# OpenPGP: the first bytes of a secret key packet, its versions, and the numbers of the public-key algorithms.
+_OPENPGP_SECRET_KEY = (b"\x94", b"\x95", b"\x96", b"\xc5")
+_OPENPGP_VERSIONS = (4, 5, 6)
+_OPENPGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
 # The lengths in bytes that a signature can have under each algorithm of JSON Web Signature.
 _SIGNATURE_BYTES = {
     "HS256": (32,),
@@ -37,6 +43,8 @@ def key_format(data: bytes) -> str | None:
     """
     if data.startswith(_OPENSSH_MAGIC):
         return "openssh_key" if _is_openssh_key(data.removeprefix(_OPENSSH_MAGIC)) else None
+    if data.startswith(_OPENPGP_SECRET_KEY):
+        return "openpgp_key" if _is_openpgp_key(data) else None
     if data[:1] != bytes([_SEQUENCE]):
         return None
     [(_, body)] = _der_elements(data)
@@ -57,6 +65,12 @@ def key_format(data: bytes) -> str | None:
     return None
 
 
+def is_encrypted_pem(block: str, data: bytes) -> bool:
+    """Whether a header of ``block`` names a cipher, and ``data`` is whole blocks of its initial vector's size."""
+    cipher = _PEM_CIPHER.search(block)
+    return bool(cipher) and len(data) >= _SHORTEST_CIPHERTEXT and len(data) % (len(cipher[1]) // 2) == 0
+
+
 def token_format(token: str) -> str | None:
     """``jwt`` if header and claims are JSON objects and the signature fits the algorithm named."""
     header, claims, signature = map(from_base64, token.split("."))
@@ -87,6 +101,33 @@ def _algorithm(identifier: bytes) -> bytes:
     return name if tag == _OID else b""
 
 
+def _is_openpgp_key(data: bytes) -> bool:
+    key, *names_and_signatures = _openpgp_packets(data)
+    version, algorithm = key[:1] + key[5:6]
+    return version in _OPENPGP_VERSIONS and algorithm in _OPENPGP_ALGORITHMS and bool(names_and_signatures)
+
+
+def _openpgp_packets(data: bytes) -> list[bytes]:
+    """The contents of packets, in the old or the new format, whose lengths must add up to all of ``data``."""
+    packets, position = [], 0
+    while position < len(data):
+        head, first, *rest = data[position : position + 6]
+        if head < 0xC0:
+            width = 1 << (head & 3)
+            length = int.from_bytes([first, *rest][:width])
+        elif first < 192:
+            width, length = 1, first
+        elif first < 224:
+            width, length = 2, int.from_bytes([first - 192, *rest[:1]]) + 192
+        else:
+            width, length = 5, int.from_bytes(rest)
+        position += 1 + width + length
+        if head < 0x80 or position > len(data):
+            raise ValueError("A packet has no header or is longer than what holds it")
+        packets.append(data[position - length : position])
+    return packets
+
+
 def _is_openssh_key(data: bytes) -> bool:
     cipher, data = _ssh_string(data)
     _derivation, data = _ssh_string(data)

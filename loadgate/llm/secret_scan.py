@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from loadgate.frames import quoted
-from loadgate.llm.key_formats import from_base64, key_format, token_format
+from loadgate.llm.key_formats import from_base64, is_encrypted_pem, key_format, token_format
 from loadgate.llm.runtime import text_function, text_of
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -27,7 +27,9 @@ _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
 _LOWER_HEX = re.compile("[0-9a-f]{24,}")
 
 _BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]++)-----(?P<body>[A-Za-z0-9+/=\s\\]++)-----END \1-----")
+_HEADER = rf"{_BREAK}[A-Za-z-]++: (?:(?!-----)[^\r\n\\])*+"
+_HEADER_OR_CHECKSUM = re.compile(rf"{_HEADER}|{_BREAK}=[A-Za-z0-9+/]{{4}}")
+_ARMOURED = re.compile(rf"-----BEGIN ([A-Z0-9 ]++)-----(?P<body>(?:{_HEADER})*+[A-Za-z0-9+/=\s\\]++)-----END \1-----")
 _BASE64 = re.compile(rf"(?P<body>[\w+/-]{{40,}}+(?:{_BREAK}[\w+/-]{{40,}}+)*+=*+)(?:{_BREAK}[\w+/]++=*+)?", re.ASCII)
 _HEX = re.compile("(?P<body>[0-9A-Fa-f]{64,})")
 _TOKEN = re.compile(r"(?<![\w-])(?P<body>e[yw][\w-]++\.[\w-]++\.[\w-]{40,}+)", re.ASCII)
@@ -75,8 +77,12 @@ def _by_structure(text: str, depth: int = 0) -> list[Span]:
             return inner[0][2]
         return key_format(data)
 
+    def in_armour(body: str) -> str | None:
+        data = from_base64(_HEADER_OR_CHECKSUM.sub("", body))
+        return "encrypted_key" if is_encrypted_pem(body, data) else in_bytes(data)
+
     readers = {
-        _ARMOURED: lambda body: in_bytes(from_base64(body)),
+        _ARMOURED: in_armour,
         _BASE64: lambda body: in_bytes(from_base64(body)),
         _HEX: lambda body: in_bytes(bytes.fromhex(body)),
         _TOKEN: token_format,

@@ -36,8 +36,14 @@ def ssh(*strings):
     return b"".join(len(string).to_bytes(4) + string for string in strings)
 
 
-def armoured(data):
-    return f"-----BEGIN MADE UP KEY-----\n{base64.encodebytes(data).decode()}-----END MADE UP KEY-----"
+def armoured(data, headers="", checksum=""):
+    body = base64.encodebytes(data).decode()
+    return f"-----BEGIN MADE UP KEY-----\n{headers}{body}{checksum}-----END MADE UP KEY-----"
+
+
+def openpgp(head, size, version=4, algorithm_id=1):
+    """A key packet of ``size`` bytes, then one with a user's name."""
+    return bytes.fromhex(head) + bytes([version, 0, 0, 0, 0, algorithm_id]).ljust(size, b"\xaa") + b"\xb4\x06nobody"
 
 
 def signed(header, claims, signature):
@@ -53,7 +59,9 @@ KEYS = {
     "pkcs8_key": der(0x30, integers(0), algorithm("2a864886f70d010101"), der(4, RSA)),
     "encrypted_key": der(0x30, algorithm("2a864886f70d01050d"), der(4, bytes(64))),
     "openssh_key": b"openssh-key-v1\0" + ssh(b"none", b"none", b"") + b"\0\0\0\1" + ssh(ssh(b"ssh-ed25519"), bytes(64)),
+    "openpgp_key": openpgp("950100", 256),
 }
+ENCRYPTED = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'AB' * 16}\n\n"
 
 
 def confirmed(spark, texts):
@@ -100,6 +108,15 @@ def test_keys_are_confirmed_in_every_encoding(spark):
     assert confirmed(spark, [f"é😀 {encoded}\nnext" for _, encoded in expected]) == [[span] for span in expected]
 
 
+def test_armour_may_have_headers_and_a_checksum(spark):
+    lengths = {"9458": 88, "950100": 256, "9600000100": 256, "c558": 88, "c5c040": 256, "c5ff00002400": 9216}
+    headers = "Version: Made Up 1.0\nComment: https://example.com/a-b\n\n"
+    blocks = [("openpgp_key", armoured(openpgp(*length), headers, "=AbC1\n")) for length in lengths.items()]
+    blocks.append(("encrypted_key", armoured(b"\x30\xff" * 64, ENCRYPTED)))
+    expected = [(kind, block.replace("\n", end)) for kind, block in blocks for end in ("\n", "\r\n", "\\n", "\n  ")]
+    assert confirmed(spark, [f"é😀 {block}\nnext" for _, block in expected]) == [[span] for span in expected]
+
+
 def test_lookalikes_are_not_reported(spark):
     rng = random.Random(1)
     broken = [RSA[:-1], RSA + b"\0", der(0x30), der(0x30, integers(0, P * Q + 2, 65537, 3, P, Q, 5, 7, 11))]
@@ -107,6 +124,11 @@ def test_lookalikes_are_not_reported(spark):
     noise = [b"\x30" + rng.randbytes(rng.randrange(200)) for _ in range(2000)]
     texts = [armoured(data) for data in (*broken, public, KEYS["openssh_key"][:-9], *noise)]
     texts += [signed(header, {}, bytes(33)) for header in ({"alg": "HS256"}, {"alg": []}, {"typ": "JWT"})]
+    whole, public_packet = KEYS["openpgp_key"], openpgp("990100", 256)
+    unknown = openpgp("9458", 88, version=9), openpgp("9458", 88, algorithm_id=99)
+    texts += [armoured(data) for data in (public_packet, *unknown, whole[:-1], whole[:-8], whole + b"\0\0")]
+    texts += [armoured(b"\xff" * size, ENCRYPTED) for size in (0, 16, 127)]
+    texts += ["-----BEGIN A-----\nComment: " * 20_000]
     texts += ["ey" * 200_000, "-----BEGIN A-----" * 20_000, ("A" * 64 + "\n") * 20_000, *ODD_TEXTS]
     assert not any(confirmed(spark, texts))
 
