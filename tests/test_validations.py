@@ -8,8 +8,10 @@ from loadgate.plans.merge import merged_items
 from loadgate.plans.reconcile import arrivals, mirror_lag, site_disagreements
 from loadgate.plans.validate import bom_faults, document_faults, loader_record_faults
 from loadgate.queries.item_checks import item_worklist
+from loadgate.queries.staging import profile_widths
 from loadgate.sources.master import MasterData
 from loadgate.sources.sites import replicated_sites
+from loadgate.sources.tables import STAGING_TABLES
 from tests.builders import Tables, rows, table
 from tests.helpers import assert_same_rows
 
@@ -197,3 +199,24 @@ def test_a_mirror_lags_by_missing_surplus_and_stale_items(spark):
         mirror_lag(sites["standby"], sites["primary"]),
         [("2", "B", "stale", "item_id,name"), ("p", "C", "missing", None), ("P", "D", "surplus", None)],
     )
+
+
+def test_widths_are_those_of_the_cleaned_values(spark, tmp_path):
+    items = rows("tc_id name description item_status", (" ab ", " 😀x ", "", " active "), ("c", None, None, ""))
+    dates = rows("rev_creation_date rev_release_date", ("2021-02-28", "2021-02-28"), ("3/1/2021", "2021-02-30"))
+    tables = Tables(spark, item_stage=items, doc_stage=dates)
+    for name in STAGING_TABLES:
+        tables.read(name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    expected = {
+        ("item_stage", "tc_id"): "VARCHAR(7)",
+        ("item_stage", "name"): "VARCHAR(9)",
+        ("item_stage", "item_status"): "VARCHAR(11)",
+        ("item_stage", "description"): "VARCHAR(555)",
+        ("item_stage", "uom"): "VARCHAR(55)",
+        ("item_stage", "rev_creation_date"): None,
+        ("doc_stage", "rev_creation_date"): "TIMESTAMP",
+        ("doc_stage", "rev_release_date"): "TEXT",
+        ("bom_stage", "quantity"): "VARCHAR(55)",
+    }
+    found = {(name, column.lower()): kind for name, column, kind in profile_widths(spark, str(tmp_path)).collect()}
+    assert {column: found.get(column) for column in expected} == expected
