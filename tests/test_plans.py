@@ -93,6 +93,36 @@ def test_a_run_shares_its_passes_and_finds_what_each_check_finds_alone(spark, sm
     concurrently(spark, compare, run.outcomes)
 
 
+def shuffled_bytes(rows, capsys):
+    """What the shuffles of a frame that has been collected held, before compression."""
+    rows.explain("formatted")
+    sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w+)", capsys.readouterr().out)
+    return sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)
+
+
+def test_wide_rows_that_are_neither_repeated_nor_in_the_master_are_not_shuffled(spark, capsys):
+    inputs = CheckInputs.of(Tables(spark, item_master=[{"tc_id": "k7"}]), "item_stage")
+    columns = ("'K' || id % 2000 AS tc_id", "string(NULL) AS revision", "repeat(md5(string(id)), 32) AS description")
+    inputs = replace(inputs, stage=spark.range(2002).selectExpr(*columns))
+    checks, stage_bytes = item_load.REPORT.checks, 2002 * 1024
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        repeated, existing = checks[4].result(inputs), checks[5].shared_pass(inputs, {})
+        assert [(row.tc_id, row.cnt) for row in repeated.collect()] == [("K0", 2), ("K0", 2), ("K1", 2), ("K1", 2)]
+        assert [row.tc_id for row in existing.collect()] == ["K7"]
+        assert 0 < shuffled_bytes(repeated, capsys) < stage_bytes / 5
+        assert 0 < shuffled_bytes(existing, capsys) < stage_bytes / 5
+
+
+def test_a_crowded_bloom_filter_changes_no_result(spark, small_data_dir, monkeypatch):
+    inputs = CheckInputs.of(TableFolder(spark, small_data_dir), "item_stage")
+    package = item_load.REPORT.only(4, 5, *range(48, 55))
+    roomy = [outcome.rows for outcome in run_package(package, inputs).outcomes]
+    monkeypatch.setattr("loadgate.operators.joins._FILTER_WORDS", 1)
+    crowded = run_package(package, inputs)
+    crowded.raise_on_failure()
+    assert [outcome.rows for outcome in crowded.outcomes] == roomy
+
+
 def nulls_last(value):
     return value is None, value or ""
 
