@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadgate.frames import estimated_bytes, sql_string, stack
 from loadgate.operators.cleaning import DEFAULT_RULES, blanks_to_null, clean_table, normalize_names
+from loadgate.operators.joins import sorted_distinct
 from loadgate.plans.stage import Staged, stage_table
 from loadgate.session import concurrently
 from loadgate.sinks.warehouse import TableStore, Warehouse
@@ -73,12 +74,9 @@ class BatchClones:
         unassigned = self._staged.where("loadidentifier IS NULL OR loadidentifier = ''")
         self._warehouse.replace(f"{self.source_table}_unassigned", unassigned)
         rows = self._cleaned("loadidentifier <> ''")
-        # Rebalancing gives each task few parts to write, and splits the part of a huge batch.
-        arranged = (
-            rows.selectExpr("*", f"crc32(load_batch) % {parts} AS part")
-            .hint("rebalance", "part")
-            .sortWithinPartitions("part", "load_batch")
-        )
+        # Ranges of whole rows give each task few parts to write, keep a small batch together and split a huge one.
+        placed = rows.selectExpr("*", f"crc32(load_batch) % {parts} AS part")
+        arranged = sorted_distinct(placed, ["part", "load_batch"], hot_in=self._staged)
         folders = self._warehouse.write_parts(self.table, arranged, "part")
         self._warehouse.commit(self.table, folders, rows.schema, {"run_id": run_id, "parts": parts})
 
@@ -86,7 +84,7 @@ class BatchClones:
         """Replace one batch by what the staging table holds now, and leave all others."""
         part, batch = self._part_of(load_id), sql_string(load_id)
         others = self._warehouse.read(self.table, [part]).where(f"load_batch <> {batch}")
-        rows = others.unionByName(self._cleaned(f"loadidentifier = {batch}"))
+        rows = others.unionByName(self._cleaned(f"loadidentifier = {batch}").distinct())
         self._warehouse.append(self.table, rows, part)
 
     def read_batch(self, load_id: str) -> DataFrame:
@@ -101,7 +99,7 @@ class BatchClones:
 
     def _cleaned(self, condition: str) -> DataFrame:
         rows = self._staged.where(condition).selectExpr("*", "loadidentifier AS load_batch")
-        return clean_table(rows).distinct()
+        return clean_table(rows)
 
     def _part_of(self, load_id: str) -> str:
         return str(zlib.crc32(load_id.encode()) % self._warehouse.version(self.table).notes["parts"])

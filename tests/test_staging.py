@@ -12,7 +12,7 @@ from loadgate.plans.gate import gate_items
 from loadgate.plans.merge import merge_items
 from loadgate.sources.master import MasterData
 from tests.builders import Tables, table
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, settings
 
 DOCUMENTS = [
     {"loadidentifier": "it's 1", "doc_id": " d1", "rev_creation_date": "1/2/2020"},
@@ -63,6 +63,28 @@ def test_cloning_a_batch_again_replaces_only_that_batch(spark, warehouse):
     assert_same_rows(warehouse.read(clones.table).select("doc_id"), [("NEW",), ("OTHER BATCH",)])
 
 
+@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (500, 2)])
+def test_cloning_shuffles_once_unless_a_row_is_hot_and_splits_a_huge_batch(
+    spark, warehouse, monkeypatch, capsys, copies, shuffles
+):
+    kept = [("huge" if no % 2 else f"small {no % 10}", f"D{no}") for no in range(1000)] + [("huge", None)]
+    staged = kept + [("huge", " d1"), ("huge", "")] * copies
+    staging = Tables(spark, doc_stage=[{"loadidentifier": batch, "doc_id": doc_id} for batch, doc_id in staged])
+    write_parts = warehouse.write_parts
+
+    def explained(name, rows, column):
+        rows.explain()
+        return write_parts(name, rows, column)
+
+    monkeypatch.setattr(warehouse, "write_parts", explained)
+    clones = BatchClones(staging, "doc_stage", warehouse)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        clones.clone_all("run")
+    assert capsys.readouterr().out.count("Exchange") == shuffles
+    assert_same_rows(warehouse.read(clones.table).select("load_batch", "doc_id"), kept)
+    assert len(set(clones.read_batch("huge").selectExpr("input_file_name()").collect())) > 2
+
+
 def test_a_stopped_clone_of_everything_resumes(spark, warehouse):
     sources = {"documents": "doc_stage", "items": "item_stage"}
     staging = Tables(spark, doc_stage=DOCUMENTS, item_stage=[{"loadidentifier": "é"}] * 2)
