@@ -7,7 +7,8 @@ hold all paths in one process. So tasks list and open the files themselves, thro
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
@@ -26,6 +27,17 @@ _ENTRY_SCHEMA = "file_path string, modified_at timestamp, file_size bigint, is_f
 _BATCH_BYTES = 8 << 20
 
 
+@dataclass(frozen=True)
+class Files:
+    """Files that the tasks which work on them open themselves, one at a time.
+
+    ``paths`` has their ``file_path``. ``content`` gives the bytes of one, or None if it is gone or may not be read.
+    """
+
+    paths: DataFrame
+    content: Callable[[str], bytes | None]
+
+
 class DropFolder:
     """Every file below a folder, whatever its name, or one single file. Paths are relative to ``root``."""
 
@@ -44,8 +56,8 @@ class DropFolder:
         entries = self._open_folders(self.dealt_out(top), recursive=True)
         return entries.where(f"NOT is_folder AND endswith(file_path, {sql_string(ending)})").drop("is_folder")
 
-    def read(self, files: DataFrame) -> DataFrame:
-        """``(file_path, file_bytes)`` of just these files; null if one is gone or may not be read."""
+    def pick(self, files: DataFrame) -> Files:
+        """Just these files of the listing, shared out among the tasks."""
         filesystem, root = self.filesystem, self.root
 
         def content(path: str) -> bytes | None:
@@ -55,6 +67,13 @@ class DropFolder:
             except (FileNotFoundError, PermissionError):
                 return None
 
+        return Files(self.dealt_out(files.select("file_path")), content)
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """``(file_path, file_bytes)`` of just these files; null if one is gone or may not be read."""
+        picked = self.pick(files)
+        content = picked.content
+
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 contents, size = [], 0
@@ -66,7 +85,7 @@ class DropFolder:
                         yield opened.append_column("file_bytes", pa.array(contents, pa.binary()))
                         contents, size = [], 0
 
-        return self.dealt_out(files.select("file_path")).mapInArrow(read, "file_path string, file_bytes binary")
+        return picked.paths.mapInArrow(read, "file_path string, file_bytes binary")
 
     def dealt_out(self, work: DataFrame) -> DataFrame:
         """A row that names a file is small but stands for much work, so it must not be merged by size."""
@@ -89,10 +108,10 @@ class DropFolder:
         return entries.mapInArrow(expand, _ENTRY_SCHEMA)
 
 
-def read_files(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
-    """The files below ``folder``, or that one file, as ``(file_path, file_bytes)``."""
+def read_files(spark: SparkSession, folder: str, ending: str = "") -> Files:
+    """The files below ``folder``, or that one file, for tasks to read."""
     drop = DropFolder(spark, folder)
-    return drop.read(drop.listing(ending))
+    return drop.pick(drop.listing(ending))
 
 
 def is_workbook() -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from loadgate import xlsx
 from loadgate.operators.joins import look_up
 from loadgate.operators.sheets import SHEET_ROW_SCHEMA
+from loadgate.sources.folders import Files
 
 # The code travels with the tasks, so executors need no installation of this library.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -36,16 +37,21 @@ def chosen_sheets(sheets: SheetSelector) -> list[str | int] | None:
     return list(sheets)
 
 
-def workbook_rows(files: DataFrame, sheets: SheetSelector = ALL_SHEETS) -> DataFrame:
-    """The chosen sheets of ``(file_path, file_bytes)`` as sheet rows, the path as their ``source``.
+def workbook_rows(files: Files | DataFrame, sheets: SheetSelector = ALL_SHEETS) -> DataFrame:
+    """The chosen sheets of ``Files`` or of ``(file_path, file_bytes)`` as sheet rows, the path as their ``source``.
 
     ``sheets`` is ``"all"``, or one or several names or positions from 0. Every sheet has a row 1,
     if an empty one. A file that is unreadable or lacks a chosen sheet gets a row with a
     ``problem``; rows that it yielded before the damage showed are left for the caller to discard.
+
+    Bytes in a column reach a task in batches of many files, so prefer ``Files`` for workbooks in a folder.
     """
-    contents = files.select("file_path", "file_bytes")
+    if isinstance(files, Files):
+        work, contents = files.paths, partial(_opened, files.content)
+    else:
+        work, contents = files.select("file_path", "file_bytes"), _carried
     schema = StructType.fromDDL(SHEET_ROW_SCHEMA)
-    return contents.mapInArrow(partial(_decode, chosen_sheets(sheets), to_arrow_schema(schema)), schema)
+    return work.mapInArrow(partial(_decode, contents, chosen_sheets(sheets), to_arrow_schema(schema)), schema)
 
 
 def problems(rows: DataFrame) -> DataFrame:
@@ -63,11 +69,22 @@ def filled_cells(rows: DataFrame) -> DataFrame:
     )
 
 
+def _opened(content: Callable[[str], bytes | None], batch: pa.RecordBatch) -> Iterator[tuple]:
+    return ((path, content(path)) for path in batch["file_path"].to_pylist())
+
+
+def _carried(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return ((path.as_py(), content.as_py()) for path, content in zip(*batch.columns))
+
+
 def _decode(
-    wanted: Sequence[str | int] | None, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    contents: Callable[[pa.RecordBatch], Iterator[tuple]],
+    wanted: Sequence[str | int] | None,
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    files = (file for batch in batches for file in zip(*batch.columns))
-    rows = (row for path, content in files for row in _rows_of(path.as_py(), content.as_py(), wanted))
+    files = (file for batch in batches for file in contents(batch))
+    rows = (row for path, content in files for row in _rows_of(path, content, wanted))
     while chunk := list(islice(rows, _BATCH_ROWS)):
         yield pa.record_batch(list(zip(*chunk)), schema=schema)
 

@@ -41,7 +41,7 @@ def watch_folder(
     def load(files: DataFrame) -> None:
         # The report is written last. After a stop in between, the same number replaces the rows.
         number = 1 + max((int(part) for part in warehouse.version(report).parts if part.isdigit()), default=-1)
-        with snapshot(workbook_rows(drop.read(files), sheets)) as decoded, SheetLoad(decoded.rows, options) as batch:
+        with snapshot(workbook_rows(drop.pick(files), sheets)) as decoded, SheetLoad(decoded.rows, options) as batch:
             append_batch(warehouse, table, batch.table(), number)
             append_batch(warehouse, report, batch.report(warehouse.read(table, [str(number)])), number)
 

@@ -93,3 +93,13 @@ def test_an_export_is_replaced_whole_and_keeps_its_query(spark, tmp_path):
     exports.replace("numbers", spark.range(0), {"query": "SELECT nothing"})
     assert exports.read("numbers").count() == 0
     assert (exports.location("numbers") / "query.sql").read_text() == "SELECT nothing"
+
+
+def test_workbooks_are_opened_by_the_task_that_decodes_them(spark, tmp_path, capsys):
+    rows = spark.range(0, 40, 1, 2).selectExpr("string(id) AS tc_id")
+    folder = Draft(Location(spark, str(tmp_path)), "files")
+    write_workbooks(rows, folder, max_rows=2)
+    stored = read_workbooks(folder, rows.schema)
+    stored.explain()
+    assert "file_bytes" not in capsys.readouterr().out
+    assert_same_rows(stored, rows)
